@@ -1,9 +1,11 @@
 """DuckDB SQL that states the results of the plans independently of Spark, for checking them.
 
-`sql/<plan>.sql` is a query over the dataset's tables. It may use the shared steps in `sql/steps/`,
-which it names on a first line such as `-- uses: timed_readings`; steps may use other steps.
+`sql/<plan>.sql` is a query over the dataset's tables. A first line such as `-- uses: timed_readings`
+makes the named queries in `sql/steps/` available as tables, and `@name` stands for the text of
+`sql/expressions/<name>.sql`.
 """
 
+import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent / "sql"
@@ -15,18 +17,24 @@ def names() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
+def _text(name: str) -> str:
+    sql = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"@(\w+)", lambda mention: _text(f"expressions/{mention[1]}").rstrip(), sql)
+
+
 def _steps_for(sql: str) -> dict[str, str]:
     """The text of every step that `sql` needs, each after those that it needs itself."""
     first_line = sql.partition("\n")[0]
     steps: dict[str, str] = {}
-    for name in first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []:
-        step = (_FOLDER / "steps" / f"{name}.sql").read_text(encoding="utf-8")
-        steps |= _steps_for(step) | {name: step}
+    if first_line.startswith(_USES):
+        for name in re.findall(r"\w+", first_line.removeprefix(_USES)):
+            step = _text(f"steps/{name}")
+            steps |= _steps_for(step) | {name: step}
     return steps
 
 
 def load(name: str) -> str:
     """The plan's SQL as one statement."""
-    sql = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    sql = _text(name)
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _steps_for(sql).items())
     return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql

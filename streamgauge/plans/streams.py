@@ -9,10 +9,8 @@ from streamgauge import batch
 from streamgauge.functions import formats
 from streamgauge.functions.times import HOUR, window_start
 from streamgauge.operators import models
-from streamgauge.operators.decoding import Clock
 from streamgauge.operators.rollups import WINDOW_KEY
 from streamgauge.operators.window_functions import temperature_summary
-from streamgauge.operators.windowing import Windowing
 from streamgauge.plans.workspace import Workspace
 from streamgauge.sinks.outputs import HourlyTextFiles
 from streamgauge.sources.dataset import Dataset
@@ -109,8 +107,7 @@ def record_time_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sliding_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream each device's one-minute averages on payload time, refreshed every ten seconds."""
     work = Workspace(spark, "sliding-averages")
-    minutes = Windowing(Clock.PAYLOAD, size_seconds=60)
-    return rollup_jobs.start_averages(_sensor_stream(spark, sf_dir), work.run(), work.path(), minutes, slide_seconds=10).result()
+    return rollup_jobs.start_sliding_averages(_sensor_stream(spark, sf_dir), work.run(), work.path()).result()
 
 
 def deduplicated_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,28 +48,21 @@ class Job:
         """The messages decoded by this run so far, and how many were rejected for each reason."""
 
     def wait(self) -> "Job":
-        """Block until the job ends, logging rejected messages on the way. If one query fails, all are stopped."""
-        try:
-            while active := [query for query in self.queries if query.isActive]:
-                active[0].awaitTermination(_REPORT_SECONDS)
-                self._report()
-                self._raise_failure()
-            self._raise_failure()
-        finally:
-            self.stop()
+        """Block until the job ends; see `wait_for_all`."""
+        wait_for_all([self])
         return self
 
     def catch_up(self) -> "Job":
         """Block until everything that has arrived so far is processed; the job keeps running."""
         for query in self.queries:
             query.processAllAvailable()
-        self._report()
+        self.report()
         return self
 
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
-        self._report()
+        self.report()
 
     def result(self) -> DataFrame:
         """Wait for the job to end and read its table."""
@@ -86,12 +79,8 @@ class Job:
         """How many messages this run has rejected so far."""
         return self.counts.total() - self.counts["messages"]
 
-    def _raise_failure(self) -> None:
-        for query in self.queries:
-            if failure := query.exception():
-                raise failure
-
-    def _report(self) -> None:
+    def report(self) -> None:
+        """Log the rejected messages of the batches finished since the last report, and add them to `counts`."""
         for query in self.queries:
             for progress in query.recentProgress:
                 metrics = progress.observedMetrics.get(DECODING_METRICS)
@@ -105,6 +94,25 @@ class Job:
                     log.warning("%s, batch %d: of %d messages, rejected %s", query.name, progress.batchId, messages, counts)
 
 
+def wait_for_all(jobs: Sequence[Job]) -> None:
+    """Block until the jobs end, logging rejected messages on the way. If one query fails, all are stopped."""
+    queries = [query for job in jobs for query in job.queries]
+    try:
+        while True:
+            active = [query for query in queries if query.isActive]
+            for query in queries:
+                if failure := query.exception():
+                    raise failure
+            if not active:
+                return
+            if not active[0].awaitTermination(_REPORT_SECONDS):
+                for job in jobs:
+                    job.report()
+    finally:
+        for job in jobs:
+            job.stop()
+
+
 @dataclass(frozen=True)
 class Run:
     """How a job runs: where it saves its progress, and whether it keeps going.
