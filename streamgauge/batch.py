@@ -12,12 +12,18 @@ from streamgauge.operators import decoding, legacy, models, replay, rollups, ser
 from streamgauge.operators.decoding import Clock
 from streamgauge.operators.rollups import AVERAGES, LISTS, WINDOW_KEY
 from streamgauge.operators.windowing import PAYLOAD_TIME, Windowing
+from streamgauge.session import default_settings
 from streamgauge.sinks.outputs import Output
 from streamgauge.sources.topics import ARRIVAL
 from streamgauge.storage.tables import SnapshotTable
 
 DECODERS = {"untimed": Clock.RECORD, "timed": Clock.PAYLOAD}
 
+# If every message is rejected, Spark would cut the empty stage out of the plan, and its counts with it.
+_KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -40,7 +46,8 @@ def backfill_rollups(messages: DataFrame, table: str, windowing: Windowing = PAY
     decoded = decoding.decode(messages, windowing.clock).drop("topic", "msg_key", "msg_value")
     readings = decoding.accepted(decoded.observe(observation, *decoding.reject_counts()))
     windows = rollups.list_rollup(readings, windowing.size_ms).select(*WINDOW_KEY, "window_end_ms", *LISTS, *AVERAGES)
-    stored = store(windows, table)
+    with default_settings(messages.sparkSession, _KEEP_EMPTY_STAGES):
+        stored = store(windows, table)
     log.info("messages read and rejected: %s", observation.get)
     return stored
 

@@ -217,6 +217,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     """The checked arguments, with the settings for the Kafka client in `properties`."""
     parser = _parser()
     arguments, others = parser.parse_known_args(argv)
+    others = [part for word in others for part in (word.split("=", 1) if word.startswith("--") else [word])]
     names, values = others[::2], others[1::2]
     are_properties = len(names) == len(values) and all(name.startswith("--") and "." in name for name in names)
     if others and not (are_properties and "topic_in" in arguments):

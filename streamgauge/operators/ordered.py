@@ -103,6 +103,22 @@ def overall(aggregate: Callable[[str], Column], column: str) -> Scan:
     )
 
 
+def _search(cuts: Column, count: int) -> tuple[list[Column], Column]:
+    """The steps of a binary search that raises `_slice` to the number of cuts at or before `_position`.
+
+    Also returns the test whether one of the two cuts around the row has its key. The cuts are a
+    literal in each expression; as a column they might be copied into every row.
+    """
+
+    def cut(offset: int) -> Column:
+        return F.get(cuts, F.expr(f"_slice + {offset}"))
+
+    position, unchanged = F.expr("_position"), F.expr("_slice")
+    strides = [1 << power for power in reversed(range(count.bit_length()))]
+    steps = [F.when(cut(stride - 1) <= position, F.expr(f"_slice + {stride}")).otherwise(unchanged) for stride in strides]
+    return steps, F.array_contains(F.array(cut(-1)["_key"], cut(0)["_key"]), F.expr("_position._key"))
+
+
 class Slices:
     """Cuts through the sequence of rows sorted by `keys` and then by `order`, ascending.
 
@@ -129,20 +145,14 @@ class Slices:
         every_few = f"(cut, i) -> i % {SAMPLES_PER_SLICE} = {SAMPLES_PER_SLICE - 1}"
         cuts = sample.selectExpr(f"filter(sort_array(collect_list(_position)), {every_few}) AS cuts")
         self.cut_count, as_json = cuts.selectExpr("size(cuts)", "to_json(cuts)").collect()[0]
-        self._cuts = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType).alias("_cuts")
+        self._search, self._is_cut = _search(F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType), self.cut_count)
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add `_position`, `_slice` and `_is_cut`, which tells whether a cut passes through the row's key."""
-        columns = rows.columns
-        found = rows.select("*", self._position, self._cuts, F.lit(0).alias("_slice"))
-        # A binary search for the number of cuts at or before the row, one projection per step.
-        for power in reversed(range(self.cut_count.bit_length())):
-            step = 1 << power
-            found = found.withColumn(
-                "_slice", F.expr(f"if(get(_cuts, _slice + {step - 1}) <= _position, _slice + {step}, _slice)")
-            )
-        is_cut = F.expr("get(_cuts, _slice - 1)._key <=> _position._key OR get(_cuts, _slice)._key <=> _position._key")
-        return found.select(*columns, "_position", computed_once(_slice=F.col("_slice"), _is_cut=is_cut))
+        """Add `_position`, `_slice` and `_is_cut`, which is true if a cut passes through the row's key."""
+        found = rows.select("*", self._position, F.lit(0).alias("_slice"))
+        for step in self._search:
+            found = found.withColumn("_slice", step)
+        return found.select(*rows.columns, "_position", computed_once(_slice=F.col("_slice"), _is_cut=self._is_cut))
 
     def scan(self, rows: DataFrame, summarize_from: DataFrame | None = None, **scans: Scan) -> DataFrame:
         """Add one column per scan to `rows`, with a single shuffle of them.
@@ -155,10 +165,11 @@ class Slices:
         in_slice = Window.partitionBy(*group).orderBy(*self.order)
         own = labelled.withColumns({f"_own_{name}": scan.inside(in_slice) for name, scan in scans.items()})
 
-        # The summaries are bounded by the number of slices, even without a key to partition them by.
         cut_rows = (labelled if summarize_from is None else self.label(summarize_from)).where("_is_cut")
         summaries = cut_rows.groupBy(*group).agg(*(scan.summary.alias(name) for name, scan in scans.items()))
-        slice_by_slice = Window.partitionBy(*self.keys or [F.expr("_slice < 0")]).orderBy("_slice")
+        # Without keys all summaries form one group, of at most MAX_SLICES rows. Naming a constant
+        # partition for it spares the log Spark's warning about windows over a whole table.
+        slice_by_slice = Window.partitionBy(*self.keys or [F.expr("_slice >= 0")]).orderBy("_slice")
         carried = summaries.select(
             *(F.col(column).alias(f"_of_{column}") for column in group),
             *(scan.across(name, slice_by_slice).alias(f"_carried_{name}") for name, scan in scans.items()),

@@ -30,8 +30,9 @@ def _timeline(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     return decoded.select(*ARRIVAL, "event_ms", F.isnull("reason").alias("is_reading"), *columns)
 
 
-def _judge(timeline: DataFrame, times: DataFrame, windowing: Windowing) -> DataFrame:
-    scanned = Slices(times, [], ARRIVAL).scan(
+def _judge(timeline: DataFrame, windowing: Windowing, times: DataFrame | None = None) -> DataFrame:
+    """The fate of each message. `times` is a cheaper source of the same `event_ms`, if there is one."""
+    scanned = Slices(timeline if times is None else times, [], ARRIVAL).scan(
         timeline, summarize_from=times, latest_before=max_before("event_ms"), latest=overall(F.max, "event_ms")
     )
     delay = windowing.delay_ms
@@ -52,9 +53,8 @@ def replay(messages: DataFrame, windowing: Windowing, columns: Sequence[str] = R
     """
     timeline = _timeline(decoding.decode(messages, windowing.clock), columns)
     if windowing.clock is Clock.RECORD:
-        return _judge(timeline, _record_times(messages), windowing)
-    timeline = materialize(timeline)
-    return _judge(timeline, timeline, windowing)
+        return _judge(timeline, windowing, _record_times(messages))
+    return _judge(materialize(timeline), windowing)
 
 
 def replay_guarded(messages: DataFrame, windowing: Windowing, max_lead_ms: int) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +67,7 @@ def replay_guarded(messages: DataFrame, windowing: Windowing, max_lead_ms: int)
     )
     is_ahead = F.expr(f"event_ms - record_ms > {max_lead_ms}")
     timeline = readings.where(~is_ahead).withColumn("is_reading", F.lit(True))
-    return _judge(timeline, timeline, windowing), readings.where(is_ahead).withColumnRenamed("event_ms", "payload_ms")
+    return _judge(timeline, windowing), readings.where(is_ahead).withColumnRenamed("event_ms", "payload_ms")
 
 
 def late_readings(replayed: DataFrame) -> DataFrame:

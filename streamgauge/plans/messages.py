@@ -72,4 +72,5 @@ def device_clock_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
 def topic_offset_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gaps, missing values and disorder in each partition of the three stored topics."""
     dataset = Dataset(spark, sf_dir)
-    return audits.partition_health({name: dataset.messages(name) for name in ("sensor_messages", "text_messages", "legacy_messages")})
+    topics = ("sensor_messages", "text_messages", "legacy_messages")
+    return audits.partition_health({name: dataset.topic(name).scan(spark) for name in topics})

@@ -86,10 +86,11 @@ def payload_time_rollup_crash_recovery(spark: SparkSession, sf_dir: str) -> Data
             raise
     rollup_jobs.start_payload_time_rollup(source.stream(spark), work.run(), topic.append, console.append).wait()
 
-    sent = topic.read().select(F.lit("topic").alias("sink"), formats.json_message_values(F.col("value")).alias("rollup"))
-    printed = legacy.parse_lines(console.read(), "value").withColumn("sink", F.lit("console"))
-    columns = ["sink", "device_id", *LISTS]
-    return sent.select("sink", "rollup.*").select(*columns).unionByName(printed.select(*columns)).distinct()
+    messages, lines = (output.read().select("value").distinct() for output in (topic, console))
+    sent = messages.select(formats.json_message_values(F.col("value")).alias("rollup")).select("rollup.*")
+    return sent.select(F.lit("topic").alias("sink"), "device_id", *LISTS).unionByName(
+        legacy.parse_lines(lines, "value").select(F.lit("console").alias("sink"), "device_id", *LISTS)
+    )
 
 
 def rollup_late_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

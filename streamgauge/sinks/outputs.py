@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from streamgauge.session import runs_locally
+from streamgauge.sources.topics import KAFKA_FORMAT
 from streamgauge.storage.folders import Folder
 
 Output = Callable[[DataFrame, int], None]
@@ -35,7 +36,7 @@ class KafkaOutput:
         return passed_on | {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select("value").write.format("kafka").options(**self.options()).mode("append").save()
+        rows.select("value").write.format(KAFKA_FORMAT).options(**self.options()).mode("append").save()
 
 
 @dataclass(frozen=True)

@@ -40,13 +40,13 @@ class Dataset:
         )
 
     def file_lines(self) -> DataFrame:
-        return self._spread("legacy_file_lines", FILE_LINES_SCHEMA, ["file_path", "line_no"])
+        return self._spread("legacy_file_lines", FILE_LINES_SCHEMA, "hash(file_path, line_no)")
 
     def documents(self) -> DataFrame:
-        return self._spread("documents", DOCUMENTS_SCHEMA, ["doc_id"])
+        return self._spread("documents", DOCUMENTS_SCHEMA, "doc_id")
 
     def events(self) -> DataFrame:
         return self.spark.read.parquet(self.path("events"))
 
-    def _spread(self, table: str, schema: str, by: list[str]) -> DataFrame:
+    def _spread(self, table: str, schema: str, by: str) -> DataFrame:
         return spread_if_small(self.spark.read.schema(schema).parquet(self.path(table)), self.path(table), by)

@@ -1,16 +1,15 @@
 """Keeping all cores busy on inputs too small for Spark to split."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streamgauge.storage.folders import Folder
 
 _BYTES_PER_CORE = 8 << 20
 
 
-def spread_if_small(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Deal out the rows read from `path` if it holds only a few small files.
+def spread_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Deal out the rows read from `path`, by the expression `by`, if it holds only a few small files.
 
     Such a scan has one or two tasks, which would do all the parsing alone. Larger inputs split by
     themselves and are never shuffled here.
@@ -18,5 +17,5 @@ def spread_if_small(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     source = Folder(rows.sparkSession, path)
     if source.exists() and source.holds_less_than(entries=cores, size=cores * _BYTES_PER_CORE):
-        return rows.repartition(cores, *by)
+        return rows.repartition(cores, F.expr(by))
     return rows

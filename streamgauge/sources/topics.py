@@ -15,9 +15,14 @@ MESSAGE_SCHEMA = (
     "timestamp_type INT, msg_key BINARY, msg_value BINARY"
 )
 
+KAFKA_FORMAT = "kafka"
+
 # The columns that identify a message and, ascending, give the order of arrival.
 ARRIVAL = ("msg_offset", "msg_partition")
 
+# Messages that arrived close together share windows, so they are dealt out together and pre-aggregate well.
+_NEIGHBOURS = "msg_offset >> 7"
+
 # Spark picks the first offsets itself, so this consumer property has to become a source option.
 _OFFSET_RESET = "auto.offset.reset"
 
@@ -61,10 +66,10 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         options = self.options() | {"startingOffsets": self.starting_offsets or "earliest"}
-        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+        return from_kafka_records(spark.read.format(KAFKA_FORMAT).options(**options).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.options()).load())
+        return from_kafka_records(spark.readStream.format(KAFKA_FORMAT).options(**self.options()).load())
 
 
 @dataclass(frozen=True)
@@ -74,15 +79,19 @@ class StoredTopic:
     path: str
     max_files_per_batch: int | None = None
 
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The messages as they lie in the files, for work that doesn't parse them."""
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spread_if_small(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), self.path, ARRIVAL)
+        return spread_if_small(self.scan(spark), self.path, _NEIGHBOURS)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         # By default Spark skips files that are a week older than the newest one.
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return spread_if_small(reader.parquet(self._stream_path(spark)), self.path, ARRIVAL)
+        return spread_if_small(reader.parquet(self._stream_path(spark)), self.path, _NEIGHBOURS)
 
     def _stream_path(self, spark: SparkSession) -> str:
         """A file stream takes a folder or a pattern, so a single file is named by a pattern."""

@@ -14,7 +14,8 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for table in Path(folder).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+        # Parquet's statistics leave NaN out; unless told, DuckDB trusts them and skips range filters.
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
     return connection
 
 

@@ -4,16 +4,33 @@ from pathlib import Path
 import pytest
 
 from streamgauge.session import build_session
+from tests.building import Bench, write_awkward_dataset
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    # A zone with an odd offset and daylight saving shows any result that depends on the session's zone.
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
+    session = build_session("local[*]", settings | {"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    """A folder with the stored topics and tables."""
+    """A folder of stored topics and tables with typical content."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_dataset(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def bench(spark, tmp_path):
+    yield Bench(spark, tmp_path)
+    for query in spark.streams.active:
+        query.stop()
