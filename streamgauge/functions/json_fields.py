@@ -16,19 +16,26 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_strict(text: Column) -> Column:
-    """`text` as a variant if it is exactly one JSON text in valid UTF-8, else null.
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def parse(text: Column) -> Column:
+    """`text` as a variant for `is_strict` and `field_token`.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first element of an array, followed by its own hash: if the hash comes out second, nothing else
     stood in between.
     """
-    seal = F.xxhash64(text).cast("string")
     # Without an exponent, -0.0 would be parsed as a decimal, which has no negative zero.
-    signed = F.regexp_replace(text, r"-0\.0++(?![\deE])", "-0.0e0")
-    sealed = F.try_parse_json(F.concat(F.lit("["), signed, F.lit(","), seal, F.lit("]")))
-    is_whole = F.is_valid_utf8(text) & (F.to_json(F.try_variant_get(sealed, "$[1]", "variant")) == seal)
-    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", "variant"))
+    signed = F.when(text.contains("-0.0"), F.regexp_replace(text, r"-0\.0++(?![\deE])", "-0.0e0")).otherwise(text)
+    return F.try_parse_json(F.concat(F.lit("["), signed, F.lit(","), _seal(text), F.lit("]")))
+
+
+def is_strict(text: Column, parsed: Column) -> Column:
+    """Whether `text`, which gave `parsed`, is exactly one JSON text in valid UTF-8. False for null."""
+    second = F.to_json(F.try_variant_get(parsed, "$[1]", "variant"))
+    return text.isNotNull() & F.is_valid_utf8(text) & second.eqNullSafe(_seal(text))
 
 
 def opens_object(text: Column) -> Column:
@@ -38,7 +45,7 @@ def opens_object(text: Column) -> Column:
 
 def field_token(parsed: Column, name: str) -> Column:
     """The token of a top-level, case-sensitive key."""
-    return F.to_json(F.try_variant_get(parsed, f"$.{name}", "variant"))
+    return F.to_json(F.try_variant_get(parsed, f"$[0].{name}", "variant"))
 
 
 def _is_number(token: Column) -> Column:

@@ -16,11 +16,11 @@ LATEST_MS = 253_402_300_799_999
 
 def window_start(time_ms: str, size_ms: int) -> Column:
     """The start of the epoch-aligned window [start, start + size) that holds the time, also before 1970."""
-    return F.expr(f"{time_ms} - pmod({time_ms}, {size_ms})")
+    return F.expr(f"({time_ms}) - pmod({time_ms}, {size_ms})")
 
 
 def window_end(time_ms: str, size_ms: int) -> Column:
-    return F.expr(f"{time_ms} - pmod({time_ms}, {size_ms}) + {size_ms}")
+    return window_start(time_ms, size_ms) + size_ms
 
 
 def epoch_millis(time: Column, data_type: DataType) -> Column:

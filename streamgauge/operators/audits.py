@@ -31,7 +31,7 @@ def json_violations(messages: DataFrame) -> DataFrame:
 
 def _objects(messages: DataFrame) -> DataFrame:
     """The messages that are JSON objects, with the columns of `decoding.with_tokens`."""
-    is_object = F.col("parsed").isNotNull() & json_fields.opens_object(F.col("text"))
+    is_object = F.col("is_json") & json_fields.opens_object(F.col("text"))
     return decoding.with_tokens(messages).where(F.col("is_plain") | is_object)
 
 
@@ -78,6 +78,21 @@ def averages_with_and_without_junk(messages: DataFrame, size_ms: int = MINUTE) -
     return rollups.mean_rollup(decoding.readings(messages, Clock.PAYLOAD, **genuine), size_ms, *map(F.expr, aggregates))
 
 
+def window_load(readings: DataFrame, size_ms: int) -> DataFrame:
+    """Per device, how many windows and readings it has, and its fullest window; the earliest one in a tie.
+
+    A rollup's lists are as long as its window is full, so this finds the devices whose messages get too large.
+    """
+    windows = rollups.mean_rollup(readings, size_ms, measures=[])
+    fullest = F.min(F.struct(-F.col("reading_count"), "window_start_ms"))
+    return windows.groupBy("device_id").agg(
+        F.count("*").alias("window_count"),
+        F.sum("reading_count").alias("reading_count"),
+        F.max("reading_count").alias("longest_list"),
+        fullest["window_start_ms"].alias("fullest_window_start_ms"),
+    )
+
+
 def partition_health(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Per named topic and partition: offset gaps, missing values, size, and the worst disorder of record time."""
     messages = reduce(

@@ -40,10 +40,6 @@ class Clock(Enum):
     """The device's timestamp if the key is there, else the time of the record."""
 
 
-def is_plain_message(text: Column) -> Column:
-    return text.rlike(_PLAIN_MESSAGE)
-
-
 def _plain_token(text: Column, name: str) -> Column:
     if name == FIELDS[-1]:
         return F.substring_index(F.substring_index(text, ":", -1), "}", 1)
@@ -51,41 +47,42 @@ def _plain_token(text: Column, name: str) -> Column:
 
 
 @cache
-def _token_steps() -> tuple[dict[str, Column], Column, dict[str, Column]]:
-    """The projections that lead from a message's bytes to its tokens. Large, so built only once."""
-    raw = F.col("msg_value").cast("string")
-    text, is_plain, parsed = F.col("text"), F.col("is_plain"), F.col("parsed")
-    tokens = {
-        name: F.when(is_plain, _plain_token(text, name)).otherwise(json_fields.field_token(parsed, name))
+def _token_columns() -> dict[str, Column]:
+    """The token of each field. This and the other large expressions are built only once."""
+    text, is_plain, is_json, parsed = map(F.col, ("text", "is_plain", "is_json", "parsed"))
+    return {
+        name: F.when(is_plain, _plain_token(text, name)).when(is_json, json_fields.field_token(parsed, name))
         for name in FIELDS
     }
-    return (
-        {"text": raw, "is_plain": is_plain_message(raw)},
-        computed_once(parsed=F.when(~is_plain, json_fields.parse_strict(text))),
-        {"is_json": is_plain | parsed.isNotNull(), **tokens},
-    )
 
 
 @cache
-def _coercion_steps() -> tuple[dict[str, Column], dict[str, Column]]:
-    """The projections that lead from tokens to typed fields."""
-    return (
-        {f"{name}_number": json_fields.lenient_number_text(F.col(name)) for name in FIELDS},
-        {
-            "is_json": F.col("is_json"),
-            "device_id": json_fields.to_long(F.col("deviceId_number")),
-            "temperature": F.col("temperature_number").cast("double"),
-            "humidity": F.col("humidity_number").cast("double"),
-            "payload_ms": json_fields.to_long(F.col("timestamp_number")),
-        },
-    )
+def _number_columns() -> dict[str, Column]:
+    return {f"{name}_number": json_fields.lenient_number_text(F.col(name)) for name in FIELDS}
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {
+        "is_json": F.col("is_json"),
+        "device_id": json_fields.to_long(F.col("deviceId_number")),
+        "temperature": F.col("temperature_number").cast("double"),
+        "humidity": F.col("humidity_number").cast("double"),
+        "payload_ms": json_fields.to_long(F.col("timestamp_number")),
+    }
 
 
 def with_tokens(messages: DataFrame) -> DataFrame:
     """Add `text`, `is_plain`, `is_json` and, under each name in `FIELDS`, that field's JSON token."""
     json_fields.allow_repeated_keys(messages.sparkSession)
-    text, parsed, tokens = _token_steps()
-    return messages.withColumns(text).select("*", parsed).withColumns(tokens)
+    text, is_plain = F.col("text"), F.col("is_plain")
+    return (
+        messages.withColumn("text", F.col("msg_value").cast("string"))
+        .withColumn("is_plain", text.rlike(_PLAIN_MESSAGE))
+        .select("*", computed_once(parsed=F.when(~is_plain, json_fields.parse(text))))
+        .withColumn("is_json", is_plain | json_fields.is_strict(text, F.col("parsed")))
+        .withColumns(_token_columns())
+    )
 
 
 def parse_messages(messages: DataFrame, **extras: Column) -> DataFrame:
@@ -94,12 +91,9 @@ def parse_messages(messages: DataFrame, **extras: Column) -> DataFrame:
     The new columns are `is_json`, `device_id`, `temperature`, `humidity`, `payload_ms` and
     `record_ms`. `extras` are further columns computed from those of `with_tokens`.
     """
-    numbers, fields = _coercion_steps()
-    return (
-        with_tokens(messages)
-        .withColumns(numbers)
-        .select(*messages.columns, F.unix_millis("record_time").alias("record_ms"), computed_once(**fields, **extras))
-    )
+    numbers = with_tokens(messages).withColumns(_number_columns())
+    record_ms = F.unix_millis("record_time").alias("record_ms")
+    return numbers.select(*messages.columns, record_ms, computed_once(**_typed_columns(), **extras))
 
 
 @cache
@@ -159,18 +153,21 @@ def rejected_by_each(messages: DataFrame, decoders: dict[str, Clock]) -> DataFra
     )
 
 
+def _is_not_json(column: str, plain_form: str) -> Column:
+    text = F.col(column).cast("string")
+    return text.isNotNull() & ~text.rlike(plain_form) & ~json_fields.is_strict(text, json_fields.parse(text))
+
+
 @cache
 def has_bad_key() -> Column:
     """Whether a message has a key that isn't strict JSON."""
-    key = F.col("msg_key").cast("string")
-    return key.isNotNull() & ~key.rlike(rf"\A{_PLAIN_NUMBER}\z") & json_fields.parse_strict(key).isNull()
+    return _is_not_json("msg_key", rf"\A{_PLAIN_NUMBER}\z")
 
 
 @cache
 def has_bad_value() -> Column:
     """Whether a message has a value that isn't strict JSON."""
-    value = F.col("msg_value").cast("string")
-    return value.isNotNull() & ~is_plain_message(value) & json_fields.parse_strict(value).isNull()
+    return _is_not_json("msg_value", _PLAIN_MESSAGE)
 
 
 def require_json(messages: DataFrame) -> DataFrame:

@@ -3,6 +3,10 @@
 A live job advances time between micro-batches, so which readings it drops depends on timing. The
 replay is the strictest case and is repeatable: a message meets the clock that all earlier messages
 have set, over all devices and partitions.
+
+A reading is late if it arrives after the message that closed its window. Those messages are found
+by aggregating, so telling each reading's fate takes no shuffle of the readings. Only the reports
+that need the clock's exact value put the messages in order.
 """
 
 from collections.abc import Sequence
@@ -13,124 +17,160 @@ from pyspark.sql import functions as F
 from streamgauge.functions.times import SECOND, window_end, window_start
 from streamgauge.operators import decoding, rollups
 from streamgauge.operators.decoding import Clock
-from streamgauge.operators.ordered import Slices, max_before, min_before, overall
+from streamgauge.operators.lookup import look_up
+from streamgauge.operators.ordered import Slices, max_before, min_before
 from streamgauge.operators.windowing import Windowing
 from streamgauge.sources.topics import ARRIVAL
 from streamgauge.storage.scratch import materialize
 
 READING = ("device_id", *rollups.MEASURES)
+_TIMES = (*ARRIVAL, "record_ms", "event_ms")
 
+# What becomes of a message. It is open if its window has not closed by the end of the input.
+REJECTED, LATE, EMITTED, OPEN = FATES = ("rejected", "late", "emitted", "open")
 
-def _record_times(messages: DataFrame) -> DataFrame:
-    """The times of the record clock, which take no decoding."""
-    return messages.select(*ARRIVAL, F.unix_millis("record_time").alias("event_ms"))
 
+def _timeline(messages: DataFrame, clock: Clock, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Every message with its times, `is_reading` and `columns`; and the times that move the clock, cheap to read again.
 
-def _timeline(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return decoded.select(*ARRIVAL, "event_ms", F.isnull("reason").alias("is_reading"), *columns)
+    The messages are decoded only once: record times need no decoding, and other timelines are stored.
+    """
+    timeline = decoding.decode(messages, clock).select(*_TIMES, F.isnull("reason").alias("is_reading"), *columns)
+    if clock is Clock.RECORD:
+        record_ms = F.unix_millis("record_time")
+        return timeline, messages.select(*ARRIVAL, record_ms.alias("record_ms"), record_ms.alias("event_ms"))
+    stored = materialize(timeline)
+    return stored, stored.where("is_reading").select(*_TIMES)
 
 
-def _judge(timeline: DataFrame, windowing: Windowing, times: DataFrame | None = None) -> DataFrame:
-    """The fate of each message. `times` is a cheaper source of the same `event_ms`, if there is one."""
-    scanned = Slices(timeline if times is None else times, [], ARRIVAL).scan(
-        timeline, summarize_from=times, latest_before=max_before("event_ms"), latest=overall(F.max, "event_ms")
-    )
-    delay = windowing.delay_ms
-    return scanned.withColumns(
-        {"window_end_ms": window_end("event_ms", windowing.size_ms), "clock_ms": F.expr(f"latest_before - {delay}")}
-    ).selectExpr(
-        "* EXCEPT (latest_before, latest)",
-        "coalesce(is_reading AND window_end_ms <= clock_ms, false) AS is_late",
-        f"coalesce(window_end_ms <= latest - {delay}, false) AS window_closes",
+def _closings(times: DataFrame, windowing: Windowing) -> DataFrame:
+    """Per window, its `message_count` and `closed_by`: the message that closes it, if one does.
+
+    A message closes every window before the one that it moves the clock into. So a window is closed
+    by the first message to move the clock into any later window.
+    """
+    own = window_start("event_ms", windowing.size_ms).alias("own")
+    reached = window_start(f"event_ms - {windowing.delay_ms}", windowing.size_ms).alias("reached")
+    start = F.col("window_start_ms")
+    windows = materialize(
+        times.groupBy(own, reached, "msg_partition")
+        .agg(
+            F.min("msg_offset").alias("msg_offset"),
+            F.min_by("record_ms", "msg_offset").alias("record_ms"),
+            F.count("*").alias("message_count"),
+        )
+        .withColumn("window_start_ms", F.explode(F.array_distinct(F.array("own", "reached"))))
+        .groupBy(start)
+        .agg(
+            F.sum(F.when(start == F.col("own"), F.col("message_count")).otherwise(0)).alias("message_count"),
+            F.min(F.when(start == F.col("reached"), F.struct(*ARRIVAL, "record_ms"))).alias("first_reached"),
+        )
+        .withColumn("latest_first", -start)
     )
+    closed = Slices(windows, [], ["latest_first"]).scan(windows, closed_by=min_before("first_reached"))
+    return closed.select("window_start_ms", "message_count", "closed_by")
 
 
-def replay(messages: DataFrame, windowing: Windowing, columns: Sequence[str] = READING) -> DataFrame:
-    """Every message with the decoded `columns` and its fate.
+def _with_fate(readings: DataFrame, times: DataFrame, windowing: Windowing) -> DataFrame:
+    in_windows = readings.withColumn("window_start_ms", window_start("event_ms", windowing.size_ms))
+    judged = look_up(in_windows, _closings(times, windowing), "window_start_ms", "message_count", ARRIVAL)
+    comes_after = F.struct(*ARRIVAL) > F.struct(*(f"closed_by.{column}" for column in ARRIVAL))
+    fate = F.when(F.isnull("closed_by"), OPEN).when(comes_after, LATE).otherwise(EMITTED)
+    return judged.withColumn("fate", fate).drop("message_count")
 
-    The fate is in `is_reading`, `window_end_ms`, `clock_ms` (the clock that the message met),
-    `is_late` and `window_closes` (by the end of the input).
-    """
-    timeline = _timeline(decoding.decode(messages, windowing.clock), columns)
-    if windowing.clock is Clock.RECORD:
-        return _judge(timeline, windowing, _record_times(messages))
-    return _judge(materialize(timeline), windowing)
+
+def replay(messages: DataFrame, windowing: Windowing, columns: Sequence[str] = READING) -> DataFrame:
+    """Every message with the decoded `columns` and its `fate`; readings also get their window and its `closed_by`."""
+    timeline, times = _timeline(messages, windowing.clock, columns)
+    rejected = timeline.where("NOT is_reading").withColumn("fate", F.lit(REJECTED))
+    readings = _with_fate(timeline.where("is_reading"), times, windowing)
+    return readings.unionByName(rejected, allowMissingColumns=True).drop("is_reading")
 
 
 def replay_guarded(messages: DataFrame, windowing: Windowing, max_lead_ms: int) -> tuple[DataFrame, DataFrame]:
     """As `replay`, but readings dated over `max_lead_ms` after their record neither count nor move the clock.
 
-    Returns the replay, and the readings that were set aside with both of their times.
+    Returns the replayed readings, and those that were set aside with both of their times.
     """
-    readings = materialize(
-        decoding.readings(messages, windowing.clock).select(*ARRIVAL, *READING, "event_ms", "record_ms")
-    )
-    is_ahead = F.expr(f"event_ms - record_ms > {max_lead_ms}")
-    timeline = readings.where(~is_ahead).withColumn("is_reading", F.lit(True))
-    return _judge(timeline, windowing), readings.where(is_ahead).withColumnRenamed("event_ms", "payload_ms")
-
-
-def late_readings(replayed: DataFrame) -> DataFrame:
-    """The readings that arrived after their window had closed."""
-    return replayed.where("is_late")
+    readings = materialize(decoding.readings(messages, windowing.clock).select(*_TIMES, *READING))
+    is_ahead = F.col("event_ms") - F.col("record_ms") > max_lead_ms
+    plausible, ahead = readings.where(~is_ahead), readings.where(is_ahead)
+    return _with_fate(plausible, plausible, windowing), ahead.withColumnRenamed("event_ms", "payload_ms")
 
 
 def emitted_readings(replayed: DataFrame) -> DataFrame:
     """The readings that end up in an emitted rollup."""
-    return replayed.where("is_reading AND NOT is_late AND window_closes")
+    return replayed.where(F.col("fate") == EMITTED)
 
 
 def open_readings(messages: DataFrame, windowing: Windowing) -> DataFrame:
     """The readings whose window is still open when the input ends. None of them can have been late."""
-    readings = decoding.readings(messages, windowing.clock)
-    times = _record_times(messages) if windowing.clock is Clock.RECORD else readings
-    final_clock = times.selectExpr(f"max(event_ms) - {windowing.delay_ms}").scalar()
-    return readings.where(window_end("event_ms", windowing.size_ms) > final_clock)
+    timeline, times = _timeline(messages, windowing.clock, READING)
+    final_clock = (times.agg(F.max("event_ms")).first()[0] or 0) - windowing.delay_ms
+    first_open = final_clock - final_clock % windowing.size_ms
+    return timeline.where(F.col("is_reading") & (F.col("event_ms") >= first_open))
 
 
 def account_for_messages(replayed: DataFrame) -> DataFrame:
-    """Per partition, how many messages were rejected, late, emitted or still open; each is one of these."""
-    counts = {
-        "rejected_count": "NOT is_reading",
-        "late_count": "is_late",
-        "emitted_count": "is_reading AND NOT is_late AND window_closes",
-        "open_count": "is_reading AND NOT window_closes",
-    }
-    return replayed.groupBy("msg_partition").agg(
-        F.count("*").alias("message_count"), *(F.expr(f"count_if({fate}) AS {name}") for name, fate in counts.items())
-    )
+    """Per partition, how many messages met each fate."""
+    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_count") for fate in FATES)
+    return replayed.groupBy("msg_partition").agg(F.count("*").alias("message_count"), *counts)
 
 
-def window_closings(messages: DataFrame, windowing: Windowing) -> DataFrame:
-    """For each window that closes: the reading that closed it, how long after its end, and who missed it.
+def _in_closed_windows(replayed: DataFrame) -> DataFrame:
+    return replayed.where(F.col("fate").isin(EMITTED, LATE))
 
-    Without a delay, a window is closed by the first reading to arrive for any later window.
-    """
-    if windowing.delay_seconds or windowing.clock is Clock.RECORD:
-        raise ValueError("closing readings are defined for payload time without a delay")
-    windows = materialize(
-        replay(messages, windowing, ["record_ms"])
-        .where("is_reading")
-        .groupBy(window_start("event_ms", windowing.size_ms).alias("window_start_ms"))
+
+def window_closings(messages: DataFrame, windowing: Windowing) -> DataFrame:
+    """For each window with readings that closes: the message that closed it, how long after its end, who missed it."""
+    return (
+        _in_closed_windows(replay(messages, windowing, []))
+        .groupBy(
+            "window_start_ms",
+            F.col("closed_by.msg_offset").alias("closing_offset"),
+            F.col("closed_by.msg_partition").alias("closing_partition"),
+            (F.col("closed_by.record_ms") - F.col("window_start_ms") - windowing.size_ms).alias("delay_ms"),
+        )
         .agg(
-            F.expr("count_if(NOT is_late) AS on_time_readings"),
-            F.expr("count_if(is_late) AS late_readings"),
-            F.min(F.struct(*ARRIVAL, "record_ms")).alias("first_arrival"),
+            F.count_if(F.col("fate") == EMITTED).alias("on_time_readings"),
+            F.count_if(F.col("fate") == LATE).alias("late_readings"),
         )
-        .withColumn("latest_first", F.expr("-window_start_ms"))
+    )
+
+
+def incomplete_rollups(replayed: DataFrame) -> DataFrame:
+    """The device windows that lost readings as late: their count and averages as emitted, and as they should be.
+
+    A window whose readings all came late was never emitted; its emitted count is 0 and its averages are null.
+    """
+    on_time = F.col("fate") == EMITTED
+    emitted_averages = (
+        F.avg(F.when(on_time, F.col(measure))).alias(f"emitted_avg_{measure}") for measure in rollups.MEASURES
     )
     return (
-        Slices(windows, [], ["latest_first"])
-        .scan(windows, closer=min_before("first_arrival"))
-        .where("closer IS NOT NULL")
-        .selectExpr(
-            "window_start_ms",
-            "closer.msg_offset AS closing_offset",
-            "closer.msg_partition AS closing_partition",
-            f"closer.record_ms - (window_start_ms + {windowing.size_ms}) AS delay_ms",
-            "on_time_readings",
-            "late_readings",
-        )
+        _in_closed_windows(replayed)
+        .groupBy(*rollups.WINDOW_KEY)
+        .agg(F.count_if(on_time).alias("emitted_count"), *emitted_averages, *rollups.means())
+        .where("emitted_count < reading_count")
+    )
+
+
+def _with_latest_before(messages: DataFrame, clock: Clock) -> DataFrame:
+    """Every reading with its device and `latest_before`, the greatest time that earlier messages told."""
+    timeline, times = _timeline(messages, clock, ["device_id"])
+    timed = timeline.where("event_ms IS NOT NULL")
+    scanned = Slices(times, [], ARRIVAL).scan(timed, summarize_from=times, latest_before=max_before("event_ms"))
+    return scanned.where("is_reading")
+
+
+def late_readings(messages: DataFrame, windowing: Windowing) -> DataFrame:
+    """The readings that arrived after their window had closed, each with the `clock_ms` that it met."""
+    return (
+        _with_latest_before(messages, windowing.clock)
+        .withColumn("window_end_ms", window_end("event_ms", windowing.size_ms))
+        .withColumn("clock_ms", F.col("latest_before") - windowing.delay_ms)
+        .where("window_end_ms <= clock_ms")
+        .select(*ARRIVAL, "device_id", "event_ms", "window_end_ms", "clock_ms")
     )
 
 
@@ -138,16 +178,22 @@ def lateness_by_setting(
     messages: DataFrame, clock: Clock, sizes_seconds: Sequence[int], delays_seconds: Sequence[int]
 ) -> DataFrame:
     """How many readings, of how many devices, each window size and delay would lose. One replay serves all."""
-    settings = [(size, delay) for size in sizes_seconds for delay in delays_seconds]
-    readings = replay(messages, Windowing(clock, sizes_seconds[0]), ["device_id"]).where("is_reading")
-    ends = {f"end_{size}": window_end("event_ms", size * SECOND) for size in sizes_seconds}
-    late = (f"count_if(end_{size} <= clock_ms - {delay * SECOND}L) AS late_{size}_{delay}" for size, delay in settings)
-    per_device = readings.withColumns(ends).groupBy("device_id").agg(F.count("*").alias("readings"), *map(F.expr, late))
+    settings = {f"late_{size}_{delay}": (size, delay) for size in sizes_seconds for delay in delays_seconds}
+    late_counts = (
+        F.count_if(window_end("event_ms", size * SECOND) <= F.col("latest_before") - delay * SECOND).alias(name)
+        for name, (size, delay) in settings.items()
+    )
+    per_device = (
+        _with_latest_before(messages, clock).groupBy("device_id").agg(F.count("*").alias("readings"), *late_counts)
+    )
     rows = (
-        f"""named_struct('window_seconds', {size}, 'delay_seconds', {delay},
-                         'late_readings', coalesce(sum(late_{size}_{delay}), 0),
-                         'affected_devices', count_if(late_{size}_{delay} > 0),
-                         'late_share', sum(late_{size}_{delay}) / sum(readings))"""
-        for size, delay in settings
+        F.struct(
+            F.lit(size).alias("window_seconds"),
+            F.lit(delay).alias("delay_seconds"),
+            F.coalesce(F.sum(name), F.lit(0)).alias("late_readings"),
+            F.count_if(F.col(name) > 0).alias("affected_devices"),
+            (F.sum(name) / F.sum("readings")).alias("late_share"),
+        )
+        for name, (size, delay) in settings.items()
     )
-    return per_device.selectExpr(f"array({', '.join(rows)}) AS settings").select(F.inline("settings"))
+    return per_device.agg(F.array(*rows).alias("settings")).select(F.inline("settings"))

@@ -23,7 +23,7 @@ AVERAGES = ("avg_temperature", "avg_humidity")
 
 WindowFunction = Callable[[Column, Column, Column], Column]
 """Takes the key, the window (`start_ms`, `end_ms`) and the array of its readings in arrival order.
-Returns an array of structs, each of which becomes a row."""
+Returns an array of structs, each of which becomes a row. Logic that expressions can't state may be a Python UDF."""
 
 
 def collected(order: Sequence[str], values: Sequence[str], latest_first: bool = True) -> Column:

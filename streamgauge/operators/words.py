@@ -15,6 +15,8 @@ from streamgauge.sources.topics import ARRIVAL
 SKETCH_BITS = 14
 _WINDOWS_PER_SPAN = 256
 
+TOTALS_SCHEMA = "word STRING, total_count BIGINT"
+
 
 def message_text() -> Column:
     return as_text(F.col("msg_value"))
@@ -39,9 +41,12 @@ def occurrences(texts: DataFrame, text: Column, order: Sequence[str]) -> DataFra
     return texts.select(*order, F.posexplode(words(text)).alias("word_position", "word"))
 
 
-def word_totals(texts: DataFrame, text: Column) -> DataFrame:
-    """`total_count` per word, in batch or on a stream."""
-    return texts.select(each_word(text)).groupBy("word").agg(F.count("*").alias("total_count"))
+def word_totals(texts: DataFrame, text: Column, earlier: DataFrame | None = None) -> DataFrame:
+    """`total_count` per word, in batch or on a stream, counted on from the `earlier` totals if there are any."""
+    counts = texts.select(each_word(text), F.lit(1).cast("bigint").alias("total_count"))
+    if earlier is not None:
+        counts = counts.unionByName(earlier)
+    return counts.groupBy("word").agg(F.sum("total_count").alias("total_count"))
 
 
 def running_counts(texts: DataFrame, text: Column, order: Sequence[str]) -> DataFrame:
@@ -93,25 +98,26 @@ class FrequentWords:
 
     def merge(self, summary: DataFrame, new_words: DataFrame) -> DataFrame:
         """The summary after one more batch of words."""
-        arrived = new_words.selectExpr("word", "1L AS counter", "1L AS arrived")
         counts = (
-            arrived.unionByName(summary, allowMissingColumns=True)
+            new_words.select("word", F.lit(1).alias("counter"))
+            .unionByName(summary.select("word", "counter"))
             .groupBy("word")
-            .agg(*map(F.expr, ["sum(counter) AS counter", "sum(arrived) AS arrived"]))
-        )
-        total = counts.selectExpr("coalesce(sum(arrived), 0)").scalar()
-        total_before, subtracted_before = (
-            summary.selectExpr(f"coalesce(max({column}), 0)").scalar() for column in ("total_words", "subtracted")
+            .agg(F.sum("counter").alias("counter"))
         )
+
+        def single(rows: DataFrame, aggregate: Column) -> Column:
+            return rows.select(F.coalesce(aggregate, F.lit(0))).scalar()
+
+        arrived = single(counts, F.sum("counter")) - single(summary, F.sum("counter"))
         # One counter more than allowed is kept. It sets the amount to subtract and so ends at zero.
         largest = counts.orderBy(F.desc("counter"), "word").limit(self.counters + 1)
-        return largest.selectExpr(
-            "collect_list(struct(word, counter)) AS kept", f"if(count(*) > {self.counters}, min(counter), 0) AS excess"
-        ).select(F.inline("kept"), "excess").select(
+        excess = F.when(F.count("*") > self.counters, F.min("counter")).otherwise(0)
+        kept = largest.agg(F.collect_list(F.struct("word", "counter")).alias("kept"), excess.alias("excess"))
+        return kept.select(F.inline("kept"), "excess").select(
             "word",
-            F.expr("counter - excess AS counter"),
-            (subtracted_before + F.col("excess")).alias("subtracted"),
-            (total_before + total).alias("total_words"),
+            (F.col("counter") - F.col("excess")).alias("counter"),
+            (single(summary, F.max("subtracted")) + F.col("excess")).alias("subtracted"),
+            (single(summary, F.max("total_words")) + arrived).alias("total_words"),
         )
 
     def report(self, summary: DataFrame) -> DataFrame:

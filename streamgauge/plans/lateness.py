@@ -10,7 +10,6 @@ from streamgauge.operators.rollups import AVERAGES, LISTS, WINDOW_KEY
 from streamgauge.operators.windowing import PAYLOAD_TIME, RECORD_TIME, Windowing
 from streamgauge.plans.workspace import Workspace
 from streamgauge.sources.dataset import Dataset
-from streamgauge.sources.topics import ARRIVAL
 
 CANDIDATE_SIZES_SECONDS = (10, 20)
 CANDIDATE_DELAYS_SECONDS = (0, 1, 5, 30, 60, 300, 3600)
@@ -20,23 +19,18 @@ def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Dataset(spark, sf_dir).messages("sensor_messages")
 
 
-def _late(messages: DataFrame, windowing: Windowing, time: str) -> DataFrame:
-    late = replay.late_readings(replay.replay(messages, windowing, ["device_id"]))
-    return late.select(*ARRIVAL, "device_id", F.col("event_ms").alias(time), "window_end_ms", "clock_ms")
-
-
 def _emitted(messages: DataFrame, windowing: Windowing) -> DataFrame:
     return rollups.list_rollup(replay.emitted_readings(replay.replay(messages, windowing)), windowing.size_ms)
 
 
 def late_readings_payload_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings that the payload-time rollup drops as late."""
-    return _late(_messages(spark, sf_dir), PAYLOAD_TIME, "payload_ms")
+    return replay.late_readings(_messages(spark, sf_dir), PAYLOAD_TIME).withColumnRenamed("event_ms", "payload_ms")
 
 
 def late_readings_record_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings that the record-time rollup drops as late despite the disorder that it allows."""
-    return _late(_messages(spark, sf_dir), RECORD_TIME, "record_ms")
+    return replay.late_readings(_messages(spark, sf_dir), RECORD_TIME).withColumnRenamed("event_ms", "record_ms")
 
 
 def payload_time_rollup_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,6 +64,11 @@ def window_close_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replay.window_closings(_messages(spark, sf_dir), PAYLOAD_TIME)
 
 
+def incomplete_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The payload-time rollups that late readings left wrong or missing, to be sent again after a backfill."""
+    return replay.incomplete_rollups(replay.replay(_messages(spark, sf_dir), PAYLOAD_TIME))
+
+
 def message_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reconcile the payload-time rollup with its input, partition by partition."""
     return replay.account_for_messages(replay.replay(_messages(spark, sf_dir), PAYLOAD_TIME, []))
@@ -77,4 +76,5 @@ def message_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lateness_by_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each candidate window size and allowed disorder would lose on payload time."""
-    return replay.lateness_by_setting(_messages(spark, sf_dir), Clock.PAYLOAD, CANDIDATE_SIZES_SECONDS, CANDIDATE_DELAYS_SECONDS)
+    messages = _messages(spark, sf_dir)
+    return replay.lateness_by_setting(messages, Clock.PAYLOAD, CANDIDATE_SIZES_SECONDS, CANDIDATE_DELAYS_SECONDS)

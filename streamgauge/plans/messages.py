@@ -69,6 +69,11 @@ def device_clock_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.clock_skew(_messages(spark, sf_dir))
 
 
+def device_window_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each device's value lists get, to find those whose rollups may outgrow a message."""
+    return audits.window_load(decoding.readings(_messages(spark, sf_dir), Clock.PAYLOAD), PAYLOAD_TIME.size_ms)
+
+
 def topic_offset_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gaps, missing values and disorder in each partition of the three stored topics."""
     dataset = Dataset(spark, sf_dir)

@@ -12,7 +12,9 @@ from streamgauge.sources.dataset import Dataset
 from streamgauge.storage.tables import BATCH
 from streamgauge.streaming import word_jobs
 
-PRINTED_COUNTS = "msg_offset BIGINT, msg_partition BIGINT, word_position INT, word STRING, running_count BIGINT, value STRING"
+PRINTED_COUNTS = (
+    "msg_offset BIGINT, msg_partition BIGINT, word_position INT, word STRING, running_count BIGINT, value STRING"
+)
 
 
 def _text_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,6 +35,21 @@ def word_totals_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return word_jobs.start_word_totals(_text_stream(spark, sf_dir), work.run(), work.path()).result()
 
 
+def word_totals_from_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Start the streaming word totals from those of the stored documents, so that history needs no replay."""
+    work = Workspace(spark, "seeded-totals")
+    history = words.word_totals(Dataset(spark, sf_dir).documents(), F.col("text"))
+    return word_jobs.start_word_totals(_text_stream(spark, sf_dir), work.run(), work.path(), history).result()
+
+
+def word_count_state_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the word count and read its totals out of the checkpoint, to hand them over to a new deployment."""
+    work = Workspace(spark, "state-export")
+    console = work.stand_in("console", PRINTED_COUNTS)
+    word_jobs.start_word_count(_text_stream(spark, sf_dir), work.run(), console.append).wait()
+    return word_jobs.saved_totals(spark, work.run())
+
+
 def top_words_per_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the ten most frequent words of every closed ten minutes."""
     work = Workspace(spark, "top-words")

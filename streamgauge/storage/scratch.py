@@ -9,21 +9,23 @@ from streamgauge.storage.folders import Folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not runs_locally(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="streamgauge-"))
-    return context.getCheckpointDir()
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return configured
+    if not runs_locally(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new, empty folder that all executors can reach and that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).create_for_this_run(label)
+    return Folder(spark, _shared_folder(spark)).create_for_this_run(f"streamgauge-{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they survive the loss of an executor."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they survive the loss of an executor.
+
+    They are kept as Parquet, so that each later pass reads only the columns that it needs.
+    """
+    table = scratch_folder(rows.sparkSession, "rows") / "table"
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

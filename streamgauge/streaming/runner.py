@@ -146,6 +146,10 @@ class Run:
         query = self._start(name, spark, rows.writeStream.format("parquet").option("path", path))
         return Job(query, read=lambda: spark.read.schema(schema).parquet(path))
 
+    def saved_state(self, spark: SparkSession, name: str) -> DataFrame:
+        """The `key` and `value` of everything in the named query's state, read in parallel from its checkpoint."""
+        return spark.read.format("statestore").load((Folder(spark, self.checkpoint) / name).path)
+
     def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         checkpoint = Folder(spark, self.checkpoint) / name
         settings = _STATE_SETTINGS | (_LOCAL_CHECKPOINT_SETTINGS if checkpoint.is_local() else {})

@@ -1,12 +1,13 @@
 """Jobs that count the words of a stream of text messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.formats import word_count_line
 from streamgauge.operators import words
 from streamgauge.sinks.outputs import Output
 from streamgauge.sources.topics import ARRIVAL
+from streamgauge.storage.folders import Folder
 from streamgauge.storage.tables import BATCH, AppendTable, KeyedTable, SnapshotTable
 from streamgauge.streaming import event_time
 from streamgauge.streaming.runner import Job, Run
@@ -14,14 +15,36 @@ from streamgauge.streaming.runner import Job, Run
 OCCURRENCE_ORDER = (*ARRIVAL, "word_position")
 TOP_WORDS_SCHEMA = "window_start_ms BIGINT, word_rank INT, word STRING, word_count BIGINT"
 
+# Names within a checkpoint.
+WORD_COUNT = "word-count"
+_INITIAL_TOTALS = "initial-word-totals"
 
-def start_word_count(messages: DataFrame, run: Run, console: Output) -> Job:
+
+def _totals(messages: DataFrame, run: Run, initial_totals: DataFrame | None) -> DataFrame:
+    """The stream of word totals.
+
+    Initial totals are copied beside the checkpoint and enter the state as a second stream. So they
+    count once, and later runs need not be given them again.
+    """
+    spark = messages.sparkSession
+    checkpoint = Folder(spark, run.checkpoint)
+    saved = checkpoint / _INITIAL_TOTALS
+    if initial_totals is not None and not saved.exists():
+        if checkpoint.names():
+            raise ValueError(f"initial totals need a new checkpoint, but {checkpoint.path} is in use")
+        typed = initial_totals.select("word", F.col("total_count").cast("bigint"))
+        checkpoint.publish(_INITIAL_TOTALS, typed.write.parquet)
+    earlier = spark.readStream.schema(words.TOTALS_SCHEMA).parquet(saved.path) if saved.exists() else None
+    return words.word_totals(messages, words.message_text(), earlier)
+
+
+def start_word_count(messages: DataFrame, run: Run, console: Output, initial_totals: DataFrame | None = None) -> Job:
     """Print "(word,count)" at every occurrence of a word, with its count so far. Counts never expire.
 
     Spark's state holds one total per word. Each batch brings the new totals together with its
     messages, and the count at each occurrence is worked out backwards from the totals.
     """
-    totals = words.word_totals(messages, words.message_text())
+    totals = _totals(messages, run, initial_totals)
     totals_and_messages = totals.unionByName(messages.select(*ARRIVAL, "msg_value"), allowMissingColumns=True)
 
     def print_counts(batch: DataFrame, batch_id: int) -> None:
@@ -29,14 +52,23 @@ def start_word_count(messages: DataFrame, run: Run, console: Output) -> Job:
         counts = words.count_back_from_totals(found, batch.where("word IS NOT NULL"), ARRIVAL)
         console(counts.withColumn("value", word_count_line("word", "running_count")), batch_id)
 
-    return Job(run.deliver("word-count", totals_and_messages, print_counts, mode="update"))
+    return Job(run.deliver(WORD_COUNT, totals_and_messages, print_counts, mode="update"))
+
+
+def saved_totals(spark: SparkSession, run: Run) -> DataFrame:
+    """The totals in the checkpoint of `start_word_count`, as of its last finished batch.
+
+    As the `initial_totals` of a new checkpoint, they carry the counts over to another number of partitions.
+    """
+    state = run.saved_state(spark, WORD_COUNT)
+    return state.select("key.word", F.col("value.sum").alias("total_count"))
 
 
-def start_word_totals(messages: DataFrame, run: Run, table: str) -> Job:
+def start_word_totals(messages: DataFrame, run: Run, table: str, initial_totals: DataFrame | None = None) -> Job:
     """Keep `table` at each word's total by upserting the words that a batch changes."""
-    totals = words.word_totals(messages, words.message_text())
-    stored = KeyedTable(messages.sparkSession, table, ["word"], totals.schema)
-    return Job(run.deliver("word-totals", totals, stored.upsert, mode="update"), read=stored.read)
+    stored = KeyedTable(messages.sparkSession, table, ["word"], words.TOTALS_SCHEMA)
+    query = run.deliver("word-totals", _totals(messages, run, initial_totals), stored.upsert, mode="update")
+    return Job(query, read=stored.read)
 
 
 def start_top_words(
@@ -55,7 +87,8 @@ def start_top_words(
     def rank(batch: DataFrame, batch_id: int) -> None:
         rankings.append(words.top_words(batch, limit), batch_id)
 
-    return Job(run.deliver("top-words", event_time.with_window_bounds(counts), rank), read=lambda: rankings.read().drop(BATCH))
+    query = run.deliver("top-words", event_time.with_window_bounds(counts), rank)
+    return Job(query, read=lambda: rankings.read().drop(BATCH))
 
 
 def start_frequent_words(messages: DataFrame, run: Run, table: str, support: float = 0.001) -> Job:

@@ -8,10 +8,15 @@ from tests.building import Bench, write_awkward_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with an odd offset and daylight saving shows any result that depends on the session's zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
-    session = build_session("local[*]", settings | {"spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with an odd offset and daylight saving shows any result that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

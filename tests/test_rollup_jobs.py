@@ -67,7 +67,7 @@ def test_live_jobs_and_their_replays_agree_message_by_message(spark, bench):
 
     stored = StoredTopic(str(bench.topic)).read(spark)
     for windowing, late_offsets in [(PAYLOAD_TIME, [(5,), (7,), (9,)]), (RECORD_TIME, [(9,)])]:
-        assert rows_of(replay.late_readings(replay.replay(stored, windowing)), "msg_offset") == late_offsets
+        assert rows_of(replay.late_readings(stored, windowing), "msg_offset") == late_offsets
         assert rows_of(replay.open_readings(stored, windowing), "msg_offset") == [(6,), (8,)]
 
 
@@ -158,6 +158,17 @@ def test_a_window_function_sees_key_window_and_arrival_order_and_may_return_any_
     assert rows_of(rollups.apply_window_function(stored, 10_000, warm_readings, values=["event_ms", "temperature"])) == expected
 
 
+def test_a_window_function_may_be_written_in_python(bench):
+    @F.udf("array<struct<rise: double>>", useArrow=True)
+    def rises(device, window, readings):
+        temperatures = [one["temperature"] for one in readings]
+        return [{"rise": after - before} for before, after in zip(temperatures, temperatures[1:]) if after > before]
+
+    bench.send(*TRACE[:5])
+    job = rollup_jobs.start_window_function(bench.stream(), bench.once, bench.path(), rises)
+    assert rows_of(job.result()) == [(1, T0, 2.0), (1, T0, 2.0)]
+
+
 def test_a_delivery_merged_again_changes_nothing(spark, bench):
     bench.send(*TRACE)
     readings = decoding.readings(StoredTopic(str(bench.topic)).read(spark), Clock.PAYLOAD)

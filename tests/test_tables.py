@@ -1,9 +1,10 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from streamgauge.storage.scratch import scratch_folder
+from streamgauge.storage import scratch
 from streamgauge.storage.tables import AppendTable, KeyedTable, SnapshotTable
 from tests.building import rows_of
 
@@ -56,6 +57,16 @@ def test_upserts_survive_repeats_and_compaction(spark, tmp_path):
 
 
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
+    shared = spark.conf.get("spark.checkpoint.dir")
+    first, second = scratch.scratch_folder(spark, "work"), scratch.scratch_folder(spark, "work")
     assert first.path != second.path and first.exists()
-    assert Path(first.path).parent == Path(spark.sparkContext.getCheckpointDir())
+    assert Path(first.path).parent == Path(shared)
+
+    stored = scratch.materialize(totals(spark, a=1))
+    assert rows_of(stored) == [("a", 1)] and all(shared in file for file in stored.inputFiles())
+
+
+def test_on_a_cluster_the_shared_folder_must_be_named():
+    on_yarn = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(on_yarn, "work")

@@ -8,6 +8,7 @@ from streamgauge.plans import expected_sql, text
 from streamgauge.sinks.outputs import ConsoleOutput
 from streamgauge.sources.topics import StoredTopic
 from streamgauge.streaming import word_jobs
+from streamgauge.streaming.runner import Run
 from tests.building import T0, messages, rows_of
 from tests.comparing import database
 
@@ -47,6 +48,28 @@ def test_totals_do_not_depend_on_batches_and_an_idle_run_changes_nothing(spark,
         assert rows_of(word_jobs.start_word_totals(file_by_file, bench.once, bench.path()).result()) == [("a", 3), ("b", 2), ("c", 1)]
 
 
+def test_initial_totals_count_once_whether_or_not_later_runs_are_given_them(spark, bench):
+    initial = spark.sql("VALUES ('a', 10), ('', 2), ('unseen', 5)").toDF("word", "total_count")
+    for given in (initial, initial, None):
+        bench.send((0, " a b"))
+        job = word_jobs.start_word_totals(bench.stream(), bench.once, bench.path(), given).wait()
+    assert rows_of(job.read()) == [("", 5), ("a", 13), ("b", 3), ("unseen", 5)]
+
+
+def test_totals_move_to_a_new_checkpoint_but_not_into_one_in_use(spark, bench, capsys):
+    console = ConsoleOutput(word_jobs.OCCURRENCE_ORDER)
+    bench.send((0, "a b a"))
+    word_jobs.start_word_count(bench.stream(), bench.once, console).wait()
+    saved = word_jobs.saved_totals(spark, bench.once)
+    with pytest.raises(ValueError, match="new checkpoint"):
+        word_jobs.start_word_count(bench.stream(), bench.once, console, saved)
+
+    messages(spark, ["c a"]).write.parquet(bench.path("new-topic"))
+    new_stream = StoredTopic(bench.path("new-topic")).stream(spark)
+    word_jobs.start_word_count(new_stream, Run(bench.path("new-checkpoint")), console, saved).wait()
+    assert capsys.readouterr().out.split() == ["(a,1)", "(b,1)", "(a,2)", "(c,1)", "(a,3)"]
+
+
 def test_a_message_without_words_closes_a_ranking_and_late_words_do_not_reopen_it(bench):
     job = word_jobs.start_top_words(bench.stream(), bench.live, bench.path(), limit=3)
     for batch in ([(0, "😀 ￮ b  b"), (604_999, None)], [(1, "z")], [(605_000, "  ")], [(2, "late late late")]):
