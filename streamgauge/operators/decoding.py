@@ -24,9 +24,11 @@ TIMESTAMP_OUT_OF_RANGE = "timestamp_out_of_range"
 REASONS = (MALFORMED_JSON, MISSING_FIELD, TIMESTAMP_OUT_OF_RANGE)
 
 # Most messages are these four keys, in order, with plain numbers. Cutting them at the commas is
-# several times faster than parsing them; every other message goes to the JSON parser.
+# several times faster than parsing them; every other message goes to the JSON parser. A time of up
+# to 14 digits lies before the year 9999, so a plain message is a reading under every clock.
 _PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,18}+)(?:\.\d{1,18}+)?+"
-_PLAIN_MESSAGE = r"\A\{" + ",".join(f'"{name}":{_PLAIN_NUMBER}' for name in FIELDS) + r"\}\z"
+_PLAIN_VALUES = dict.fromkeys(FIELDS, _PLAIN_NUMBER) | {"timestamp": r"[1-9]\d{0,13}+"}
+_PLAIN_MESSAGE = r"\A\{" + ",".join(f'"{name}":{form}' for name, form in _PLAIN_VALUES.items()) + r"\}\z"
 
 
 class Clock(Enum):
@@ -135,6 +137,16 @@ def readings(messages: DataFrame, clock: Clock, **extras: Column) -> DataFrame:
     return accepted(decode(messages, clock, **extras))
 
 
+def _irregular(messages: DataFrame) -> DataFrame:
+    """The messages that a decoder might refuse."""
+    return messages.where(F.isnull("msg_value") | ~F.col("msg_value").cast("string").rlike(_PLAIN_MESSAGE))
+
+
+def rejects(messages: DataFrame, clock: Clock) -> DataFrame:
+    """The messages that are no readings under `clock`, found without decoding the plain ones."""
+    return rejected(decode(_irregular(messages), clock))
+
+
 def reject_counts() -> list[Column]:
     """Aggregates over decoded messages: how many there are, and how many were rejected for each reason."""
     by_reason = (F.expr(f"count_if(reason = '{reason}') AS {reason}") for reason in REASONS)
@@ -147,7 +159,7 @@ def rejected_by_each(messages: DataFrame, decoders: dict[str, Clock]) -> DataFra
         F.struct(F.lit(name).alias("decoder"), reject_reason(clock).alias("reason")) for name, clock in decoders.items()
     ]
     return (
-        parse_messages(messages)
+        parse_messages(_irregular(messages))
         .select(*ARRIVAL, F.inline(F.array(*verdicts)), F.col("msg_value").alias("raw_value"))
         .where("reason IS NOT NULL")
     )

@@ -108,6 +108,10 @@ def open_readings(messages: DataFrame, windowing: Windowing) -> DataFrame:
     timeline, times = _timeline(messages, windowing.clock, READING)
     final_clock = (times.agg(F.max("event_ms")).first()[0] or 0) - windowing.delay_ms
     first_open = final_clock - final_clock % windowing.size_ms
+    if windowing.clock is Clock.RECORD:
+        # Filtering the stored column lets the scan skip all but the last files.
+        recent = messages.where(F.col("record_time") >= F.timestamp_millis(F.lit(first_open)))
+        timeline, _ = _timeline(recent, windowing.clock, READING)
     return timeline.where(F.col("is_reading") & (F.col("event_ms") >= first_open))
 
 

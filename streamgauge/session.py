@@ -25,6 +25,11 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def current_stream(spark: SparkSession) -> str | None:
+    """While a batch is delivered, the id of its stream, which is the same in every run on one checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or one per core if none was chosen."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

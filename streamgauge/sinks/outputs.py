@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from streamgauge.session import runs_locally
+from streamgauge.session import current_stream, runs_locally
 from streamgauge.sources.topics import KAFKA_FORMAT
 from streamgauge.storage.folders import Folder
 
@@ -60,23 +60,26 @@ class ConsoleOutput:
             rows.select("value").foreachPartition(print_lines)
 
 
-@dataclass(frozen=True)
 class HourlyTextFiles:
     """One line per row, exactly once, in text files under `<path>/<UTC hour of writing>/`.
 
     A batch is written in full to the hidden folder `_staged` first; then its files are moved into
     place one by one. So any reader, Spark or not, sees only finished files, and a repeated batch
-    just moves those that were left.
+    just moves those that were left. Several streams may write to the same path.
     """
 
-    path: str
+    def __init__(self, path: str):
+        self.path = path
+        self._clear_previous: Callable[[], object] = lambda: None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         root = Folder(rows.sparkSession, self.path)
-        staging = root / "_staged"
+        staging = root / "_staged" / (current_stream(rows.sparkSession) or "batch")
         batch = staging / str(batch_id)
         if not batch.exists():
-            staging.publish(str(batch_id), rows.select("value").write.text)
+            # Spark repeats only the latest batch, so the emptied folder of the one before has served its purpose.
+            self._clear_previous()
+            self._clear_previous = staging.publish(str(batch_id), rows.select("value").write.text)
         hour = (root / datetime.now(UTC).strftime(HOUR_FOLDER)).create()
         for name in batch.names():
             (batch / name).move_to(hour / name)

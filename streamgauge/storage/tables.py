@@ -1,8 +1,8 @@
 """Parquet tables whose writes are numbered, atomic and safe to repeat.
 
 Each write becomes one folder, `batch=<number>`. A stream passes its batch id as the number, so a
-batch that Spark runs again after a failure finds its folder in place and changes nothing. A table
-has one writer at a time and belongs with that writer's checkpoint.
+batch that Spark runs again after a failure finds its folder in place and changes nothing. Batch ids
+start again with a new checkpoint, so a table takes batches from one stream only.
 """
 
 import logging
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from streamgauge.session import current_stream
 from streamgauge.storage.folders import Folder
 
 BATCH = "batch"
@@ -33,7 +34,18 @@ class _NumberedWrites:
         numbers = sorted(int(number) for column, _, number in names if column == BATCH)
         return [number for number in numbers if before is None or number < before]
 
+    def _claim(self) -> None:
+        """Note which stream writes here, and refuse any other: its batches would be mistaken for repeats."""
+        stream = current_stream(self.folder.spark)
+        if stream is None:
+            return
+        writers = self.folder / "_writer"
+        if writers.names() not in ([], [stream]):
+            raise ValueError(f"{self.folder.path} was written with another checkpoint; use that one, or a new table")
+        (writers / stream).create()
+
     def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
+        self._claim()
         self.schema = self.schema or rows.schema
         name = f"{BATCH}={number}"
         if (self.folder / name).exists():

@@ -1,6 +1,7 @@
 """Starting streaming queries and seeing them through."""
 
 import logging
+import math
 import threading
 import uuid
 from collections import Counter
@@ -22,6 +23,8 @@ _STATE_SETTINGS = {
     # State lives on the executors' disks, not on their heaps, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress reports would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a busy device doesn't send every reading to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -32,6 +35,8 @@ _LOCAL_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _REPORT_SECONDS = 5
+# A small batch is delivered by few tasks, so that it doesn't leave a tiny file for every state partition.
+_LEAST_ROWS_PER_TASK = 1000
 
 _starting = threading.Lock()
 log = logging.getLogger(__name__)
@@ -132,9 +137,9 @@ class Run:
             batch.persist()
             try:
                 # Counting also advances the query's state when an output skips a batch that it already has.
-                if batch.count():
+                if count := batch.count():
                     for output in outputs:
-                        output(batch, batch_id)
+                        output(batch.coalesce(math.ceil(count / _LEAST_ROWS_PER_TASK)), batch_id)
             finally:
                 batch.unpersist()
 
@@ -146,9 +151,10 @@ class Run:
         query = self._start(name, spark, rows.writeStream.format("parquet").option("path", path))
         return Job(query, read=lambda: spark.read.schema(schema).parquet(path))
 
-    def saved_state(self, spark: SparkSession, name: str) -> DataFrame:
-        """The `key` and `value` of everything in the named query's state, read in parallel from its checkpoint."""
-        return spark.read.format("statestore").load((Folder(spark, self.checkpoint) / name).path)
+    def saved_state(self, spark: SparkSession, name: str, operator: int = 0) -> DataFrame:
+        """Every `key` and `value` that a stateful operator of the named query holds, read from its checkpoint."""
+        reader = spark.read.format("statestore").option("operatorId", operator)
+        return reader.load((Folder(spark, self.checkpoint) / name).path)
 
     def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         checkpoint = Folder(spark, self.checkpoint) / name

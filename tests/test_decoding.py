@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamgauge.functions.times import EARLIEST_MS, LATEST_MS
 from streamgauge.operators import decoding
 from streamgauge.operators.decoding import Clock
-from tests.building import T0, messages
+from tests.building import T0, messages, rows_of
 
 MISSING, MALFORMED, OUT_OF_RANGE = "missing_field", "malformed_json", "timestamp_out_of_range"
 COMPLETE = '{"timestamp":1000,"deviceId":1,"temperature":20.5,"humidity":50}'
@@ -51,6 +51,13 @@ def test_known_messages(spark):
     assert outcomes(spark, values, Clock.PAYLOAD) == list(timed)
 
 
+@pytest.mark.parametrize("clock", Clock)
+def test_looking_only_for_rejects_finds_all_of_them(spark, clock):
+    times = (LATEST_MS, LATEST_MS + 1, EARLIEST_MS - 1, 10**14 - 1, 0)
+    topic = messages(spark, [case[0] for case in CASES] + [COMPLETE.replace("1000", str(time)) for time in times])
+    assert rows_of(decoding.rejects(topic, clock)) == rows_of(decoding.rejected(decoding.decode(topic, clock)))
+
+
 def test_record_time_stands_in_only_for_an_absent_timestamp(spark):
     values = [f'{{"deviceId":1,"temperature":2,"humidity":3{tail}}}' for tail in ("", ',"timestamp":null', ',"timestamp":5')]
     assert [outcome[-1] for outcome in outcomes(spark, values, Clock.PAYLOAD_OR_RECORD)] == [T0, 0, 5]

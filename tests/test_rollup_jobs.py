@@ -14,6 +14,7 @@ from streamgauge.plans import streams
 from streamgauge.sources.topics import StoredTopic
 from streamgauge.storage.tables import AppendTable
 from streamgauge.streaming import rollup_jobs
+from streamgauge.streaming.runner import Run
 from tests.building import T0, reading, rows_of
 
 # Out of order, on window bounds, and late for one job or for both.
@@ -94,6 +95,25 @@ def test_a_backfill_counts_rejected_messages_even_if_nothing_is_left(spark, benc
     assert "'messages': 3, 'malformed_json': 1, 'missing_field': 2" in caplog.text
 
 
+def test_a_new_checkpoint_adds_to_the_text_files_but_is_refused_by_a_table(bench):
+    bench.send(reading(1000), reading(30_000))
+    topic, console = stand_ins(bench)
+    other = Run(bench.path("other-checkpoint"))
+    for run in (bench.once, bench.once, other):
+        job = rollup_jobs.start_record_time_rollup(bench.stream(), run, bench.path("files")).wait()
+    assert len(texts(job.read())) == 2
+
+    rollup_jobs.start_payload_time_rollup(bench.stream(), bench.once, topic.append, console.append).wait()
+    with pytest.raises(StreamingQueryException, match="written with another checkpoint"):
+        rollup_jobs.start_payload_time_rollup(bench.stream(), other, topic.append, console.append).wait()
+
+
+def test_a_small_batch_is_written_as_one_file(bench):
+    bench.send(*(reading(1000, device) for device in range(50)), reading(30_000))
+    lines = rollup_jobs.start_record_time_rollup(bench.stream(), bench.once, bench.path("files")).result()
+    assert (lines.count(), len(lines.inputFiles())) == (50, 1)
+
+
 def test_strict_mode_stops_the_job(bench):
     bench.send(reading(1000), (2000, "{made-up damage"))
     with pytest.raises(StreamingQueryException, match="offset 1 of partition 0 is not JSON"):
@@ -133,14 +153,15 @@ def test_windows_of_any_size_are_aligned_to_the_epoch_also_before_it(bench):
     assert rows_of(job.result(), "window_start_ms", "reading_count") == [(-21_000, 1), (-7_000, 1), (0, 2), (7_000, 1)]
 
 
-def test_resends_are_recognized_across_batches_and_forgotten_with_their_window(bench):
+def test_resends_are_recognized_across_batches_and_forgotten_with_their_window(spark, bench):
     job = rollup_jobs.start_deduplicated_averages(bench.stream(), bench.live, bench.path())
     first, second = reading(1000, temperature=10.0), reading(2000, temperature=20.0)
     for arrivals in ([first, first, reading(9000, temperature=30.0)], [first, second], [second, reading(10_000)], [first]):
         bench.send(*arrivals)
         job.catch_up()
     assert rows_of(job.read()) == [(1, T0, 3, 20.0, 50.0)]
-    assert sum(state.numRowsTotal for state in job.queries[0].lastProgress.stateOperators) == 1
+    operators = range(len(job.queries[0].lastProgress.stateOperators))
+    assert sum(bench.live.saved_state(spark, "deduplicated-averages", number).count() for number in operators) == 1
 
 
 def test_a_window_function_sees_key_window_and_arrival_order_and_may_return_any_number_of_rows(spark, bench):
