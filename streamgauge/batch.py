@@ -105,11 +105,19 @@ def load_legacy_lines(lines: DataFrame, table: str, quarantine: str) -> DataFram
 
 
 def convert_legacy_topic(messages: DataFrame, topic: Output, quarantine: str, batch_id: int = 0) -> DataFrame:
-    """Send the sound old-form messages to `topic` as JSON, and store the others in `quarantine`, which is returned."""
-    parsed = legacy.parse_messages(messages).selectExpr(
-        *ARRIVAL, "status", "device_id", "reading_count", "message AS value", "if(message IS NULL, msg_value, NULL) AS raw_value"
-    )
+    """Send the sound old-form messages to a topic as JSON, and store the others in a quarantine.
+
+    Returns the quarantine.
+    """
     is_ok = F.col("status") == legacy.OK
+    parsed = legacy.parse_messages(messages).select(
+        *ARRIVAL,
+        "status",
+        "device_id",
+        "reading_count",
+        F.col("message").alias("value"),
+        F.when(~is_ok, F.col("msg_value")).alias("raw_value"),
+    )
     parsed.persist()
     try:
         topic(parsed.where(is_ok).drop("raw_value"), batch_id)

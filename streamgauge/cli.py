@@ -16,14 +16,13 @@ from streamgauge.plans import catalog
 from streamgauge.session import build_session
 from streamgauge.sinks.outputs import ConsoleOutput, KafkaOutput, Output
 from streamgauge.sources.topics import KafkaTopic, StoredTopic, Topic
-from streamgauge.storage.tables import AppendTable
+from streamgauge.storage.tables import AppendTable, SnapshotTable
 from streamgauge.streaming import device_jobs, rollup_jobs, word_jobs
 from streamgauge.streaming.live import LIVE_INTERVAL, live_jobs
 from streamgauge.streaming.runner import Job, Run, wait_for_all
 
 # The jobs that need nothing but a stream and the path of their table.
 TABLE_JOBS: dict[str, Callable[[DataFrame, Run, str], Job]] = {
-    "word-totals": word_jobs.start_word_totals,
     "top-words": word_jobs.start_top_words,
     "frequent-words": word_jobs.start_frequent_words,
     "averages": rollup_jobs.start_averages,
@@ -36,6 +35,8 @@ TABLE_JOBS: dict[str, Callable[[DataFrame, Run, str], Job]] = {
 }
 
 Arguments = argparse.Namespace
+Options = argparse.ArgumentParser
+Action = Callable[[SparkSession, Arguments], None]
 
 
 def _is_folder(topic: str) -> bool:
@@ -47,7 +48,13 @@ def _topic(arguments: Arguments, name: str) -> Topic:
     if _is_folder(name):
         return StoredTopic(name, arguments.max_per_batch)
     return KafkaTopic(
-        arguments.brokers, name, arguments.group, arguments.starting_offsets, arguments.max_per_batch, arguments.properties
+        arguments.brokers,
+        name,
+        group=arguments.group,
+        starting_offsets=arguments.starting_offsets,
+        max_messages_per_batch=arguments.max_per_batch,
+        min_tasks=arguments.min_tasks,
+        properties=arguments.properties,
     )
 
 
@@ -70,9 +77,23 @@ def _windowing(arguments: Arguments, default: Windowing) -> Windowing:
     return replace(default, size_seconds=arguments.window_seconds, delay_seconds=arguments.delay_seconds)
 
 
+def _initial_totals(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    return SnapshotTable(spark, arguments.initial_totals).read() if arguments.initial_totals else None
+
+
 def _word_count(spark: SparkSession, arguments: Arguments) -> None:
     console = ConsoleOutput(word_jobs.OCCURRENCE_ORDER)
-    word_jobs.start_word_count(_messages(spark, arguments), _run(arguments), console).wait()
+    initial = _initial_totals(spark, arguments)
+    word_jobs.start_word_count(_messages(spark, arguments), _run(arguments), console, initial).wait()
+
+
+def _word_totals(spark: SparkSession, arguments: Arguments) -> None:
+    initial = _initial_totals(spark, arguments)
+    word_jobs.start_word_totals(_messages(spark, arguments), _run(arguments), arguments.table, initial).wait()
+
+
+def _export_word_totals(spark: SparkSession, arguments: Arguments) -> None:
+    batch.store(word_jobs.saved_totals(spark, Run(arguments.checkpoint)), arguments.table)
 
 
 def _record_time_rollup(spark: SparkSession, arguments: Arguments) -> None:
@@ -122,7 +143,13 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     batch.backfill_rollups(messages, arguments.table, replace(PAYLOAD_TIME, size_seconds=arguments.window_seconds))
 
 
+def _convert_legacy_topic(spark: SparkSession, arguments: Arguments) -> None:
+    messages = _topic(arguments, arguments.topic_in).read(spark)
+    batch.convert_legacy_topic(messages, _topic_output(spark, arguments), arguments.quarantine)
+
+
 def _plan(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a ready-made plan on a folder of stored topics and tables."""
     result = catalog.plans()[arguments.name](spark, arguments.dataset)
     if arguments.table:
         batch.store(result, arguments.table)
@@ -134,77 +161,96 @@ def _summary(documented: Callable) -> str:
     return (documented.__doc__ or "").partition("\n")[0].replace("%", "%%")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _input_options(options: Options) -> None:
+    options.epilog = "Any other --name.with.dots VALUE is passed on to the Kafka client."
+    topic_help = "input topic, or the path of a stored one"
+    options.add_argument("--kafka-topic", "--kafka-topic-in", dest="topic_in", required=True, help=topic_help)
+    options.add_argument("--bootstrap.servers", dest="brokers", help="brokers; required for Kafka topics")
+    options.add_argument("--group.id", dest="group", help="prefix of the consumer group's name")
+    options.add_argument("--starting-offsets", help="where a first run starts: earliest, latest or offsets as JSON")
+    options.add_argument("--max-per-batch", type=int, help="most messages, or files of a stored topic, in one batch")
+    options.add_argument("--min-tasks", type=int, help="fewest tasks that read from Kafka (default: one per core)")
+
+
+def _stream_options(options: Options) -> None:
+    _input_options(options)
+    options.set_defaults(strict=False)
+    options.add_argument("--checkpoint", required=True, help="shared folder for the saved progress")
+    options.add_argument("--interval", default=LIVE_INTERVAL, help="time between batches (default: %(default)s)")
+    options.add_argument("--once", action="store_true", help="work off the backlog and stop")
+
+
+def _rollup_options(options: Options, default: Windowing) -> None:
+    options.add_argument("--window-seconds", type=int, default=default.size_seconds, help="default: %(default)s")
+    options.add_argument("--delay-seconds", type=int, default=default.delay_seconds, help="default: %(default)s")
+    options.add_argument("--quarantine", help="table that keeps the rejected messages")
+    options.add_argument("--strict", action="store_true", help="fail at a key or value that is not JSON")
+
+
+def _initial_totals_option(options: Options) -> None:
+    options.add_argument("--initial-totals", help="table of word totals to count on from; needs a new checkpoint")
+
+
+def _to_topic(options: Options) -> None:
+    options.add_argument("--kafka-topic-out", dest="topic_out", required=True, help="output topic, or a folder for it")
+
+
+def _to_text_files(options: Options) -> None:
+    options.add_argument("--output", required=True, help="folder for the hourly text files")
+
+
+def _to_table(options: Options) -> None:
+    options.add_argument("--table", required=True, help="folder of the table to write")
+
+
+def _to_quarantine(options: Options) -> None:
+    options.add_argument("--quarantine", required=True, help="table that keeps the rejected messages")
+
+
+def _parser() -> Options:
     parser = argparse.ArgumentParser(prog="streamgauge", description="Word counts and sensor rollups on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, action: Callable[[SparkSession, Arguments], None], summary: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=summary, description=summary, allow_abbrev=False)
+    def command(name: str, action: Action, job: Callable, *option_groups: Callable[[Options], None]) -> Options:
+        """Add a command, described by the first line of `job`'s docstring."""
+        options = commands.add_parser(name, help=_summary(job), description=_summary(job), allow_abbrev=False)
         options.set_defaults(action=action)
+        for add_group in option_groups:
+            add_group(options)
         return options
 
-    def reading(name: str, action: Callable[[SparkSession, Arguments], None], summary: str) -> argparse.ArgumentParser:
-        options = command(name, action, summary)
-        options.epilog = "Any other --name.with.dots VALUE is passed on to the Kafka client."
-        options.add_argument(
-            "--kafka-topic", "--kafka-topic-in", dest="topic_in", required=True, help="input topic, or the path of a stored one"
-        )
-        options.add_argument("--bootstrap.servers", dest="brokers", help="brokers; required for Kafka topics")
-        options.add_argument("--group.id", dest="group", help="prefix of the consumer group's name")
-        options.add_argument("--starting-offsets", help="where a first run starts: earliest, latest or offsets as JSON")
-        options.add_argument("--max-per-batch", type=int, help="most messages, or files of a stored topic, in one batch")
-        return options
+    def streaming(name: str, action: Action, job: Callable, *option_groups: Callable[[Options], None]) -> Options:
+        return command(name, action, job, _stream_options, *option_groups)
 
-    def streaming(name: str, action: Callable[[SparkSession, Arguments], None], summary: str) -> argparse.ArgumentParser:
-        options = reading(name, action, summary)
-        options.set_defaults(strict=False)
-        options.add_argument("--checkpoint", required=True, help="shared folder for the saved progress")
-        options.add_argument("--interval", default=LIVE_INTERVAL, help="time between batches (default: %(default)s)")
-        options.add_argument("--once", action="store_true", help="work off the backlog and stop")
-        return options
-
-    def add_rollup_options(options: argparse.ArgumentParser, default: Windowing) -> None:
-        options.add_argument("--window-seconds", type=int, default=default.size_seconds, help="default: %(default)s")
-        options.add_argument("--delay-seconds", type=int, default=default.delay_seconds, help="default: %(default)s")
-        options.add_argument("--quarantine", help="table that keeps the rejected messages")
-        options.add_argument("--strict", action="store_true", help="fail at a key or value that is not JSON")
-
-    def add_topic_out(options: argparse.ArgumentParser) -> None:
-        options.add_argument("--kafka-topic-out", dest="topic_out", required=True, help="output topic, or a folder for it")
-
-    def add_text_files(options: argparse.ArgumentParser) -> None:
-        options.add_argument("--output", required=True, help="folder for the hourly text files")
+    streaming("word-count", _word_count, word_jobs.start_word_count, _initial_totals_option)
 
-    streaming("word-count", _word_count, _summary(word_jobs.start_word_count))
+    options = streaming("record-time-rollup", _record_time_rollup, rollup_jobs.start_record_time_rollup, _to_text_files)
+    _rollup_options(options, RECORD_TIME)
 
-    options = streaming("record-time-rollup", _record_time_rollup, _summary(rollup_jobs.start_record_time_rollup))
-    add_text_files(options)
-    add_rollup_options(options, RECORD_TIME)
-
-    options = streaming("payload-time-rollup", _payload_time_rollup, _summary(rollup_jobs.start_payload_time_rollup))
-    add_topic_out(options)
-    add_rollup_options(options, PAYLOAD_TIME)
+    options = streaming("payload-time-rollup", _payload_time_rollup, rollup_jobs.start_payload_time_rollup, _to_topic)
+    _rollup_options(options, PAYLOAD_TIME)
     options.add_argument("--legacy-messages", action="store_true", help="send the old form instead of JSON")
     options.add_argument("--fall-back-to-record-time", action="store_true", help="keep readings without a timestamp")
 
-    options = streaming("live", _live, "Run the word count and both rollups side by side.")
+    options = streaming("live", _live, live_jobs, _to_topic, _to_text_files)
     options.add_argument("--text-topic", required=True, help="input of the word count")
-    add_topic_out(options)
-    add_text_files(options)
-
-    options = streaming("ingest", _ingest, _summary(device_jobs.start_ingest))
-    options.add_argument("--table", required=True)
-    options.add_argument("--quarantine", required=True)
 
+    streaming("ingest", _ingest, device_jobs.start_ingest, _to_table, _to_quarantine)
+    streaming("word-totals", _word_totals, word_jobs.start_word_totals, _to_table, _initial_totals_option)
     for name, start in TABLE_JOBS.items():
-        streaming(name, _table_job, _summary(start)).add_argument("--table", required=True)
+        streaming(name, _table_job, start, _to_table)
 
-    options = reading("backfill", _backfill, _summary(batch.backfill_rollups))
-    options.add_argument("--table", required=True)
+    options = command("export-word-totals", _export_word_totals, word_jobs.saved_totals, _to_table)
+    options.add_argument("--checkpoint", required=True, help="the word count's saved progress")
+
+    options = command("backfill", _backfill, batch.backfill_rollups, _input_options, _to_table)
     options.add_argument("--window-seconds", type=int, default=PAYLOAD_TIME.size_seconds, help="default: %(default)s")
 
-    options = command("plan", _plan, "Run a ready-made plan on a folder of stored topics and tables.")
+    groups = _input_options, _to_topic, _to_quarantine
+    command("convert-legacy-topic", _convert_legacy_topic, batch.convert_legacy_topic, *groups)
+
+    options = command("plan", _plan, _plan)
     options.formatter_class = argparse.RawDescriptionHelpFormatter
     options.epilog = "plans:\n" + "\n".join(f"  {name}: {_summary(plan)}" for name, plan in catalog.plans().items())
     options.add_argument("name", choices=catalog.plans(), metavar="name")

@@ -129,10 +129,12 @@ def is_legacy_message(text: Column) -> Column:
 
 def legacy_message_values(message: Column) -> dict[str, Column]:
     """The text of each value in a well-formed old message, keyed by rollup column."""
-    return {
-        column: F.regexp_extract(message, f'"{key}" : ' + (r"List\(([^)]*+)" if column in LIST_COLUMNS else "([^,}]*+)"), 1)
-        for key, column in MESSAGE_KEYS.items()
-    }
+
+    def value(key: str, column: str) -> Column:
+        form = r"List\(([^)]*+)" if column in LIST_COLUMNS else "([^,}]*+)"
+        return F.regexp_extract(message, f'"{key}" : {form}', 1)
+
+    return {column: value(key, column) for key, column in MESSAGE_KEYS.items()}
 
 
 def json_message_values(message: Column) -> Column:

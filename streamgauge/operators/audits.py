@@ -18,7 +18,7 @@ from streamgauge.storage.scratch import materialize
 def json_violations(messages: DataFrame) -> DataFrame:
     """Per partition, the keys and values that aren't JSON and would stop a strict consumer."""
     json_fields.allow_repeated_keys(messages.sparkSession)
-    judged = messages.select(*ARRIVAL, decoding.has_bad_key().alias("bad_key"), decoding.has_bad_value().alias("bad_value"))
+    judged = messages.withColumns({"bad_key": decoding.has_bad_key(), "bad_value": decoding.has_bad_value()})
     aggregates = [
         "count(*) AS message_count",
         "count_if(bad_key) AS bad_keys",

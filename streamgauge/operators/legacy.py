@@ -19,7 +19,10 @@ OK = "ok"
 
 
 def _parse(
-    rows: DataFrame, text: Column, is_well_formed: Callable[[Column], Column], values: Callable[[Column], dict[str, Column]]
+    rows: DataFrame,
+    text: Column,
+    is_well_formed: Callable[[Column], Column],
+    values: Callable[[Column], dict[str, Column]],
 ) -> DataFrame:
     """Add `status`, the typed values (null if malformed), and the struct `spelled` with their original text."""
     spelled = F.struct(*(value.alias(column) for column, value in values(text).items()))
@@ -54,8 +57,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Numbers keep their spelling and the stated averages stand; NaN and the infinities become null.
     """
     parsed = _parse(messages, as_text(F.col("msg_value")), formats.is_legacy_message, formats.legacy_message_values)
-    as_spelled = formats.json_message_of({column: F.col(f"spelled.{column}") for column in formats.MESSAGE_KEYS.values()})
-    message = F.regexp_replace(F.replace(as_spelled, F.lit(" ")), "NaN|-?Infinity", "null")
+    spelled = {column: F.col(f"spelled.{column}") for column in formats.MESSAGE_KEYS.values()}
+    message = F.regexp_replace(F.replace(formats.json_message_of(spelled), F.lit(" ")), "NaN|-?Infinity", "null")
     return parsed.withColumn("message", F.when(F.col("status") == OK, message)).drop("spelled")
 
 

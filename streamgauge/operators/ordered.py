@@ -113,9 +113,10 @@ def _search(cuts: Column, count: int) -> tuple[list[Column], Column]:
     def cut(offset: int) -> Column:
         return F.get(cuts, F.expr(f"_slice + {offset}"))
 
-    position, unchanged = F.expr("_position"), F.expr("_slice")
-    strides = [1 << power for power in reversed(range(count.bit_length()))]
-    steps = [F.when(cut(stride - 1) <= position, F.expr(f"_slice + {stride}")).otherwise(unchanged) for stride in strides]
+    def step(stride: int) -> Column:
+        return F.when(cut(stride - 1) <= F.col("_position"), F.expr(f"_slice + {stride}")).otherwise(F.col("_slice"))
+
+    steps = [step(1 << power) for power in reversed(range(count.bit_length()))]
     return steps, F.array_contains(F.array(cut(-1)["_key"], cut(0)["_key"]), F.expr("_position._key"))
 
 

@@ -30,16 +30,16 @@ def at_resolutions(readings: DataFrame, resolutions: Mapping[str, int] = RESOLUT
     if any(size % finest for size in resolutions.values()):
         raise ValueError("every resolution must be a multiple of the finest")
     merges = {
-        "reading_count": "sum",
-        "temperature_sum": "sum",
-        "humidity_sum": "sum",
-        "min_temperature": "min",
-        "max_temperature": "max",
+        "reading_count": F.sum,
+        "temperature_sum": F.sum,
+        "humidity_sum": F.sum,
+        "min_temperature": F.min,
+        "max_temperature": F.max,
     }
 
     def condensed(parts: DataFrame, size: int) -> DataFrame:
         period = window_start("period_start_ms", size).alias("period_start_ms")
-        return parts.groupBy("device_id", period).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in merges.items()))
+        return parts.groupBy("device_id", period).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
     single_readings = readings.selectExpr(
         "device_id",
@@ -130,7 +130,11 @@ def smooth(windows: DataFrame, value: str, weight: float, size_ms: int) -> DataF
     history = "PARTITION BY device_id ORDER BY steps_so_far"
     inherited = (
         own.groupBy("device_id", "span")
-        .agg(*map(F.expr, ["max(step) AS steps", "max_by(from_span, step) AS left_over", f"min_by({value}, step) AS first"]))
+        .agg(
+            F.max("step").alias("steps"),
+            F.max_by("from_span", "step").alias("left_over"),
+            F.min_by(value, "step").alias("first"),
+        )
         .selectExpr("*", "sum(steps) OVER (PARTITION BY device_id ORDER BY span) AS steps_so_far")
         # Spans further back than `memory` steps have a weight of exactly zero in double arithmetic.
         .selectExpr(
@@ -139,11 +143,12 @@ def smooth(windows: DataFrame, value: str, weight: float, size_ms: int) -> DataF
             f"""collect_list(struct(steps_so_far, left_over))
                     OVER ({history} RANGE BETWEEN {memory + steps} PRECEDING AND 1 PRECEDING) AS earlier""",
         )
+        .withColumn("steps_before", F.expr("steps_so_far - steps"))
         .selectExpr(
             "device_id",
             "span",
-            f"""aggregate(earlier, initial * pow({decay}, steps_so_far - steps),
-                          (total, past) -> total + past.left_over * pow({decay}, steps_so_far - steps - past.steps_so_far)
+            f"""aggregate(earlier, initial * pow({decay}, steps_before),
+                          (total, past) -> total + past.left_over * pow({decay}, steps_before - past.steps_so_far)
                 ) AS inherited""",
         )
     )

@@ -63,13 +63,15 @@ def count_back_from_totals(found: DataFrame, totals: DataFrame, order: Sequence[
     """
     place = [*order, "word_position"]
     reverse = [f"reverse_{column}" for column in place]
+    # The bitwise complement reverses the order of integers and, unlike negation, can't overflow.
     flipped = found.selectExpr("word", "-1L AS change", *(f"~{column} AS reverse_{column}" for column in place))
+    restored = (f"~reverse_{column} AS {column}" for column in place)
     changes = flipped.unionByName(totals.selectExpr("word", "total_count AS change"), allowMissingColumns=True)
     return (
         Slices(changes, ["word"], reverse)
         .scan(changes, count_before=running_sum("change"))
         .where("change < 0")
-        .selectExpr(*(f"~reverse_{column} AS {column}" for column in place), "word", "count_before + 1 AS running_count")
+        .selectExpr(*restored, "word", "count_before + 1 AS running_count")
     )
 
 
@@ -132,7 +134,7 @@ def vocabulary_growth(messages: DataFrame, size_ms: int) -> DataFrame:
     The sketches accumulate within spans of windows and then from span to span, so that no task
     takes in the sketches of the whole history. They depend only on the set of words they were given.
     """
-    union = f"theta_union_agg({{}}, {SKETCH_BITS})".format
+    union = f"theta_union_agg(sketch, {SKETCH_BITS})"
     windows = (
         messages.select(window_start("unix_millis(record_time)", size_ms).alias("window_start_ms"), "msg_value")
         .select("window_start_ms", each_word(message_text()))
@@ -143,13 +145,10 @@ def vocabulary_growth(messages: DataFrame, size_ms: int) -> DataFrame:
     )
     earlier_spans = (
         windows.groupBy("span")
-        .agg(F.expr(f"{union('sketch')} AS sketch"), F.sum("word_count").alias("word_count"))
-        .selectExpr(
-            "span",
-            f"{union('sketch')} OVER (ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier",
-        )
+        .agg(F.expr(f"{union} AS sketch"))
+        .selectExpr("span", f"{union} OVER (ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier")
     )
-    in_span = f"{union('sketch')} OVER (PARTITION BY span ORDER BY window_start_ms ROWS UNBOUNDED PRECEDING)"
+    in_span = f"{union} OVER (PARTITION BY span ORDER BY window_start_ms ROWS UNBOUNDED PRECEDING)"
     return (
         windows.withColumn("in_span", F.expr(in_span))
         .join(earlier_spans, "span")

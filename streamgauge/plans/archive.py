@@ -19,6 +19,10 @@ def _archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Dataset(spark, sf_dir).readings()
 
 
+def _temperatures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return series.usable(_archive(spark, sf_dir), ["temperature"])
+
+
 def rollup_json_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send the archive's 10-second rollups to a topic as JSON, and return the messages."""
     topic = Workspace(spark, "json-messages").stand_in("topic", KEYED_TEXT)
@@ -35,7 +39,7 @@ def rollup_legacy_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def window_function_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings over 5 degrees from the median of their 20 seconds, as a caller's window function."""
-    readings = series.usable(_archive(spark, sf_dir), ["temperature"]).select("reading_id", "device_id", "event_ms", "temperature")
+    readings = _temperatures(spark, sf_dir).select("reading_id", "device_id", "event_ms", "temperature")
     spikes = rollups.apply_window_function(
         readings.distinct(), 20 * SECOND, temperature_spikes(), order=["reading_id"], values=["temperature"]
     )
@@ -49,7 +53,8 @@ def multi_resolution_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fleet_minute_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole fleet per minute, with every device weighing the same."""
-    return series.fleet_summary(series.usable(_archive(spark, sf_dir))).withColumnRenamed("window_start_ms", "minute_start_ms")
+    minutes = series.fleet_summary(series.usable(_archive(spark, sf_dir)))
+    return minutes.withColumnRenamed("window_start_ms", "minute_start_ms")
 
 
 def gap_filled_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def gap_filled_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def smoothed_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each device's minute averages with their exponentially weighted mean, the newest weighing a fifth."""
-    minutes = rollups.mean_rollup(series.usable(_archive(spark, sf_dir), ["temperature"]), MINUTE, measures=["temperature"])
+    minutes = rollups.mean_rollup(_temperatures(spark, sf_dir), MINUTE, measures=["temperature"])
     return series.smooth(minutes, "avg_temperature", weight=0.2, size_ms=MINUTE).selectExpr(
         "device_id", "window_start_ms AS minute_start_ms", "avg_temperature", "smoothed AS smoothed_temperature"
     )
@@ -74,8 +79,7 @@ def stuck_sensor_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each device's daily low, median and high temperature, estimated without value lists."""
-    readings = series.usable(_archive(spark, sf_dir), ["temperature"])
-    days = series.temperature_quantiles(readings, DAY, {"p05": 0.05, "p50": 0.5, "p95": 0.95})
+    days = series.temperature_quantiles(_temperatures(spark, sf_dir), DAY, {"p05": 0.05, "p50": 0.5, "p95": 0.95})
     return days.withColumnRenamed("window_start_ms", "day_start_ms")
 
 
@@ -101,7 +105,6 @@ def humidity_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def event_window_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The list rollup on another table: each user's event values per day."""
-    days = rollups.rollup_events(
-        Dataset(spark, sf_dir).events(), keys=["user_id"], time="ts", order=["event_id"], measures=["value"], size_ms=DAY
-    )
+    events = Dataset(spark, sf_dir).events()
+    days = rollups.rollup_events(events, ["user_id"], time="ts", order=["event_id"], measures=["value"], size_ms=DAY)
     return days.selectExpr("user_id", "window_start_ms", "reading_count AS event_count", "value_list", "avg_value")

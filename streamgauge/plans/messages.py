@@ -19,12 +19,14 @@ def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decode_timed_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages that are complete readings, typed, with the device's own time."""
-    return decoding.readings(_messages(spark, sf_dir), Clock.PAYLOAD).select(*ARRIVAL, "device_id", *MEASURES, "payload_ms")
+    readings = decoding.readings(_messages(spark, sf_dir), Clock.PAYLOAD)
+    return readings.select(*ARRIVAL, "device_id", *MEASURES, "payload_ms")
 
 
 def decode_untimed_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages that are readings with or without a timestamp, typed, with the time of their record."""
-    return decoding.readings(_messages(spark, sf_dir), Clock.RECORD).select(*ARRIVAL, "device_id", *MEASURES, "record_ms")
+    readings = decoding.readings(_messages(spark, sf_dir), Clock.RECORD)
+    return readings.select(*ARRIVAL, "device_id", *MEASURES, "record_ms")
 
 
 def rejected_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,13 +47,15 @@ def payload_time_rollup_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fallback_time_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """10-second averages on the device's time, or on record time for readings that carry none."""
     readings = decoding.readings(_messages(spark, sf_dir), Clock.PAYLOAD_OR_RECORD)
-    windows = rollups.mean_rollup(readings, PAYLOAD_TIME.size_ms, F.expr("count_if(payload_ms IS NULL) AS fallback_count"))
+    fallback_count = F.count_if(F.isnull("payload_ms")).alias("fallback_count")
+    windows = rollups.mean_rollup(readings, PAYLOAD_TIME.size_ms, fallback_count)
     return windows.select(*WINDOW_KEY, "reading_count", "fallback_count", *AVERAGES)
 
 
 def rollup_without_junk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each device's minute averages with and without the junk that decoding turns into zeros."""
-    return audits.averages_with_and_without_junk(_messages(spark, sf_dir)).withColumnRenamed("window_start_ms", "minute_start_ms")
+    minutes = audits.averages_with_and_without_junk(_messages(spark, sf_dir))
+    return minutes.withColumnRenamed("window_start_ms", "minute_start_ms")
 
 
 def coercion_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

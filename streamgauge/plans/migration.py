@@ -9,7 +9,9 @@ from streamgauge.plans.workspace import Workspace
 from streamgauge.sources.dataset import Dataset
 from streamgauge.sources.topics import ARRIVAL
 
-CONVERTED = "msg_offset BIGINT, msg_partition BIGINT, status STRING, device_id BIGINT, reading_count BIGINT, value STRING"
+CONVERTED = (
+    "msg_offset BIGINT, msg_partition BIGINT, status STRING, device_id BIGINT, reading_count BIGINT, value STRING"
+)
 
 
 def parse_legacy_file_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,7 +25,8 @@ def convert_legacy_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the old topic to valid JSON, quarantining damaged messages; returns every message with its status."""
     work = Workspace(spark, "legacy-messages")
     topic = work.stand_in("topic", CONVERTED)
-    damaged = batch.convert_legacy_topic(Dataset(spark, sf_dir).messages("legacy_messages"), topic.append, work.path("quarantine"))
+    messages = Dataset(spark, sf_dir).messages("legacy_messages")
+    damaged = batch.convert_legacy_topic(messages, topic.append, work.path("quarantine"))
     everything = topic.read().unionByName(damaged, allowMissingColumns=True)
     return everything.selectExpr(*ARRIVAL, "status", "device_id", "reading_count", "value AS message")
 
@@ -31,6 +34,6 @@ def convert_legacy_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def legacy_device_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Totals per device from the old files and the old topic, each rollup weighted by its readings."""
     dataset = Dataset(spark, sf_dir)
-    return legacy.device_totals(
-        {"file": legacy.parse_lines(dataset.file_lines()), "topic": legacy.parse_messages(dataset.messages("legacy_messages"))}
-    )
+    lines = legacy.parse_lines(dataset.file_lines())
+    messages = legacy.parse_messages(dataset.messages("legacy_messages"))
+    return legacy.device_totals({"file": lines, "topic": messages})

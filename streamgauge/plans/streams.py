@@ -33,13 +33,16 @@ def _sensor_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def written_lines(lines: DataFrame) -> DataFrame:
     """The lines of the record-time rollup's files, each with the device and count that it states."""
     stated = formats.rollup_line_values(F.col("value"))
-    return lines.select(*(stated[name].cast("bigint").alias(name) for name in formats.INTEGER_COLUMNS), F.col("value").alias("line"))
+    numbers = (stated[name].cast("bigint").alias(name) for name in formats.INTEGER_COLUMNS)
+    return lines.select(*numbers, F.col("value").alias("line"))
 
 
 def record_time_rollup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream 20-second rollups on record time into hourly text files, and return their lines."""
     work = Workspace(spark, "record-time-rollup")
-    job = rollup_jobs.start_record_time_rollup(_sensor_stream(spark, sf_dir), work.run(), work.path("files"), work.path("quarantine"))
+    job = rollup_jobs.start_record_time_rollup(
+        _sensor_stream(spark, sf_dir), work.run(), work.path("files"), work.path("quarantine")
+    )
     return written_lines(job.result())
 
 
@@ -62,8 +65,16 @@ def live_broker_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     dataset, work = Dataset(spark, sf_dir), Workspace(spark, "live")
     word_lines, topic, console = (work.stand_in(name, TEXT) for name in ("words", "topic", "console"))
     files = HourlyTextFiles(work.path("files"))
-    topics = dataset.topic("text_messages"), dataset.topic("sensor_messages")
-    with live_jobs(spark, *topics, work.run(LIVE_INTERVAL), word_lines.append, files.path, topic.append, console.append) as jobs:
+    with live_jobs(
+        spark,
+        text=dataset.topic("text_messages"),
+        sensors=dataset.topic("sensor_messages"),
+        run=work.run(LIVE_INTERVAL),
+        word_console=word_lines.append,
+        rollup_folder=files.path,
+        rollup_topic=topic.append,
+        rollup_console=console.append,
+    ) as jobs:
         for job in jobs.values():
             job.catch_up()
 
@@ -88,14 +99,15 @@ def live_broker_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sensor_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream every message into a readings table or a quarantine, and sum both up by hour and outcome."""
     work = Workspace(spark, "ingest")
-    job = device_jobs.start_ingest(_sensor_stream(spark, sf_dir), work.run(), work.path("readings"), work.path("quarantine"))
-    aggregates = [
-        "count(*) AS message_count",
-        "nullif(count(DISTINCT device_id), 0) AS device_count",
-        "avg(temperature) AS avg_temperature",
-        "avg(humidity) AS avg_humidity",
-    ]
-    return job.result().groupBy(window_start("record_ms", HOUR).alias("hour_start_ms"), "outcome").agg(*map(F.expr, aggregates))
+    landed = device_jobs.start_ingest(
+        _sensor_stream(spark, sf_dir), work.run(), work.path("readings"), work.path("quarantine")
+    ).result()
+    return landed.groupBy(window_start("record_ms", HOUR).alias("hour_start_ms"), "outcome").agg(
+        F.count("*").alias("message_count"),
+        F.nullifzero(F.count_distinct("device_id")).alias("device_count"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.avg("humidity").alias("avg_humidity"),
+    )
 
 
 def record_time_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,7 +131,8 @@ def deduplicated_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def window_function_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream an order-dependent temperature summary of each closed window, as a caller's window function."""
     work = Workspace(spark, "window-summary")
-    return rollup_jobs.start_window_function(_sensor_stream(spark, sf_dir), work.run(), work.path(), temperature_summary).result()
+    job = rollup_jobs.start_window_function(_sensor_stream(spark, sf_dir), work.run(), work.path(), temperature_summary)
+    return job.result()
 
 
 def device_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:

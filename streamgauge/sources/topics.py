@@ -43,6 +43,9 @@ class KafkaTopic:
 
     A job resumes from its checkpoint, not from the offsets of its consumer group; `starting_offsets`
     applies to the first run only. `properties` are passed on to the consumer.
+
+    Partitions are split by their size into at least `min_tasks` tasks, by default one per core, so
+    that the partition of a very busy device isn't decoded by a single task.
     """
 
     brokers: str
@@ -50,6 +53,7 @@ class KafkaTopic:
     group: str | None = None
     starting_offsets: str | None = None
     max_messages_per_batch: int | None = None
+    min_tasks: int | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
@@ -61,15 +65,19 @@ class KafkaTopic:
             "startingOffsets": self.starting_offsets or self.properties.get(_OFFSET_RESET, "latest"),
             "groupIdPrefix": self.group,
             "maxOffsetsPerTrigger": self.max_messages_per_batch,
+            "minPartitions": self.min_tasks,
         }
         return {name: str(value) for name, value in options.items() if value is not None}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        options = self.options() | {"startingOffsets": self.starting_offsets or "earliest"}
+        options = self._options_for(spark) | {"startingOffsets": self.starting_offsets or "earliest"}
         return from_kafka_records(spark.read.format(KAFKA_FORMAT).options(**options).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format(KAFKA_FORMAT).options(**self.options()).load())
+        return from_kafka_records(spark.readStream.format(KAFKA_FORMAT).options(**self._options_for(spark)).load())
+
+    def _options_for(self, spark: SparkSession) -> dict[str, str]:
+        return {"minPartitions": str(spark.sparkContext.defaultParallelism)} | self.options()
 
 
 @dataclass(frozen=True)

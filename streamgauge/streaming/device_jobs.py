@@ -17,7 +17,8 @@ from streamgauge.streaming.runner import DECODING_METRICS, Job, Run
 
 STORED = "stored"
 ALERT_SCHEMA = (
-    "device_id BIGINT, start_ms BIGINT, end_ms BIGINT, window_count BIGINT, reading_count BIGINT, peak_temperature DOUBLE"
+    "device_id BIGINT, start_ms BIGINT, end_ms BIGINT, "
+    "window_count BIGINT, reading_count BIGINT, peak_temperature DOUBLE"
 )
 RECORD_MINUTES = Windowing(Clock.RECORD, MINUTE // SECOND, RECORD_TIME.delay_seconds)
 
@@ -45,8 +46,9 @@ def start_ingest(messages: DataFrame, run: Run, readings_table: str, quarantine_
         quarantine.append(decoding.rejected(batch), batch_id)
 
     def both() -> DataFrame:
+        stored = readings.read().withColumn("outcome", F.lit(STORED))
         refused = quarantine.read().withColumnRenamed("reason", "outcome")
-        return readings.read().withColumn("outcome", F.lit(STORED)).unionByName(refused, allowMissingColumns=True).drop(BATCH)
+        return stored.unionByName(refused, allowMissingColumns=True).drop(BATCH)
 
     return Job(run.deliver("ingest", decoded, land), read=both)
 
@@ -61,7 +63,8 @@ def start_latest_state(messages: DataFrame, run: Run, table: str) -> Job:
             F.max("record_ms").alias("last_record_ms"),
             F.count("*").alias("reading_count"),
         )
-        .select("device_id", "newest.payload_ms", "newest.temperature", "newest.humidity", "last_record_ms", "reading_count")
+        .select("device_id", "newest.*", "last_record_ms", "reading_count")
+        .drop(*ARRIVAL)
     )
     devices = KeyedTable(messages.sparkSession, table, ["device_id"], state.schema)
     return Job(run.deliver("latest-state", state, devices.upsert, mode="update"), read=devices.read)
@@ -107,18 +110,20 @@ def start_heat_alerts(
     spark = messages.sparkSession
     alerts = KeyedTable(spark, table, ["device_id", "start_ms"], ALERT_SCHEMA)
     open_runs = SnapshotTable(spark, f"{run.checkpoint}/open-heat-runs", ALERT_SCHEMA)
-    extremes = ["count(*) AS reading_count", "min(temperature) AS lowest", "max(temperature) AS peak_temperature"]
-    hot_windows = (
-        event_time.device_windows(event_time.reading_stream(messages, windowing), windowing.size_seconds, *map(F.expr, extremes))
-        .where(F.col("lowest") >= min_temperature)
-        .selectExpr(
-            "device_id",
-            "window_start_ms AS start_ms",
-            "window_end_ms AS end_ms",
-            "1L AS window_count",
-            "reading_count",
-            "peak_temperature",
-        )
+    windows = event_time.device_windows(
+        event_time.reading_stream(messages, windowing),
+        windowing.size_seconds,
+        F.count("*").alias("reading_count"),
+        F.min("temperature").alias("lowest"),
+        F.max("temperature").alias("peak_temperature"),
+    )
+    hot_windows = windows.where(F.col("lowest") >= min_temperature).selectExpr(
+        "device_id",
+        "window_start_ms AS start_ms",
+        "window_end_ms AS end_ms",
+        "1L AS window_count",
+        "reading_count",
+        "peak_temperature",
     )
 
     def extend(batch: DataFrame, batch_id: int) -> None:

@@ -47,6 +47,8 @@ def with_window_bounds(windows: DataFrame) -> DataFrame:
     return windows.selectExpr("* EXCEPT (window)", *bounds)
 
 
-def device_windows(readings: DataFrame, size_seconds: int, *aggregates: Column, slide_seconds: int | None = None) -> DataFrame:
+def device_windows(
+    readings: DataFrame, size_seconds: int, *aggregates: Column, slide_seconds: int | None = None
+) -> DataFrame:
     """Aggregate per device and window. In append mode a window comes out once, when it closes."""
     return with_window_bounds(readings.groupBy("device_id", window(size_seconds, slide_seconds)).agg(*aggregates))

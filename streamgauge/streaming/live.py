@@ -26,11 +26,16 @@ def live_jobs(
     rollup_topic: Output,
     rollup_console: Output,
 ) -> Iterator[dict[str, Job]]:
-    """Run the three jobs side by side for the length of the block, each resuming from its saved position."""
+    """Run the word count and both rollups side by side, each resuming from its saved position.
+
+    They are stopped when the block ends.
+    """
     starts = {
         "word_count": lambda: start_word_count(text.stream(spark), run, word_console),
         "record_time_rollup": lambda: start_record_time_rollup(sensors.stream(spark), run, rollup_folder),
-        "payload_time_rollup": lambda: start_payload_time_rollup(sensors.stream(spark), run, rollup_topic, rollup_console),
+        "payload_time_rollup": lambda: start_payload_time_rollup(
+            sensors.stream(spark), run, rollup_topic, rollup_console
+        ),
     }
     with ExitStack() as running:
         jobs = {}

@@ -31,7 +31,9 @@ _STATE_SETTINGS = {
 # Hadoop's local file system renames atomically and keeps checksums by itself. Spark's defaults
 # would start several helper processes for every checkpoint file there.
 _LOCAL_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _REPORT_SECONDS = 5
@@ -96,7 +98,7 @@ class Job:
                 self.counts.update(counts)
                 messages = counts.pop("messages")
                 if any(counts.values()):
-                    log.warning("%s, batch %d: of %d messages, rejected %s", query.name, progress.batchId, messages, counts)
+                    log.warning("%s, batch %d of %d messages: %s", query.name, progress.batchId, messages, counts)
 
 
 def wait_for_all(jobs: Sequence[Job]) -> None:

@@ -56,7 +56,7 @@ def start_word_count(messages: DataFrame, run: Run, console: Output, initial_tot
 
 
 def saved_totals(spark: SparkSession, run: Run) -> DataFrame:
-    """The totals in the checkpoint of `start_word_count`, as of its last finished batch.
+    """Read the totals out of the word count's checkpoint, as of its last finished batch.
 
     As the `initial_totals` of a new checkpoint, they carry the counts over to another number of partitions.
     """

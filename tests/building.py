@@ -46,7 +46,7 @@ def table(schema: pa.Schema, rows: Iterable[Sequence]) -> pa.Table:
     """Rows as a table. Times are given in epoch milliseconds."""
     columns = list(zip(*rows)) or [[]] * len(schema)
     arrays = [
-        pa.array(column, pa.timestamp("ms", kind.tz)).cast(kind) if pa.types.is_timestamp(kind) else pa.array(column, kind)
+        pa.array(column, pa.timestamp("ms", kind.tz) if pa.types.is_timestamp(kind) else kind).cast(kind)
         for column, kind in zip(columns, schema.types)
     ]
     return pa.table(arrays, schema=schema)
@@ -113,7 +113,8 @@ def _awkward_sensor_messages(chance: random.Random) -> pa.Table:
     odd_values = ["null", "true", "false", '"7.9"', '" -3 "', '"1e2"', '"NaN"', '"1.5d"', '""', "[1]", '{"a":1,"a":2}']
     odd_values += ["-0.0", "2e23", "5e-4", "12500000.0", "-1.9", "9223372036854775807", "9223372036854775808"]
     odd_times = ["-1", "-10000", "0", "-62135596800000", "-62135596800001", "253402300800000", "null", '"x"']
-    odd_messages = [None, b"", b" ", b"null", b"[1,2]", b"{}", b"\xc1\x9f", b"{'deviceId':1}", b'{"\\u0061":1,"a":{"b":2}}']
+    odd_messages = [None, b"", b" ", b"null", b"[1,2]", b"{}", b"\xc1\x9f", b"{'deviceId':1}"]
+    odd_messages += [b'{"\\u0061":1,"a":{"b":2}}']
 
     def message(time: int) -> bytes | None:
         skew = chance.choice([0] * 40 + [-25_000, -3_000, 4_000]) + 90_000 * (chance.random() < 0.001)
@@ -169,13 +170,15 @@ def _awkward_readings(chance: random.Random) -> pa.Table:
 
 def _awkward_legacy() -> tuple[list[str], list[bytes | None]]:
     long_list = ", ".join(["-1.5"] * 6000)
-    lists = [("2", "21.5, 20.0"), ("3", "21.5, 20.0"), ("2", "NaN, -Infinity"), ("2", "5.0E-4, 1.25E7"), ("0", ""), ("6000", long_list)]
+    lists = [("2", "21.5, 20.0"), ("3", "21.5, 20.0"), ("2", "NaN, -Infinity"), ("2", "5.0E-4, 1.25E7")]
+    lists += [("0", ""), ("6000", long_list)]
     lines, values = [""], [None, b"", b"probe 1", b"\xff"]
     for device in ("7", "-7", "9223372036854775807", "9223372036854775808"):
         for count, numbers in lists:
             line = f"SensorAggregatedResult({device},{count},List({numbers}),List({numbers}))"
             lines += [line, line[:-1], line + line, line + "\n", line.lower()]
-            entries = [f'"deviceId" : {device}', f'"count" : {count}', '"avgTemperatures" : 20.75', '"avgHumidity" : NaN']
+            entries = [f'"deviceId" : {device}', f'"count" : {count}']
+            entries += ['"avgTemperatures" : 20.75', '"avgHumidity" : NaN']
             entries += [f'"temperatureList" : List({numbers})', f'"humidityList" : List({numbers})']
             for chosen in (entries, entries[::-1], entries[1:], entries[1:] + entries[1:2], entries + entries[:1]):
                 values.append(("{" + ", ".join(chosen) + "}").encode())
@@ -194,7 +197,8 @@ def write_awkward_dataset(folder: Path) -> None:
         "text_messages": _as_topic(chance, [(index * 3000, text) for index, text in enumerate(texts)]),
         "legacy_messages": _as_topic(chance, [(chance.randrange(10**5), value) for value in legacy_values]),
         "legacy_file_lines": table(
-            FILE_LINES, [(chance.choice(["2020-09-13--12/a/b", "loose"]), number, line) for number, line in enumerate(lines)]
+            FILE_LINES,
+            [(chance.choice(["2020-09-13--12/a/b", "loose"]), number, line) for number, line in enumerate(lines)],
         ),
         "sensor_readings": _awkward_readings(chance),
         "documents": table(DOCUMENTS, [(chance.getrandbits(63) - 2**62, text) for text in _awkward_texts(chance, 600)]),

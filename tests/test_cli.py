@@ -3,7 +3,7 @@ import json
 import pytest
 
 from streamgauge import cli
-from streamgauge.storage.tables import SnapshotTable
+from streamgauge.storage.tables import KeyedTable, SnapshotTable
 from tests.building import T0, reading, rows_of
 
 KAFKA = ["--bootstrap.servers", "broker:9092", "--group.id", "rollups"]
@@ -14,7 +14,8 @@ def run(spark, bench, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
     def run_once(command: str, *options: str) -> None:
-        cli.main([command, "--kafka-topic", str(bench.topic), "--checkpoint", bench.path("checkpoint"), "--once", *options])
+        common = ["--kafka-topic", str(bench.topic), "--checkpoint", bench.path("checkpoint"), "--once"]
+        cli.main([command, *common, *options])
 
     return run_once
 
@@ -37,7 +38,8 @@ def test_missing_and_unknown_arguments_are_refused(arguments, complaint, capsys)
 
 def test_dotted_options_become_client_properties():
     required = ["--kafka-topic", "in", "--output", "/files", "--checkpoint", "/progress"]
-    arguments = cli.parse_arguments(["record-time-rollup", *KAFKA, "--fetch.min.bytes", "9", *required, "--client.id=a=b"])
+    given = ["record-time-rollup", *KAFKA, "--fetch.min.bytes", "9", *required, "--client.id=a=b"]
+    arguments = cli.parse_arguments(given)
     assert arguments.properties == {"fetch.min.bytes": "9", "client.id": "a=b"}
 
 
@@ -54,10 +56,33 @@ def test_payload_time_rollup_with_folders_for_topics(spark, bench, run, capsys):
 
 def test_all_three_jobs_side_by_side(spark, bench, run, capsys):
     bench.send(reading(1000), reading(25_000))
-    run("live", "--text-topic", str(bench.topic), "--kafka-topic-out", bench.path("out"), "--output", bench.path("files"))
+    outputs = ["--kafka-topic-out", bench.path("out"), "--output", bench.path("files")]
+    run("live", "--text-topic", str(bench.topic), *outputs)
     line = "SensorAggregatedResult(1,1,List(20.0),List(50.0))"
     assert set(capsys.readouterr().out.splitlines()) == {line, f"({reading(1000)[1]},1)", f"({reading(25_000)[1]},1)"}
-    assert [path.read_text() for path in bench.folder.glob("files/[!_]*/part-*") if path.stat().st_size] == [f"{line}\n"]
+    assert [path.read_text() for path in bench.folder.glob("files/[!_]*/part-*")] == [f"{line}\n"]
+
+
+def test_exported_word_totals_start_another_job(spark, bench, run):
+    bench.send((0, "a b a"))
+    run("word-count")
+    cli.main(["export-word-totals", "--checkpoint", bench.path("checkpoint"), "--table", bench.path("exported")])
+    seeded = ["--checkpoint", bench.path("new-checkpoint"), "--initial-totals", bench.path("exported")]
+    run("word-totals", "--table", bench.path(), *seeded)
+    assert rows_of(KeyedTable(spark, bench.path(), ["word"]).read()) == [("a", 4), ("b", 2)]
+
+
+def test_a_legacy_topic_is_converted_and_its_damage_kept(spark, bench, run):
+    rollup = {"deviceId": 7, "count": 1, "avgTemperatures": 2.5, "avgHumidity": 48.0}
+    old_form = json.dumps(rollup, separators=(", ", " : "))[:-1]
+    old_form += ', "temperatureList" : List(2.5), "humidityList" : List(48.0)}'
+    bench.send((0, old_form), (0, "made-up damage"))
+    outputs = ["--kafka-topic-out", bench.path("out"), "--quarantine", bench.path("bad")]
+    cli.main(["convert-legacy-topic", "--kafka-topic", str(bench.topic), *outputs])
+
+    (message,) = spark.read.parquet(bench.path("out")).collect()
+    assert json.loads(message.value) == rollup | {"temperatureList": [2.5], "humidityList": [48.0]}
+    assert rows_of(SnapshotTable(spark, bench.path("bad")).read(), "raw_value") == [(b"made-up damage",)]
 
 
 def test_a_backfill_run_twice_leaves_the_same_table(spark, bench, run):

@@ -18,11 +18,19 @@ COMPLETE = '{"timestamp":1000,"deviceId":1,"temperature":20.5,"humidity":50}'
 # Made-up messages, each with what the record clock and the payload clock make of it.
 CASES = [
     (COMPLETE, (1, 20.5, 50.0, T0), (1, 20.5, 50.0, 1000)),
-    ('{"deviceId":1,"temperature":20.5,"humidity":50,"timestamp":1000,"x":1}', (1, 20.5, 50.0, T0), (1, 20.5, 50.0, 1000)),
+    (
+        '{"deviceId":1,"temperature":20.5,"humidity":50,"timestamp":1000,"x":1}',
+        (1, 20.5, 50.0, T0),
+        (1, 20.5, 50.0, 1000),
+    ),
     ('{"deviceId":1,"temperature":20.5,"humidity":50}', (1, 20.5, 50.0, T0), MISSING),
     ('{"deviceId":1,"temperature":20.5,"timestamp":1000}', MISSING, MISSING),
     ('{"deviceid":1,"temperature":20.5,"humidity":50,"timestamp":1000}', MISSING, MISSING),
-    ('{"deviceId":"7.9","temperature":"1.5","humidity":"abc","timestamp":"1000"}', (7, 1.5, 0.0, T0), (7, 1.5, 0.0, 1000)),
+    (
+        '{"deviceId":"7.9","temperature":"1.5","humidity":"abc","timestamp":"1000"}',
+        (7, 1.5, 0.0, T0),
+        (7, 1.5, 0.0, 1000),
+    ),
     ('{"deviceId":-1.9,"temperature":true,"humidity":[1],"timestamp":1000}', (-1, 1.0, 0.0, T0), (-1, 1.0, 0.0, 1000)),
     ('{"deviceId":null,"temperature":null,"humidity":null,"timestamp":null}', (0, 0.0, 0.0, T0), (0, 0.0, 0.0, 0)),
     ('{"deviceId":1,"deviceId":2,"temperature":"true","humidity":1,"timestamp":1e18}', (2, 0.0, 1.0, T0), OUT_OF_RANGE),
@@ -59,7 +67,8 @@ def test_looking_only_for_rejects_finds_all_of_them(spark, clock):
 
 
 def test_record_time_stands_in_only_for_an_absent_timestamp(spark):
-    values = [f'{{"deviceId":1,"temperature":2,"humidity":3{tail}}}' for tail in ("", ',"timestamp":null', ',"timestamp":5')]
+    tails = ("", ',"timestamp":null', ',"timestamp":5')
+    values = [f'{{"deviceId":1,"temperature":2,"humidity":3{tail}}}' for tail in tails]
     assert [outcome[-1] for outcome in outcomes(spark, values, Clock.PAYLOAD_OR_RECORD)] == [T0, 0, 5]
 
 
@@ -68,7 +77,8 @@ def decoded_by_hand(value: bytes):
         raise ValueError(constant)
 
     def number(field) -> Decimal:
-        if isinstance(field, str) and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", field.strip(" \t\r\n")):
+        decimal = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+        if isinstance(field, str) and re.fullmatch(decimal, field.strip(" \t\r\n")):
             return Decimal(field)
         return field if isinstance(field, Decimal) else Decimal(field is True)
 
@@ -89,15 +99,17 @@ def decoded_by_hand(value: bytes):
 
 def test_randomly_damaged_messages_decode_as_by_hand(spark):
     chance = random.Random(1)
-    tokens = ["1", "-7", "20.5", "0.1", "-0.5", "1600000000000", "1152921504607046987.9", "-9223372036854775808", "4.0E+01"]
-    tokens += ["9223372036854775808", "null", "true", "false", '"8"', '" 8.5\\t"', '".5"', '"+3."', '"0x1p3"', '"1f"', "[]", "{}"]
+    tokens = ["1", "-7", "20.5", "0.1", "-0.5", "1600000000000", "1152921504607046987.9", "-9223372036854775808"]
+    tokens += ["4.0E+01", "9223372036854775808", "null", "true", "false"]
+    tokens += ['"8"', '" 8.5\\t"', '".5"', '"+3."', '"0x1p3"', '"1f"', "[]", "{}"]
+    strays = [b"", *(bytes([byte]) for byte in b' \n,:"{}[]0.-\\\xff\0')]
     values = []
     for _ in range(6000):
         names = [*decoding.FIELDS, *chance.sample(["deviceId", "x", "\\u0074emperature"], chance.choice([0, 0, 1]))]
         value = bytearray(("{" + ",".join(f'"{name}":{chance.choice(tokens)}' for name in names) + "}").encode())
         for _ in range(chance.choice([0, 0, 1, 2])):
             place = chance.randrange(len(value) + 1)
-            value[place : place + chance.randrange(2)] = chance.choice([b"", *(bytes([byte]) for byte in b' \n,:"{}[]0.-\\\xff\0')])
+            value[place : place + chance.randrange(2)] = chance.choice(strays)
         values.append(bytes(value))
     assert outcomes(spark, values, Clock.PAYLOAD) == [decoded_by_hand(value) for value in values]
 

@@ -12,9 +12,11 @@ def test_ingest_lands_every_message_once_across_runs(spark, bench):
     run()
     bench.send(reading(0), (2, None))
     run()
-    assert rows_of(run(), "msg_offset", "outcome") == [(0, "stored"), (1, "malformed_json"), (2, "stored"), (3, "missing_field")]
-    assert rows_of(spark.read.parquet(bench.path("readings")), "msg_offset", "payload_ms", "record_ms") == [(0, T0, T0), (2, T0, T0)]
-    assert rows_of(spark.read.parquet(bench.path("bad")), "msg_offset", "raw_value") == [(1, b"{made-up damage"), (3, None)]
+    outcomes = ["stored", "malformed_json", "stored", "missing_field"]
+    assert rows_of(run(), "msg_offset", "outcome") == list(enumerate(outcomes))
+    readings, quarantine = (spark.read.parquet(bench.path(name)) for name in ("readings", "bad"))
+    assert rows_of(readings, "msg_offset", "payload_ms", "record_ms") == [(0, T0, T0), (2, T0, T0)]
+    assert rows_of(quarantine, "msg_offset", "raw_value") == [(1, b"{made-up damage"), (3, None)]
 
 
 def test_an_older_reading_never_replaces_a_newer_one(bench):

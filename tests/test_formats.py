@@ -39,7 +39,8 @@ def test_doubles_print_with_the_fewest_digits(spark):
 
 def test_any_double_reads_back_exactly_and_is_no_longer_than_needed(spark):
     chance = random.Random(3)
-    numbers = [number for _ in range(3000) if 1e-300 < abs(number := struct.unpack("d", chance.randbytes(8))[0]) < math.inf]
+    any_bits = (struct.unpack("d", chance.randbytes(8))[0] for _ in range(3000))
+    numbers = [number for number in any_bits if 1e-300 < abs(number) < math.inf]
     frame = spark.createDataFrame([(number,) for number in numbers], "number DOUBLE")
     printed = [row[0] for row in frame.select(formats.printed_double(F.col("number"))).collect()]
     assert [float(text) for text in printed] == numbers
@@ -67,7 +68,9 @@ def test_every_form_reads_back_to_the_same_rollup(spark):
     chance = random.Random(4)
     rows = []
     for device, count in [(-(2**63), 1), (2**63 - 1, 3), (0, 20_000)]:
-        lists = [[chance.uniform(-1, 1) * 10 ** chance.choice([0, 1, 1, 1, -5, 9]) for _ in range(count)] for _ in range(2)]
+        lists = [
+            [chance.uniform(-1, 1) * 10 ** chance.choice([0, 1, 1, 1, -5, 9]) for _ in range(count)] for _ in range(2)
+        ]
         rows.append((device, count, *lists, 1 / 3, -2e23))
     rollups = spark.createDataFrame(rows, ROLLUP)
     values = ["device_id", "reading_count", "temperature_list", "humidity_list"]

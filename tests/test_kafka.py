@@ -15,13 +15,15 @@ from tests.building import reading
 
 def test_consumer_settings_become_source_options():
     properties = {"auto.offset.reset": "earliest", "fetch.min.bytes": "9"}
-    assert KafkaTopic("broker:9092", "in", "rollups", max_messages_per_batch=5, properties=properties).options() == {
+    topic = KafkaTopic("broker:9092", "in", "rollups", max_messages_per_batch=5, min_tasks=64, properties=properties)
+    assert topic.options() == {
         "kafka.bootstrap.servers": "broker:9092",
         "kafka.fetch.min.bytes": "9",
         "subscribe": "in",
         "startingOffsets": "earliest",
         "groupIdPrefix": "rollups",
         "maxOffsetsPerTrigger": "5",
+        "minPartitions": "64",
     }
     assert KafkaTopic("broker:9092", "in").options()["startingOffsets"] == "latest"
 
@@ -43,7 +45,8 @@ def pretend_kafka(spark, monkeypatch):
 
         def readBetweenOffsets(self, start, end):
             lines = list(enumerate(self.file.read_text().splitlines()))[start["offset"] : end["offset"]]
-            return iter([(None, line.encode(), self.file.name, 0, offset, datetime.now(UTC), 0) for offset, line in lines])
+            now = datetime.now(UTC)
+            return iter([(None, line.encode(), self.file.name, 0, offset, now, 0) for offset, line in lines])
 
     class Producer(DataSourceWriter):
         def __init__(self, file: Path):
@@ -56,7 +59,10 @@ def pretend_kafka(spark, monkeypatch):
 
     class PretendKafka(DataSource):
         def schema(self):
-            return "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+            return (
+                "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+                "timestamp TIMESTAMP, timestampType INT"
+            )
 
         def simpleStreamReader(self, schema):
             return Consumer(Path(self.options["kafka.bootstrap.servers"], self.options["subscribe"]))
@@ -74,7 +80,10 @@ def test_rollups_flow_from_topic_to_topic_without_keys(pretend_kafka, bench):
     broker = str(bench.folder)
     (bench.folder / "in").write_text("".join(f"{reading(time)[1]}\n" for time in (0, 1000, 10_000)))
     job = rollup_jobs.start_payload_time_rollup(
-        KafkaTopic(broker, "in", "rollups").stream(pretend_kafka), bench.live, KafkaOutput(broker, "out"), lambda *batch: None
+        KafkaTopic(broker, "in", "rollups").stream(pretend_kafka),
+        bench.live,
+        topic=KafkaOutput(broker, "out"),
+        console=lambda rows, batch_id: None,
     )
     job.catch_up().stop()
     (record,) = map(json.loads, (bench.folder / "out").read_text().splitlines())

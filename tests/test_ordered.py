@@ -15,7 +15,12 @@ def skewed_rows(count: int) -> list[tuple]:
     chance = random.Random(5)
     keys = ["hot"] * 40 + [None] + [f"key{number}" for number in range(39)]
     return [
-        (chance.choice(keys), chance.choice([0, chance.getrandbits(62), -chance.getrandbits(9)]), index, chance.randrange(-50, 50))
+        (
+            chance.choice(keys),
+            chance.choice([0, chance.getrandbits(62), -chance.getrandbits(9)]),
+            index,
+            chance.randrange(-50, 50),
+        )
         for index in range(count)
     ]
 
@@ -49,7 +54,8 @@ def test_scans_agree_with_a_plain_loop(spark, keys, rows_per_sample):
         values = [row[3] for row in group]
         for index, row in enumerate(group):
             before = values[:index] or [None]
-            expected[row[2]] = (*row, index + 1, sum(values[: index + 1]), max(before), min(before), before[-1], sum(values))
+            so_far = values[: index + 1]
+            expected[row[2]] = (*row, len(so_far), sum(so_far), max(before), min(before), before[-1], sum(values))
     actual = scanned.collect()
     assert len(actual) == len(rows)
     assert {row.minor: tuple(row) for row in actual} == expected
@@ -76,6 +82,8 @@ def test_runs_agree_with_a_plain_loop(spark, shortest):
 
 
 def test_a_dominant_key_is_spread_over_many_slices(spark):
-    frame = spark.range(400_000).selectExpr("if(id % 2 = 0, 0, id % 1001) AS key", "if(id % 3 = 0, 0, id * id) AS major", "id")
+    frame = spark.range(400_000).selectExpr(
+        "if(id % 2 = 0, 0, id % 1001) AS key", "if(id % 3 = 0, 0, id * id) AS major", "id"
+    )
     sizes = Slices(frame, ["key"], ["major", "id"]).label(frame).groupBy("_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 400_000 / 25

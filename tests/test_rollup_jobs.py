@@ -1,4 +1,3 @@
-import json
 import logging
 
 import pytest
@@ -51,10 +50,12 @@ def test_live_jobs_and_their_replays_agree_message_by_message(spark, bench):
         by_record.catch_up()
 
     assert texts(topic.read()) == [
-        '{"deviceId":1,"count":1,"temperatureList":[10.0],"avgTemperatures":10.0,"humidityList":[40.0],"avgHumidity":40.0}',
+        '{"deviceId":1,"count":1,"temperatureList":[10.0],"avgTemperatures":10.0,'
+        '"humidityList":[40.0],"avgHumidity":40.0}',
         '{"deviceId":1,"count":3,"temperatureList":[24.0,22.0,20.0],"avgTemperatures":22.0,'
         '"humidityList":[58.0,54.0,50.0],"avgHumidity":54.0}',
-        '{"deviceId":2,"count":1,"temperatureList":[30.0],"avgTemperatures":30.0,"humidityList":[70.0],"avgHumidity":70.0}',
+        '{"deviceId":2,"count":1,"temperatureList":[30.0],"avgTemperatures":30.0,'
+        '"humidityList":[70.0],"avgHumidity":70.0}',
     ]
     assert texts(console.read()) == [
         "SensorAggregatedResult(1,1,List(10.0),List(40.0))",
@@ -76,7 +77,9 @@ def test_a_rejected_message_tells_the_record_time_but_not_the_payload_time(spark
     bench.send(reading(1000), (30000, NO_HUMIDITY), (2000, "{made-up damage"))
     topic, console = stand_ins(bench)
     with caplog.at_level(logging.WARNING):
-        by_record = rollup_jobs.start_record_time_rollup(bench.stream(), bench.once, bench.path("files"), bench.path("bad")).wait()
+        by_record = rollup_jobs.start_record_time_rollup(
+            bench.stream(), bench.once, bench.path("files"), quarantine=bench.path("bad")
+        ).wait()
     rollup_jobs.start_payload_time_rollup(bench.stream(), bench.once, topic.append, console.append).wait()
 
     assert texts(by_record.read()) == ["SensorAggregatedResult(1,1,List(20.0),List(50.0))"]
@@ -148,7 +151,7 @@ def test_after_a_failure_the_clock_and_the_open_windows_are_as_without_it(bench)
 
 def test_windows_of_any_size_are_aligned_to_the_epoch_also_before_it(bench):
     times = [-14_001, -1, 0, 6_999, 7_000, 70_000]
-    bench.send(*((0, json.dumps({"timestamp": time, "deviceId": 1, "temperature": 1, "humidity": 1})) for time in times))
+    bench.send(*((0, reading(time - T0)[1]) for time in times))
     job = rollup_jobs.start_averages(bench.stream(), bench.once, bench.path(), Windowing(Clock.PAYLOAD, 7))
     assert rows_of(job.result(), "window_start_ms", "reading_count") == [(-21_000, 1), (-7_000, 1), (0, 2), (7_000, 1)]
 
@@ -156,7 +159,8 @@ def test_windows_of_any_size_are_aligned_to_the_epoch_also_before_it(bench):
 def test_resends_are_recognized_across_batches_and_forgotten_with_their_window(spark, bench):
     job = rollup_jobs.start_deduplicated_averages(bench.stream(), bench.live, bench.path())
     first, second = reading(1000, temperature=10.0), reading(2000, temperature=20.0)
-    for arrivals in ([first, first, reading(9000, temperature=30.0)], [first, second], [second, reading(10_000)], [first]):
+    third = reading(9000, temperature=30.0)
+    for arrivals in ([first, first, third], [first, second], [second, reading(10_000)], [first]):
         bench.send(*arrivals)
         job.catch_up()
     assert rows_of(job.read()) == [(1, T0, 3, 20.0, 50.0)]
@@ -169,14 +173,18 @@ def test_a_window_function_sees_key_window_and_arrival_order_and_may_return_any_
         numbered = F.transform(readings, lambda one, place: one.withField("place", place))
         return F.transform(
             F.filter(numbered, lambda one: one["temperature"] > 21),
-            lambda one: F.struct(device.alias("key"), (window["end_ms"] - one["event_ms"]).alias("early_by"), one["place"]),
+            lambda one: F.struct(
+                device.alias("key"), (window["end_ms"] - one["event_ms"]).alias("early_by"), one["place"]
+            ),
         )
 
     bench.send(*TRACE[:5], reading(20_000, temperature=0.0))
     expected = [(1, T0, 1, 1, 1), (1, T0, 1, 7000, 2), (2, T0, 2, 6000, 0)]
-    assert rows_of(rollup_jobs.start_window_function(bench.stream(), bench.once, bench.path(), warm_readings).result()) == expected
+    job = rollup_jobs.start_window_function(bench.stream(), bench.once, bench.path(), warm_readings)
+    assert rows_of(job.result()) == expected
     stored = decoding.readings(StoredTopic(str(bench.topic)).read(spark), Clock.PAYLOAD)
-    assert rows_of(rollups.apply_window_function(stored, 10_000, warm_readings, values=["event_ms", "temperature"])) == expected
+    in_batch = rollups.apply_window_function(stored, 10_000, warm_readings, values=["event_ms", "temperature"])
+    assert rows_of(in_batch) == expected
 
 
 def test_a_window_function_may_be_written_in_python(bench):

@@ -12,7 +12,8 @@ SCHEMA = "name STRING, total BIGINT"
 
 
 def totals(spark, **values):
-    return spark.sql("VALUES " + ", ".join(f"('{name}', {total}L)" for name, total in values.items())).toDF("name", "total")
+    rows = ", ".join(f"('{name}', {total}L)" for name, total in values.items())
+    return spark.sql(f"VALUES {rows}").toDF("name", "total")
 
 
 def test_a_repeated_batch_is_appended_once(spark, tmp_path):
@@ -26,7 +27,9 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
 def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path)).replace(totals(spark, a=1))
     with pytest.raises(SparkRuntimeException):
-        table.replace(spark.range(0, 100, 1, 4).selectExpr("'b' AS name", "if(id = 99, raise_error('lost'), id) AS total"))
+        table.replace(
+            spark.range(0, 100, 1, 4).selectExpr("'b' AS name", "if(id = 99, raise_error('lost'), id) AS total")
+        )
     assert rows_of(table.read()) == [("a", 1)]
 
 

@@ -45,7 +45,8 @@ def test_totals_do_not_depend_on_batches_and_an_idle_run_changes_nothing(spark,
         bench.send((0, line))
     for _ in range(2):
         file_by_file = StoredTopic(str(bench.topic), max_files_per_batch=1).stream(spark)
-        assert rows_of(word_jobs.start_word_totals(file_by_file, bench.once, bench.path()).result()) == [("a", 3), ("b", 2), ("c", 1)]
+        job = word_jobs.start_word_totals(file_by_file, bench.once, bench.path())
+        assert rows_of(job.result()) == [("a", 3), ("b", 2), ("c", 1)]
 
 
 def test_initial_totals_count_once_whether_or_not_later_runs_are_given_them(spark, bench):
@@ -106,7 +107,8 @@ def test_frequent_words_keep_their_bounds_in_a_summary_of_fixed_size(spark, benc
 def test_frequent_words_of_a_stored_topic(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     totals = database(folder).sql(expected_sql.load("word_totals_upsert")).fetchall()
-    assert_frequent(rows_of(text.approx_frequent_words(spark, folder)), Counter({word: n for word, n in totals if word}), 0.001)
+    truth = Counter({word: total for word, total in totals if word})
+    assert_frequent(rows_of(text.approx_frequent_words(spark, folder)), truth, 0.001)
 
 
 def test_vocabulary_growth_stays_within_five_percent_over_a_long_history(spark, bench):
