@@ -1,6 +1,7 @@
 """Ready-made runs of the jobs and reports over a folder of stored topics and tables.
 
-Every plan takes a session and the folder, and returns a DataFrame. Streaming plans work off the
-stored topic as one backlog. What a plan writes goes to a fresh scratch folder and is read back from
-there; to keep it, call the job in `streamgauge.streaming` or `streamgauge.batch` with paths of your own.
+Every plan takes a session and the folder, and returns a DataFrame. Streaming plans whose result
+depends on time or order take the stored topic as one batch; the others take it in batches of bounded
+size. What a plan writes goes to a fresh scratch folder and is read back from there; to keep it, call
+the job in `streamgauge.streaming` or `streamgauge.batch` with paths of your own.
 """

@@ -26,8 +26,12 @@ KEYED_TEXT = "device_id BIGINT, window_start_ms BIGINT, value STRING"
 TEXT = "value STRING"
 
 
-def _sensor_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Dataset(spark, sf_dir).topic("sensor_messages").stream(spark)
+def _backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Dataset(spark, sf_dir).backlog("sensor_messages")
+
+
+def _batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Dataset(spark, sf_dir).batches("sensor_messages")
 
 
 def written_lines(lines: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def record_time_rollup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream 20-second rollups on record time into hourly text files, and return their lines."""
     work = Workspace(spark, "record-time-rollup")
     job = rollup_jobs.start_record_time_rollup(
-        _sensor_stream(spark, sf_dir), work.run(), work.path("files"), work.path("quarantine")
+        _backlog(spark, sf_dir), work.run(), work.path("files"), work.path("quarantine")
     )
     return written_lines(job.result())
 
@@ -51,7 +55,7 @@ def payload_time_rollup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, "payload-time-rollup")
     topic, console = work.stand_in("topic", SENT_ROLLUPS), work.stand_in("console", KEYED_TEXT)
     rollup_jobs.start_payload_time_rollup(
-        _sensor_stream(spark, sf_dir), work.run(), topic.append, console.append, work.path("quarantine")
+        _backlog(spark, sf_dir), work.run(), topic.append, console.append, work.path("quarantine")
     ).wait()
     lines = console.read().drop(BATCH).withColumnRenamed("value", "line")
     return topic.read().drop(BATCH).withColumnRenamed("value", "message").join(lines, list(WINDOW_KEY))
@@ -100,7 +104,7 @@ def sensor_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream every message into a readings table or a quarantine, and sum both up by hour and outcome."""
     work = Workspace(spark, "ingest")
     landed = device_jobs.start_ingest(
-        _sensor_stream(spark, sf_dir), work.run(), work.path("readings"), work.path("quarantine")
+        _batches(spark, sf_dir), work.run(), work.path("readings"), work.path("quarantine")
     ).result()
     return landed.groupBy(window_start("record_ms", HOUR).alias("hour_start_ms"), "outcome").agg(
         F.count("*").alias("message_count"),
@@ -113,50 +117,50 @@ def sensor_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def record_time_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream 20-second averages on record time without value lists, so that busy devices stay cheap."""
     work = Workspace(spark, "averages")
-    return rollup_jobs.start_averages(_sensor_stream(spark, sf_dir), work.run(), work.path()).result()
+    return rollup_jobs.start_averages(_backlog(spark, sf_dir), work.run(), work.path()).result()
 
 
 def sliding_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream each device's one-minute averages on payload time, refreshed every ten seconds."""
     work = Workspace(spark, "sliding-averages")
-    return rollup_jobs.start_sliding_averages(_sensor_stream(spark, sf_dir), work.run(), work.path()).result()
+    return rollup_jobs.start_sliding_averages(_backlog(spark, sf_dir), work.run(), work.path()).result()
 
 
 def deduplicated_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream 10-second averages in which a resent reading counts once."""
     work = Workspace(spark, "deduplicated")
-    return rollup_jobs.start_deduplicated_averages(_sensor_stream(spark, sf_dir), work.run(), work.path()).result()
+    return rollup_jobs.start_deduplicated_averages(_backlog(spark, sf_dir), work.run(), work.path()).result()
 
 
 def window_function_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream an order-dependent temperature summary of each closed window, as a caller's window function."""
     work = Workspace(spark, "window-summary")
-    job = rollup_jobs.start_window_function(_sensor_stream(spark, sf_dir), work.run(), work.path(), temperature_summary)
+    job = rollup_jobs.start_window_function(_backlog(spark, sf_dir), work.run(), work.path(), temperature_summary)
     return job.result()
 
 
 def device_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream one rollup per stretch of a device's reporting, ended by 30 seconds of silence."""
     work = Workspace(spark, "sessions")
-    return device_jobs.start_sessions(_sensor_stream(spark, sf_dir), work.run(), work.path()).result()
+    return device_jobs.start_sessions(_backlog(spark, sf_dir), work.run(), work.path()).result()
 
 
 def device_latest_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream into a table of each device's newest reading, safe against out-of-order messages."""
     work = Workspace(spark, "latest-state")
-    return device_jobs.start_latest_state(_sensor_stream(spark, sf_dir), work.run(), work.path()).result()
+    return device_jobs.start_latest_state(_batches(spark, sf_dir), work.run(), work.path()).result()
 
 
 def heat_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream one alert per stretch in which a device stays at 30 degrees or more for three windows or more."""
     work = Workspace(spark, "heat-alerts")
-    return device_jobs.start_heat_alerts(_sensor_stream(spark, sf_dir), work.run(), work.path()).result()
+    return device_jobs.start_heat_alerts(_backlog(spark, sf_dir), work.run(), work.path()).result()
 
 
 def approx_active_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the approximate number of devices that report in each minute."""
     work = Workspace(spark, "active-devices")
-    minutes = device_jobs.start_active_devices(_sensor_stream(spark, sf_dir), work.run(), work.path()).result()
+    minutes = device_jobs.start_active_devices(_backlog(spark, sf_dir), work.run(), work.path()).result()
     return minutes.withColumnRenamed("window_start_ms", "minute_start_ms")
 
 
@@ -164,4 +168,4 @@ def window_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn each device's daily cycle from the archive, and score its streamed 10-second averages against it."""
     work = Workspace(spark, "anomaly-scores")
     profiles = batch.store(models.learn_profiles(Dataset(spark, sf_dir).readings()), work.path("profiles"))
-    return rollup_jobs.start_anomaly_scores(_sensor_stream(spark, sf_dir), work.run(), work.path(), profiles).result()
+    return rollup_jobs.start_anomaly_scores(_backlog(spark, sf_dir), work.run(), work.path(), profiles).result()

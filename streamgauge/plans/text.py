@@ -17,49 +17,53 @@ PRINTED_COUNTS = (
 )
 
 
-def _text_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Dataset(spark, sf_dir).topic("text_messages").stream(spark)
+def _backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Dataset(spark, sf_dir).backlog("text_messages")
+
+
+def _batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Dataset(spark, sf_dir).batches("text_messages")
 
 
 def word_count_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the text topic and print each word's running count at every occurrence."""
     work = Workspace(spark, "word-count")
     console = work.stand_in("console", PRINTED_COUNTS)
-    word_jobs.start_word_count(_text_stream(spark, sf_dir), work.run(), console.append).wait()
+    word_jobs.start_word_count(_backlog(spark, sf_dir), work.run(), console.append).wait()
     return console.read().drop(BATCH).withColumnRenamed("value", "line")
 
 
 def word_totals_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the text topic into a table that holds each word's current total."""
     work = Workspace(spark, "word-totals")
-    return word_jobs.start_word_totals(_text_stream(spark, sf_dir), work.run(), work.path()).result()
+    return word_jobs.start_word_totals(_batches(spark, sf_dir), work.run(), work.path()).result()
 
 
 def word_totals_from_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Start the streaming word totals from those of the stored documents, so that history needs no replay."""
     work = Workspace(spark, "seeded-totals")
     history = words.word_totals(Dataset(spark, sf_dir).documents(), F.col("text"))
-    return word_jobs.start_word_totals(_text_stream(spark, sf_dir), work.run(), work.path(), history).result()
+    return word_jobs.start_word_totals(_batches(spark, sf_dir), work.run(), work.path(), history).result()
 
 
 def word_count_state_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the word count and read its totals out of the checkpoint, to hand them over to a new deployment."""
     work = Workspace(spark, "state-export")
     console = work.stand_in("console", PRINTED_COUNTS)
-    word_jobs.start_word_count(_text_stream(spark, sf_dir), work.run(), console.append).wait()
+    word_jobs.start_word_count(_batches(spark, sf_dir), work.run(), console.append).wait()
     return word_jobs.saved_totals(spark, work.run())
 
 
 def top_words_per_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the ten most frequent words of every closed ten minutes."""
     work = Workspace(spark, "top-words")
-    return word_jobs.start_top_words(_text_stream(spark, sf_dir), work.run(), work.path()).result()
+    return word_jobs.start_top_words(_backlog(spark, sf_dir), work.run(), work.path()).result()
 
 
 def approx_frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the words that make up a thousandth of the text or more, in bounded memory."""
     work = Workspace(spark, "frequent-words")
-    return word_jobs.start_frequent_words(_text_stream(spark, sf_dir), work.run(), work.path()).result()
+    return word_jobs.start_frequent_words(_batches(spark, sf_dir), work.run(), work.path()).result()
 
 
 def decode_text_messages(spark: SparkSession, sf_dir: str) -> DataFrame:

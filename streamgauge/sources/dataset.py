@@ -15,6 +15,8 @@ READINGS_SCHEMA = (
 FILE_LINES_SCHEMA = "file_path STRING, line_no BIGINT, line_text STRING"
 DOCUMENTS_SCHEMA = "doc_id BIGINT, text STRING"
 
+_BATCH_BYTES_PER_CORE = 128 << 20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -32,6 +34,15 @@ class Dataset:
     def messages(self, table: str) -> DataFrame:
         return self.topic(table).read(self.spark)
 
+    def backlog(self, table: str) -> DataFrame:
+        """A topic as a stream of one batch. Time advances only after all of it, so nothing is late."""
+        return self.topic(table).stream(self.spark)
+
+    def batches(self, table: str) -> DataFrame:
+        """A topic as a stream of batches that fit the cluster, for jobs whose result doesn't depend on the cut."""
+        limit = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return StoredTopic(self.path(table), max_bytes_per_batch=limit).stream(self.spark)
+
     def readings(self) -> DataFrame:
         """The archive of decoded readings, with `event_ms` from the device's clock (null if it sent none)."""
         archive = self.spark.read.schema(READINGS_SCHEMA).parquet(self.path("sensor_readings"))

@@ -82,10 +82,14 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class StoredTopic:
-    """A topic kept as a Parquet file, or as a folder to which files may be added."""
+    """A topic kept as a Parquet file, or as a folder to which files may be added.
+
+    A stream takes all files that are there as one batch, unless one of the two limits is set.
+    """
 
     path: str
     max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = None
 
     def scan(self, spark: SparkSession) -> DataFrame:
         """The messages as they lie in the files, for work that doesn't parse them."""
@@ -99,6 +103,8 @@ class StoredTopic:
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        if self.max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return spread_if_small(reader.parquet(self._stream_path(spark)), self.path, _NEIGHBOURS)
 
     def _stream_path(self, spark: SparkSession) -> str:

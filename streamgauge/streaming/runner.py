@@ -132,6 +132,10 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
+    def for_each_batch(self, name: str, rows: DataFrame, process: Output, mode: str = "append") -> StreamingQuery:
+        """Start a query that calls `process` on each batch of `rows`. Every action on a batch computes it again."""
+        return self._start(name, rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(process))
+
     def deliver(self, name: str, rows: DataFrame, *outputs: Output, mode: str = "append") -> StreamingQuery:
         """Start a query that computes each batch of `rows` once and hands it to every output in turn."""
 
@@ -145,7 +149,7 @@ class Run:
             finally:
                 batch.unpersist()
 
-        return self._start(name, rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(deliver_batch))
+        return self.for_each_batch(name, rows, deliver_batch, mode)
 
     def append(self, name: str, rows: DataFrame, path: str) -> Job:
         """Start a job that appends `rows` to a Parquet table, exactly once."""

@@ -100,5 +100,5 @@ def start_frequent_words(messages: DataFrame, run: Run, table: str, support: flo
         new_words = batch.select(words.each_word(words.message_text())).where("word != ''")
         summaries.replace(frequent.merge(summaries.read(before=batch_id), new_words), batch_id)
 
-    query = run.deliver("frequent-words", messages.select("msg_value"), fold_in)
+    query = run.for_each_batch("frequent-words", messages.select("msg_value"), fold_in)
     return Job(query, read=lambda: frequent.report(summaries.read()))
