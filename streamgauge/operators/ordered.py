@@ -57,7 +57,7 @@ def _running_total(inside: Callable[[WindowSpec], Column], summary: Column) -> S
 
 def running_count() -> Scan:
     """The number of the key's rows up to and including this one."""
-    return _running_total(lambda window: F.row_number().over(window), F.count("*"))
+    return _running_total(lambda window: F.row_number().over(window).cast("bigint"), F.count("*"))
 
 
 def running_sum(column: str) -> Scan:
@@ -117,7 +117,8 @@ def _search(cuts: Column, count: int) -> tuple[list[Column], Column]:
         return F.when(cut(stride - 1) <= F.col("_position"), F.expr(f"_slice + {stride}")).otherwise(F.col("_slice"))
 
     steps = [step(1 << power) for power in reversed(range(count.bit_length()))]
-    return steps, F.array_contains(F.array(cut(-1)["_key"], cut(0)["_key"]), F.expr("_position._key"))
+    key = F.col("_position._key")
+    return steps, (cut(-1)["_key"] == key) | (cut(0)["_key"] == key)
 
 
 class Slices:
@@ -133,8 +134,11 @@ class Slices:
         self.keys, self.order = list(keys), list(order)
         # Hashing keeps the cuts small whatever the keys are. Keys that collide merely share slices.
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        self._position = F.struct(key_hash.alias("_key"), *order).alias("_position")
-        positions = rows.select(self._position)
+        position = F.struct(key_hash.alias("_key"), *order)
+        positions = rows.select(position.alias("_position"))
+        # Positions and cuts get the very same type, or each comparison would convert the position anew.
+        position_type = positions.schema["_position"].dataType.simpleString()
+        self._position = position.cast(position_type).alias("_position")
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         # Keeping one row per hash bucket bounds the sample without counting the rows first.
         sample = (
@@ -146,7 +150,7 @@ class Slices:
         every_few = f"(cut, i) -> i % {SAMPLES_PER_SLICE} = {SAMPLES_PER_SLICE - 1}"
         cuts = sample.selectExpr(f"filter(sort_array(collect_list(_position)), {every_few}) AS cuts")
         self.cut_count, as_json = cuts.selectExpr("size(cuts)", "to_json(cuts)").collect()[0]
-        self._search, self._is_cut = _search(F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType), self.cut_count)
+        self._search, self._is_cut = _search(F.from_json(F.lit(as_json), f"array<{position_type}>"), self.cut_count)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add `_position`, `_slice` and `_is_cut`, which is true if a cut passes through the row's key."""
@@ -165,6 +169,8 @@ class Slices:
         labelled = self.label(rows)
         in_slice = Window.partitionBy(*group).orderBy(*self.order)
         own = labelled.withColumns({f"_own_{name}": scan.inside(in_slice) for name, scan in scans.items()})
+        if not self.cut_count:
+            return own.select(*rows.columns, *(F.col(f"_own_{name}").alias(name) for name in scans))
 
         cut_rows = (labelled if summarize_from is None else self.label(summarize_from)).where("_is_cut")
         summaries = cut_rows.groupBy(*group).agg(*(scan.summary.alias(name) for name, scan in scans.items()))
@@ -176,7 +182,7 @@ class Slices:
             *(scan.across(name, slice_by_slice).alias(f"_carried_{name}") for name, scan in scans.items()),
         )
 
-        same_slice = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in group))
+        same_slice = [F.expr("_slice = _of__slice"), *(F.expr(f"{key} <=> _of_{key}") for key in self.keys)]
         results = (scan.combine(f"_own_{name}", f"_carried_{name}").alias(name) for name, scan in scans.items())
         return own.join(F.broadcast(carried), same_slice, "left").select(*rows.columns, *results)
 

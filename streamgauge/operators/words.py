@@ -55,23 +55,32 @@ def running_counts(texts: DataFrame, text: Column, order: Sequence[str]) -> Data
     return Slices(found, ["word"], [*order, "word_position"]).scan(found, running_count=running_count())
 
 
-def count_back_from_totals(found: DataFrame, totals: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The `running_count` of the latest occurrences, given each word's `total_count` after them.
+def beside_totals(texts: DataFrame, text: Column, order: Sequence[str], totals: DataFrame) -> DataFrame:
+    """The texts and the word totals in one table, each total as a text of its one word that has no `order`."""
+    as_texts = totals.withColumnRenamed("word", "text")
+    return as_texts.unionByName(texts.select(*order, text.alias("text")), allowMissingColumns=True)
+
+
+def count_back_from_totals(texts_and_totals: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The `running_count` at each word of the latest texts, given `beside_totals` with the totals after them.
 
     The occurrences are taken in reverse, each subtracting one from the total, which sorts in front
     of them. Unlike a join on the word, that keeps a very frequent word spread over many tasks.
     """
     place = [*order, "word_position"]
-    reverse = [f"reverse_{column}" for column in place]
     # The bitwise complement reverses the order of integers and, unlike negation, can't overflow.
-    flipped = found.selectExpr("word", "-1L AS change", *(f"~{column} AS reverse_{column}" for column in place))
-    restored = (f"~reverse_{column} AS {column}" for column in place)
-    changes = flipped.unionByName(totals.selectExpr("word", "total_count AS change"), allowMissingColumns=True)
+    reverse = {f"reverse_{column}": F.bitwise_not(column) for column in place}
+    changes = occurrences(texts_and_totals, F.col("text"), [*order, "total_count"]).select(
+        "word",
+        F.coalesce("total_count", F.lit(-1)).alias("change"),
+        *(flipped.alias(name) for name, flipped in reverse.items()),
+    )
+    restored = (F.bitwise_not(name).alias(column) for name, column in zip(reverse, place))
     return (
-        Slices(changes, ["word"], reverse)
+        Slices(changes, ["word"], list(reverse))
         .scan(changes, count_before=running_sum("change"))
         .where("change < 0")
-        .selectExpr(*restored, "word", "count_before + 1 AS running_count")
+        .select(*restored, "word", (F.col("count_before") + 1).alias("running_count"))
     )
 
 

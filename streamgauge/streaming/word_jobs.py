@@ -45,14 +45,13 @@ def start_word_count(messages: DataFrame, run: Run, console: Output, initial_tot
     messages, and the count at each occurrence is worked out backwards from the totals.
     """
     totals = _totals(messages, run, initial_totals)
-    totals_and_messages = totals.unionByName(messages.select(*ARRIVAL, "msg_value"), allowMissingColumns=True)
+    texts_and_totals = words.beside_totals(messages, words.message_text(), ARRIVAL, totals)
 
     def print_counts(batch: DataFrame, batch_id: int) -> None:
-        found = words.occurrences(batch.where("word IS NULL"), words.message_text(), ARRIVAL)
-        counts = words.count_back_from_totals(found, batch.where("word IS NOT NULL"), ARRIVAL)
+        counts = words.count_back_from_totals(batch, ARRIVAL)
         console(counts.withColumn("value", word_count_line("word", "running_count")), batch_id)
 
-    return Job(run.deliver(WORD_COUNT, totals_and_messages, print_counts, mode="update"))
+    return Job(run.deliver(WORD_COUNT, texts_and_totals, print_counts, mode="update"))
 
 
 def saved_totals(spark: SparkSession, run: Run) -> DataFrame:
