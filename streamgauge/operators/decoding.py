@@ -26,7 +26,7 @@ REASONS = (MALFORMED_JSON, MISSING_FIELD, TIMESTAMP_OUT_OF_RANGE)
 # Most messages are these four keys, in order, with plain numbers. Cutting them at the commas is
 # several times faster than parsing them; every other message goes to the JSON parser. A time of up
 # to 14 digits lies before the year 9999, so a plain message is a reading under every clock.
-_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,18}+)(?:\.\d{1,18}+)?+"
+_PLAIN_NUMBER = r"(?!-0(?!\.))-?(?:0|[1-9]\d{0,18}+)(?:\.\d{1,18}+)?+"
 _PLAIN_VALUES = dict.fromkeys(FIELDS, _PLAIN_NUMBER) | {"timestamp": r"[1-9]\d{0,13}+"}
 _PLAIN_MESSAGE = r"\A\{" + ",".join(f'"{name}":{form}' for name, form in _PLAIN_VALUES.items()) + r"\}\z"
 

@@ -31,8 +31,14 @@ def current_stream(spark: SparkSession) -> str | None:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, or one per core if none was chosen."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """The configured number of shuffle partitions, or one per core if none was chosen.
+
+    A cluster may not have all its executors yet, so there it is at least Spark's own default.
+    """
+    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_locally(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager

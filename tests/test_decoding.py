@@ -114,9 +114,10 @@ def test_randomly_damaged_messages_decode_as_by_hand(spark):
     assert outcomes(spark, values, Clock.PAYLOAD) == [decoded_by_hand(value) for value in values]
 
 
-def test_negative_zero_keeps_its_sign_however_the_message_is_laid_out(spark):
-    plain = COMPLETE.replace("20.5", "-0.0")
-    assert [repr(outcome[1]) for outcome in outcomes(spark, [plain, f" {plain}"], Clock.PAYLOAD)] == ["-0.0", "-0.0"]
+@pytest.mark.parametrize(("written", "read"), [("-0.0", "-0.0"), ("-0", "0.0")])
+def test_the_sign_of_zero_does_not_depend_on_how_the_message_is_laid_out(spark, written, read):
+    plain = COMPLETE.replace("20.5", written)
+    assert [repr(outcome[1]) for outcome in outcomes(spark, [plain, f" {plain}"], Clock.PAYLOAD)] == [read, read]
 
 
 def test_strict_mode_passes_json_and_fails_on_anything_else(spark):

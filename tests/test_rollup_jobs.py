@@ -149,6 +149,26 @@ def test_after_a_failure_the_clock_and_the_open_windows_are_as_without_it(bench)
     assert [text.split(", ")[1] for text in texts(topic.read())] == ['"count" : 1', '"count" : 2']
 
 
+def test_losing_a_cached_batch_between_the_outputs_changes_nothing(spark, bench):
+    topic, console = stand_ins(bench)
+
+    def topic_then_loss(rows, batch_id):
+        topic.append(rows, batch_id)
+        # As when the executors that hold the batch are lost: the stateful stage has to run again.
+        spark.catalog.clearCache()
+
+    job = rollup_jobs.start_payload_time_rollup(bench.stream(), bench.live, topic_then_loss, console.append)
+    for time in (1000, 11_000, 12_000, 21_000, 22_000, 30_000):
+        bench.send(reading(time, temperature=time / 1000))
+        job.catch_up()
+    assert len(texts(topic.read())) == 3
+    assert texts(console.read()) == [
+        "SensorAggregatedResult(1,1,List(1.0),List(50.0))",
+        "SensorAggregatedResult(1,2,List(12.0, 11.0),List(50.0, 50.0))",
+        "SensorAggregatedResult(1,2,List(22.0, 21.0),List(50.0, 50.0))",
+    ]
+
+
 def test_windows_of_any_size_are_aligned_to_the_epoch_also_before_it(bench):
     times = [-14_001, -1, 0, 6_999, 7_000, 70_000]
     bench.send(*((0, reading(time - T0)[1]) for time in times))

@@ -40,6 +40,18 @@ def test_running_counts_are_printed_in_order_and_carry_over_a_restart(bench, cap
     assert printed_after("b a", None, " a") == ["(b,2)", "(a,3)", "(,1)", "(a,4)"]
 
 
+def test_a_batch_that_is_computed_again_after_a_loss_counts_once(spark, bench, capsys):
+    def print_after_loss(rows, batch_id):
+        spark.catalog.clearCache()
+        ConsoleOutput(word_jobs.OCCURRENCE_ORDER)(rows, batch_id)
+
+    job = word_jobs.start_word_count(bench.stream(), bench.live, print_after_loss)
+    for line in ("a b a", "b a"):
+        bench.send((0, line))
+        job.catch_up()
+    assert capsys.readouterr().out.split() == ["(a,1)", "(b,1)", "(a,2)", "(b,2)", "(a,3)"]
+
+
 def test_totals_do_not_depend_on_batches_and_an_idle_run_changes_nothing(spark, bench):
     for line in ("a b a", "b c", "a"):
         bench.send((0, line))
