@@ -28,6 +28,7 @@ TABLE_JOBS: dict[str, Callable[[DataFrame, Run, str], Job]] = {
     "averages": rollup_jobs.start_averages,
     "sliding-averages": rollup_jobs.start_sliding_averages,
     "deduplicated-averages": rollup_jobs.start_deduplicated_averages,
+    "revised-rollups": device_jobs.start_revised_rollups,
     "sessions": device_jobs.start_sessions,
     "latest-state": device_jobs.start_latest_state,
     "active-devices": device_jobs.start_active_devices,

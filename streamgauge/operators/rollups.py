@@ -6,13 +6,12 @@ aren't needed, `mean_rollup` keeps three numbers per window, however busy the ke
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.times import epoch_millis, window_start
 from streamgauge.functions.values import list_sum
 from streamgauge.sources.topics import ARRIVAL
-from streamgauge.storage.tables import KeyedTable
 
 DEVICE = ("device_id",)
 MEASURES = ("temperature", "humidity")
@@ -44,7 +43,8 @@ def with_lists(windows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFr
     return counted.withColumns(averages).drop("readings")
 
 
-def _gather(rows: DataFrame, size_ms: int, keys: Sequence[str], readings: Column) -> DataFrame:
+def gather(rows: DataFrame, size_ms: int, keys: Sequence[str], readings: Column) -> DataFrame:
+    """One row per key and window of `event_ms`, with the `collected` array `readings`."""
     # Collecting doesn't shrink the data, so shuffle first rather than sort on both sides of the shuffle.
     group = [*keys, "window_start_ms"]
     return (
@@ -64,7 +64,7 @@ def list_rollup(
     measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Count, value lists (last in `order` first) and averages per key and window of `event_ms`."""
-    return with_lists(_gather(rows, size_ms, keys, collected(order, measures)), measures)
+    return with_lists(gather(rows, size_ms, keys, collected(order, measures)), measures)
 
 
 def mean_rollup(
@@ -100,53 +100,5 @@ def apply_window_function(
     values: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Call `function` once per key and window of `event_ms`, with the columns `order` and `values` of its rows."""
-    windows = _gather(rows, size_ms, [key], collected(order, values, latest_first=False))
+    windows = gather(rows, size_ms, [key], collected(order, values, latest_first=False))
     return call_window_function(windows, function, key)
-
-
-class RevisableRollups:
-    """A table of device rollups into which readings are merged however late they come.
-
-    The table keeps each window's readings with their position in the topic, so a message that is
-    delivered again is recognized, even as part of another delivery.
-    """
-
-    SCHEMA = (
-        "device_id BIGINT, window_start_ms BIGINT, readings ARRAY<STRUCT<msg_offset: BIGINT, "
-        "msg_partition: BIGINT, delivery: BIGINT, temperature: DOUBLE, humidity: DOUBLE>>"
-    )
-
-    def __init__(self, table: KeyedTable, size_ms: int):
-        self.table = table
-        self.size_ms = size_ms
-
-    @classmethod
-    def at(cls, spark: SparkSession, path: str, size_ms: int) -> "RevisableRollups":
-        return cls(KeyedTable(spark, path, WINDOW_KEY, cls.SCHEMA), size_ms)
-
-    def merge(self, readings: DataFrame, delivery: int) -> None:
-        """Insert the new windows of a delivery and update the stored ones that it touches."""
-        numbered = readings.withColumn("delivery", F.lit(delivery).cast("bigint"))
-        arrived = _gather(numbered, self.size_ms, DEVICE, collected([*ARRIVAL, "delivery"], MEASURES))
-        if not self.table.batches(before=delivery):
-            self.table.upsert(arrived.drop("window_end_ms"), delivery)
-            return
-        arrived.persist()
-        try:
-            stored = self.table.read(before=delivery, keys=arrived).withColumnRenamed("readings", "stored")
-            both = F.expr("sort_array(concat(readings, coalesce(stored, array())), false) AS readings")
-            # Copies of a message lie side by side, with its first delivery last.
-            first_deliveries = F.expr(
-                """filter(readings, (reading, i) ->
-                       NOT (reading.msg_offset <=> get(readings, i + 1).msg_offset
-                            AND reading.msg_partition <=> get(readings, i + 1).msg_partition)) AS readings"""
-            )
-            merged = arrived.join(stored, list(WINDOW_KEY), "left").select(*WINDOW_KEY, both)
-            self.table.upsert(merged.select(*WINDOW_KEY, first_deliveries), delivery)
-        finally:
-            arrived.unpersist()
-
-    def read(self) -> DataFrame:
-        """The rollups; `was_revised` marks those with readings from several deliveries."""
-        revised = F.expr("array_min(readings.delivery) < array_max(readings.delivery)")
-        return with_lists(self.table.read().withColumn("was_revised", revised))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions import formats
 from streamgauge.operators import decoding, legacy
-from streamgauge.operators.rollups import AVERAGES, LISTS, WINDOW_KEY, RevisableRollups
+from streamgauge.operators.revisions import RevisableRollups
+from streamgauge.operators.rollups import AVERAGES, LISTS, WINDOW_KEY
 from streamgauge.operators.windowing import PAYLOAD_TIME
 from streamgauge.plans.streams import SENT_ROLLUPS, TEXT, written_lines
 from streamgauge.plans.workspace import Workspace
@@ -95,7 +96,7 @@ def payload_time_rollup_crash_recovery(spark: SparkSession, sf_dir: str) -> Data
 
 def rollup_late_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the topic into a rollup table in two deliveries, so that late readings revise stored windows."""
-    table = RevisableRollups.at(spark, Workspace(spark, "late-upsert").path(), PAYLOAD_TIME.size_ms)
+    table = RevisableRollups(spark, Workspace(spark, "late-upsert").path(), PAYLOAD_TIME.size_ms)
     for delivery, messages in enumerate(_halves(Dataset(spark, sf_dir).messages("sensor_messages"))):
         table.merge(decoding.readings(messages, PAYLOAD_TIME.clock), delivery)
     return table.read().select(*WINDOW_KEY, *LISTS, *AVERAGES, "was_revised")

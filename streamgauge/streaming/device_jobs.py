@@ -7,6 +7,7 @@ from streamgauge.functions.times import MINUTE, SECOND
 from streamgauge.operators import decoding, rollups
 from streamgauge.operators.decoding import Clock
 from streamgauge.operators.ordered import Slices
+from streamgauge.operators.revisions import RevisableRollups
 from streamgauge.operators.rollups import AVERAGES, MEASURES
 from streamgauge.operators.windowing import PAYLOAD_TIME, RECORD_TIME, Windowing
 from streamgauge.operators.words import SKETCH_BITS
@@ -70,6 +71,13 @@ def start_latest_state(messages: DataFrame, run: Run, table: str) -> Job:
     return Job(run.deliver("latest-state", state, devices.upsert, mode="update"), read=devices.read)
 
 
+def start_revised_rollups(messages: DataFrame, run: Run, table: str, size_ms: int = PAYLOAD_TIME.size_ms) -> Job:
+    """Keep a table of payload-time rollups in which late readings revise their windows instead of being dropped."""
+    windows = RevisableRollups(messages.sparkSession, table, size_ms)
+    query = run.for_each_batch("revised-rollups", decoding.accepted(_counted(messages)), windows.merge)
+    return Job(query, read=windows.read)
+
+
 def start_sessions(messages: DataFrame, run: Run, table: str, gap_seconds: int = 30, delay_seconds: int = 0) -> Job:
     """Append one rollup per stretch in which a device's readings are at most `gap_seconds` apart."""
     sessions = (

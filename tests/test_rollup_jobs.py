@@ -5,14 +5,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from streamgauge import batch
-from streamgauge.operators import decoding, replay, rollups
+from streamgauge.functions.times import HOUR
+from streamgauge.operators import decoding, replay, revisions, rollups
 from streamgauge.operators.decoding import Clock
-from streamgauge.operators.rollups import RevisableRollups
+from streamgauge.operators.revisions import RevisableRollups
 from streamgauge.operators.windowing import PAYLOAD_TIME, RECORD_TIME, Windowing
 from streamgauge.plans import streams
 from streamgauge.sources.topics import StoredTopic
 from streamgauge.storage.tables import AppendTable
-from streamgauge.streaming import rollup_jobs
+from streamgauge.streaming import device_jobs, rollup_jobs
 from streamgauge.streaming.runner import Run
 from tests.building import T0, reading, rows_of
 
@@ -222,7 +223,7 @@ def test_a_delivery_merged_again_changes_nothing(spark, bench):
     bench.send(*TRACE)
     readings = decoding.readings(StoredTopic(str(bench.topic)).read(spark), Clock.PAYLOAD)
     first, second = readings.where("msg_offset < 5"), readings.where("msg_offset >= 5")
-    table = RevisableRollups.at(spark, bench.path(), 10_000)
+    table = RevisableRollups(spark, bench.path(), 10_000)
     for delivery, rows in [(0, first), (1, second), (1, second), (2, second), (3, first)]:
         table.merge(rows, delivery)
 
@@ -231,6 +232,22 @@ def test_a_delivery_merged_again_changes_nothing(spark, bench):
     assert rows_of(table.read().where("was_revised"), *rollups.WINDOW_KEY) == [(1, T0 + 10_000), (2, T0)]
 
 
+@pytest.mark.parametrize("max_hours", [revisions.MAX_PRUNING_HOURS, 1], ids=["pruned", "whole table"])
+def test_late_readings_of_any_age_revise_a_streamed_table(spark, bench, monkeypatch, max_hours):
+    monkeypatch.setattr(revisions, "MAX_PRUNING_HOURS", max_hours)
+    hour_end = HOUR - T0 % HOUR
+    times = [-T0 - 1, -T0, hour_end - 1, hour_end, 30 * HOUR]
+    first, late = [reading(time) for time in times], [reading(time, temperature=9.0) for time in times[:4]]
+    for arrivals in (first, [(0, "{made-up damage")], late):
+        bench.send(*arrivals)
+        job = device_jobs.start_revised_rollups(bench.stream(), bench.once, bench.path()).wait()
+        assert job.counts["messages"] == len(arrivals)
+
+    revised = [((T0 + time) // 10_000 * 10_000, [9.0, 20.0], True) for time in times[:4]]
+    untouched = (T0 + 30 * HOUR, [20.0], False)
+    assert rows_of(job.read(), "window_start_ms", "temperature_list", "was_revised") == [*revised, untouched]
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, bench):
     bench.send(reading(0))
     rollup_jobs.start_averages(bench.stream(), bench.once, bench.path()).wait()
