@@ -15,6 +15,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.showConsoleProgress", "false")
         # Recording the call site of every Column operation takes longer than a small job runs.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One batch of the live jobs uses more generated classes than Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
