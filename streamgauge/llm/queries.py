@@ -15,6 +15,28 @@ from streamgauge.llm.tokenization import PieceModel, encode_documents
 from streamgauge.llm.toxicity import score_toxicity, train_toxicity_model
 from streamgauge.llm.url_filter import judge_urls
 
+# What `url_verdicts` returns, stated for DuckDB with string comparisons instead of an automaton.
+URL_VERDICTS_SQL = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+           ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, urls.host, urls.path, best.rule, coalesce(best.verdict, 'allow') AS verdict
+FROM urls LEFT JOIN LATERAL (
+    SELECT rules.host || rules.path AS rule, rules.verdict
+    FROM rules
+    WHERE ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+    ORDER BY length(rule) DESC
+    LIMIT 1
+) AS best ON true
+"""
+
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of the training mixture, one row for each epoch in which a document is used."""

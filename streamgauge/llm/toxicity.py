@@ -20,11 +20,16 @@ from streamgauge.storage.scratch import materialize
 
 # A word's beginnings of so many bytes are features too, so that its unseen forms share its weight.
 _STEM_BYTES = (4, 5, 6, 7, 8)
-# A feature needs this log-likelihood ratio statistic; chance reaches it about once in a thousand.
-_MIN_ASSOCIATION = 10.0
-_STEPS, _STEP_SIZE, _BATCH_ROWS = 1_500, 0.05, 512
+# A feature must be so many times commoner in toxic texts than in all, with a log-likelihood ratio
+# statistic that chance reaches about once in a thousand.
+_MIN_LIFT, _MIN_ASSOCIATION = 3.0, 10.0
+_STEPS, _STEP_SIZE, _BATCH_ROWS = 600, 0.2, 1_024
 _SPARSITY = 1e-4
 _TYPICAL_WORDS = 300
+_ROLES = ("positive", "unlabelled")
+
+# For each text, its feature counts and its number of distinct words.
+Sample = tuple[np.ndarray, np.ndarray]
 
 
 def _word_features(words: pa.Array) -> np.ndarray:
@@ -37,7 +42,7 @@ def _word_features(words: pa.Array) -> np.ndarray:
     return np.column_stack([whole, *stems]).view(np.int64)
 
 
-def _feature_counts(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _feature_counts(texts: pa.Array, features: np.ndarray) -> Sample:
     """For each text, how many distinct words have each of the sorted `features`, and how many there are in all."""
     rows, codes, distinct = _distinct_words(texts)
     counts = np.zeros(len(texts) * len(features), np.int64)
@@ -62,7 +67,7 @@ def _sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _design(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The classifier's inputs: damped feature counts, then the length beyond a typical text and a constant."""
+    """The classifier's inputs: damped feature counts, then the damped length and a constant."""
     length = np.log1p(words / _TYPICAL_WORDS)
     return np.column_stack([np.log1p(counts, dtype=np.float32), length, np.ones(len(words))]).astype(np.float32)
 
@@ -79,7 +84,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic."""
+        """From 0 to 1, how likely the whole text is toxic."""
 
         def scores(texts: pa.Array) -> pa.Array:
             inputs = _design(*_feature_counts(texts, self.features))
@@ -88,39 +93,37 @@ class ToxicityModel:
         return batches.text_function(scores, "DOUBLE", text)
 
 
-def fit_non_negative_pu(
-    positive: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray], prior: float, seed: int = 0
-) -> np.ndarray:
-    """The weights that minimize the non-negative risk under the logistic loss, found with Adam.
+def fit_non_negative_pu(positive: Sample, unlabelled: Sample, prior: float, scales: np.ndarray, seed: int = 0) -> np.ndarray:
+    """The weights that minimize the non-negative risk under the sigmoid loss, found with Adam.
 
-    Both samples are pairs of feature counts and numbers of words. No feature gets a negative weight,
-    so padding a toxic text with harmless words can't cancel the evidence.
+    A feature's weight is the cheaper the larger its entry in `scales`. No feature gets a negative
+    weight, so harmless words can't be chosen to cancel the evidence in a toxic text.
     """
-    random = np.random.default_rng(seed)
-    weights = np.zeros(positive[0].shape[1] + 2)
+    random, scales = np.random.default_rng(seed), np.append(scales, [1, 1])
+    weights = np.zeros(len(scales))
     weights[-1] = np.log(prior / (1 - prior))
     momentum, variance = np.zeros_like(weights), np.zeros_like(weights)
 
-    def draw(sample: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def harmless_risk(sample: Sample) -> tuple[float, np.ndarray]:
+        """The mean loss of a batch if it were all harmless, and its gradient. If it were toxic: one minus that."""
         rows = random.choice(len(sample[0]), min(_BATCH_ROWS, len(sample[0])), replace=False)
         inputs = _design(sample[0][rows], sample[1][rows])
-        return inputs, inputs @ weights.astype(np.float32)
+        scores = _sigmoid(inputs @ (weights * scales).astype(np.float32))
+        return scores.mean(), (scores * (1 - scores)) @ inputs * scales / len(rows)
 
     for step in range(1, _STEPS + 1):
-        (toxic, toxic_logits), (mixed, mixed_logits) = draw(positive), draw(unlabelled)
-        harmless_risk = np.logaddexp(0, mixed_logits).mean() - prior * np.logaddexp(0, toxic_logits).mean()
-        gradient = _sigmoid(mixed_logits) @ mixed / len(mixed) - prior * _sigmoid(toxic_logits) @ toxic / len(toxic)
-        if harmless_risk < 0:
-            gradient = -gradient
-        else:
-            gradient -= prior * _sigmoid(-toxic_logits) @ toxic / len(toxic)
-        gradient = gradient + np.append(np.full(len(weights) - 2, _SPARSITY), [0, 0])
+        (of_toxic, toxic_gradient), (of_mixed, mixed_gradient) = harmless_risk(positive), harmless_risk(unlabelled)
+        corrected_gradient = mixed_gradient - prior * toxic_gradient
+        # A negative estimate of a risk is overfitting, so that step goes back up.
+        overfitted = of_mixed - prior * of_toxic < 0
+        gradient = -corrected_gradient if overfitted else corrected_gradient - prior * toxic_gradient
+        gradient[:-2] += _SPARSITY
         momentum += 0.1 * (gradient - momentum)
         variance += 0.001 * (gradient**2 - variance)
         pace = _STEP_SIZE * (1 - step / (_STEPS + 1))
         weights -= pace * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
         weights[:-2] = np.maximum(weights[:-2], 0)
-    return weights
+    return weights * scales
 
 
 def train_toxicity_model(
@@ -145,7 +148,7 @@ def train_toxicity_model(
     sizes = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
     if not all(sizes):
         return ToxicityModel(np.zeros(0, np.int64), np.array([0, np.log(prior / (1 - prior))]))
-    features = _telling_features(sample, *sizes, max_features)
+    features, lifts = _telling_features(sample, *sizes, max_features)
 
     def encode(texts: pa.Array) -> pa.Array:
         counts, words = _feature_counts(texts, features)
@@ -156,8 +159,8 @@ def train_toxicity_model(
     table = encoded.drop("text").toArrow().sort_by("digest")
     counts = batches.raw_bytes(table["counts"].combine_chunks())[0].reshape(len(table), len(features))
     words = table["words"].to_numpy()
-    roles = (table[role].to_numpy() for role in ("positive", "unlabelled"))
-    weights = fit_non_negative_pu(*((counts[rows], words[rows]) for rows in roles), prior)
+    roles = (table[role].to_numpy() for role in _ROLES)
+    weights = fit_non_negative_pu(*((counts[rows], words[rows]) for rows in roles), prior, np.log(lifts))
     used = weights[:-2] > 0
     return ToxicityModel(features[used], weights[np.append(used, [True, True])])
 
@@ -176,8 +179,8 @@ def _sample(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlab
     return texts.drop("doc_id").join(F.broadcast(roles), "digest").distinct()
 
 
-def _telling_features(sample: DataFrame, positives: int, unlabelled: int, bound: int) -> np.ndarray:
-    """The features that occur in a larger share of the toxic texts than chance explains, strongest first to stay."""
+def _telling_features(sample: DataFrame, positives: int, unlabelled: int, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `bound` features most clearly tied to the toxic texts, sorted, and how many times commoner they are there."""
 
     def count_texts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -186,20 +189,19 @@ def _telling_features(sample: DataFrame, positives: int, unlabelled: int, bound:
                 ids, places = np.unique(_word_features(words.distinct), return_inverse=True)
                 pairs = _sorted_distinct((words.rows[:, None] << 32 | places[words.codes]).ravel())
                 columns = {"feature": ids}
-                for role in ("positive", "unlabelled"):
+                for role in _ROLES:
                     has_role = batch[role][part].to_numpy(zero_copy_only=False)[pairs >> 32]
                     columns[role] = np.bincount(pairs[has_role] & 0xFFFFFFFF, minlength=len(ids))
                 yield pa.record_batch(columns)
 
     partial = sample.mapInArrow(count_texts, "feature BIGINT, positive BIGINT, unlabelled BIGINT")
-    counts = partial.where("feature != 0").groupBy("feature").agg(F.sum("positive").alias("p"), F.sum("unlabelled").alias("u"))
-    toxic_share, usual_share = F.col("p") / (positives + 1), (F.col("u") + 1) / (unlabelled + 2)
-    divergence = toxic_share * F.log(toxic_share / usual_share) + (1 - toxic_share) * F.log(
-        (1 - toxic_share) / (1 - usual_share)
-    )
-    ranked = counts.where(toxic_share > usual_share).withColumn("association", 2 * positives * divergence)
-    best = ranked.where(F.col("association") >= _MIN_ASSOCIATION).orderBy(F.desc("association"), "feature").limit(bound)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    counts = partial.where("feature != 0").groupBy("feature").agg(*(F.sum(role).alias(role) for role in _ROLES))
+    toxic, usual = F.col("positive") / (positives + 1), (F.col("unlabelled") + 1) / (unlabelled + 2)
+    association = 2 * positives * (toxic * F.log(toxic / usual) + (1 - toxic) * F.log((1 - toxic) / (1 - usual)))
+    ranked = counts.select("feature", (toxic / usual).alias("lift"), association.alias("association"))
+    telling = ranked.where((F.col("lift") >= _MIN_LIFT) & (F.col("association") >= _MIN_ASSOCIATION))
+    best = telling.orderBy(F.desc("association"), "feature").limit(bound).toArrow().sort_by("feature")
+    return best["feature"].to_numpy(), best["lift"].to_numpy()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
