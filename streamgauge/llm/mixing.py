@@ -71,8 +71,8 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     capacity = F.when(allowed, F.col("tokens") * recipe.max_epochs).otherwise(0)
 
     def nodes_at(depth: int) -> DataFrame:
-        nodes = leaves.groupBy(F.slice("path", 1, depth).alias("node"))
-        return nodes.agg(F.sum(capacity).alias("capacity"), F.sum("tokens").alias("tokens")).withColumnRenamed("node", "path")
+        below = leaves.select(F.slice("path", 1, depth).alias("path"), capacity.alias("capacity"), "tokens")
+        return below.groupBy("path").agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens"))
 
     wanted = F.round(F.col("tokens") * recipe.share) if recipe.tokens is None else F.lit(recipe.tokens)
     budgets = nodes_at(0).select("path", F.least(wanted.cast("bigint"), "capacity").alias("budget"))
@@ -94,7 +94,8 @@ def _divide(children: DataFrame) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     reverse = siblings.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc("path"))
     left_over = F.col("budget") - F.sum("capacity").over(so_far) + F.col("capacity")
-    rates = children.withColumn("rate", left_over / F.sum("weight").over(reverse.rowsBetween(Window.unboundedPreceding, 0)))
+    weight_left = F.sum("weight").over(reverse.rowsBetween(Window.unboundedPreceding, 0))
+    rates = children.withColumn("rate", left_over / weight_left)
     shares = rates.withColumn("share", F.least("capacity", F.max("rate").over(siblings) * F.col("weight")))
     # Rounding the running total keeps the sum exact.
     totals = shares.withColumn("total", F.round(F.sum("share").over(so_far)).cast("bigint"))
@@ -121,7 +122,9 @@ def _selection(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     Tokens are first summed by slices of the shuffle, so only the slice in which the budget ends is
     ever sorted, however large the leaf.
     """
-    leaves = materialize(sizes.groupBy("leaf", "path").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents")))
+    leaves = materialize(
+        sizes.groupBy("leaf", "path").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents"))
+    )
     budgets = materialize(
         leaf_budgets(leaves, recipe).selectExpr(
             "leaf", "documents", "budget DIV tokens AS full_epochs", "budget % tokens AS needed"
@@ -131,8 +134,8 @@ def _selection(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     drawn = look_up(sizes.drop("path"), budgets, "leaf", "documents", KEY).where("needed > 0").withColumn("draw", draw)
     drawn = drawn.withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS))
     last_slices = materialize(_first_to_reach(drawn, "slice").withColumnRenamed("slice", "last_slice"))
-    candidates = look_up(drawn.drop("documents", "needed"), last_slices, "leaf", "documents", KEY).where("slice = last_slice")
-    last_draws = _first_to_reach(candidates, "draw").select("leaf", F.col("draw").alias("last_draw"))
+    candidates = look_up(drawn.drop("documents", "needed"), last_slices, "leaf", "documents", KEY)
+    last_draws = _first_to_reach(candidates.where("slice = last_slice"), "draw").selectExpr("leaf", "draw AS last_draw")
     return materialize(budgets.drop("needed").join(last_draws, "leaf", "left"))
 
 

@@ -24,9 +24,10 @@ _ROUNDING = 1e-9
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """`vec_id` and `embedding` in doubles, without null ids and vectors that are null, zero, or hold a null or non-finite value.
+    """`vec_id` and `embedding` in doubles, for the rows that can take part in a search.
 
-    Of several vectors with one id, the smallest in array order stands for it.
+    Null ids can't, nor vectors that are null or zero or hold a null or non-finite value. Of several
+    vectors with one id, the smallest in array order stands for it.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
@@ -34,6 +35,10 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
+    return batches.matrix_from(rows["embedding"].combine_chunks(), dimensions)
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine of each row of `left` with the same row of `right`; equal pairs give equal bits."""
     # Scaling by a power of two is exact and keeps the squares from overflowing.
@@ -51,7 +56,7 @@ def _rerank(queries: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.T
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(queries) and len(block):
         query_ids, ids = queries["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        asked, vectors = (batches.matrix_from(side["embedding"].combine_chunks(), dimensions) for side in (queries, block))
+        asked, vectors = _matrix(queries, dimensions), _matrix(block, dimensions)
         # Of many equal vectors only the smallest ids can win, one more for a query that is among them.
         kinds = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)[1]
         order = np.lexsort((ids, kinds))
@@ -64,7 +69,8 @@ def _rerank(queries: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.T
             kth = np.partition(rough, -min(k, len(ids)), axis=1)[:, [-min(k, len(ids))]]
             rows, columns = np.nonzero(rough >= np.maximum(kth, -1) - _ROUNDING)
             pieces = batches.slices(np.full(len(rows), dimensions), _COSINES)
-            scores = np.concatenate([[], *(_cosines(asked[part][rows[some]], vectors[columns[some]]) for some in pieces)])
+            exact = (_cosines(asked[part][rows[some]], vectors[columns[some]]) for some in pieces)
+            scores = np.concatenate([[], *exact])
             best = np.lexsort((ids[columns], -scores, rows))[_first_of_each(rows, k)]
             found.append((query_ids[part][rows[best]], ids[columns[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
@@ -111,7 +117,9 @@ class PartitionIndex:
         cell = ("part", "query_block", "vector_block")
         left = dealt(routed, "query_block", visits, "vector_block", sizes).groupBy(*cell)
         right = dealt(self.vectors, "vector_block", sizes, "query_block", visits).groupBy(*cell)
-        found = left.cogroup(right).applyInArrow(lambda asking, block: _rerank(asking, block, dimensions, k), RESULT_SCHEMA)
+        found = left.cogroup(right).applyInArrow(
+            lambda asking, block: _rerank(asking, block, dimensions, k), RESULT_SCHEMA
+        )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -139,7 +147,7 @@ def build_index(
     hashed = usable.select(F.xxhash64(F.lit(seed), "embedding").alias("draw"), "embedding")
     last_draw = hashed.select("draw").distinct().orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0]
     sample = hashed.where(F.col("draw") <= F.lit(last_draw)).distinct().toArrow().sort_by("draw")
-    router, probes = learn_router(batches.matrix_from(sample["embedding"].combine_chunks(), dimensions), parts, k, recall, seed)
+    router, probes = learn_router(_matrix(sample, dimensions), parts, k, recall, seed)
 
     def likeliest_part(embeddings: pa.Array) -> pa.Array:
         logits = router.logits(unit_vectors(batches.matrix_from(embeddings, dimensions)))

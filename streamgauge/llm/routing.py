@@ -107,7 +107,8 @@ def _train_router(units: np.ndarray, targets: np.ndarray, random: np.random.Gene
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         error = (odds / odds.sum(axis=1, keepdims=True) - targets[rows]) / _BATCH_ROWS
         back = error @ second.T * (1 - hidden**2)
-        gradients = (units[rows].T @ back, back.sum(axis=0), hidden.T @ error + _WEIGHT_DECAY * second, error.sum(axis=0))
+        decayed = hidden.T @ error + _WEIGHT_DECAY * second
+        gradients = units[rows].T @ back, back.sum(axis=0), decayed, error.sum(axis=0)
         for layer, gradient, (mean, square) in zip(router.layers, gradients, moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)

@@ -86,7 +86,8 @@ def _cells(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFr
     members = members.join(crowded, "cell", "left").fillna({"parts": 1})
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
-    return members.select(F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("cell"), "fingerprint")
+    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+    return members.select(tile.alias("cell"), "fingerprint")
 
 
 def _whole_cells(rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -141,7 +142,7 @@ def fingerprint_components(fingerprints: DataFrame, max_distance: int, tile_rows
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """The documents' keys and fingerprints; and each fingerprint's `root`, its `copies` and the `first` of their keys."""
+    """The documents' keys and fingerprints; and per fingerprint its `root`, `copies` and their `first` key."""
     prints = materialize(keyed(docs).select(*KEY, fingerprint("row.text", shingle_words).alias("fingerprint")))
     distinct = prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
     return prints, fingerprint_components(materialize(distinct), max_distance)

@@ -103,7 +103,8 @@ class Syncmers:
         gaps = np.where(np.diff(rows, prepend=-1) == 0, np.diff(positions, prepend=0), positions)
         packed = (gaps << _HASH_BITS | hashes).astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_ANCHOR_BYTES]
         offsets = batches.offsets_of(np.bincount(rows, minlength=len(texts)) * _ANCHOR_CHARACTERS)
-        return batches.strings_from(np.frombuffer(base64.b64encode(packed.tobytes()), np.uint8), offsets).cast(pa.string())
+        characters = np.frombuffer(base64.b64encode(packed.tobytes()), np.uint8)
+        return batches.strings_from(characters, offsets).cast(pa.string())
 
     def shared_passages(self, first: Column | str, second: Column | str) -> Column:
         """Where the texts behind two fingerprints agree: an array of (start, other_start, length) in code points.

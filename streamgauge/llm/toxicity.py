@@ -93,7 +93,9 @@ class ToxicityModel:
         return batches.text_function(scores, "DOUBLE", text)
 
 
-def fit_non_negative_pu(positive: Sample, unlabelled: Sample, prior: float, scales: np.ndarray, seed: int = 0) -> np.ndarray:
+def fit_non_negative_pu(
+    positive: Sample, unlabelled: Sample, prior: float, scales: np.ndarray, seed: int = 0
+) -> np.ndarray:
     """The weights that minimize the non-negative risk under the sigmoid loss, found with Adam.
 
     A feature's weight is the cheaper the larger its entry in `scales`. No feature gets a negative

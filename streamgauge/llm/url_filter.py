@@ -46,7 +46,8 @@ class Rule:
         host, slash, path = self.pattern.partition("/")
         entering, staying = frozenset(), frozenset()
         # A URL is read as a dot, its host, a slash of its own and its path.
-        for glob, allowed in ((f"*.{host.translate(_LOWER_CASE)}/", _ANY_BYTE - _SLASH), (f"{slash}{path}*", _ANY_BYTE)):
+        host_glob, path_glob = f"*.{host.translate(_LOWER_CASE)}/", f"{slash}{path}*"
+        for glob, allowed in ((host_glob, _ANY_BYTE - _SLASH), (path_glob, _ANY_BYTE)):
             for byte in glob.encode():
                 if byte == ord("*"):
                     staying = allowed

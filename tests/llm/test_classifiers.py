@@ -39,7 +39,13 @@ def test_toxicity_is_learned_without_harmless_examples(spark, toxicity_model):
 
 
 def test_toxicity_of_odd_texts(spark, toxicity_model):
-    rows = [(1, None), (2, ""), (3, "ther " * 200_000 + insulting(3)), (4, "ther " * 200_000), (None, "grobniks snarfled")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "ther " * 200_000 + insulting(3)),
+        (4, "ther " * 200_000),
+        (None, "grobniks snarfled"),
+    ]
     result = score_toxicity(with_clashing_columns(texts(spark, rows + rows)), toxicity_model)
     assert result.count() == 10 and result.distinct().count() == 5
     found = by_id(result)
@@ -73,7 +79,9 @@ def test_document_statistics_by_hand(spark):
 
 
 def test_isotonic_fit_pools_violators():
-    assert quality.isotonic_fit(np.array([0.1, 0.6, 0.3, 0.9]), np.array([1, 1, 2, 1])) == pytest.approx([0.1, 0.4, 0.4, 0.9])
+    assert quality.isotonic_fit(
+        np.array([0.1, 0.6, 0.3, 0.9]), np.array([1, 1, 2, 1])
+    ) == pytest.approx([0.1, 0.4, 0.4, 0.9])
 
 
 def test_partition_sums_give_the_ridge_fit_of_all_rows(spark):

@@ -51,13 +51,19 @@ def test_odd_rows(spark):
     rows = [(1, None, "en", "a"), (2, " \n", "en", "a"), (3, "x " * 500_000, None, None), (None, "a b", "en", None)]
     docs = with_clashing_columns(documents(spark, [*rows, (4, "a", "de", "a"), (4, "a", "de", "a")]))
     result = mix(docs, Recipe(levels=TWO_LEVELS)).select("doc_id", "n_tokens", "epoch", "leaf").collect()
-    assert sorted(map(tuple, result), key=repr) == [(3, 500_000, 0, "extra"), *[(4, 1, 0, "extra")] * 2, (None, 2, 0, "extra")]
+    assert sorted(map(tuple, result), key=repr) == [
+        (3, 500_000, 0, "extra"),
+        *[(4, 1, 0, "extra")] * 2,
+        (None, 2, 0, "extra"),
+    ]
     assert mix(documents(spark, []), Recipe(levels=TWO_LEVELS)).collect() == []
 
 
 def test_given_token_counts_and_tied_draws(spark):
     docs = documents(spark, [(1, "abcde", "en", "a"), (1, "abcde", "en", "a"), (2, None, "en", "a")])
-    assert mix(docs, Recipe(tokens=1, levels=TWO_LEVELS), "n_chars").select("doc_id", "n_tokens").collect() == [(1, 5)] * 2
+    assert mix(
+        docs, Recipe(tokens=1, levels=TWO_LEVELS), "n_chars"
+    ).select("doc_id", "n_tokens").collect() == [(1, 5)] * 2
 
 
 def test_impossible_recipes_are_refused():

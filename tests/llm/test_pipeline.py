@@ -29,7 +29,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, pieces):
         assert name == "tokenization" or docs.columns == columns
     identified, distinct, cut = (by_id(kept[name]) for name in ("language_id", "near_dedup", "substring_dedup"))
 
-    assert {row[0] for row in CLEAN + PLANTED + ODD} - set(identified) == {100, 200, 201} and identified[101].lang == "de"
+    assert {
+        row[0] for row in CLEAN + PLANTED + ODD
+    } - set(identified) == {100, 200, 201} and identified[101].lang == "de"
     assert set(identified) - set(distinct) == {103} and kept["near_dedup"].count() == len(distinct)
     assert set(distinct) - set(cut) == {106}
     assert [n for n in cut if cut[n] != distinct[n]] == [105]
@@ -42,7 +44,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, pieces):
     assert all(row.lossless for row in encoded)
 
 
-@pytest.mark.parametrize(("name", "rows"), [("near_dedup", 3), ("substring_dedup", 5), ("mixing", None), ("tokenization", 5)])
+@pytest.mark.parametrize(
+    ("name", "rows"), [("near_dedup", 3), ("substring_dedup", 5), ("mixing", None), ("tokenization", 5)]
+)
 def test_later_stages_take_odd_rows_too(spark, name, rows):
     result = STAGES[name](spark, with_clashing_columns(documents(spark, ODD)), "unused").collect()
     assert len(result) == rows if rows else {row.doc_id for row in result} == {0, None}

@@ -48,7 +48,15 @@ def test_a_copied_passage_is_located_in_both_texts(spark):
 
 def test_likeness_is_the_jaccard_index_of_the_anchors(spark):
     text = prose(1, 400)
-    rows = [(text, text), (text, text[:1_000] + prose(2)), (text * 2, text), ("ab", "ab"), ("ab", "ac"), ("", None), ("", "a")]
+    rows = [
+        (text, text),
+        (text, text[:1_000] + prose(2)),
+        (text * 2, text),
+        ("ab", "ab"),
+        ("ab", "ac"),
+        ("", None),
+        ("", "a"),
+    ]
     compared = pairs(spark, Syncmers(), rows).select("doc_id", likeness("a", "b"), anchors("a"), anchors("b"))
     found = {}
     for doc_id, value, *sides in compared.collect():
@@ -60,7 +68,14 @@ def test_likeness_is_the_jaccard_index_of_the_anchors(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 300_000)
-    rows = [(1, None), (2, ""), (3, "a"), (4, long), (5, long + " and an end that is long enough to hold an anchor of its own"), (None, "a")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "a"),
+        (4, long),
+        (5, long + " and an end that is long enough to hold an anchor of its own"),
+        (None, "a"),
+    ]
     result = fingerprint_documents(with_clashing_columns(texts(spark, rows + rows)))
     assert result.count() == 12 and result.select("doc_id", "fingerprint").distinct().count() == 6
     found = {n: row.fingerprint for n, row in by_id(result.select("doc_id", "fingerprint")).items()}
