@@ -44,7 +44,7 @@ _PLANES_WITH_LETTERS = 0x32000
 # Standardized statistics are clipped here, so that an extreme document resembles the nearest known ones.
 _MAX_DEVIATIONS = 4.0
 _CALIBRATION_BINS = 1_000
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 20_000
 
 
 def _character_kinds() -> np.ndarray:
