@@ -5,6 +5,8 @@ read again, so a lost executor costs part of one stage at most. All stages but t
 columns of the documents table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from streamgauge.llm.mixing import mix
 from streamgauge.llm.repeats import remove_repeats
 from streamgauge.llm.simhash import drop_near_duplicates
 from streamgauge.llm.tokenization import PieceModel, encode_documents
+from streamgauge.session import build_session
 from streamgauge.storage.scratch import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -83,3 +86,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the encoded mixture")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
