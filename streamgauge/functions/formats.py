@@ -39,9 +39,16 @@ def printed_double(number: Column) -> Column:
     """The fewest digits that read back exactly, such as 21.5, 5.0E-4, 1.25E7 or NaN.
 
     Before version 19, Java prints surplus digits for some numbers that have an exponent (2e23 comes
-    out as 1.9999999999999998E23), so for those the shortest spelling is searched for.
+    out as 1.9999999999999998E23), so for those the shortest spelling is searched for. Rounding
+    those digits a second time can miss it, so each length is also tried with the digits cut off.
     """
-    spellings = F.transform(F.expr("sequence(1, 16)"), lambda decimals: F.printf(_joined("%.", decimals, "E"), number))
+
+    def spelling_at(attempt: Column) -> Column:
+        decimals, in_full = F.shiftright(attempt, 1), F.printf(F.lit("%.17E"), number)
+        cut_off = _joined(F.left(in_full, F.instr(in_full, ".") + decimals), "E", F.substring_index(in_full, "E", -1))
+        return F.when(attempt % 2 == 0, F.printf(_joined("%.", decimals, "E"), number)).otherwise(cut_off)
+
+    spellings = F.transform(F.expr("sequence(2, 32)"), spelling_at)
     shortest = F.filter(spellings, lambda spelling: spelling.cast("double") == number)[0]
     has_no_exponent = F.abs(number).between(1e-3, 1e7) | (number == 0) | ~is_finite(number)
     return F.when(has_no_exponent, number.cast("string")).otherwise(F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1"))
@@ -96,6 +103,14 @@ def rollup_line() -> Column:
     return _joined(f"{LINE_NAME}(", device, ",", count, ",List(", temperatures, "),List(", humidities, "))")
 
 
+def sensor_message() -> Column:
+    """An archived reading as a device sends it: {"timestamp":5,"deviceId":7,"temperature":21.5,"humidity":48.0}."""
+    timestamp = F.coalesce(_joined('"timestamp":', F.unix_millis("reading_time").cast("string"), ","), F.lit(""))
+    temperature, humidity = printed_double(F.col("temperature")), printed_double(F.col("humidity"))
+    device = F.col("device_id").cast("string")
+    return _joined("{", timestamp, '"deviceId":', device, ',"temperature":', temperature, ',"humidity":', humidity, "}")
+
+
 def word_count_line(word: str, count: str) -> Column:
     """A word and its count as one line, without escaping: (word,3)."""
     return _joined("(", F.col(word), ",", F.col(count).cast("string"), ")")

@@ -2,6 +2,9 @@
 
 A *token* is the JSON text of one field, such as `21.5`, `"21.5"` or `null`. It is SQL NULL only if
 the field is absent, a difference that a typed `from_json` would lose.
+
+Spark's parser refuses values nested about 1,000 deep, keys of over 50,000 characters and texts of
+many megabytes. Such messages count as malformed.
 """
 
 from pyspark.sql import Column, SparkSession
@@ -10,6 +13,14 @@ from pyspark.sql import functions as F
 _BLANKS = r"(?: |\\[tnr])*+"
 _NUMERIC_STRING = rf'\A"{_BLANKS}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_BLANKS}"\z'
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# The parser keeps short decimals exactly. Any other number would lose digits, its sign or its kind.
+_SHORT_DECIMAL = r"(?!-0\.)-?\d{1,19}+(?:\.\d{1,18}+)?+(?![\d.eE])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_SHORT_DECIMAL})*+)({_NUMBER})(?=[ \t\r\n]*+(?:[,\]}}]|\z))'
+# Such a number passes the parser as a string that starts with this.
+_NUMBER_TAG = "#streamgauge-number#"
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last repeat of a key win. Spark has no option for this but the session setting."""
@@ -27,9 +38,8 @@ def parse(text: Column) -> Column:
     first element of an array, followed by its own hash: if the hash comes out second, nothing else
     stood in between.
     """
-    # Without an exponent, -0.0 would be parsed as a decimal, which has no negative zero.
-    signed = F.when(text.contains("-0.0"), F.regexp_replace(text, r"-0\.0++(?![\deE])", "-0.0e0")).otherwise(text)
-    return F.try_parse_json(F.concat(F.lit("["), signed, F.lit(","), _seal(text), F.lit("]")))
+    protected = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    return F.try_parse_json(F.concat(F.lit("["), protected, F.lit(","), _seal(text), F.lit("]")))
 
 
 def is_strict(text: Column, parsed: Column) -> Column:
@@ -43,9 +53,11 @@ def opens_object(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*+\{")
 
 
-def field_token(parsed: Column, name: str) -> Column:
-    """The token of a top-level, case-sensitive key."""
-    return F.to_json(F.try_variant_get(parsed, f"$[0].{name}", "variant"))
+def field_token(parsed: Column, name: Column | str) -> Column:
+    """The token of a top-level, case-sensitive key, which must consist of letters."""
+    path = f"$[0].{name}" if isinstance(name, str) else F.concat(F.lit("$[0]."), name)
+    token = F.to_json(F.try_variant_get(parsed, path, "variant"))
+    return F.regexp_replace(token, rf'\A"{_NUMBER_TAG}({_NUMBER})"\z', "$1")
 
 
 def _is_number(token: Column) -> Column:
@@ -64,13 +76,20 @@ def lenient_number_text(token: Column) -> Column:
     return F.coalesce(number_text(token), (token == "true").cast("int").cast("string"))
 
 
+def _without_exponent(number: Column) -> Column:
+    """The sign and the digits of `number` before its decimal point, once the exponent has moved that."""
+    mantissa, exponent = (F.substring_index(F.translate(number, "e", "E"), "E", side) for side in (1, -1))
+    digits = F.translate(mantissa, ".", "")
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent.try_cast("int").cast("bigint")
+    # Twenty more zeros take any digit but 0 beyond 64 bits.
+    return F.rpad(digits, F.greatest(F.least(point, F.length(digits) + 20), F.lit(0)).cast("int"), "0")
+
+
 def to_long(number: Column) -> Column:
     """A decimal number, given as text, truncated toward zero. All 64 bits are kept; beyond them it is 0."""
     has_exponent = number.contains("E") | number.contains("e")
-    whole = F.when(has_exponent, number.cast("double").try_cast("bigint")).otherwise(
-        F.substring_index(number, ".", 1).try_cast("bigint")
-    )
-    return F.when(number.isNotNull(), F.coalesce(whole, F.lit(0)))
+    whole = F.when(has_exponent, _without_exponent(number)).otherwise(F.substring_index(number, ".", 1))
+    return F.when(number.isNotNull(), F.coalesce(whole.try_cast("bigint"), F.lit(0)))
 
 
 def json_kind(token: Column) -> Column:

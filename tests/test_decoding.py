@@ -66,6 +66,21 @@ def test_looking_only_for_rejects_finds_all_of_them(spark, clock):
     assert rows_of(decoding.rejects(topic, clock)) == rows_of(decoding.rejected(decoding.decode(topic, clock)))
 
 
+def test_ids_with_an_exponent_keep_all_their_bits(spark):
+    ids = {"9007199254740993E0": 2**53 + 1, "9223372036854775808e0": 0, "-9.223372036854775808e18": -(2**63)}
+    ids |= {"0.99999999999999999999e0": 0, "-199e-2": -1, "0e99999999999": 0, "1e999": 0, "0." + "0" * 50 + "7e51": 7}
+    values = [COMPLETE.replace(":1,", f":{quote}{number}{quote},") for number in ids for quote in ("", '"')]
+    assert [
+        outcome[0] for outcome in outcomes(spark, values, Clock.PAYLOAD)
+    ] == [n for n in ids.values() for _ in range(2)]
+
+
+def test_long_numbers_are_valid_but_very_deep_nesting_is_beyond_the_parser(spark):
+    extras = ["9" * 1_200, "[" * 900 + "]" * 900, "[" * 1_200 + "]" * 1_200, "{1e5:1}"]
+    values = [f'{COMPLETE[:-1]},"extra":{extra}}}' for extra in extras]
+    assert outcomes(spark, values, Clock.PAYLOAD) == [(1, 20.5, 50.0, 1000)] * 2 + [MALFORMED] * 2
+
+
 def test_record_time_stands_in_only_for_an_absent_timestamp(spark):
     tails = ("", ',"timestamp":null', ',"timestamp":5')
     values = [f'{{"deviceId":1,"temperature":2,"humidity":3{tail}}}' for tail in tails]
@@ -101,6 +116,14 @@ def test_randomly_damaged_messages_decode_as_by_hand(spark):
     chance = random.Random(1)
     tokens = ["1", "-7", "20.5", "0.1", "-0.5", "1600000000000", "1152921504607046987.9", "-9223372036854775808"]
     tokens += ["4.0E+01", "9223372036854775808", "null", "true", "false"]
+    tokens += [
+        "9007199254740993E0",
+        '"-1.152921504607046987e18"',
+        "92233720368547758.07e2",
+        "12e-1",
+        "1e400",
+        '"\\"1e5"',
+    ]
     tokens += ['"8"', '" 8.5\\t"', '".5"', '"+3."', '"0x1p3"', '"1f"', "[]", "{}"]
     strays = [b"", *(bytes([byte]) for byte in b' \n,:"{}[]0.-\\\xff\0')]
     values = []

@@ -29,7 +29,7 @@ def printed_by_hand(number: float) -> str:
 def test_doubles_print_with_the_fewest_digits(spark):
     chance = random.Random(2)
     numbers = [0.0, -0.0, 1e-3, 9.999e-4, 9999999.9, 1e7, 5e-4, 1.25e7, 2e23, 1e23, 2.0**-44, 2.82879384806159e17]
-    numbers += [math.nan, math.inf, -math.inf]
+    numbers += [8.964664559044244e18, -8.964664559044244e18, math.nan, math.inf, -math.inf]
     numbers += [chance.randrange(-4000, 4000) / 10 / chance.randrange(1, 50) for _ in range(5000)]
     numbers += [chance.randrange(1, 1000) * 10.0 ** chance.randrange(-30, 30) for _ in range(2000)]
     frame = spark.createDataFrame([(number,) for number in numbers], "number DOUBLE")
