@@ -5,12 +5,17 @@ An output is called with a batch of rows, whose text is in the column `value`, a
 console where there is none.
 """
 
+import itertools
+import math
 import sys
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from streamgauge.session import current_stream, runs_locally
 from streamgauge.sources.topics import KAFKA_FORMAT
@@ -21,6 +26,8 @@ Output = Callable[[DataFrame, int], None]
 # The name of an hourly folder: yyyy-MM-dd--HH.
 HOUR_FOLDER = "%Y-%m-%d--%H"
 
+_LINES_AT_A_TIME = 10_000
+
 
 @dataclass(frozen=True)
 class KafkaOutput:
@@ -41,35 +48,46 @@ class KafkaOutput:
 
 @dataclass(frozen=True)
 class ConsoleOutput:
-    """One printed line per row, at least once.
+    """One printed line per row, at least once, sorted by the columns `order`.
 
-    On a cluster every task prints its own rows to its executor's log. On a single machine the lines
-    go to this process's standard output, sorted by the columns `order`.
+    On a cluster every task prints one stretch of the sorted lines to its executor's log. On a single
+    machine the stretches follow each other on this process's standard output. `write`, if given,
+    takes the text instead.
     """
 
     order: Sequence[str] = ()
+    write: Callable[[str], object] | None = None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        def print_lines(lines: Iterable[Row]) -> None:
-            sys.stdout.writelines(f"{line.value}\n" for line in lines)
-            sys.stdout.flush()
+        write = self.write or (lambda text: print(text, end="", file=sys.stdout, flush=True))
+
+        def print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                write("".join(f"{line}\n" for line in batch["value"].to_pylist()))
+            yield from ()
 
+        lines = (rows.orderBy(*self.order) if self.order else rows).select("value")
         if runs_locally(rows.sparkSession):
-            print_lines((rows.orderBy(*self.order) if self.order else rows).select("value").toLocalIterator())
+            for chunk in _chunks(lines.toLocalIterator()):
+                write("".join(f"{line.value}\n" for line in chunk))
         else:
-            rows.select("value").foreachPartition(print_lines)
+            lines.mapInArrow(print_batches, lines.schema).write.format("noop").mode("append").save()
+
+
+def _chunks(rows: Iterator[Row]) -> Iterator[list[Row]]:
+    return iter(lambda: list(itertools.islice(rows, _LINES_AT_A_TIME)), [])
 
 
 class HourlyTextFiles:
-    """One line per row, exactly once, in text files under `<path>/<UTC hour of writing>/`.
+    """One line per row, exactly once, in text files of about `file_bytes` under `<path>/<UTC hour of writing>/`.
 
     A batch is written in full to the hidden folder `_staged` first; then its files are moved into
-    place one by one. So any reader, Spark or not, sees only finished files, and a repeated batch
-    just moves those that were left. Several streams may write to the same path.
+    place, `movers` at a time. So any reader, Spark or not, sees only finished files, and a repeated
+    batch just moves those that were left. Several streams may write to the same path.
     """
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, file_bytes: int = 128 << 20, movers: int = 32):
+        self.path, self.file_bytes, self.movers = path, file_bytes, movers
         self._clear_previous: Callable[[], object] = lambda: None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
@@ -79,10 +97,12 @@ class HourlyTextFiles:
         if not batch.exists():
             # Spark repeats only the latest batch, so the emptied folder of the one before has served its purpose.
             self._clear_previous()
-            self._clear_previous = staging.publish(str(batch_id), rows.select("value").write.text)
+            size = rows.agg(F.sum(F.octet_length("value") + 1)).first()[0] or 1
+            files = rows.select("value").coalesce(math.ceil(size / self.file_bytes))
+            self._clear_previous = staging.publish(str(batch_id), files.write.text)
         hour = (root / datetime.now(UTC).strftime(HOUR_FOLDER)).create()
-        for name in batch.names():
-            (batch / name).move_to(hour / name)
+        with ThreadPoolExecutor(self.movers) as pool:
+            list(pool.map(lambda name: (batch / name).move_to(hour / name), batch.names()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines of all finished files, in the column `value`."""
