@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions import formats
 from streamgauge.functions.times import MINUTE
+from streamgauge.functions.values import is_finite
 from streamgauge.operators import decoding, legacy, models, replay, rollups, series, words
 from streamgauge.operators.decoding import Clock
-from streamgauge.operators.rollups import AVERAGES, LISTS, WINDOW_KEY
+from streamgauge.operators.ordered import Slices, running_count
+from streamgauge.operators.rollups import AVERAGES, LISTS, MEASURES, WINDOW_KEY
 from streamgauge.operators.windowing import PAYLOAD_TIME, Windowing
 from streamgauge.session import default_settings
 from streamgauge.sinks.outputs import Output
-from streamgauge.sources.topics import ARRIVAL
-from streamgauge.storage.tables import SnapshotTable
+from streamgauge.sources.topics import ARRIVAL, MESSAGE_SCHEMA, StoredTopic
+from streamgauge.storage.scratch import materialize
+from streamgauge.storage.tables import AppendTable, SnapshotTable
 
 DECODERS = {"untimed": Clock.RECORD, "timed": Clock.PAYLOAD}
 
@@ -82,6 +85,35 @@ def publish_archive(readings: DataFrame, topic: Output, batch_id: int = 0) -> No
     topic(archive_rollups(series.usable(readings)).select(*WINDOW_KEY, formats.json_message().alias("value")), batch_id)
 
 
+def republish_archive(readings: DataFrame, topic: str, quarantine: str, name: str = "archive") -> StoredTopic:
+    """Publish archived readings to a stored topic of one partition, as their devices sent them and by `reading_id`.
+
+    Readings with a measure that JSON can't hold go to `quarantine`. The topic's files also note each
+    message's `reading_id`, so a rerun adds only the readings that are new, at the next offsets.
+    """
+    spark, can_be_sent = readings.sparkSession, is_finite(*MEASURES)
+    archived = readings.select("reading_id", "device_id", *MEASURES, "reading_time", "record_time")
+    store(archived.where(~can_be_sent).distinct(), quarantine)
+
+    published, unsent = AppendTable(spark, topic, f"{MESSAGE_SCHEMA}, reading_id BIGINT"), archived.where(can_be_sent)
+    earlier, first_offset = published.batches(), 0
+    if earlier:
+        unsent, first_offset = unsent.join(published.read(), "reading_id", "left_anti"), published.read().count()
+    unsent = materialize(unsent.distinct())
+    messages = Slices(unsent, [], ["reading_id"]).scan(unsent, place=running_count()).select(
+        (F.col("place") + (first_offset - 1)).alias("msg_offset"),
+        F.lit(0).cast("bigint").alias("msg_partition"),
+        F.lit(name).alias("topic"),
+        "record_time",
+        F.lit(0).alias("timestamp_type"),
+        F.lit(None).cast("binary").alias("msg_key"),
+        formats.sensor_message().cast("binary").alias("msg_value"),
+        "reading_id",
+    )
+    published.append(messages, len(earlier))
+    return StoredTopic(topic)
+
+
 def condense_archive(readings: DataFrame, table: str) -> DataFrame:
     """Store minute, hour and day rollups, each resolution in a folder of its own."""
     return store(series.at_resolutions(series.usable(readings)), table, partition_by=["resolution"])

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgauge import batch
+from streamgauge.landing import Landing
 from streamgauge.operators import decoding
 from streamgauge.operators.decoding import Clock
 from streamgauge.operators.rollups import WINDOW_KEY
@@ -85,7 +86,11 @@ def _initial_totals(spark: SparkSession, arguments: Arguments) -> DataFrame | No
 def _word_count(spark: SparkSession, arguments: Arguments) -> None:
     console = ConsoleOutput(word_jobs.OCCURRENCE_ORDER)
     initial = _initial_totals(spark, arguments)
-    word_jobs.start_word_count(_messages(spark, arguments), _run(arguments), console, initial).wait()
+    if _is_folder(arguments.topic_in) and arguments.max_per_batch:
+        topic = StoredTopic(arguments.topic_in)
+        word_jobs.count_stored_words(spark, topic, arguments.checkpoint, console, arguments.max_per_batch, initial)
+    else:
+        word_jobs.start_word_count(_messages(spark, arguments), _run(arguments), console, initial).wait()
 
 
 def _word_totals(spark: SparkSession, arguments: Arguments) -> None:
@@ -118,15 +123,20 @@ def _payload_time_rollup(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _live(spark: SparkSession, arguments: Arguments) -> None:
+    text = arguments.text_topic
     with live_jobs(
         spark,
-        text=_topic(arguments, arguments.text_topic),
+        # A limit on files could take a stored topic out of order, which the word count would show.
+        text=StoredTopic(text) if _is_folder(text) else _topic(arguments, text),
         sensors=_topic(arguments, arguments.topic_in),
         run=_run(arguments),
         word_console=ConsoleOutput(word_jobs.OCCURRENCE_ORDER),
         rollup_folder=arguments.output,
         rollup_topic=_topic_output(spark, arguments),
         rollup_console=ConsoleOutput(WINDOW_KEY[::-1]),
+        quarantine=arguments.quarantine,
+        legacy_messages=arguments.legacy_messages,
+        strict=arguments.strict,
     ) as jobs:
         wait_for_all(list(jobs.values()))
 
@@ -135,6 +145,14 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     device_jobs.start_ingest(_messages(spark, arguments), _run(arguments), arguments.table, arguments.quarantine).wait()
 
 
+def _redrive(spark: SparkSession, arguments: Arguments) -> None:
+    Landing(spark, arguments.table, arguments.quarantine).redrive()
+
+
+def _republish_archive(spark: SparkSession, arguments: Arguments) -> None:
+    batch.republish_archive(spark.read.parquet(arguments.archive), arguments.output, arguments.quarantine)
+
+
 def _table_job(spark: SparkSession, arguments: Arguments) -> None:
     TABLE_JOBS[arguments.command](_messages(spark, arguments), _run(arguments), arguments.table).wait()
 
@@ -169,7 +187,8 @@ def _input_options(options: Options) -> None:
     options.add_argument("--bootstrap.servers", dest="brokers", help="brokers; required for Kafka topics")
     options.add_argument("--group.id", dest="group", help="prefix of the consumer group's name")
     options.add_argument("--starting-offsets", help="where a first run starts: earliest, latest or offsets as JSON")
-    options.add_argument("--max-per-batch", type=int, help="most messages, or files of a stored topic, in one batch")
+    limit_help = "most messages in one batch; for a stored topic most files, except in word-count"
+    options.add_argument("--max-per-batch", type=int, help=limit_help)
     options.add_argument("--min-tasks", type=int, help="fewest tasks that read from Kafka (default: one per core)")
 
 
@@ -184,6 +203,10 @@ def _stream_options(options: Options) -> None:
 def _rollup_options(options: Options, default: Windowing) -> None:
     options.add_argument("--window-seconds", type=int, default=default.size_seconds, help="default: %(default)s")
     options.add_argument("--delay-seconds", type=int, default=default.delay_seconds, help="default: %(default)s")
+    _reject_options(options)
+
+
+def _reject_options(options: Options) -> None:
     options.add_argument("--quarantine", help="table that keeps the rejected messages")
     options.add_argument("--strict", action="store_true", help="fail at a key or value that is not JSON")
 
@@ -196,6 +219,10 @@ def _to_topic(options: Options) -> None:
     options.add_argument("--kafka-topic-out", dest="topic_out", required=True, help="output topic, or a folder for it")
 
 
+def _legacy_option(options: Options) -> None:
+    options.add_argument("--legacy-messages", action="store_true", help="send the old form instead of JSON")
+
+
 def _to_text_files(options: Options) -> None:
     options.add_argument("--output", required=True, help="folder for the hourly text files")
 
@@ -231,10 +258,10 @@ def _parser() -> Options:
 
     options = streaming("payload-time-rollup", _payload_time_rollup, rollup_jobs.start_payload_time_rollup, _to_topic)
     _rollup_options(options, PAYLOAD_TIME)
-    options.add_argument("--legacy-messages", action="store_true", help="send the old form instead of JSON")
+    _legacy_option(options)
     options.add_argument("--fall-back-to-record-time", action="store_true", help="keep readings without a timestamp")
 
-    options = streaming("live", _live, live_jobs, _to_topic, _to_text_files)
+    options = streaming("live", _live, live_jobs, _to_topic, _to_text_files, _reject_options, _legacy_option)
     options.add_argument("--text-topic", required=True, help="input of the word count")
 
     streaming("ingest", _ingest, device_jobs.start_ingest, _to_table, _to_quarantine)
@@ -248,6 +275,12 @@ def _parser() -> Options:
     options = command("backfill", _backfill, batch.backfill_rollups, _input_options, _to_table)
     options.add_argument("--window-seconds", type=int, default=PAYLOAD_TIME.size_seconds, help="default: %(default)s")
 
+    command("redrive", _redrive, Landing.redrive, _to_table, _to_quarantine)
+
+    options = command("republish-archive", _republish_archive, batch.republish_archive, _to_quarantine)
+    options.add_argument("--archive", required=True, help="Parquet table of archived readings")
+    options.add_argument("--output", required=True, help="folder of the stored topic to write")
+
     groups = _input_options, _to_topic, _to_quarantine
     command("convert-legacy-topic", _convert_legacy_topic, batch.convert_legacy_topic, *groups)
 
@@ -271,6 +304,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
         parser.error(f"unrecognized arguments: {' '.join(others)}")
     arguments.properties = {name.removeprefix("--"): value for name, value in zip(names, values)}
 
+    if arguments.command == "word-count" and _is_folder(arguments.topic_in) and arguments.max_per_batch:
+        if not arguments.once:
+            parser.error("--max-per-batch on a stored topic needs --once")
     topics = (getattr(arguments, role, None) for role in ("topic_in", "topic_out", "text_topic"))
     if any(topic and not _is_folder(topic) for topic in topics):
         if not arguments.brokers:

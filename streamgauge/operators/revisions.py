@@ -7,24 +7,25 @@ from streamgauge.functions.times import HOUR, window_start
 from streamgauge.operators import rollups
 from streamgauge.operators.rollups import DEVICE, MEASURES, WINDOW_KEY
 from streamgauge.sources.topics import ARRIVAL
-from streamgauge.storage.tables import KeyedTable
+from streamgauge.storage.tables import PartitionedKeyedTable
 
 # A delivery that touches more hours than this is matched against the whole table.
 MAX_PRUNING_HOURS = 200
 
 _SCHEMA = (
     "device_id BIGINT, window_start_ms BIGINT, readings ARRAY<STRUCT<msg_offset: BIGINT, "
-    "msg_partition: BIGINT, delivery: BIGINT, temperature: DOUBLE, humidity: DOUBLE>>"
+    "msg_partition: BIGINT, delivery: BIGINT, temperature: DOUBLE, humidity: DOUBLE>>, hour_ms BIGINT"
 )
 
 
-def _in_hours_of(windows: DataFrame) -> Column:
-    """A condition that holds for all of `windows` and lets a Parquet scan skip the other hours."""
-    hours = windows.select(window_start("window_start_ms", HOUR)).distinct().limit(MAX_PRUNING_HOURS + 1).collect()
-    if len(hours) > MAX_PRUNING_HOURS:
-        return F.lit(True)
-    ranges = (f"window_start_ms BETWEEN {hour}L AND {hour + HOUR - 1}L" for (hour,) in hours)
-    return F.expr(" OR ".join(ranges) or "false")
+def _hour() -> Column:
+    return window_start("window_start_ms", HOUR).alias("hour_ms")
+
+
+def _hours_of(windows: DataFrame) -> list[int] | None:
+    """The hours that `windows` lie in; none if they are too many to be worth naming."""
+    hours = windows.select(_hour()).distinct().limit(MAX_PRUNING_HOURS + 1).collect()
+    return [hour for (hour,) in hours] if len(hours) <= MAX_PRUNING_HOURS else None
 
 
 def _first_deliveries(readings: str) -> Column:
@@ -41,12 +42,13 @@ def _first_deliveries(readings: str) -> Column:
 class RevisableRollups:
     """The table keeps each window's readings with their position in the topic.
 
-    So a message that is delivered again is recognized, even as part of another delivery. Files are
-    sorted by time, and a merge reads only the hours that its delivery touches.
+    So a message that is delivered again is recognized, even as part of another delivery. A merge
+    reads only the hours that its delivery touches, and compaction rewrites only those.
     """
 
-    def __init__(self, spark: SparkSession, path: str, size_ms: int):
-        self.table = KeyedTable(spark, path, ["window_start_ms", "device_id"], _SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, size_ms: int, compact_every: int = 50):
+        key = ["window_start_ms", "device_id"]
+        self.table = PartitionedKeyedTable(spark, path, key, _SCHEMA, "hour_ms", compact_every)
         self.size_ms = size_ms
 
     def merge(self, readings: DataFrame, delivery: int) -> None:
@@ -58,7 +60,7 @@ class RevisableRollups:
             return
         arrived.persist()
         try:
-            stored = self.table.read(before=delivery, keys=arrived).where(_in_hours_of(arrived))
+            stored = self.table.read(keys=arrived, partitions=_hours_of(arrived)).drop("hour_ms")
             both = F.sort_array(F.concat("readings", F.coalesce("stored", F.array())), asc=False)
             merged = arrived.join(stored.withColumnRenamed("readings", "stored"), list(WINDOW_KEY), "left")
             self._store(merged.withColumn("readings", both), delivery)
@@ -66,10 +68,10 @@ class RevisableRollups:
             arrived.unpersist()
 
     def _store(self, windows: DataFrame, delivery: int) -> None:
-        rows = windows.select(*WINDOW_KEY, _first_deliveries("readings").alias("readings"))
+        rows = windows.select(*WINDOW_KEY, _first_deliveries("readings").alias("readings"), _hour())
         self.table.upsert(rows.sortWithinPartitions("window_start_ms"), delivery)
 
     def read(self) -> DataFrame:
         """The rollups; `was_revised` marks those with readings from several deliveries."""
         revised = F.array_min("readings.delivery") < F.array_max("readings.delivery")
-        return rollups.with_lists(self.table.read().withColumn("was_revised", revised))
+        return rollups.with_lists(self.table.read().drop("hour_ms").withColumn("was_revised", revised))

@@ -25,9 +25,10 @@ WindowFunction = Callable[[Column, Column, Column], Column]
 Returns an array of structs, each of which becomes a row. Logic that expressions can't state may be a Python UDF."""
 
 
-def collected(order: Sequence[str], values: Sequence[str], latest_first: bool = True) -> Column:
-    """Aggregate a group's rows into the sorted array `readings`. One array keeps the values aligned."""
-    return F.sort_array(F.collect_list(F.struct(*order, *values)), asc=not latest_first).alias("readings")
+def collected(order: Sequence[str], values: Sequence[str], latest_first: bool = True, distinct: bool = False) -> Column:
+    """Aggregate a group's rows, or the `distinct` ones, into the sorted array `readings`, with values aligned."""
+    collect = F.collect_set if distinct else F.collect_list
+    return F.sort_array(collect(F.struct(*order, *values)), asc=not latest_first).alias("readings")
 
 
 def means(measures: Sequence[str] = MEASURES) -> list[Column]:
@@ -98,7 +99,11 @@ def apply_window_function(
     key: str = "device_id",
     order: Sequence[str] = ARRIVAL,
     values: Sequence[str] = MEASURES,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Call `function` once per key and window of `event_ms`, with the columns `order` and `values` of its rows."""
-    windows = gather(rows, size_ms, [key], collected(order, values, latest_first=False))
+    """Call `function` once per key and window of `event_ms`, with the columns `order` and `values` of its rows.
+
+    With `distinct`, rows that are equal in those columns are passed once.
+    """
+    windows = gather(rows, size_ms, [key], collected(order, values, latest_first=False, distinct=distinct))
     return call_window_function(windows, function, key)

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamgauge.functions import sketches
+from streamgauge.functions.sketches import SKETCH_BITS
 from streamgauge.functions.text import as_text, words
 from streamgauge.functions.times import window_start
 from streamgauge.operators.ordered import Slices, running_count, running_sum
 from streamgauge.sources.topics import ARRIVAL
 
-# 2^14 entries per sketch: counts are exact below that, and have a standard error of 0.8% above.
-SKETCH_BITS = 14
 _WINDOWS_PER_SPAN = 256
 
 TOTALS_SCHEMA = "word STRING, total_count BIGINT"
@@ -147,9 +147,11 @@ def vocabulary_growth(messages: DataFrame, size_ms: int) -> DataFrame:
     windows = (
         messages.select(window_start("unix_millis(record_time)", size_ms).alias("window_start_ms"), "msg_value")
         .select("window_start_ms", each_word(message_text()))
-        .groupBy("window_start_ms")
+        .groupBy("window_start_ms", sketches.bucket("word"))
         # Hashed, because the sketch would ignore the empty word.
-        .agg(F.count("*").alias("word_count"), F.theta_sketch_agg(F.xxhash64("word"), SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("word_count"), sketches.of_bucket(F.xxhash64("word")).alias("sketch"))
+        .groupBy("window_start_ms")
+        .agg(F.sum("word_count").alias("word_count"), sketches.union("sketch").alias("sketch"))
         .withColumn("span", window_start("window_start_ms", size_ms * _WINDOWS_PER_SPAN))
     )
     earlier_spans = (

@@ -30,6 +30,15 @@ def rollup_json_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topic.read().select(*WINDOW_KEY, F.col("value").alias("message"))
 
 
+def archive_republish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the archive as sensor messages, so that the streaming jobs can process history again; returns them."""
+    work = Workspace(spark, "republish")
+    topic = batch.republish_archive(_archive(spark, sf_dir), work.path("topic"), work.path("quarantine"))
+    return topic.scan(spark).selectExpr(
+        "msg_offset", "unix_millis(record_time) AS record_ms", "string(msg_value) AS message"
+    )
+
+
 def rollup_legacy_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive's 10-second rollups as old-form messages and lines, for consumers that still expect them."""
     return batch.archive_rollups(_archive(spark, sf_dir)).select(
@@ -41,7 +50,7 @@ def window_function_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings over 5 degrees from the median of their 20 seconds, as a caller's window function."""
     readings = _temperatures(spark, sf_dir).select("reading_id", "device_id", "event_ms", "temperature")
     spikes = rollups.apply_window_function(
-        readings.distinct(), 20 * SECOND, temperature_spikes(), order=["reading_id"], values=["temperature"]
+        readings, 20 * SECOND, temperature_spikes(), order=["reading_id"], values=["temperature"], distinct=True
     )
     return spikes.select("reading_id", *WINDOW_KEY, "temperature", "median_temperature", "reading_count")
 

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions import formats
+from streamgauge.landing import Landing
 from streamgauge.operators import decoding, legacy
 from streamgauge.operators.revisions import RevisableRollups
-from streamgauge.operators.rollups import AVERAGES, LISTS, WINDOW_KEY
+from streamgauge.operators.rollups import AVERAGES, LISTS, MEASURES, WINDOW_KEY
 from streamgauge.operators.windowing import PAYLOAD_TIME
 from streamgauge.plans.streams import SENT_ROLLUPS, TEXT, written_lines
 from streamgauge.plans.workspace import Workspace
 from streamgauge.sources.dataset import Dataset
-from streamgauge.sources.topics import StoredTopic
+from streamgauge.sources.topics import ARRIVAL, StoredTopic
 from streamgauge.storage.tables import BATCH
-from streamgauge.streaming import rollup_jobs, word_jobs
+from streamgauge.streaming import device_jobs, rollup_jobs, word_jobs
 
 
 class ConsoleOutage(RuntimeError):
@@ -100,3 +101,17 @@ def rollup_late_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     for delivery, messages in enumerate(_halves(Dataset(spark, sf_dir).messages("sensor_messages"))):
         table.merge(decoding.readings(messages, PAYLOAD_TIME.clock), delivery)
     return table.read().select(*WINDOW_KEY, *LISTS, *AVERAGES, "was_revised")
+
+
+def quarantine_redrive_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest the topic and move what can be repaired out of the quarantine; returns the fate of each reject."""
+    work = Workspace(spark, "redrive")
+    paths = work.path("readings"), work.path("quarantine")
+    device_jobs.start_ingest(Dataset(spark, sf_dir).batches("sensor_messages"), work.run(), *paths).wait()
+    tables = Landing(spark, *paths)
+    tables.redrive()
+    recovered = tables.recovered().select(
+        *ARRIVAL, F.lit("recovered").alias("outcome"), "device_id", *MEASURES, "payload_ms"
+    )
+    left = tables.quarantine().select(*ARRIVAL, F.lit("quarantined").alias("outcome"))
+    return recovered.unionByName(left, allowMissingColumns=True)

@@ -1,6 +1,8 @@
 """Plans that run the streaming sensor jobs over the stored topic."""
 
+from collections import Counter
 from functools import reduce
+from itertools import islice, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from streamgauge.operators.window_functions import temperature_summary
 from streamgauge.plans.workspace import Workspace
 from streamgauge.sinks.outputs import HourlyTextFiles
 from streamgauge.sources.dataset import Dataset
+from streamgauge.sources.relay import Relay
 from streamgauge.storage.tables import BATCH
 from streamgauge.streaming import device_jobs, rollup_jobs
 from streamgauge.streaming.live import LIVE_INTERVAL, live_jobs
@@ -25,6 +28,8 @@ SENT_ROLLUPS = (
 KEYED_TEXT = "device_id BIGINT, window_start_ms BIGINT, value STRING"
 TEXT = "value STRING"
 
+LIVE_DELIVERIES = 3
+
 
 def _backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Dataset(spark, sf_dir).backlog("sensor_messages")
@@ -62,25 +67,27 @@ def payload_time_rollup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def live_broker_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the three endless jobs on their timer until they have caught up, and sum up what each delivered.
+    """Run the three endless jobs on their timer while their topics fill, with a restart; sums up what each delivered.
 
-    The stored topics stand in for the broker. `python -m streamgauge live` runs the same jobs on Kafka.
+    The stored topics stand in for the broker and arrive in three deliveries or more. After the second
+    the jobs are stopped, and they resume from their checkpoint. Time advances between deliveries, so
+    readings can be late. `python -m streamgauge live` runs the same jobs on Kafka.
     """
     dataset, work = Dataset(spark, sf_dir), Workspace(spark, "live")
     word_lines, topic, console = (work.stand_in(name, TEXT) for name in ("words", "topic", "console"))
     files = HourlyTextFiles(work.path("files"))
-    with live_jobs(
-        spark,
-        text=dataset.topic("text_messages"),
-        sensors=dataset.topic("sensor_messages"),
-        run=work.run(LIVE_INTERVAL),
-        word_console=word_lines.append,
-        rollup_folder=files.path,
-        rollup_topic=topic.append,
-        rollup_console=console.append,
-    ) as jobs:
-        for job in jobs.values():
-            job.catch_up()
+    text = Relay(spark, dataset.topic("text_messages"), work.path("text"))
+    sensors = Relay(spark, dataset.topic("sensor_messages"), work.path("sensors"))
+    limit = dataset.messages_per_batch()
+    deliveries = zip_longest(text.deliveries(limit, LIVE_DELIVERIES), sensors.deliveries(limit, LIVE_DELIVERIES))
+    rejected: Counter[str] = Counter()
+    for until_stopped in (islice(deliveries, LIVE_DELIVERIES - 1), deliveries):
+        outputs = word_lines.append, files.path, topic.append, console.append
+        with live_jobs(spark, text.topic, sensors.topic, work.run(LIVE_INTERVAL), *outputs) as jobs:
+            for _ in until_stopped:
+                for job in jobs.values():
+                    job.catch_up()
+        rejected.update({name: job.rejected() for name, job in jobs.items()})
 
     def summary(job: str, output: str, delivered: DataFrame) -> DataFrame:
         return delivered.select(
@@ -88,7 +95,7 @@ def live_broker_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.lit(output).alias("output"),
             F.count("*").alias("delivered_count"),
             F.expr("coalesce(sum(octet_length(value)), 0) AS delivered_bytes"),
-            F.lit(jobs[job].rejected()).cast("bigint").alias("rejected_messages"),
+            F.lit(rejected[job]).cast("bigint").alias("rejected_messages"),
         )
 
     summaries = [

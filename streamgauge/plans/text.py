@@ -27,9 +27,9 @@ def _batches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the text topic and print each word's running count at every occurrence."""
-    work = Workspace(spark, "word-count")
-    console = work.stand_in("console", PRINTED_COUNTS)
-    word_jobs.start_word_count(_backlog(spark, sf_dir), work.run(), console.append).wait()
+    dataset, work = Dataset(spark, sf_dir), Workspace(spark, "word-count")
+    topic, console = dataset.topic("text_messages"), work.stand_in("console", PRINTED_COUNTS)
+    word_jobs.count_stored_words(spark, topic, work.run().checkpoint, console.append, dataset.messages_per_batch())
     return console.read().drop(BATCH).withColumnRenamed("value", "line")
 
 
@@ -49,8 +49,8 @@ def word_totals_from_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_count_state_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the word count and read its totals out of the checkpoint, to hand them over to a new deployment."""
     work = Workspace(spark, "state-export")
-    console = work.stand_in("console", PRINTED_COUNTS)
-    word_jobs.start_word_count(_batches(spark, sf_dir), work.run(), console.append).wait()
+    # Lines that no output asks for are never computed.
+    word_jobs.start_word_count(_batches(spark, sf_dir), work.run(), lambda lines, batch_id: None).wait()
     return word_jobs.saved_totals(spark, work.run())
 
 

@@ -16,6 +16,7 @@ FILE_LINES_SCHEMA = "file_path STRING, line_no BIGINT, line_text STRING"
 DOCUMENTS_SCHEMA = "doc_id BIGINT, text STRING"
 
 _BATCH_BYTES_PER_CORE = 128 << 20
+_BATCH_MESSAGES_PER_CORE = 250_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,10 @@ class Dataset:
         limit = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return StoredTopic(self.path(table), max_bytes_per_batch=limit).stream(self.spark)
 
+    def messages_per_batch(self) -> int:
+        """How many messages a batch may have if the cluster is to hold it in its cache."""
+        return _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+
     def readings(self) -> DataFrame:
         """The archive of decoded readings, with `event_ms` from the device's clock (null if it sent none)."""
         archive = self.spark.read.schema(READINGS_SCHEMA).parquet(self.path("sensor_readings"))

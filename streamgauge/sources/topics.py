@@ -82,9 +82,10 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class StoredTopic:
-    """A topic kept as a Parquet file, or as a folder to which files may be added.
+    """A topic kept as a Parquet file, or as a folder to which files and subfolders may be added.
 
-    A stream takes all files that are there as one batch, unless one of the two limits is set.
+    A stream takes all files that are there as one batch, unless one of the two limits is set. Then it
+    takes them by their modification times; where the order of offsets matters, use a `Relay`.
     """
 
     path: str
@@ -93,7 +94,7 @@ class StoredTopic:
 
     def scan(self, spark: SparkSession) -> DataFrame:
         """The messages as they lie in the files, for work that doesn't parse them."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spread_if_small(self.scan(spark), self.path, _NEIGHBOURS)
@@ -105,14 +106,11 @@ class StoredTopic:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        return spread_if_small(reader.parquet(self._stream_path(spark)), self.path, _NEIGHBOURS)
-
-    def _stream_path(self, spark: SparkSession) -> str:
-        """A file stream takes a folder or a pattern, so a single file is named by a pattern."""
         if not Folder(spark, self.path).is_file():
-            return self.path
+            return reader.parquet(self.path, recursiveFileLookup=True)
+        # A file stream takes a folder or a pattern. Unlike a folder, a single file that is small now stays small.
         parent, slash, name = self.path.rpartition("/")
-        return f"{parent}{slash}{{{name}}}"
+        return spread_if_small(reader.parquet(f"{parent}{slash}{{{name}}}"), self.path, _NEIGHBOURS)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -45,6 +45,14 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
+    def write_text(self, text: str) -> None:
+        """Make this path a new file that holds `text`."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def create_for_this_run(self, label: str) -> "Folder":
         """Make a new, uniquely named subfolder that goes away when the application ends."""
         folder = (self / f"{label}-{uuid.uuid4().hex}").create()

@@ -1,15 +1,36 @@
 """Working space in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from functools import cache
 
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgauge.session import runs_locally
 from streamgauge.storage.folders import Folder
 
+_MAX_PROBES = 64
+
+
+@cache
+def require_shared(context: SparkContext, path: str) -> None:
+    """Refuse a `file:` folder unless executors find there what the driver wrote, as they do on a network mount."""
+    spark = SparkSession.getActiveSession() or SparkSession(context)
+    probe = Folder(spark, path).create_for_this_run("streamgauge-probe")
+    for task in range(min(context.defaultParallelism, _MAX_PROBES)):
+        (probe / str(task)).write_text("probe")
+    try:
+        spark.read.option("ignoreMissingFiles", False).text(probe.path).count()
+    except (PySparkException, Py4JJavaError) as failure:
+        raise RuntimeError(f"spark.checkpoint.dir is {path}, which the executors don't share") from failure
+
 
 def _shared_folder(spark: SparkSession) -> str:
     if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        if not spark.sparkContext.master.startswith("local") and Folder(spark, configured).is_local():
+            require_shared(spark.sparkContext, configured)
         return configured
     if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")

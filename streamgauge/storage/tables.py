@@ -6,7 +6,7 @@ start again with a new checkpoint, so a table takes batches from one stream only
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,10 +60,13 @@ class _NumberedWrites:
 
     def _read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of those writes, with the number of each row's write in the column `batch`."""
+        return self._read_folders([f"{BATCH}={number}" for number in numbers])
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
         spark = self.folder.spark
         reader = spark.read.schema(self.schema) if self.schema else spark.read
-        if numbers:
-            paths = [f"{self.folder.path}/{BATCH}={number}" for number in numbers]
+        if names:
+            paths = [f"{self.folder.path}/{name}" for name in names]
             return reader.option("basePath", self.folder.path).parquet(*paths)
         if not self.schema:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
@@ -137,9 +140,12 @@ class KeyedTable(_NumberedWrites):
         if changes or not parts:
             parts.append(self._read(changes))
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self._newest(rows, keys, may_repeat=len(changes) + (snapshot >= 0) > 1)
+
+    def _newest(self, rows: DataFrame, keys: DataFrame | None, may_repeat: bool) -> DataFrame:
         if keys is not None:
             rows = rows.join(keys.select(*self.key), self.key, "left_semi")
-        if len(changes) + (snapshot >= 0) > 1:
+        if may_repeat:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(BATCH))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop(BATCH, "_age")
@@ -148,3 +154,59 @@ class KeyedTable(_NumberedWrites):
         """The latest snapshot (-1 if there is none) and the upserts after it."""
         snapshot = max(self._snapshots.batches(before), default=-1)
         return snapshot, [number for number in self.batches(before) if number > snapshot]
+
+
+class PartitionedKeyedTable(KeyedTable):
+    """A keyed table in which each key belongs to one value of the integer column `partition`, such as its hour.
+
+    A snapshot holds only the partitions that have changed since the one before, so compaction costs
+    what recent upserts touched, however long the history is.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str, partition: str, compact_every: int = 50
+    ):
+        super().__init__(spark, path, key, schema, compact_every)
+        self.partition = partition
+        # The newest snapshot of each partition. A table has one writer, so that one lists them only once.
+        self._homes: dict[int, int] | None = None
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        self._write(rows, batch_id)
+        homes = self._homes = self._current_homes()
+        snapshot = max(homes.values(), default=-1)
+        changes = [number for number in self.batches(batch_id + 1) if number > snapshot]
+        if len(changes) < self.compact_every:
+            return
+        touched = [value for (value,) in self._read(changes).select(self.partition).distinct().collect()]
+        if not touched:
+            return
+        self._snapshots._write(self.read(partitions=touched), batch_id, [self.partition])
+        self._homes = homes | dict.fromkeys(touched, batch_id)
+        # What was current until now stays for readers that have already started.
+        self._withdraw_own_writes(before=snapshot + 1)
+        for number in set(self._snapshots._withdrawals) - {batch_id, *homes.values()}:
+            self._snapshots._withdrawals.pop(number)()
+
+    def read(self, keys: DataFrame | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows; only those for `keys` and in `partitions`, if given."""
+        homes = self._current_homes()
+        snapshot = max(homes.values(), default=-1)
+        changes = [number for number in self.batches() if number > snapshot]
+        rows = self._read(changes)
+        if partitions is not None:
+            homes = {value: homes[value] for value in partitions if value in homes}
+            rows = rows.where(F.expr(f"{self.partition} IN ({', '.join(map(str, partitions)) or 'NULL'})"))
+        if homes:
+            folders = [f"{BATCH}={number}/{self.partition}={value}" for value, number in homes.items()]
+            rows = rows.unionByName(self._snapshots._read_folders(folders))
+        return self._newest(rows, keys, may_repeat=len(changes) + bool(homes) > 1)
+
+    def _current_homes(self) -> dict[int, int]:
+        if self._homes is not None:
+            return self._homes
+        return {
+            int(name.partition("=")[2]): number
+            for number in self._snapshots.batches()
+            for name in (self._snapshots.folder / f"{BATCH}={number}").names()
+        }

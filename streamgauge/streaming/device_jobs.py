@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamgauge.functions import sketches
 from streamgauge.functions.times import MINUTE, SECOND
+from streamgauge.landing import READING_COLUMNS, Landing
 from streamgauge.operators import decoding, rollups
 from streamgauge.operators.decoding import Clock
 from streamgauge.operators.ordered import Slices
 from streamgauge.operators.revisions import RevisableRollups
 from streamgauge.operators.rollups import AVERAGES, MEASURES
 from streamgauge.operators.windowing import PAYLOAD_TIME, RECORD_TIME, Windowing
-from streamgauge.operators.words import SKETCH_BITS
 from streamgauge.sources.topics import ARRIVAL
-from streamgauge.storage.tables import BATCH, AppendTable, KeyedTable, SnapshotTable
+from streamgauge.storage.tables import KeyedTable, SnapshotTable
 from streamgauge.streaming import event_time
-from streamgauge.streaming.runner import DECODING_METRICS, Job, Run
+from streamgauge.streaming.counts import DECODING_METRICS
+from streamgauge.streaming.runner import Job, Run
 
 STORED = "stored"
 ALERT_SCHEMA = (
@@ -33,25 +35,16 @@ def start_ingest(messages: DataFrame, run: Run, readings_table: str, quarantine_
 
     The job's `read` gives both tables together, told apart by `outcome`.
     """
-    typed = [*ARRIVAL, "record_ms", "payload_ms", "device_id", *MEASURES]
-    decoded = _counted(messages).selectExpr(*typed, "reason", "if(reason IS NULL, NULL, msg_value) AS msg_value")
-
-    def valid(rows: DataFrame) -> DataFrame:
-        return decoding.accepted(rows).select(*typed)
-
-    readings = AppendTable(messages.sparkSession, readings_table, valid(decoded).schema)
-    quarantine = AppendTable(messages.sparkSession, quarantine_table, decoding.rejected(decoded).schema)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        readings.append(valid(batch), batch_id)
-        quarantine.append(decoding.rejected(batch), batch_id)
+    decoded = _counted(messages).selectExpr(
+        *READING_COLUMNS, "reason", "if(reason IS NULL, NULL, msg_value) AS msg_value"
+    )
+    tables = Landing(messages.sparkSession, readings_table, quarantine_table)
 
     def both() -> DataFrame:
-        stored = readings.read().withColumn("outcome", F.lit(STORED))
-        refused = quarantine.read().withColumnRenamed("reason", "outcome")
-        return stored.unionByName(refused, allowMissingColumns=True).drop(BATCH)
+        stored = tables.readings().withColumn("outcome", F.lit(STORED))
+        return stored.unionByName(tables.quarantine().withColumnRenamed("reason", "outcome"), allowMissingColumns=True)
 
-    return Job(run.deliver("ingest", decoded, land), read=both)
+    return Job(run.deliver("ingest", decoded, tables.land), read=both)
 
 
 def start_latest_state(messages: DataFrame, run: Run, table: str) -> Job:
@@ -93,8 +86,10 @@ def start_active_devices(messages: DataFrame, run: Run, table: str, windowing: W
     """Append each closed window's number of readings and, from a sketch of bounded size, of devices."""
     windows = (
         event_time.reading_stream(messages, windowing)
-        .groupBy(event_time.window(windowing.size_seconds))
-        .agg(F.count("*").alias("reading_count"), F.theta_sketch_agg("device_id", SKETCH_BITS).alias("devices"))
+        .groupBy(event_time.window(windowing.size_seconds), sketches.bucket("device_id"))
+        .agg(F.count("*").alias("reading_count"), sketches.of_bucket("device_id").alias("devices"))
+        .groupBy("window")
+        .agg(F.sum("reading_count").alias("reading_count"), sketches.union("devices").alias("devices"))
     )
     estimates = event_time.with_window_bounds(windows).select(
         "window_start_ms", "reading_count", F.theta_sketch_estimate("devices").alias("approx_devices")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streamgauge.functions.times import DAY, SECOND
 from streamgauge.operators import decoding
 from streamgauge.operators.windowing import Windowing
-from streamgauge.streaming.runner import DECODING_METRICS
+from streamgauge.streaming.counts import DECODING_METRICS
 
 _DAYS_IN_400_YEARS = 146_097
 _SHIFT_MS = 5 * _DAYS_IN_400_YEARS * DAY

@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from streamgauge.operators import decoding
 from streamgauge.sinks.outputs import Output
 from streamgauge.sources.topics import Topic
 from streamgauge.streaming.rollup_jobs import start_payload_time_rollup, start_record_time_rollup
@@ -25,16 +26,25 @@ def live_jobs(
     rollup_folder: str,
     rollup_topic: Output,
     rollup_console: Output,
+    quarantine: str | None = None,
+    legacy_messages: bool = False,
+    strict: bool = False,
 ) -> Iterator[dict[str, Job]]:
     """Run the word count and both rollups side by side, each resuming from its saved position.
 
-    They are stopped when the block ends.
+    They are stopped when the block ends. `quarantine` keeps the messages that the payload-time rollup
+    rejects, which include all that the record-time rollup does. With `strict`, both rollups fail at a
+    key or value that isn't JSON.
     """
+
+    def readings() -> DataFrame:
+        return decoding.require_json(sensors.stream(spark)) if strict else sensors.stream(spark)
+
     starts = {
         "word_count": lambda: start_word_count(text.stream(spark), run, word_console),
-        "record_time_rollup": lambda: start_record_time_rollup(sensors.stream(spark), run, rollup_folder),
+        "record_time_rollup": lambda: start_record_time_rollup(readings(), run, rollup_folder),
         "payload_time_rollup": lambda: start_payload_time_rollup(
-            sensors.stream(spark), run, rollup_topic, rollup_console
+            readings(), run, rollup_topic, rollup_console, quarantine, legacy_messages=legacy_messages
         ),
     }
     with ExitStack() as running:

@@ -1,12 +1,12 @@
 """Starting streaming queries and seeing them through."""
 
-import logging
 import math
 import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,9 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from streamgauge.session import default_settings, shuffle_partitions
 from streamgauge.sinks.outputs import Output
 from streamgauge.storage.folders import Folder
-
-# The name under which a query observes how many messages it read and rejected.
-DECODING_METRICS = "decoding"
+from streamgauge.streaming.counts import MessageCounts
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
@@ -36,12 +34,12 @@ _LOCAL_CHECKPOINT_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-_REPORT_SECONDS = 5
+_WATCH_SECONDS = 5
 # A small batch is delivered by few tasks, so that it doesn't leave a tiny file for every state partition.
 _LEAST_ROWS_PER_TASK = 1000
 
 _starting = threading.Lock()
-log = logging.getLogger(__name__)
+_counts: WeakKeyDictionary[StreamingQuery, MessageCounts] = WeakKeyDictionary()
 
 
 class Job:
@@ -50,9 +48,16 @@ class Job:
     def __init__(self, *queries: StreamingQuery, read: Callable[[], DataFrame] | None = None):
         self.queries = list(queries)
         self._read = read
-        self._reported: dict[str, int] = {}
-        self.counts: Counter[str] = Counter()
+        self.cached: list[DataFrame] = []
+        """The tables that the job keeps in Spark's cache until it is stopped."""
+
+    @property
+    def counts(self) -> Counter[str]:
         """The messages decoded by this run so far, and how many were rejected for each reason."""
+        total: Counter[str] = Counter()
+        for query in self.queries:
+            total.update(_counts[query].so_far(query))
+        return total
 
     def wait(self) -> "Job":
         """Block until the job ends; see `wait_for_all`."""
@@ -63,13 +68,15 @@ class Job:
         """Block until everything that has arrived so far is processed; the job keeps running."""
         for query in self.queries:
             query.processAllAvailable()
-        self.report()
         return self
 
     def stop(self) -> None:
+        """Stop the queries, and return once the rejects of their last batches are logged."""
         for query in self.queries:
             query.stop()
-        self.report()
+            _counts[query].so_far(query)
+        for table in self.cached:
+            table.unpersist()
 
     def result(self) -> DataFrame:
         """Wait for the job to end and read its table."""
@@ -84,25 +91,12 @@ class Job:
 
     def rejected(self) -> int:
         """How many messages this run has rejected so far."""
-        return self.counts.total() - self.counts["messages"]
-
-    def report(self) -> None:
-        """Log the rejected messages of the batches finished since the last report, and add them to `counts`."""
-        for query in self.queries:
-            for progress in query.recentProgress:
-                metrics = progress.observedMetrics.get(DECODING_METRICS)
-                if metrics is None or progress.batchId <= self._reported.get(query.runId, -1):
-                    continue
-                self._reported[query.runId] = progress.batchId
-                counts = metrics.asDict()
-                self.counts.update(counts)
-                messages = counts.pop("messages")
-                if any(counts.values()):
-                    log.warning("%s, batch %d of %d messages: %s", query.name, progress.batchId, messages, counts)
+        counts = self.counts
+        return counts.total() - counts["messages"]
 
 
 def wait_for_all(jobs: Sequence[Job]) -> None:
-    """Block until the jobs end, logging rejected messages on the way. If one query fails, all are stopped."""
+    """Block until the jobs end. If one query fails, all are stopped."""
     queries = [query for job in jobs for query in job.queries]
     try:
         while True:
@@ -112,9 +106,7 @@ def wait_for_all(jobs: Sequence[Job]) -> None:
                     raise failure
             if not active:
                 return
-            if not active[0].awaitTermination(_REPORT_SECONDS):
-                for job in jobs:
-                    job.report()
+            active[0].awaitTermination(_WATCH_SECONDS)
     finally:
         for job in jobs:
             job.stop()
@@ -167,7 +159,16 @@ class Run:
         settings = _STATE_SETTINGS | (_LOCAL_CHECKPOINT_SETTINGS if checkpoint.is_local() else {})
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(spark))
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        writer = writer.queryName(f"{name}-{uuid.uuid4().hex[:8]}").option("checkpointLocation", checkpoint.path)
-        # A query copies the session's settings as it starts, so the caller's session stays as it was.
-        with _starting, default_settings(spark, settings):
-            return writer.start()
+        unique_name = f"{name}-{uuid.uuid4().hex[:8]}"
+        writer = writer.queryName(unique_name).option("checkpointLocation", checkpoint.path)
+        counts = MessageCounts(spark, unique_name)
+        spark.streams.addListener(counts)
+        try:
+            # A query copies the session's settings as it starts, so the caller's session stays as it was.
+            with _starting, default_settings(spark, settings):
+                query = writer.start()
+        except BaseException:
+            spark.streams.removeListener(counts)
+            raise
+        _counts[query] = counts
+        return query

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from streamgauge.functions.formats import word_count_line
 from streamgauge.operators import words
 from streamgauge.sinks.outputs import Output
-from streamgauge.sources.topics import ARRIVAL
+from streamgauge.sources.relay import Relay
+from streamgauge.sources.topics import ARRIVAL, StoredTopic
 from streamgauge.storage.folders import Folder
 from streamgauge.storage.tables import BATCH, AppendTable, KeyedTable, SnapshotTable
 from streamgauge.streaming import event_time
@@ -18,6 +19,7 @@ TOP_WORDS_SCHEMA = "window_start_ms BIGINT, word_rank INT, word STRING, word_cou
 # Names within a checkpoint.
 WORD_COUNT = "word-count"
 _INITIAL_TOTALS = "initial-word-totals"
+_RELAY = "_relay/text"
 
 
 def _totals(messages: DataFrame, run: Run, initial_totals: DataFrame | None) -> DataFrame:
@@ -43,6 +45,9 @@ def start_word_count(messages: DataFrame, run: Run, console: Output, initial_tot
 
     Spark's state holds one total per word. Each batch brings the new totals together with its
     messages, and the count at each occurrence is worked out backwards from the totals.
+
+    Within a batch, words are counted in arrival order. So the cut into batches doesn't matter as long
+    as it follows that order, which `count_stored_words` sees to for a stored topic.
     """
     totals = _totals(messages, run, initial_totals)
     texts_and_totals = words.beside_totals(messages, words.message_text(), ARRIVAL, totals)
@@ -54,6 +59,23 @@ def start_word_count(messages: DataFrame, run: Run, console: Output, initial_tot
     return Job(run.deliver(WORD_COUNT, texts_and_totals, print_counts, mode="update"))
 
 
+def count_stored_words(
+    spark: SparkSession,
+    topic: StoredTopic,
+    checkpoint: str,
+    console: Output,
+    max_messages: int,
+    initial_totals: DataFrame | None = None,
+) -> None:
+    """Run the word count over a stored topic in batches of about `max_messages`, with the same lines for any limit.
+
+    A later run on the same `checkpoint` takes the messages that have been added since.
+    """
+    relay = Relay(spark, topic, f"{checkpoint}/{_RELAY}")
+    for _ in relay.deliveries(max_messages):
+        start_word_count(relay.topic.stream(spark), Run(checkpoint), console, initial_totals).wait()
+
+
 def saved_totals(spark: SparkSession, run: Run) -> DataFrame:
     """Read the totals out of the word count's checkpoint, as of its last finished batch.
 

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from streamgauge import cli
 from streamgauge.storage.tables import KeyedTable, SnapshotTable
@@ -27,6 +28,7 @@ def run(spark, bench, monkeypatch):
         (["record-time-rollup", "--kafka-topic", "in", "--output", "/files"], "--bootstrap.servers"),
         (["payload-time-rollup", *KAFKA, "--kafka-topic-in", "in"], "--kafka-topic-out"),
         (["payload-time-rollup", *KAFKA[:2], "--kafka-topic-in", "in", "--kafka-topic-out", "out"], "--group.id"),
+        (["word-count", "--kafka-topic", "/stored", "--max-per-batch", "5"], "--once"),
         (["word-count", *KAFKA, "--kafka-topic", "in", "--misspelt", "1"], "unrecognized"),
     ],
 )
@@ -63,6 +65,27 @@ def test_all_three_jobs_side_by_side(spark, bench, run, capsys):
     assert [path.read_text() for path in bench.folder.glob("files/[!_]*/part-*")] == [f"{line}\n"]
 
 
+def test_the_live_command_keeps_rejects_sends_the_old_form_and_can_be_strict(spark, bench, run):
+    bench.send(reading(0), (1, "{made-up damage"), reading(10_000))
+    options = [
+        "--text-topic",
+        str(bench.topic),
+        "--kafka-topic-out",
+        bench.path("out"),
+        "--output",
+        bench.path("files"),
+    ]
+    run("live", *options, "--quarantine", bench.path("bad"), "--legacy-messages")
+    assert rows_of(
+        spark.read.parquet(bench.path("bad")), "reason", "raw_value"
+    ) == [("malformed_json", b"{made-up damage")]
+    assert '"temperatureList" : List(20.0)' in spark.read.parquet(bench.path("out")).first().value
+
+    bench.send((10_001, "{more made-up damage"))
+    with pytest.raises(StreamingQueryException, match="is not JSON"):
+        run("live", *options, "--strict")
+
+
 def test_exported_word_totals_start_another_job(spark, bench, run):
     bench.send((0, "a b a"))
     run("word-count")

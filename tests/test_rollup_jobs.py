@@ -10,12 +10,14 @@ from streamgauge.operators import decoding, replay, revisions, rollups
 from streamgauge.operators.decoding import Clock
 from streamgauge.operators.revisions import RevisableRollups
 from streamgauge.operators.windowing import PAYLOAD_TIME, RECORD_TIME, Windowing
-from streamgauge.plans import streams
+from streamgauge.plans import expected_sql, streams
+from streamgauge.session import default_settings
 from streamgauge.sources.topics import StoredTopic
 from streamgauge.storage.tables import AppendTable
 from streamgauge.streaming import device_jobs, rollup_jobs
 from streamgauge.streaming.runner import Run
-from tests.building import T0, reading, rows_of
+from tests.building import MESSAGES, T0, message_rows, reading, rows_of, table
+from tests.comparing import database
 
 # Out of order, on window bounds, and late for one job or for both.
 TRACE = [
@@ -223,13 +225,13 @@ def test_a_delivery_merged_again_changes_nothing(spark, bench):
     bench.send(*TRACE)
     readings = decoding.readings(StoredTopic(str(bench.topic)).read(spark), Clock.PAYLOAD)
     first, second = readings.where("msg_offset < 5"), readings.where("msg_offset >= 5")
-    table = RevisableRollups(spark, bench.path(), 10_000)
+    stored = RevisableRollups(spark, bench.path(), 10_000)
     for delivery, rows in [(0, first), (1, second), (1, second), (2, second), (3, first)]:
-        table.merge(rows, delivery)
+        stored.merge(rows, delivery)
 
     columns = [*rollups.WINDOW_KEY, *rollups.LISTS, *rollups.AVERAGES]
-    assert rows_of(table.read(), *columns) == rows_of(rollups.list_rollup(readings, 10_000), *columns)
-    assert rows_of(table.read().where("was_revised"), *rollups.WINDOW_KEY) == [(1, T0 + 10_000), (2, T0)]
+    assert rows_of(stored.read(), *columns) == rows_of(rollups.list_rollup(readings, 10_000), *columns)
+    assert rows_of(stored.read().where("was_revised"), *rollups.WINDOW_KEY) == [(1, T0 + 10_000), (2, T0)]
 
 
 @pytest.mark.parametrize("max_hours", [revisions.MAX_PRUNING_HOURS, 1], ids=["pruned", "whole table"])
@@ -254,9 +256,43 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, bench):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_the_live_jobs_deliver_what_the_backlog_runs_do(spark, sample_data):
+def test_compaction_rewrites_only_the_hours_that_changed(spark, bench):
+    stored, hours = RevisableRollups(spark, bench.path(), 10_000, compact_every=2), [0, 1, 1, 2, 2]
+    for delivery, hour in enumerate(hours):
+        arrived = spark.createDataFrame(
+            table(MESSAGES, message_rows([reading(hour * HOUR, temperature=delivery)], delivery))
+        )
+        stored.merge(decoding.readings(arrived, Clock.PAYLOAD), delivery)
+
+    snapshots = bench.folder.glob("table/snapshots/batch=*/hour_ms=*")
+    written = sorted(
+        (folder.parent.name, int(folder.name.partition("=")[2]) // HOUR - T0 // HOUR) for folder in snapshots
+    )
+    assert written == [("batch=1", 0), ("batch=1", 1), ("batch=3", 1), ("batch=3", 2)]
+    expected = [(T0, [0.0]), (T0 + HOUR, [2.0, 1.0]), (T0 + 2 * HOUR, [4.0, 3.0])]
+    for reader in (stored, RevisableRollups(spark, bench.path(), 10_000)):
+        assert rows_of(reader.read(), "window_start_ms", "temperature_list") == expected
+
+
+def test_every_reject_is_counted_though_spark_keeps_few_progress_reports(spark, bench):
+    with default_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        for _ in range(5):
+            bench.send((0, "{made-up damage"))
+        file_by_file = StoredTopic(str(bench.topic), max_files_per_batch=1).stream(spark)
+        job = rollup_jobs.start_averages(file_by_file, bench.live, bench.path()).catch_up()
+        assert len(job.queries[0].recentProgress) < 5 and job.rejected() == 5
+        bench.send((0, None), reading(0))
+        job.catch_up().stop()
+    assert (job.rejected(), job.counts["messages"]) == (6, 7)
+
+
+def test_the_live_jobs_count_every_word_and_reject_of_the_sample(spark, sample_data):
     summary = {(job, output): rest for job, output, *rest in rows_of(streams.live_broker_jobs(spark, sample_data))}
-    lines = streams.record_time_rollup_job(spark, sample_data).selectExpr("count(*)", "sum(length(line))").first()
-    assert summary["record_time_rollup", "files"][:2] == list(lines)
+    tables = database(sample_data)
+    (words,) = tables.sql(f"SELECT count(*), sum(strlen(line)) FROM ({expected_sql.load('word_count_job')})").fetchall()
+    by_decoder = f"SELECT decoder, count(*) FROM ({expected_sql.load('rejected_messages')}) GROUP BY decoder"
+    rejects = dict(tables.sql(by_decoder).fetchall())
+    assert summary["word_count", "console"] == [*words, 0]
+    assert summary["record_time_rollup", "files"][2] == rejects["untimed"]
+    assert summary["payload_time_rollup", "topic"][2] == rejects["timed"]
     assert summary["payload_time_rollup", "topic"][0] == summary["payload_time_rollup", "console"][0] > 0
-    assert summary["word_count", "console"][0] > 0

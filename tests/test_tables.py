@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from streamgauge.storage import scratch
+from streamgauge.storage.folders import Folder
 from streamgauge.storage.tables import AppendTable, KeyedTable, SnapshotTable
 from tests.building import rows_of
 
@@ -73,3 +74,16 @@ def test_on_a_cluster_the_shared_folder_must_be_named():
     on_yarn = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(on_yarn, "work")
+
+
+def test_a_local_folder_is_refused_if_tasks_cannot_read_what_was_written_there(spark, tmp_path, monkeypatch):
+    scratch.require_shared(spark.sparkContext, str(tmp_path / "mounted"))
+    write_text = Folder.write_text
+
+    def unreadable_for_tasks(file: Folder, text: str) -> None:
+        write_text(file, text)
+        Path(file.path).write_text("made-up other content, which fails the checksum")
+
+    monkeypatch.setattr(Folder, "write_text", unreadable_for_tasks)
+    with pytest.raises(RuntimeError, match="don't share"):
+        scratch.require_shared(spark.sparkContext, str(tmp_path / "private"))

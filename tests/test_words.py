@@ -1,15 +1,19 @@
+import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from streamgauge.operators import words
 from streamgauge.plans import expected_sql, text
 from streamgauge.sinks.outputs import ConsoleOutput
+from streamgauge.sources.relay import Relay
 from streamgauge.sources.topics import StoredTopic
+from streamgauge.storage.tables import AppendTable
 from streamgauge.streaming import word_jobs
 from streamgauge.streaming.runner import Run
-from tests.building import T0, messages, rows_of
+from tests.building import MESSAGES, T0, messages, rows_of, table
 from tests.comparing import database
 
 
@@ -61,6 +65,33 @@ def test_totals_do_not_depend_on_batches_and_an_idle_run_changes_nothing(spark,
         assert rows_of(job.result()) == [("a", 3), ("b", 2), ("c", 1)]
 
 
+@pytest.mark.parametrize(("limit", "batches"), [(2, 2), (100, 1)])
+def test_running_counts_follow_offsets_whatever_the_limit_and_the_age_of_the_files(spark, bench, limit, batches):
+    for line in ("a b", "a", "b a", "a"):
+        bench.send((0, line))
+    for age, file in enumerate(sorted(bench.topic.iterdir())):
+        os.utime(file, (T0 // 1000 - age * 60,) * 2)
+    console = AppendTable(spark, bench.path(), text.PRINTED_COUNTS)
+    word_jobs.count_stored_words(spark, StoredTopic(str(bench.topic)), bench.path("checkpoint"), console.append, limit)
+    printed = rows_of(console.read(), "msg_offset", "word_position", "value")
+    assert [row[-1] for row in printed] == ["(a,1)", "(b,1)", "(a,2)", "(b,2)", "(a,3)", "(a,4)"]
+    assert len(console.batches()) == batches
+
+
+def test_a_relay_resumes_per_partition_and_refuses_to_skip_messages(spark, bench):
+    def deliver(*places: tuple[int, int]) -> list[tuple]:
+        rows = [(offset, partition, "test", T0, 0, None, b"a") for offset, partition in places]
+        pq.write_table(table(MESSAGES, rows), bench.topic / f"{places[0]}.parquet")
+        relay = Relay(spark, StoredTopic(str(bench.topic)), bench.path("relay"))
+        list(relay.deliveries(max_messages=100))
+        return rows_of(relay.topic.scan(spark), "msg_offset", "msg_partition")
+
+    assert deliver((5, 0), (1, 1)) == [(1, 1), (5, 0)]
+    assert deliver((2, 1), (0, 2)) == [(0, 2), (1, 1), (2, 1), (5, 0)]
+    with pytest.raises(ValueError, match="below the offsets"):
+        deliver((4, 0))
+
+
 def test_initial_totals_count_once_whether_or_not_later_runs_are_given_them(spark, bench):
     initial = spark.sql("VALUES ('a', 10), ('', 2), ('unseen', 5)").toDF("word", "total_count")
     for given in (initial, initial, None):
