@@ -3,6 +3,9 @@
 Every stage takes the documents that the one before it kept. Its result is written as Parquet and
 read again, so a lost executor costs part of one stage at most. All stages but the last return the
 columns of the documents table.
+
+Every stage reads texts whole, drops any further columns whatever they are called, and turns an empty
+table into an empty one. A null `lang`, `source` or `n_chars` is no reason to drop a document.
 """
 
 import argparse
@@ -34,7 +37,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Learn the languages from the documents' own labels, and set `lang` to the one identified.
 
     Documents go if their text is null, has no letter or isn't clearly in a learned language. So all
-    go if no document has a label.
+    go if no document has a label. Repeated rows share their fate, and a tie between languages is not clear.
     """
     docs = _documents(spark, docs)
     model = train_language_model(docs, Vocabulary.of_model(piece_model_path()))
@@ -43,7 +46,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that of the smallest id. Null and empty texts form one group."""
+    """Keep one row of each SimHash group: that of the smallest id, null last, and only once if it is repeated.
+
+    Null and empty texts form one group.
+    """
     return drop_near_duplicates(_documents(spark, docs), settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE)
 
 
@@ -51,6 +57,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that occur earlier in the corpus, and count `n_chars` anew.
 
     A document of which the cuts leave only white space goes; one that was null or empty before stays.
+    The smallest id keeps a passage, null last, and rows equal in id and text are cut alike.
     """
     cut = remove_repeats(_documents(spark, docs), settings.REPEAT_UNIT, settings.MIN_REPEATED_WORDS)
     left = cut.where((F.col("removed_chars") == 0) | F.col("text").rlike(r"\S"))
@@ -58,13 +65,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_recipe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mixture. A document appears once for each epoch that uses it, and never if it has no word."""
+    """Draw the mixture. A document appears once for each epoch that uses it, and never if it has no word.
+
+    A null source is web text, and rows equal in id and text are drawn together.
+    """
     with_domains = _documents(spark, docs).withColumn("domain", settings.domain_of(F.col("source")))
     return mix(with_domains, settings.RECIPE).select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`; `lossless` tells whether they decode to it. A null text has none."""
+    """Replace each row's text by its `token_ids`; `lossless` tells whether they decode to it.
+
+    A null or empty text has no ids, and repeated rows stay repeated.
+    """
     model = PieceModel(piece_model_path())
     encoded = encode_documents(_documents(spark, docs), model)
     lossless = model.decode("token_ids") == plain_text("text")

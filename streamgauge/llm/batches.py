@@ -55,7 +55,7 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """The sum of `summand` over all batches of `rows`.
 
-    Each task adds up its own batches and Spark adds the tasks cell by cell, so the driver gets one
+    Each task adds up its own batches and Spark adds the tasks cell by cell, so the caller gets one
     array of `shape` however many tasks there are.
     """
 

@@ -134,7 +134,7 @@ def build_index(
 ) -> PartitionIndex:
     """Index all of `vectors` (`vec_id`, `embedding`) so that searches find about `recall` of the `k` nearest.
 
-    The router is learned on the driver from at most `sample_rows` distinct vectors, those with the
+    The router is learned in this process from at most `sample_rows` distinct vectors, those with the
     smallest hashes. Only `usable_vectors` of the commonest length take part, so an empty table gives
     an index that finds nothing. Other columns play no part.
     """
@@ -143,7 +143,7 @@ def build_index(
     dimensions = (lengths.orderBy(F.desc("count"), "length").first() or [1])[0]
     usable = usable.where(F.size("embedding") == dimensions)
 
-    # Only hashes are ranked, so that no more than the sample's vectors reach the driver.
+    # Only hashes are ranked, so that no vectors but the sample's are collected.
     hashed = usable.select(F.xxhash64(F.lit(seed), "embedding").alias("draw"), "embedding")
     last_draw = hashed.select("draw").distinct().orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0]
     sample = hashed.where(F.col("draw") <= F.lit(last_draw)).distinct().toArrow().sort_by("draw")

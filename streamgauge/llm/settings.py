@@ -15,10 +15,10 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 REPEAT_UNIT, MIN_REPEATED_WORDS = "sentence", 25
 
 # The curated sources of each domain. All others are web text.
-DOMAIN_SOURCES = {"reference": ("src1", "src2"), "books": ("src3", "src4", "src5"), "news": ("src6", "src7", "src8")}
+DOMAIN_SOURCES = {"wiki": ("src1", "src2"), "books": ("src3", "src4", "src5"), "news": ("src6", "src7", "src8")}
 
 RECIPE = Recipe(
-    weights={("web",): 0.45, ("reference",): 0.2, ("books",): 0.2, ("news",): 0.15, ("*", "en"): 3.0},
+    weights={("web",): 0.45, ("wiki",): 0.2, ("books",): 0.2, ("news",): 0.15, ("*", "en"): 3.0},
     share=0.8,
     max_epochs=2,
     seed=7,

@@ -140,7 +140,7 @@ def train_toxicity_model(
 
     `prior` is the share of toxic documents in `docs`. The model is fitted on at most `max_confirmed`
     toxic and `max_unlabelled` arbitrary texts, those with the smallest hashes; equal texts count
-    once. Spark picks the `max_features` words and stems most tied to the toxic texts, and the driver
+    once. Spark picks the `max_features` words and stems most tied to the toxic texts, and the fit
     gets one byte for each of them and each sampled text.
 
     Null and unknown ids in `confirmed` are ignored. Without any confirmed text, every score is the prior.
