@@ -10,10 +10,12 @@ from streamgauge.functions import sketches
 from streamgauge.functions.sketches import SKETCH_BITS
 from streamgauge.functions.text import as_text, words
 from streamgauge.functions.times import window_start
-from streamgauge.operators.ordered import Slices, running_count, running_sum
+from streamgauge.operators.ordered import ROWS_PER_SAMPLE, Slices, running_count, running_sum
 from streamgauge.sources.topics import ARRIVAL
 
 _WINDOWS_PER_SPAN = 256
+# The cuts between slices are sampled from one text in so many, so that the others are split one time less.
+_TEXTS_PER_SAMPLE = 16
 
 TOTALS_SCHEMA = "word STRING, total_count BIGINT"
 
@@ -51,8 +53,9 @@ def word_totals(texts: DataFrame, text: Column, earlier: DataFrame | None = None
 
 def running_counts(texts: DataFrame, text: Column, order: Sequence[str]) -> DataFrame:
     """Every occurrence with its `running_count`: how often its word has occurred up to and including it."""
-    found = occurrences(texts, text, order)
-    return Slices(found, ["word"], [*order, "word_position"]).scan(found, running_count=running_count())
+    some = occurrences(texts.where(F.pmod(F.hash(*order), F.lit(_TEXTS_PER_SAMPLE)) == 0), text, order)
+    slices = Slices(some, ["word"], [*order, "word_position"], ROWS_PER_SAMPLE // _TEXTS_PER_SAMPLE)
+    return slices.scan(occurrences(texts, text, order), running_count=running_count())
 
 
 def beside_totals(texts: DataFrame, text: Column, order: Sequence[str], totals: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _MAX_PROBES = 64
 
 @cache
 def require_shared(context: SparkContext, path: str) -> None:
-    """Refuse a `file:` folder unless executors find there what the driver wrote, as they do on a network mount."""
+    """Refuse a `file:` folder unless executors find what this process writes there, as on a network mount."""
     spark = SparkSession.getActiveSession() or SparkSession(context)
     probe = Folder(spark, path).create_for_this_run("streamgauge-probe")
     for task in range(min(context.defaultParallelism, _MAX_PROBES)):
