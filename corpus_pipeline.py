@@ -78,9 +78,8 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids, and repeated rows stay repeated.
     """
-    model = PieceModel(piece_model_path())
-    encoded = encode_documents(_documents(spark, docs), model)
-    lossless = model.decode("token_ids") == plain_text("text")
+    encoded = encode_documents(_documents(spark, docs), PieceModel(piece_model_path()), with_decoded=True)
+    lossless = F.col("decoded") == plain_text("text")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", lossless.alias("lossless"))
 
 

@@ -72,12 +72,11 @@ class PieceModel:
 
         A null array is an empty text, and a null or unknown id is the unknown piece.
         """
+        return batches.batch_function(self.decode_lists, "STRING", F.coalesce(ids, F.array().cast("array<int>")))
 
-        def texts(lists: pa.Array) -> pa.Array:
-            sizes = pc.list_value_length(lists).to_numpy().astype(np.int64) + 1
-            return pa.concat_arrays([self._decode(lists[part]) for part in batches.slices(sizes, _IDS_PER_SLICE)])
-
-        return batches.batch_function(texts, "STRING", F.coalesce(ids, F.array().cast("array<int>")))
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(lists).to_numpy().astype(np.int64) + 1
+        return pa.concat_arrays([self._decode(lists[part]) for part in batches.slices(sizes, _IDS_PER_SLICE)])
 
     def _decode(self, lists: pa.Array) -> pa.Array:
         ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
@@ -125,11 +124,14 @@ def chunk_table(docs: DataFrame, model: PieceModel, max_chunks: int = 500_000) -
     return common.withColumn("ids", batches.batch_function(model.segment, "ARRAY<INT>", "chunk"))
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, max_chunks: int = 500_000) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: PieceModel, max_chunks: int = 500_000, with_decoded: bool = False
+) -> DataFrame:
     """`docs` with `token_ids`, exactly SentencePiece's for the whole `text` without begin or end ids, and `n_tokens`.
 
     The `chunk_table` goes to all tasks. A chunk that isn't in it is segmented once per batch in which
-    it occurs, so `max_chunks` affects speed alone.
+    it occurs, so `max_chunks` affects speed alone. `with_decoded` also adds `decoded`, the text of the
+    ids, without the second Python worker that `PieceModel.decode` would need.
 
     A null or empty text has no ids. Repeated rows get equal results, an empty table stays empty, and
     columns named like the results are replaced.
@@ -146,7 +148,10 @@ def encode_documents(docs: DataFrame, model: PieceModel, max_chunks: int = 500_0
         row_of_chunk = np.argsort(np.argsort(missing, kind="stable"))
         by_position = ids.take(row_of_chunk[chunks.indices.to_numpy()])
         offsets = by_position.offsets.to_numpy()[first_chunk]
-        fields = [batches.lists_from(by_position.flatten(), offsets), pa.array(np.diff(offsets), pa.int64())]
-        return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens"])
+        token_ids = batches.lists_from(by_position.flatten(), offsets)
+        fields = {"token_ids": token_ids, "n_tokens": pa.array(np.diff(offsets), pa.int64())}
+        fields |= {"decoded": model.decode_lists(token_ids)} if with_decoded else {}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return with_fields(docs, batches.text_function(encode, "token_ids ARRAY<INT>, n_tokens BIGINT", "text"))
+    kind = "token_ids ARRAY<INT>, n_tokens BIGINT" + (", decoded STRING" if with_decoded else "")
+    return with_fields(docs, batches.text_function(encode, kind, "text"))
