@@ -65,12 +65,12 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
-    model = PieceModel(piece_model_path())
-    return encode_documents(Corpus(spark, sf_dir).documents(), model).select(
+    docs = Corpus(spark, sf_dir).documents()
+    return encode_documents(docs, PieceModel(piece_model_path()), with_decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(model.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
