@@ -44,7 +44,8 @@ class Landing:
         redriven = max(self._left.batches(), default=-1)
         since = self._rejects.read().where(F.col(BATCH) > redriven)
         since = since if up_to is None else since.where(F.col(BATCH) <= up_to)
-        return self._left.read().unionByName(since.drop(BATCH)).join(self.recovered(), list(ARRIVAL), "left_anti")
+        held = self._left.read().unionByName(since.drop(BATCH))
+        return held.join(self.recovered(), list(ARRIVAL), "left_anti") if self._last_redrive() else held
 
     def redrive(self) -> None:
         """Move the quarantined messages that can be repaired into the readings, and rewrite the quarantine.
@@ -54,6 +55,9 @@ class Landing:
         """
         if not (batches := self._rejects.batches()):
             return
-        number = min([0, *self._readings.batches()]) - 1
-        self._readings.append(repairs.repaired_readings(self.quarantine(batches[-1])), number)
+        self._readings.append(repairs.repaired_readings(self.quarantine(batches[-1])), self._last_redrive() - 1)
         self._left.replace(self.quarantine(batches[-1]), batches[-1])
+
+    def _last_redrive(self) -> int:
+        """The number of the latest redrive, or 0 if there has been none."""
+        return min([0, *self._readings.batches()])

@@ -16,6 +16,8 @@ class Relay:
     A stream over a folder can only be limited by files, which it takes by their modification times.
     A job that is run after each delivery instead gets bounded batches in ascending offsets, however
     the source is laid out. A new relay on the same `path` goes on after the last delivery.
+
+    Each delivery skips the row groups outside its range, so files sorted by offset are read about once.
     """
 
     def __init__(self, spark: SparkSession, source: StoredTopic, path: str):
