@@ -40,9 +40,8 @@ class Vocabulary:
         self.pieces = sorted({*pieces, *(bytes([byte]) for byte in range(1, 256))})
         prefixes = sorted({piece[:end] for piece in self.pieces for end in range(len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes, start=_ROOT)}
-        self.children = np.zeros((len(nodes) + 1, 256), np.min_scalar_type(len(nodes)))
-        for prefix in prefixes[1:]:
-            self.children[nodes[prefix[:-1]], prefix[-1]] = nodes[prefix]
+        # The way into each node after the root: its parent's row and its last byte in the table of `children`.
+        self.entries = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]])
         self.piece_at = np.full(len(nodes) + 1, -1)
         self.piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
         self.sizes = np.array([len(piece) for piece in self.pieces])
@@ -54,6 +53,12 @@ class Vocabulary:
         pieces = (piece.replace("▁", " ") for piece in model.id_to_piece(list(range(model.get_piece_size()))))
         return cls([p.encode() for p in pieces if p.removeprefix(" ").isalpha() and p == p.lower()])
 
+    def children(self) -> np.ndarray:
+        """The node reached from each node by each byte, or 0. It is mostly zeros, so tasks build it themselves."""
+        table = np.zeros(len(self.piece_at) * 256, np.min_scalar_type(len(self.piece_at)))
+        table[self.entries] = np.arange(_ROOT + 1, len(self.piece_at))
+        return table
+
     def scaled(self, probabilities: np.ndarray) -> np.ndarray:
         return probabilities * _SCALE ** self.sizes[:, None].astype(float)
 
@@ -76,7 +81,7 @@ class _Lattice:
 
     def edges(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Groups of (first cell, next cell, piece). All edges into a cell come before those out of it."""
-        children, piece_at = self.vocabulary.children.ravel(), self.vocabulary.piece_at
+        children, piece_at = self.vocabulary.children(), self.vocabulary.piece_at
         for depth in range(self.lengths.max()):
             cells = self.starts[self.lengths > depth] + depth
             nodes, size = np.full(len(cells), _ROOT), 0
