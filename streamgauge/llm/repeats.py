@@ -1,4 +1,4 @@
-"""Removing text that occurred before, by hashing paragraphs, lines or the sentences of lines.
+"""Removing text that occurred before, by hashing paragraphs, lines, or the sentences or clauses of lines.
 
 Each unit is normalized and hashed, the digests are grouped over the whole corpus, and the earliest
 occurrence of each stays. Only digests and offsets take part in that; the texts move once, to be cut.
@@ -25,6 +25,7 @@ UNIT_ENDS = {
     "paragraph": r"\n[^\S\n]*\n\s*",
     "line": r"\n\s*",
     "sentence": r"[\n.!?。！？](?:(?<![.!?])\s*|\s+)",
+    "clause": r"[\n.!?,;:。！？，；：](?:(?<![.!?,;:])\s*|\s+)",
 }
 
 _SPAN = "STRUCT<start: INT, end: INT, kept_in: BIGINT>"

@@ -10,9 +10,9 @@ MIN_LANGUAGE_SCORE = 0.65
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 
-# Shared passages are often pasted into the middle of a line, so lines are hashed sentence by sentence.
-# The first and last sentence may then be glued to other text, so half of a 50-word passage is enough.
-REPEAT_UNIT, MIN_REPEATED_WORDS = "sentence", 25
+# Shared passages are often pasted into the middle of a line, so lines are hashed clause by clause.
+# The first and last clause may then be glued to other text, so half of a 50-word passage is enough.
+REPEAT_UNIT, MIN_REPEATED_WORDS = "clause", 25
 
 # The curated sources of each domain. All others are web text.
 DOMAIN_SOURCES = {"wiki": ("src1", "src2"), "books": ("src3", "src4", "src5"), "news": ("src6", "src7", "src8")}

@@ -29,9 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, pieces):
         assert name == "tokenization" or docs.columns == columns
     identified, distinct, cut = (by_id(kept[name]) for name in ("language_id", "near_dedup", "substring_dedup"))
 
-    assert {
-        row[0] for row in CLEAN + PLANTED + ODD
-    } - set(identified) == {100, 200, 201} and identified[101].lang == "de"
+    assert {row[0] for row in CLEAN + PLANTED + ODD} - set(identified) == {100, 200, 201}
+    assert identified[101].lang == "de"
     assert set(identified) - set(distinct) == {103} and kept["near_dedup"].count() == len(distinct)
     assert set(distinct) - set(cut) == {106}
     assert [n for n in cut if cut[n] != distinct[n]] == [105]
