@@ -34,6 +34,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether a name in this folder fits the glob `pattern`. Unlike `names`, it fetches none of them."""
+        return bool(self._files.globStatus((self / pattern)._location))
+
     def holds_less_than(self, entries: int, size: int) -> bool:
         """Whether there are fewer than `entries` names here and fewer than `size` bytes below them."""
         return (

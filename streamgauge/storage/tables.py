@@ -82,7 +82,9 @@ class AppendTable(_NumberedWrites):
 
     def read(self) -> DataFrame:
         """All rows, with the batch that brought them in the column `batch`."""
-        return self._read(self.batches())
+        # One pattern leaves the listing of a long history to Spark.
+        every_batch = f"{BATCH}=*"
+        return self._read_folders([every_batch] if self.folder.holds(every_batch) else [])
 
 
 class SnapshotTable(_NumberedWrites):

@@ -87,3 +87,14 @@ def test_a_local_folder_is_refused_if_tasks_cannot_read_what_was_written_there(s
     monkeypatch.setattr(Folder, "write_text", unreadable_for_tasks)
     with pytest.raises(RuntimeError, match="don't share"):
         scratch.require_shared(spark.sparkContext, str(tmp_path / "private"))
+
+
+def test_a_growing_table_is_read_without_fetching_its_names_or_unfinished_writes(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path / "table"), SCHEMA)
+    assert rows_of(table.read()) == []
+    totals(spark, unfinished=0).write.parquet(str(tmp_path / "table" / "_pending-1"))
+    assert rows_of(table.read()) == []
+    for batch_id in (9, 10):
+        table.append(totals(spark, a=batch_id), batch_id)
+    monkeypatch.delattr(Folder, "names")
+    assert set(map(tuple, table.read().collect())) == {("a", 9, 9), ("a", 10, 10)}
