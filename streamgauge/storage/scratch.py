@@ -8,10 +8,12 @@ from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from streamgauge.session import runs_locally
+from streamgauge.session import default_settings, runs_locally
 from streamgauge.storage.folders import Folder
 
 _MAX_PROBES = 64
+# Otherwise shuffle files stay on the executors' disks until the JVM happens to collect their plan.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @cache
@@ -45,8 +47,10 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of an executor.
 
-    They are kept as Parquet, so that each later pass reads only the columns that it needs.
+    They are kept as Parquet, so that each later pass reads only the columns that it needs. The
+    shuffles that led to them are needed no more, and Spark frees them at once.
     """
     table = scratch_folder(rows.sparkSession, "rows") / "table"
-    rows.write.parquet(table.path)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

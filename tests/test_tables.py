@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -98,3 +99,18 @@ def test_a_growing_table_is_read_without_fetching_its_names_or_unfinished_writes
         table.append(totals(spark, a=batch_id), batch_id)
     monkeypatch.delattr(Folder, "names")
     assert set(map(tuple, table.read().collect())) == {("a", 9, 9), ("a", 10, 10)}
+
+
+def test_stored_rows_leave_no_shuffle_files_behind(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in blocks.localDirsString() for file in Path(folder).glob("*/shuffle_*")}
+
+    earlier = shuffle_files()
+    stored = scratch.materialize(spark.range(1_000).selectExpr("id % 10 AS digit").groupBy("digit").count())
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert rows_of(stored) == [(digit, 100) for digit in range(10)]
