@@ -14,18 +14,26 @@ SHARES = 16_384
 def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, spread_by: Sequence[str]) -> DataFrame:
     """The inner join of `rows` with `table`, which has at most one row per `key` and should be cheap to read again.
 
-    A small table is broadcast. Otherwise both sides are shuffled, and the rows of each hot key are
-    dealt out by the columns `spread_by` among copies of its table row. The table's column `weight`
-    tells about how many rows a key has; it affects balance alone.
+    A small table is broadcast, and any other goes through a `salted_join`.
     """
-    size, total = table.agg(F.count("*"), F.sum(weight)).first()
-    if size <= MAX_BROADCAST_ROWS:
+    if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key)
+    return salted_join(rows, table, [key], weight, spread_by)
 
-    parts = F.greatest(F.ceil(F.col(weight) / max(total, 1) * SHARES), F.lit(1))
-    hot_keys = table.select(key, parts.alias("_parts")).where("_parts > 1")
-    dealt = rows.join(F.broadcast(hot_keys), key, "left").withColumn(
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """As `look_up`, for a table that grows with the data: only the list of hot keys is broadcast.
+
+    The rows of each hot key are dealt out by the columns `spread_by` among copies of its table row.
+    The table's column `weight` tells about how many rows a key has; it affects balance alone.
+    """
+    total = table.agg(F.sum(weight)).first()[0] or 1
+    parts = F.greatest(F.least(F.ceil(F.col(weight) / total * SHARES), F.ceil(weight)), F.lit(1))
+    hot_keys = table.select(*keys, parts.alias("_parts")).where("_parts > 1")
+    dealt = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn(
         "_part", F.pmod(F.xxhash64(*spread_by), F.coalesce("_parts", F.lit(1)))
     )
     copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copies, [key, "_part"]).drop("_parts", "_part")
+    return dealt.join(copies, [*keys, "_part"]).drop("_parts", "_part")

@@ -22,6 +22,14 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(skewed, monkeypatch, max_broadc
     assert rows_of(found) == rows_of(joined)
 
 
+def test_a_salted_join_takes_several_keys_and_an_empty_table(skewed):
+    rows, table = skewed
+    rows, keys = rows.withColumn("side", F.col("id") % 3), ["key", "side"]
+    table = table.withColumn("side", F.explode(F.lit([0, 1])))
+    assert rows_of(lookup.salted_join(rows, table, keys, "count", ["id"])) == rows_of(rows.join(table, keys))
+    assert lookup.salted_join(rows, table.limit(0), keys, "count", ["id"]).collect() == []
+
+
 def test_a_hot_key_is_spread_over_all_tasks_when_the_table_is_too_large_to_broadcast(spark, skewed, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
     rows, table = skewed
