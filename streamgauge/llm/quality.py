@@ -156,6 +156,13 @@ def isotonic_fit(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.repeat([pool[0] for pool in pools], [pool[2] for pool in pools])
 
 
+def ridge_inverse(gram: np.ndarray, ridge: float) -> np.ndarray:
+    """The inverse of the symmetric matrix `gram` with `ridge` added to its diagonal."""
+    # With OpenBLAS 0.3.30, `inv` and `solve` can deadlock in a process that has forked, as PySpark does to start Java.
+    values, vectors = np.linalg.eigh(gram)
+    return vectors / (values + ridge) @ vectors.T
+
+
 def train_quality_model(
     labelled: DataFrame, n_features: int = 512, length_scale: float = 5.0, ridge: float = 0.1, seed: int = 0
 ) -> QualityModel:
@@ -189,7 +196,7 @@ def train_quality_model(
     # Every task ships a whole matrix, so tasks are sized by their rows.
     rows = rows.coalesce(int(counts[0]) // _ROWS_PER_TASK + 1)
     equations = batches.sum_over_partitions(rows, normal_equations, (size, size + 1))
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(size))
+    inverse = ridge_inverse(equations[:, :-1], ridge)
     weights = inverse @ equations[:, -1]
 
     def calibration_bins(batch: pa.RecordBatch) -> np.ndarray:

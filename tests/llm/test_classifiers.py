@@ -1,3 +1,7 @@
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +88,19 @@ def test_isotonic_fit_pools_violators():
     ) == pytest.approx([0.1, 0.4, 0.4, 0.9])
 
 
+def test_the_ridge_inverse_is_found_right_after_a_fork():
+    script = """
+import subprocess
+import numpy as np
+from streamgauge.llm.quality import ridge_inverse
+
+subprocess.run(["true"], preexec_fn=lambda: None)
+gram = np.ones((512, 512))
+assert np.allclose(ridge_inverse(gram, 0.1) @ (gram + 0.1 * np.eye(512)), np.eye(512))
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(quality.__file__).parents[2], check=True, timeout=120)
+
+
 def test_partition_sums_give_the_ridge_fit_of_all_rows(spark):
     random = np.random.default_rng(0)
     statistics = random.normal(size=(300, len(quality.STATISTICS)))
