@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamgauge.operators.lookup import salted_join
 from streamgauge.storage.scratch import materialize
 
 
@@ -35,19 +36,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _smallest_neighbours(edges: DataFrame, of: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("smallest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link the larger neighbours of each node to its smallest."""
-    smallest = materialize(_smallest_neighbours(edges, of="root"))
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    """Link the larger neighbours of each node to its smallest. The links of a hub are dealt out among tasks."""
+    ends = edges.select(F.explode(F.array("node", "root")).alias("tip"), "root")
+    around = ends.groupBy("tip").agg(F.min("root").alias("smallest"), F.count_if(F.expr("tip = root")).alias("larger"))
+    hubs = materialize(around.where("larger > 0").withColumnRenamed("tip", "root"))
+    return salted_join(edges, hubs, ["root"], "larger", spread_by=["node"]).selectExpr("node", "smallest AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges, of="node"), "node")
+    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("smallest")), "node")
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.llm import batches
 from streamgauge.llm.rows import KEY, id_of, keyed, unpacked
+from streamgauge.operators.lookup import salted_join
 from streamgauge.storage.scratch import materialize
 
 # What ends each kind of unit. A unit includes the white space after it, so units tile their text.
@@ -66,12 +67,12 @@ def _later_occurrences(docs: DataFrame, unit: str, rank: Column | None) -> DataF
     table = materialize(ranked.select(*order, units("row.text", unit).alias("units")))
     occurrences = table.select(*order, F.inline("units"))
 
-    # The minimum is combined before its shuffle and written out, which leaves Spark free to split the join's hot keys.
+    # The minimum is combined before its shuffle, and its count tells the join which units to deal out.
     place = F.struct(*order, "start")
     earliest = occurrences.groupBy("digest", "words").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = materialize(earliest.where("n > 1").drop("n"))
+    repeated = materialize(earliest.where("n > 1"))
     elsewhere = F.struct(*KEY, "start") != F.struct(*(F.col("first")[name].alias(name) for name in (*KEY, "start")))
-    later = occurrences.join(repeated, ["digest", "words"]).where(elsewhere)
+    later = salted_join(occurrences, repeated, ["digest", "words"], "n", spread_by=(*KEY, "start")).where(elsewhere)
     return later.select(*KEY, "start", "length", "words", F.col("first.id_key").alias("kept_in"))
 
 

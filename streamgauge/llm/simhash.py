@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from streamgauge.llm import batches
 from streamgauge.llm.components import connected_components, unite
 from streamgauge.llm.rows import KEY, id_of, keyed, one_row_per_key, unpacked
-from streamgauge.operators.lookup import look_up
+from streamgauge.operators.lookup import look_up, salted_join
 from streamgauge.storage.scratch import materialize
 
 BITS = 64
@@ -161,8 +161,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     prints, classes = _classes(docs, shingle_words, max_distance)
     classes = materialize(classes)
-    names = materialize(classes.groupBy("root").agg(id_of(F.min("first.id_key")).alias("component_id")))
-    named = materialize(classes.join(names, "root").select("fingerprint", "copies", "component_id"))
+    smallest_id = id_of(F.min("first.id_key")).alias("component_id")
+    names = materialize(classes.groupBy("root").agg(smallest_id, F.count("*").alias("members")))
+    named = salted_join(classes, names, ["root"], "members", spread_by=["fingerprint"])
+    named = materialize(named.select("fingerprint", "copies", "component_id"))
     return look_up(prints, named, "fingerprint", weight="copies", spread_by=KEY).select(
         id_of(F.col("id_key")).alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),

@@ -1,11 +1,15 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamgauge.session import default_settings
+
 SYLLABLES = {
     "en": ("th", "er", "ing", "wh", "ou", "ly", "ed", "st"),
     "de": ("sch", "ung", "keit", "ä", "ich", "ver", "pf", "ei"),
@@ -43,3 +47,14 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def by_id(rows: DataFrame, column: str = "doc_id") -> dict:
     return {row[column]: row for row in rows.collect()}
+
+
+def unassisted_joins(spark: SparkSession) -> AbstractContextManager:
+    """For the length of a block, Spark neither broadcasts a table nor splits a skewed partition by itself."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return default_settings(spark, settings)
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many of `rows` each task of their last stage holds, if any."""
+    return list(Counter(task for (task,) in rows.select(F.spark_partition_id()).collect()).values())

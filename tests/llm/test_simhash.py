@@ -7,8 +7,8 @@ import pytest
 import xxhash
 
 from streamgauge.llm import queries, simhash
-from streamgauge.llm.components import connected_components
-from tests.llm.building import CLASHING, prose, texts, with_clashing_columns
+from streamgauge.llm.components import _large_star, connected_components
+from tests.llm.building import CLASHING, prose, rows_per_task, texts, unassisted_joins, with_clashing_columns
 
 
 def plain_simhash(text: str | None) -> int:
@@ -86,6 +86,12 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert sorted(found.collect()) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+def test_the_links_of_a_hub_are_dealt_out_among_all_tasks(spark):
+    with unassisted_joins(spark):
+        per_task = rows_per_task(_large_star(spark.range(1, 2_001).selectExpr("id AS node", "0L AS root")))
+    assert sum(per_task) == 2_000 and len(per_task) == 8 and max(per_task) < 2 * min(per_task)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c = prose(1), prose(2), prose(3)
     rows = [(5, a), (5, a), (9, a.upper()), (5, b), (None, b), (None, c), (None, c), (7, None), (8, "")]
