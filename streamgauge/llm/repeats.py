@@ -1,7 +1,8 @@
 """Removing text that occurred before, by hashing paragraphs, lines, or the sentences or clauses of lines.
 
 Each unit is normalized and hashed, the digests are grouped over the whole corpus, and the earliest
-occurrence of each stays. Only digests and offsets take part in that; the texts move once, to be cut.
+occurrence of each stays. Sequences of adjacent units are grouped likewise, since a passage may repeat
+whose units were first seen apart. Only digests and offsets take part in that; the texts move once, to be cut.
 """
 
 import itertools
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ UNIT_ENDS = {
     "clause": r"[\n.!?,;:。！？，；：](?:(?<![.!?,;:])\s*|\s+)",
 }
 
+_UNITS = "ARRAY<STRUCT<start: INT, length: INT, words: INT, digest: BIGINT>>"
 _SPAN = "STRUCT<start: INT, end: INT, kept_in: BIGINT>"
 
 
@@ -41,6 +44,14 @@ def _units_of(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int, int,
         start = end
 
 
+def _unit_lists(table: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Rows of start, length, number of words and digest, as lists of the given `sizes`."""
+    start, length, words, digest = table.T
+    fields = [start.astype(np.int32), length.astype(np.int32), words.astype(np.int32), digest.copy()]
+    values = pa.StructArray.from_arrays(fields, ["start", "length", "words", "digest"])
+    return batches.lists_from(values, batches.offsets_of(sizes))
+
+
 def units(text: Column | str, unit: str = "line") -> Column:
     """The units of the whole text as an array of (start, length, words, digest), in code points from 0.
 
@@ -51,29 +62,76 @@ def units(text: Column | str, unit: str = "line") -> Column:
     def compute(texts: pa.Array) -> pa.Array:
         found = [list(_units_of(text, unit_end)) for text in texts.to_pylist()]
         table = np.fromiter(itertools.chain.from_iterable(itertools.chain.from_iterable(found)), np.uint64)
-        start, length, words, digest = table.view(np.int64).reshape(-1, 4).T
-        fields = [start.astype(np.int32), length.astype(np.int32), words.astype(np.int32), digest.copy()]
-        values = pa.StructArray.from_arrays(fields, ["start", "length", "words", "digest"])
-        return batches.lists_from(values, batches.offsets_of(np.array([len(of_text) for of_text in found])))
+        return _unit_lists(table.view(np.int64).reshape(-1, 4), np.array([len(of_text) for of_text in found]))
 
-    return batches.text_function(compute, "ARRAY<STRUCT<start: INT, length: INT, words: INT, digest: BIGINT>>", text)
+    return batches.text_function(compute, _UNITS, text)
 
 
-def _later_occurrences(docs: DataFrame, unit: str, rank: Column | None) -> DataFrame:
-    """Every unit of the `keyed` documents that isn't the earliest of its kind, with the id key of the one that is."""
-    ranking = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
-    ranked = docs.select("*", *ranking)
-    order = ranked.columns[len(docs.columns) :] + list(KEY)
-    table = materialize(ranked.select(*order, units("row.text", unit).alias("units")))
-    occurrences = table.select(*order, F.inline("units"))
+def _sequences(shared: Column | str, min_words: int) -> Column:
+    """From each of a document's `shared` units, sorted by start, the fewest adjacent ones with `min_words` words.
+
+    They have the form of `units`. Any longer repeat begins with one of them. Those whose units were all
+    first seen in one document are left out, since these units are enough to have them cut.
+    """
+
+    def compute(lists: pa.Array) -> pa.Array:
+        rows, flat = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
+        start, length, words, digest, source = (
+            flat.field(name).to_numpy() for name in ("start", "length", "words", "digest", "kept_in")
+        )
+        end, words_before = start + length, batches.offsets_of(words)
+        gaps = batches.offsets_of((rows[1:] != rows[:-1]) | (start[1:] != end[:-1]))
+        source_changes = batches.offsets_of(source[1:] != source[:-1])
+        last = np.searchsorted(words_before, words_before[:-1] + min_words) - 1
+        first = np.flatnonzero(last < len(flat))
+        last = last[first]
+        wanted = (gaps[first] == gaps[last]) & (source_changes[first] != source_changes[last])
+        first, last = first[wanted], last[wanted]
+        hashed = (xxhash.xxh3_64_intdigest(digest[i : j + 1].tobytes()) for i, j in zip(first, last, strict=True))
+        digests = np.fromiter(hashed, np.uint64, len(first)).view(np.int64)
+        table = [start[first], end[last] - start[first], words_before[last + 1] - words_before[first], digests]
+        return _unit_lists(np.column_stack(table), np.bincount(rows[first], minlength=len(lists)))
+
+    return batches.batch_function(compute, _UNITS, shared)
+
+
+def _shared(table: DataFrame, order: list[str], column: str) -> DataFrame:
+    """The entries of the lists in `column` that occur more than once.
+
+    `kept_in` is the id key of the earliest of their kind by `order`, and `later` marks all the others.
+    """
+    occurrences = table.select(*order, F.inline(column))
 
     # The minimum is combined before its shuffle, and its count tells the join which units to deal out.
     place = F.struct(*order, "start")
     earliest = occurrences.groupBy("digest", "words").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = materialize(earliest.where("n > 1"))
     elsewhere = F.struct(*KEY, "start") != F.struct(*(F.col("first")[name].alias(name) for name in (*KEY, "start")))
-    later = salted_join(occurrences, repeated, ["digest", "words"], "n", spread_by=(*KEY, "start")).where(elsewhere)
-    return later.select(*KEY, "start", "length", "words", F.col("first.id_key").alias("kept_in"))
+    joined = salted_join(occurrences, repeated, ["digest", "words"], "n", spread_by=(*KEY, "start"))
+    return joined.select(*occurrences.columns, F.col("first.id_key").alias("kept_in"), elsewhere.alias("later"))
+
+
+def _later_occurrences(docs: DataFrame, unit: str, rank: Column | None, min_words: int = 1) -> DataFrame:
+    """Every unit of the `keyed` documents that isn't the earliest of its kind, with the id key of the one that is.
+
+    So too their `_sequences`, marked as `sequence`. Documents that share fewer than `min_words` words are left out.
+    """
+    ranking = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
+    ranked = docs.select("*", *ranking)
+    order = ranked.columns[len(docs.columns) :] + list(KEY)
+    shared = _shared(materialize(ranked.select(*order, units("row.text", unit).alias("units"))), order, "units")
+    fields = ("start", "length", "words", "kept_in")
+    if min_words <= 1:
+        return shared.where("later").select(*KEY, *fields, F.lit(False).alias("sequence"))
+
+    # A sequence can only repeat if all its units do, but some of them may be the earliest of their kind.
+    listed = F.sort_array(F.collect_set(F.struct(*fields, "digest", "later")))
+    by_document = shared.groupBy(*order).agg(listed.alias("units"), F.sum("words").alias("words"))
+    later_units = F.transform(F.filter("units", lambda one: one.later), lambda one: one.dropFields("digest", "later"))
+    lists = later_units.alias("units"), _sequences("units", min_words).alias("sequences")
+    table = materialize(by_document.where(F.col("words") >= min_words).select(*order, *lists))
+    sequences = _shared(table, order, "sequences").where("later").select(*KEY, *fields, F.lit(True).alias("sequence"))
+    return table.select(*KEY, F.inline("units"), F.lit(False).alias("sequence")).unionByName(sequences)
 
 
 def _passages(repeats: list[dict]) -> Iterator[list[dict]]:
@@ -89,13 +147,17 @@ def _passages(repeats: list[dict]) -> Iterator[list[dict]]:
 
 def _cut(text: str, repeats: list[dict], min_words: int) -> dict:
     spans, kept, position = [], [], 0
-    for passage in _passages(repeats):
+    sequences = {repeat["start"]: repeat["kept_in"] for repeat in repeats if repeat["sequence"]}
+    for passage in _passages([repeat for repeat in repeats if not repeat["sequence"]]):
         sources = Counter()
         for repeat in passage:
             sources[repeat["kept_in"]] += repeat["words"]
         source, words = sources.most_common(1)[0]
         if words < min_words:
-            continue
+            earlier = [sequences[repeat["start"]] for repeat in passage if repeat["start"] in sequences]
+            if not earlier:
+                continue
+            source = earlier[0]
         start, end = passage[0]["start"], passage[-1]["start"] + passage[-1]["length"]
         content_end = start + len(text[start:end].rstrip())
         if start and text[start - 1] != "\n" and "\n" in text[content_end:end]:
@@ -112,18 +174,21 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, rank
 
     Documents are ranked by the column `rank`, if given, and then by `doc_id`; nulls come last. Adjacent
     repeated units form a passage, which goes if one document holds the earliest occurrence of at least
-    `min_words` of its words. With more than 1, stock phrases stay unless they are part of such a passage.
+    `min_words` of its words, or if adjacent units of it with that many words stood in the same sequence
+    before, wherever each was first seen. With more than 1, stock phrases stay unless they are part of such
+    a passage.
 
     Two columns are added, replacing any of the same name. `removed_spans` lists the passages as (start,
     end, kept_in): code points of the original text, from 0 and without the end, and the id of that
-    document. `removed_chars` is their total length.
+    document, or else of the one in which the sequence first stood. `removed_chars` is their total length.
 
     Every row stays, even if nothing is left of its text. Null and empty texts are unchanged. Rows equal
     in id and text are one document and get the same result. An empty table stays empty.
     """
     documents = keyed(docs)
-    later = _later_occurrences(documents, unit, None if rank is None else F.col("row")[rank])
-    listed = F.sort_array(F.collect_set(F.struct("start", "length", "words", id_of(F.col("kept_in")).alias("kept_in"))))
+    later = _later_occurrences(documents, unit, None if rank is None else F.col("row")[rank], min_words)
+    repeat = F.struct("start", "length", "words", id_of(F.col("kept_in")).alias("kept_in"), "sequence")
+    listed = F.sort_array(F.collect_set(repeat))
     by_document = later.groupBy(*KEY).agg(listed.alias("repeats"), F.sum("words").alias("words"))
     affected = materialize(by_document.where(F.col("words") >= min_words).drop("words"))
 
