@@ -7,9 +7,11 @@ how it would overfit (Kiryo et al., Positive-Unlabeled Learning with Non-Negativ
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from streamgauge.storage.scratch import materialize
 
 # A word's beginnings of so many bytes are features too, so that its unseen forms share its weight.
 _STEM_BYTES = (4, 5, 6, 7, 8)
-# A feature must be so many times commoner in toxic texts than in all, with a log-likelihood ratio
+# A feature must be so many times commoner in toxic texts than in harmless ones, with a log-likelihood ratio
 # statistic that chance reaches about once in a thousand.
 _MIN_LIFT, _MIN_ASSOCIATION = 3.0, 10.0
 _STEPS, _STEP_SIZE, _BATCH_ROWS = 600, 0.2, 1_024
@@ -28,8 +30,23 @@ _SPARSITY = 1e-4
 _TYPICAL_WORDS = 300
 _ROLES = ("positive", "unlabelled")
 
-# For each text, its feature counts and its number of distinct words.
-Sample = tuple[np.ndarray, np.ndarray]
+
+class Sample(NamedTuple):
+    """The classifier's inputs for some texts, without their zeros. Those of a text lie between two `offsets`."""
+
+    offsets: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Sample":
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
+        offsets = batches.offsets_of(sizes)
+        entries = np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], sizes)
+        return Sample(offsets, self.columns[entries], self.values[entries])
+
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        # Every text has the constant among its inputs, so no sum is empty.
+        return np.add.reduceat(self.values * weights[self.columns], self.offsets[:-1])
 
 
 def _word_features(words: pa.Array) -> np.ndarray:
@@ -42,16 +59,23 @@ def _word_features(words: pa.Array) -> np.ndarray:
     return np.column_stack([whole, *stems]).view(np.int64)
 
 
-def _feature_counts(texts: pa.Array, features: np.ndarray) -> Sample:
-    """For each text, how many distinct words have each of the sorted `features`, and how many there are in all."""
+def _inputs(texts: pa.Array, features: np.ndarray) -> Sample:
+    """For each text, how many distinct words have each of the sorted `features`, then its length and a constant.
+
+    The counts are damped, and so is the length, which is the number of distinct words.
+    """
     rows, codes, distinct = _distinct_words(texts)
-    counts = np.zeros(len(texts) * len(features), np.int64)
+    found = [np.arange(len(texts)) << 32 | column for column in (len(features), len(features) + 1)]
     for ids in _word_features(distinct).T if len(features) else ():
         places = np.minimum(np.searchsorted(features, ids), len(features) - 1)
         hits = np.flatnonzero((features[places] == ids)[codes])
-        np.add.at(counts, rows[hits] * len(features) + places[codes[hits]], 1)
-    capped = np.minimum(counts, 255).astype(np.uint8)
-    return capped.reshape(len(texts), len(features)), np.bincount(rows, minlength=len(texts))
+        found.append(rows[hits] << 32 | places[codes[hits]])
+    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+    offsets = batches.offsets_of(np.bincount(pairs >> 32, minlength=len(texts)))
+    values = np.log1p(counts, dtype=np.float32)
+    values[offsets[1:] - 2] = np.log1p(np.bincount(rows, minlength=len(texts)) / _TYPICAL_WORDS)
+    values[offsets[1:] - 1] = 1
+    return Sample(offsets, (pairs & 0xFFFFFFFF).astype(np.int32), values)
 
 
 def _distinct_words(texts: pa.Array) -> batches.Words:
@@ -66,12 +90,6 @@ def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) != 0]
 
 
-def _design(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The classifier's inputs: damped feature counts, then the damped length and a constant."""
-    length = np.log1p(words / _TYPICAL_WORDS)
-    return np.column_stack([np.log1p(counts, dtype=np.float32), length, np.ones(len(words))]).astype(np.float32)
-
-
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
@@ -87,8 +105,7 @@ class ToxicityModel:
         """From 0 to 1, how likely the whole text is toxic."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            inputs = _design(*_feature_counts(texts, self.features))
-            return pa.array(_sigmoid((inputs * self.weights).sum(axis=1)))
+            return pa.array(_sigmoid(_inputs(texts, self.features).logits(self.weights)))
 
         return batches.text_function(scores, "DOUBLE", text)
 
@@ -105,13 +122,17 @@ def fit_non_negative_pu(
     weights = np.zeros(len(scales))
     weights[-1] = np.log(prior / (1 - prior))
     momentum, variance = np.zeros_like(weights), np.zeros_like(weights)
+    # As for standardized inputs. One penalty for all would outweigh whatever a rare word can gain.
+    shares = np.bincount(positive.columns, minlength=len(scales))[:-2] / (len(positive.offsets) - 1)
+    penalties = _SPARSITY * np.sqrt(shares)
 
     def harmless_risk(sample: Sample) -> tuple[float, np.ndarray]:
         """The mean loss of a batch if it were all harmless, and its gradient. If it were toxic: one minus that."""
-        rows = random.choice(len(sample[0]), min(_BATCH_ROWS, len(sample[0])), replace=False)
-        inputs = _design(sample[0][rows], sample[1][rows])
-        scores = _sigmoid(inputs @ (weights * scales).astype(np.float32))
-        return scores.mean(), (scores * (1 - scores)) @ inputs * scales / len(rows)
+        size = len(sample.offsets) - 1
+        batch = sample.take(random.choice(size, min(_BATCH_ROWS, size), replace=False))
+        scores = _sigmoid(batch.logits(weights * scales))
+        slopes = np.repeat(scores * (1 - scores), np.diff(batch.offsets)) * batch.values
+        return scores.mean(), np.bincount(batch.columns, slopes, len(scales)) * scales / len(scores)
 
     for step in range(1, _STEPS + 1):
         (of_toxic, toxic_gradient), (of_mixed, mixed_gradient) = harmless_risk(positive), harmless_risk(unlabelled)
@@ -119,7 +140,7 @@ def fit_non_negative_pu(
         # A negative estimate of a risk is overfitting, so that step goes back up.
         overfitted = of_mixed - prior * of_toxic < 0
         gradient = -corrected_gradient if overfitted else corrected_gradient - prior * toxic_gradient
-        gradient[:-2] += _SPARSITY
+        gradient[:-2] += penalties
         momentum += 0.1 * (gradient - momentum)
         variance += 0.001 * (gradient**2 - variance)
         pace = _STEP_SIZE * (1 - step / (_STEPS + 1))
@@ -134,14 +155,13 @@ def train_toxicity_model(
     prior: float,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 30_000,
-    max_features: int = 512,
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`), of which those whose `doc_id` is in `confirmed` are known to be toxic.
 
     `prior` is the share of toxic documents in `docs`. The model is fitted on at most `max_confirmed`
     toxic and `max_unlabelled` arbitrary texts, those with the smallest hashes; equal texts count
-    once. Spark picks the `max_features` words and stems most tied to the toxic texts, and the fit
-    gets one byte for each of them and each sampled text.
+    once. Spark finds all words and stems that are tied to the toxic texts, and the fit gets eight
+    bytes for each of them that a sampled text holds.
 
     Null and unknown ids in `confirmed` are ignored. Without any confirmed text, every score is the prior.
     """
@@ -150,19 +170,22 @@ def train_toxicity_model(
     sizes = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
     if not all(sizes):
         return ToxicityModel(np.zeros(0, np.int64), np.array([0, np.log(prior / (1 - prior))]))
-    features, lifts = _telling_features(sample, *sizes, max_features)
+    features, lifts = _telling_features(sample, *sizes, prior)
 
     def encode(texts: pa.Array) -> pa.Array:
-        counts, words = _feature_counts(texts, features)
-        packed = batches.strings_from(counts.ravel(), np.arange(len(texts) + 1) * len(features))
-        return pa.StructArray.from_arrays([packed.cast(pa.binary()), pa.array(words)], ["counts", "words"])
+        offsets, *entries = _inputs(texts, features)
+        lists = [batches.lists_from(part, offsets) for part in entries]
+        return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
-    encoded = with_fields(sample, batches.text_function(encode, "counts BINARY, words BIGINT", "text"))
+    encoded = with_fields(sample, batches.text_function(encode, "columns ARRAY<INT>, values ARRAY<FLOAT>", "text"))
     table = encoded.drop("text").toArrow().sort_by("digest")
-    counts = batches.raw_bytes(table["counts"].combine_chunks())[0].reshape(len(table), len(features))
-    words = table["words"].to_numpy()
-    roles = (table[role].to_numpy() for role in _ROLES)
-    weights = fit_non_negative_pu(*((counts[rows], words[rows]) for rows in roles), prior, np.log(lifts))
+
+    def of_role(role: str) -> Sample:
+        rows = table.filter(table[role])
+        offsets = batches.offsets_of(pc.list_value_length(rows["columns"]).to_numpy())
+        return Sample(offsets, *(pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values")))
+
+    weights = fit_non_negative_pu(*map(of_role, _ROLES), prior, np.log(lifts))
     used = weights[:-2] > 0
     return ToxicityModel(features[used], weights[np.append(used, [True, True])])
 
@@ -181,8 +204,10 @@ def _sample(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlab
     return texts.drop("doc_id").join(F.broadcast(roles), "digest").distinct()
 
 
-def _telling_features(sample: DataFrame, positives: int, unlabelled: int, bound: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `bound` features most clearly tied to the toxic texts, sorted, and how many times commoner they are there."""
+def _telling_features(
+    sample: DataFrame, positives: int, unlabelled: int, prior: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """All features clearly tied to the toxic texts, sorted, and how many times commoner they are there."""
 
     def count_texts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -201,9 +226,11 @@ def _telling_features(sample: DataFrame, positives: int, unlabelled: int, bound:
     toxic, usual = F.col("positive") / (positives + 1), (F.col("unlabelled") + 1) / (unlabelled + 2)
     association = 2 * positives * (toxic * F.log(toxic / usual) + (1 - toxic) * F.log((1 - toxic) / (1 - usual)))
     ranked = counts.select("feature", (toxic / usual).alias("lift"), association.alias("association"))
-    telling = ranked.where((F.col("lift") >= _MIN_LIFT) & (F.col("association") >= _MIN_ASSOCIATION))
-    best = telling.orderBy(F.desc("association"), "feature").limit(bound).toArrow().sort_by("feature")
-    return best["feature"].to_numpy(), best["lift"].to_numpy()
+    # All texts include the toxic ones, so no lift over them passes 1 / prior. This is `_MIN_LIFT` over the rest.
+    least_lift = _MIN_LIFT / (prior * _MIN_LIFT + 1 - prior)
+    telling = ranked.where((F.col("lift") >= least_lift) & (F.col("association") >= _MIN_ASSOCIATION))
+    table = telling.toArrow().sort_by("feature")
+    return table["feature"].to_numpy(), table["lift"].to_numpy()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

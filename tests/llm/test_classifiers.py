@@ -42,6 +42,23 @@ def test_toxicity_is_learned_without_harmless_examples(spark, toxicity_model):
     assert all(row.predicted == row.doc_id % 2 for row in score_toxicity(unseen, toxicity_model).collect())
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    # Made-up insults, each with stems of its own.
+    insults = [f"zz{first}{second}grobnik" for first in "abcdefghijkl" for second in "abcdefghijkl"]
+    docs = texts(spark, ((n, f"{prose(n, 20)} {'' if n % 5 else insults[n // 5 % 144]}") for n in range(14_400)))
+    model = train_toxicity_model(docs, docs.where("doc_id % 5 = 0"), prior=0.2)
+    unseen = texts(spark, ((n, f"{prose(-1 - n, 20)} {insults[n // 2] if n % 2 else ''}") for n in range(288)))
+    assert [row.doc_id for row in score_toxicity(unseen, model).collect() if row.predicted != row.doc_id % 2] == []
+
+
+@pytest.mark.parametrize("toxic_in_ten", [4, 7])
+def test_toxicity_is_learned_where_much_of_the_corpus_is_toxic(spark, toxic_in_ten):
+    docs = texts(spark, ((n, insulting(n) if n % 10 < toxic_in_ten else prose(n, 60)) for n in range(1_000)))
+    model = train_toxicity_model(docs, docs.where(f"doc_id % 20 < {toxic_in_ten}"), prior=toxic_in_ten / 10)
+    unseen = texts(spark, ((n, insulting(n) if n % 2 else prose(n, 60)) for n in range(1_000, 1_060)))
+    assert [row.doc_id for row in score_toxicity(unseen, model).collect() if row.predicted != row.doc_id % 2] == []
+
+
 def test_toxicity_of_odd_texts(spark, toxicity_model):
     rows = [
         (1, None),
