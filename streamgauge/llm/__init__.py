@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-The code that runs inside tasks travels with them, so executors need numpy, pyarrow, xxhash and
-sentencepiece, but not this package.
+The code that runs inside tasks travels with them, so executors need numpy, pyarrow, xxhash,
+sentencepiece, regex and pyahocorasick, but not this package.
 """
 
 import sys

@@ -90,6 +90,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
+    """Which of the sorted `groups` are among the first `count` of their value."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups) < count
+
+
 def lists_from(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

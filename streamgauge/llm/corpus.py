@@ -30,6 +30,9 @@ class Corpus:
     def pages(self) -> DataFrame:
         return self._read("pages", "page_id BIGINT, url STRING")
 
+    def benchmark(self) -> DataFrame:
+        return self._read("benchmark", "item_id BIGINT, text STRING")
+
     def embeddings(self) -> DataFrame:
         return self.spark.read.parquet(self._path("embeddings"))
 

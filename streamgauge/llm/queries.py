@@ -1,19 +1,23 @@
 """Each operator with its production parameters, over a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.llm import settings
 from streamgauge.llm.corpus import Corpus, in_fold, piece_model_path
 from streamgauge.llm.language import Vocabulary, identify_language, train_language_model
+from streamgauge.llm.lexical_search import search
+from streamgauge.llm.licenses import labels_of, scan_licenses
 from streamgauge.llm.mixing import mix
 from streamgauge.llm.neighbours import build_index
 from streamgauge.llm.quality import score_quality
 from streamgauge.llm.repeats import remove_repeats
+from streamgauge.llm.rows import with_fields
 from streamgauge.llm.simhash import near_duplicate_groups
 from streamgauge.llm.tokenization import PieceModel, encode_documents
 from streamgauge.llm.toxicity import score_toxicity, train_toxicity_model
 from streamgauge.llm.url_filter import judge_urls
+from streamgauge.llm.whitening import fit_whitening, identity_error, is_finite_vector, whiten
 
 # What `url_verdicts` returns, stated for DuckDB with string comparisons instead of an automaton.
 URL_VERDICTS_SQL = """
@@ -37,6 +41,68 @@ FROM urls LEFT JOIN LATERAL (
 ) AS best ON true
 """
 
+# What `benchmark_matches` returns, stated for DuckDB by scoring every document that shares a term with an item.
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT 'document' AS kind, row_number() OVER () AS place, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT 'item', row_number() OVER (), item_id, text FROM benchmark
+), counts AS MATERIALIZED (
+    SELECT kind, place, id, term, count(*) AS tf
+    FROM (
+        SELECT kind, place, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+), postings AS (
+    SELECT *, sum(tf) OVER (PARTITION BY place) AS length, count(*) OVER (PARTITION BY term) AS df,
+           count(DISTINCT place) OVER () AS documents, sum(tf) OVER () AS total_length
+    FROM counts
+    WHERE kind = 'document'
+), scores AS (
+    SELECT items.place AS item, items.id AS item_id, postings.id AS doc_id,
+           sum(items.tf * floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT * (
+               1000000000 * postings.tf // (1000 * postings.tf + 12 * (75 + 25 * length * documents // total_length))
+           ))::BIGINT AS score
+    FROM counts AS items JOIN postings USING (term)
+    WHERE items.kind = 'item'
+    GROUP BY items.place, items.id, postings.place, postings.id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""
+
+# The columns of `license_notices` that count exact mentions, stated for DuckDB by comparing words.
+EXACT_LICENSE_MENTIONS_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place
+    FROM (
+        SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                          '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM documents
+    )
+), labelled AS (
+    SELECT doc_id, place,
+           CASE WHEN ahead = ['gnu', 'general', 'public', 'license'] THEN 'gpl'
+                WHEN ahead[:2] = ['apache', 'license'] THEN 'apache'
+                WHEN ahead[:2] = ['cc', 'by'] THEN 'cc-by'
+                WHEN ahead[:2] = ['mit', 'license'] THEN 'mit' END AS label
+    FROM (
+        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS ahead
+        FROM words
+    )
+)
+SELECT doc_id, count(place) AS n_words, count(label) AS n_base,
+       min(place) FILTER (label IS NOT NULL) AS first_word, max(place) FILTER (label IS NOT NULL) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM documents LEFT JOIN labelled USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of the training mixture, one row for each epoch in which a document is used."""
@@ -102,3 +168,70 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = corpus.labels().where(~held_out).withColumnRenamed("quality", "label")
     scored = score_quality(corpus.documents(), labels, threshold=0.3)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each benchmark item, the twenty documents that match its terms best."""
+    corpus = Corpus(spark, sf_dir)
+    items = corpus.benchmark().withColumnRenamed("item_id", "query_id")
+    found = search(corpus.documents(), items, settings.SEARCH_RESULTS, settings.SEARCH_SCORING)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names, and how often and where it names the four commonest exactly."""
+    scanned = scan_licenses(Corpus(spark, sf_dir).documents(), settings.NOTICES)
+    phrases = [notice.phrase for notice in settings.BASE_NOTICES]
+    exact, base = F.filter("findings", lambda one: (one["edits"] == 0) & one["phrase"].isin(phrases)), F.col("base")
+    return scanned.withColumn("base", exact).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["word"]).cast("bigint").alias("first_word"),
+        F.array_max(base["word"]).cast("bigint").alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def _quantized(entry: Column) -> Column:
+    """An embedding's entry as a whole number of steps; null if it isn't finite or too large for 64 bits."""
+    steps = entry.cast("double") * settings.QUANTIZATION_STEPS
+    return F.when(F.abs(steps) < 2.0**63, F.try_add(F.floor(steps), F.lit(settings.QUANTIZATION_ZERO)))
+
+
+def _deviation(vectors: DataFrame, count: int) -> Column:
+    """The squared distance of `x` from the mean of all `count` vectors, times `count` squared; null beyond 64 bits."""
+    entries = vectors.select(F.posexplode("x").alias("place", "entry"))
+    sums = entries.groupBy("place").agg(F.try_sum(F.try_subtract("entry", F.lit(settings.QUANTIZATION_ZERO))))
+    totals = F.lit([total for _, total in sorted(sums.collect())]).cast("array<bigint>")
+
+    def gap(entry: Column, total: Column) -> Column:
+        steps = F.try_subtract(entry, F.lit(settings.QUANTIZATION_ZERO))
+        return F.try_subtract(F.try_multiply(steps, F.lit(count)), total)
+
+    gaps = F.zip_with("x", totals, gap)
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda so_far, one: F.try_add(so_far, F.try_multiply(one, one)))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every finite embedding, quantized, along each of the 32 leading components of all of them.
+
+    `n` is their number, `deviation` the exact squared distance from their mean times `n` squared, `explained`
+    the component's share of the variance, and `identity_error` the worst entry of the whitened covariance.
+    """
+    embeddings = Corpus(spark, sf_dir).embeddings().select("vec_id", "embedding")
+    quantized = with_fields(embeddings, F.struct(F.transform("embedding", _quantized).alias("x")))
+    whitening = fit_whitening(quantized, settings.WHITENED_COMPONENTS, "x")
+    deviation = _deviation(quantized.where(is_finite_vector(F.col("x"))), whitening.count)
+    vectors = whiten(quantized, whitening, "x").select("vec_id", "whitened", deviation.alias("deviation"))
+    return vectors.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(quantized, whitening, "x")).alias("identity_error"),
+    )

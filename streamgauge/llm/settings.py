@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from streamgauge.llm.lexical_search import Bm25
+from streamgauge.llm.licenses import Notice
 from streamgauge.llm.mixing import Recipe
 from streamgauge.llm.url_filter import ALLOW, BLOCK, Rule
 
@@ -32,6 +34,39 @@ URL_RULES = (
     Rule(BLOCK, "net/fr/"),
 )
 
+SEARCH_SCORING, SEARCH_RESULTS = Bm25(k1_tenths=12, b_hundredths=25), 20
+
+# The licenses whose exact mentions are counted by themselves. A name as short as "cc by" allows no edit.
+BASE_NOTICES = (
+    Notice("gpl", "gnu general public license", 3),
+    Notice("apache", "apache license", 2),
+    Notice("cc-by", "cc by"),
+    Notice("mit", "mit license", 1),
+)
+# Those, the names of other common licenses, and the openings by which some are known without their name.
+NOTICES = (
+    *BASE_NOTICES,
+    Notice("agpl", "gnu affero general public license", 3),
+    Notice("all-rights-reserved", "all rights reserved", 2),
+    Notice("bsd", "bsd license", 1),
+    Notice("bsd", "redistribution and use in source and binary forms", 4),
+    Notice("cc-by", "creative commons attribution", 3),
+    Notice("cc-by-nc", "cc by nc"),
+    Notice("cc-by-nd", "cc by nd"),
+    Notice("cc-by-sa", "cc by sa"),
+    Notice("cc0", "cc0 1 0"),
+    Notice("epl", "eclipse public license", 2),
+    Notice("gfdl", "gnu free documentation license", 3),
+    Notice("lgpl", "gnu lesser general public license", 3),
+    Notice("mit", "permission is hereby granted free of charge", 4),
+    Notice("mpl", "mozilla public license", 2),
+    Notice("unlicense", "free and unencumbered software", 3),
+)
+
+# Embeddings are whitened as whole numbers: in so many steps to the unit, counted from this value for zero.
+QUANTIZATION_STEPS, QUANTIZATION_ZERO = 64, 1_000_000
+WHITENED_COMPONENTS = 32
+
 
 def domain_of(source: Column) -> Column:
     domain = F.lit("web")
