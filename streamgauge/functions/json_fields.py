@@ -18,8 +18,7 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _SHORT_DECIMAL = r"(?!-0\.)-?\d{1,19}+(?:\.\d{1,18}+)?+(?![\d.eE])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_SHORT_DECIMAL})*+)({_NUMBER})(?=[ \t\r\n]*+(?:[,\]}}]|\z))'
-# Such a number passes the parser as a string that starts with this.
-_NUMBER_TAG = "#streamgauge-number#"
+_SEAL_DIGITS = 32
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -28,24 +27,29 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+    """A string that `text` can't hold, however it is crafted or escaped: 128 bits of its own SHA-256."""
+    return F.left(F.sha2(text.cast("binary"), 256), F.lit(_SEAL_DIGITS))
+
+
+def _seal_in(parsed: Column) -> Column:
+    return F.try_variant_get(parsed, "$[1]", "string")
 
 
 def parse(text: Column) -> Column:
     """`text` as a variant for `is_strict` and `field_token`.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
-    first element of an array, followed by its own hash: if the hash comes out second, nothing else
-    stood in between.
+    first element of an array, followed by its seal: if the seal comes out second, nothing else
+    stood in between. A number that the parser would alter passes it as a string that starts with the seal.
     """
-    protected = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
-    return F.try_parse_json(F.concat(F.lit("["), protected, F.lit(","), _seal(text), F.lit("]")))
+    seal = _seal(text)
+    protected = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, F.concat(F.lit('$1"'), seal, F.lit('$2"')))
+    return F.try_parse_json(F.concat(F.lit("["), protected, F.lit(',"'), seal, F.lit('"]')))
 
 
 def is_strict(text: Column, parsed: Column) -> Column:
     """Whether `text`, which gave `parsed`, is exactly one JSON text in valid UTF-8. False for null."""
-    second = F.to_json(F.try_variant_get(parsed, "$[1]", "variant"))
-    return text.isNotNull() & F.is_valid_utf8(text) & second.eqNullSafe(_seal(text))
+    return text.isNotNull() & F.is_valid_utf8(text) & _seal_in(parsed).eqNullSafe(_seal(text))
 
 
 def opens_object(text: Column) -> Column:
@@ -57,7 +61,8 @@ def field_token(parsed: Column, name: Column | str) -> Column:
     """The token of a top-level, case-sensitive key, which must consist of letters."""
     path = f"$[0].{name}" if isinstance(name, str) else F.concat(F.lit("$[0]."), name)
     token = F.to_json(F.try_variant_get(parsed, path, "variant"))
-    return F.regexp_replace(token, rf'\A"{_NUMBER_TAG}({_NUMBER})"\z', "$1")
+    is_sealed = token.startswith(F.concat(F.lit('"'), _seal_in(parsed)))
+    return F.when(is_sealed, F.substr(F.btrim(token, F.lit('"')), F.lit(_SEAL_DIGITS + 1))).otherwise(token)
 
 
 def _is_number(token: Column) -> Column:

@@ -1,3 +1,4 @@
+import hashlib
 import json
 import random
 import re
@@ -35,6 +36,11 @@ CASES = [
     ('{"deviceId":null,"temperature":null,"humidity":null,"timestamp":null}', (0, 0.0, 0.0, T0), (0, 0.0, 0.0, 0)),
     ('{"deviceId":1,"deviceId":2,"temperature":"true","humidity":1,"timestamp":1e18}', (2, 0.0, 1.0, T0), OUT_OF_RANGE),
     ('{"board":{"deviceId":1},"temperature":1,"humidity":1,"timestamp":1}', MISSING, MISSING),
+    (
+        '{"deviceId":"#streamgauge-number#7","temperature":"#streamgauge-number#5.5","humidity":1e0,"timestamp":1}',
+        (0, 0.0, 1.0, T0),
+        (0, 0.0, 1.0, 1),
+    ),
     ("[1,2]", MISSING, MISSING),
     (None, MISSING, MISSING),
     ("", MALFORMED, MALFORMED),
@@ -149,3 +155,11 @@ def test_strict_mode_passes_json_and_fails_on_anything_else(spark):
     for broken in (messages(spark, [COMPLETE, "{bad"]), sound.withColumn("msg_key", F.lit(b"unit-7"))):
         with pytest.raises(SparkRuntimeException, match="is not JSON"):
             decoding.require_json(broken).collect()
+
+
+def test_the_seal_of_another_message_forges_neither_a_number_nor_an_end(spark):
+    genuine = COMPLETE.replace("20.5", "5.5e0")
+    seal = hashlib.sha256(genuine.encode()).hexdigest()[:32]
+    forged = [COMPLETE.replace("20.5", f'"{seal}5.5e0"'), f'{genuine},"{seal}"', f'{genuine},"{seal}"]']
+    expected = [(1, 5.5, 50.0, 1000), (1, 0.0, 50.0, 1000), MALFORMED, MALFORMED]
+    assert outcomes(spark, [genuine, *forged], Clock.PAYLOAD) == expected
