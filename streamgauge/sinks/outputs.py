@@ -99,7 +99,7 @@ class HourlyTextFiles:
             self._clear_previous()
             size = rows.agg(F.sum(F.octet_length("value") + 1)).first()[0] or 1
             files = rows.select("value").coalesce(math.ceil(size / self.file_bytes))
-            self._clear_previous = staging.publish(str(batch_id), files.write.text)
+            self._clear_previous = staging.publish(str(batch_id), files.write.text).remove
         hour = (root / datetime.now(UTC).strftime(HOUR_FOLDER)).create()
         with ThreadPoolExecutor(self.movers) as pool:
             list(pool.map(lambda name: (batch / name).move_to(hour / name), batch.names()))

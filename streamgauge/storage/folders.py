@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +16,8 @@ class Folder:
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -38,17 +39,25 @@ class Folder:
         """Whether a name in this folder fits the glob `pattern`. Unlike `names`, it fetches none of them."""
         return bool(self._files.globStatus((self / pattern)._location))
 
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def holds_less_than(self, entries: int, size: int) -> bool:
         """Whether there are fewer than `entries` names here and fewer than `size` bytes below them."""
-        return (
-            len(self._files.listStatus(self._location)) < entries
-            and self._files.getContentSummary(self._location).getLength() < size
-        )
+        return len(self._files.listStatus(self._location)) < entries and self.size() < size
 
-    def create(self) -> "Folder":
+    def create(self) -> Self:
         self._files.mkdirs(self._location)
         return self
 
+    def read_text(self) -> str:
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Make this path a new file that holds `text`."""
         stream = self._files.create(self._location, False)
@@ -57,23 +66,30 @@ class Folder:
         finally:
             stream.close()
 
-    def create_for_this_run(self, label: str) -> "Folder":
+    def create_for_this_run(self, label: str) -> "OwnFolder":
         """Make a new, uniquely named subfolder that goes away when the application ends."""
-        folder = (self / f"{label}-{uuid.uuid4().hex}").create()
+        folder = OwnFolder(self.spark, f"{self.path}/{label}-{uuid.uuid4().hex}").create()
         self._files.deleteOnExit(folder._location)
         return folder
 
-    def move_to(self, target: "Folder") -> None:
+    def move_to(self, target: "Folder") -> Self:
+        """Rename this path in one step, and return it under its new name."""
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
+        return type(self)(self.spark, target.path)
 
-    def publish(self, name: str, write: Callable[[str], None]) -> Callable[[], object]:
+    def publish(self, name: str, write: Callable[[str], None]) -> "OwnFolder":
         """Let `write` fill a hidden folder, then show it under `name` in one step.
 
         Readers never see half of the files, and a failed attempt leaves nothing visible.
-        Returns a function that withdraws the folder again.
         """
-        pending, target = self / f"_pending-{uuid.uuid4().hex}", self / name
+        pending = OwnFolder(self.spark, f"{self.path}/_pending-{uuid.uuid4().hex}")
         write(pending.path)
-        pending.move_to(target)
-        return lambda: self._files.delete(target._location, True)
+        return pending.move_to(self / name)
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made. No other kind can be removed."""
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)

@@ -5,8 +5,9 @@ batch that Spark runs again after a failure finds its folder in place and change
 start again with a new checkpoint, so a table takes batches from one stream only.
 """
 
+import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ from streamgauge.storage.folders import Folder
 
 BATCH = "batch"
 
+# In a layer of a keyed table: the numbers of the older layers that still hold.
+_LIES_ON = "_lies_on.json"
+# A layer is rewritten only together with newer rows that have at least this share of its bytes.
+_SHARE_WORTH_REWRITING = 0.5
+
 log = logging.getLogger(__name__)
 
 
@@ -27,6 +33,7 @@ class _NumberedWrites:
         self.folder = Folder(spark, path)
         self.schema = schema
         self._withdrawals: dict[int, Callable[[], object]] = {}
+        self._known_sizes: dict[int, int] = {}
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished writes, in order."""
@@ -44,14 +51,29 @@ class _NumberedWrites:
             raise ValueError(f"{self.folder.path} was written with another checkpoint; use that one, or a new table")
         (writers / stream).create()
 
-    def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
+    def _write(
+        self, rows: DataFrame, number: int, partition_by: Sequence[str] = (), notes: Mapping[str, str] | None = None
+    ) -> None:
+        """Publish `rows`, and in the same step a text file for each of the `notes`."""
         self._claim()
         self.schema = self.schema or rows.schema
         name = f"{BATCH}={number}"
         if (self.folder / name).exists():
             log.warning("%s already holds batch %d; not written again", self.folder.path, number)
             return
-        self._withdrawals[number] = self.folder.publish(name, rows.write.partitionBy(*partition_by).parquet)
+
+        def write(path: str) -> None:
+            rows.write.partitionBy(*partition_by).parquet(path)
+            for file, text in (notes or {}).items():
+                (Folder(self.folder.spark, path) / file).write_text(text)
+
+        self._withdrawals[number] = self.folder.publish(name, write).remove
+
+    def _sizes(self, numbers: Sequence[int]) -> list[int]:
+        """The bytes of those writes. They never change, so the last answer is kept for the next question."""
+        known = self._known_sizes
+        self._known_sizes = {n: known.get(n) or (self.folder / f"{BATCH}={n}").size() for n in numbers}
+        return list(self._known_sizes.values())
 
     def _withdraw_own_writes(self, before: int) -> None:
         """Remove superseded folders, but only those that this very object wrote."""
@@ -109,8 +131,11 @@ class SnapshotTable(_NumberedWrites):
 class KeyedTable(_NumberedWrites):
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the changed rows, so it costs what the batch costs, not what the table
-    does. Every `compact_every` upserts are folded into a snapshot, which bounds what a reader merges.
+    An upsert writes only the changed rows, so it costs what the batch costs, not what the table does.
+    Upserts are merged into a layer when there are `compact_every` of them, or sooner if they pass both
+    `compact_bytes` and the size of all layers. An older layer is merged along with them only if they have
+    half its bytes. So layers at least double with their age, a reader opens few of them, and a large base is
+    left alone until about as much has changed.
     """
 
     def __init__(
@@ -120,29 +145,60 @@ class KeyedTable(_NumberedWrites):
         key: Sequence[str],
         schema: StructType | str | None = None,
         compact_every: int = 50,
+        compact_bytes: int = 128 << 20,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.compact_every = compact_every
-        self._snapshots = SnapshotTable(spark, f"{self.folder.path}/snapshots", schema)
+        self.compact_every, self.compact_bytes = compact_every, compact_bytes
+        self._snapshots = _NumberedWrites(spark, f"{self.folder.path}/snapshots", schema)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, which must not repeat a key."""
         self._write(rows, batch_id)
-        snapshot, changes = self._parts(before=batch_id + 1)
-        if len(changes) >= self.compact_every:
-            self._snapshots.replace(self.read(before=batch_id + 1), batch_id)
-            # The changes since the previous snapshot stay for readers that have already started.
-            self._withdraw_own_writes(before=snapshot + 1)
+        layers, changes = self._parts(before=batch_id + 1)
+        sizes, merged_size = self._snapshots._sizes(layers), sum(self._sizes(changes))
+        is_heavy = len(changes) > 1 and merged_size >= max(self.compact_bytes, sum(sizes))
+        if len(changes) < self.compact_every and not is_heavy:
+            return
+        while sizes and merged_size >= _SHARE_WORTH_REWRITING * sizes[-1]:
+            merged_size += sizes.pop()
+        kept, rewritten = layers[: len(sizes)], layers[len(sizes) :]
+        self._snapshots._write(self._merged(rewritten, changes), batch_id, notes={_LIES_ON: json.dumps(kept)})
+        self._withdraw_superseded(layers, batch_id)
+
+    def layers(self, before: int | None = None) -> list[int]:
+        """The layers that make up the table, the base first, each named by the last upsert in it."""
+        if not (newest := self._snapshots.batches(before)[-1:]):
+            return []
+        note = self._snapshots.folder / f"{BATCH}={newest[0]}/{_LIES_ON}"
+        return (json.loads(note.read_text()) if note.exists() else []) + newest
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before the given batch; only the rows for `keys` if given."""
-        snapshot, changes = self._parts(before)
-        parts = [self._snapshots._read([snapshot])] if snapshot >= 0 else []
-        if changes or not parts:
-            parts.append(self._read(changes))
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return self._newest(rows, keys, may_repeat=len(changes) + (snapshot >= 0) > 1)
+        """The current rows, or those before the given batch; only the rows for `keys` if given.
+
+        The base is only filtered by the newer keys. While Spark finds those few enough to broadcast, it isn't shuffled.
+        """
+        layers, changes = self._parts(before)
+        if not layers or len(layers + changes) == 1:
+            return self._merged(layers, changes, keys)
+        base, newer = self._merged(layers[:1], [], keys), self._merged(layers[1:], changes, keys)
+        changed = self._stacked(layers[1:], changes)
+        return base.join(changed, [base[key].eqNullSafe(changed[key]) for key in self.key], "anti").unionByName(newer)
+
+    def _stacked(self, layers: Sequence[int], changes: Sequence[int]) -> DataFrame:
+        if not layers:
+            return self._read(changes)
+        older = self._snapshots._read(layers)
+        return older.unionByName(self._read(changes)) if changes else older
+
+    def _merged(self, layers: Sequence[int], changes: Sequence[int], keys: DataFrame | None = None) -> DataFrame:
+        return self._newest(self._stacked(layers, changes), keys, may_repeat=len(layers) + len(changes) > 1)
+
+    def _withdraw_superseded(self, previous: Collection[int], newest: int) -> None:
+        """Clear up after a compaction. What was current until then stays for readers that have already started."""
+        self._withdraw_own_writes(before=max(previous, default=-1) + 1)
+        for number in set(self._snapshots._withdrawals) - {newest, *previous}:
+            self._snapshots._withdrawals.pop(number)()
 
     def _newest(self, rows: DataFrame, keys: DataFrame | None, may_repeat: bool) -> DataFrame:
         if keys is not None:
@@ -152,10 +208,10 @@ class KeyedTable(_NumberedWrites):
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop(BATCH, "_age")
 
-    def _parts(self, before: int | None) -> tuple[int, list[int]]:
-        """The latest snapshot (-1 if there is none) and the upserts after it."""
-        snapshot = max(self._snapshots.batches(before), default=-1)
-        return snapshot, [number for number in self.batches(before) if number > snapshot]
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The layers and the upserts after them."""
+        layers = self.layers(before)
+        return layers, [number for number in self.batches(before) if number > max(layers, default=-1)]
 
 
 class PartitionedKeyedTable(KeyedTable):
@@ -185,10 +241,7 @@ class PartitionedKeyedTable(KeyedTable):
             return
         self._snapshots._write(self.read(partitions=touched), batch_id, [self.partition])
         self._homes = homes | dict.fromkeys(touched, batch_id)
-        # What was current until now stays for readers that have already started.
-        self._withdraw_own_writes(before=snapshot + 1)
-        for number in set(self._snapshots._withdrawals) - {batch_id, *homes.values()}:
-            self._snapshots._withdrawals.pop(number)()
+        self._withdraw_superseded(homes.values(), batch_id)
 
     def read(self, keys: DataFrame | None = None, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows; only those for `keys` and in `partitions`, if given."""

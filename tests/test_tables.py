@@ -61,6 +61,45 @@ def test_upserts_survive_repeats_and_compaction(spark, tmp_path):
     assert rows_of(reopened.read(keys=totals(spark, key3=0, key2=0, unknown=0))) == [("key2", 7), ("key3", 3)]
 
 
+def many_totals(spark, start: int, end: int, version: int):
+    return spark.range(start, end, 1, 1).selectExpr("md5(string(id)) AS name", f"{version}L AS total")
+
+
+def test_two_hundred_small_upserts_leave_a_large_base_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["name"], SCHEMA, compact_bytes=1 << 20)
+    table.upsert(many_totals(spark, 0, 100_000, 0), 0)
+    table.upsert(many_totals(spark, 0, 1, 1), 1)
+    base = set(tmp_path.glob("snapshots/*/*.parquet"))
+    for batch_id in range(2, 202):
+        table.upsert(many_totals(spark, batch_id, batch_id + 2, batch_id), batch_id)
+
+    files = set(tmp_path.glob("snapshots/*/*.parquet"))
+    assert table.layers() == [1, 201] and base < files
+    assert sum(file.stat().st_size for file in files - base) < sum(file.stat().st_size for file in base) / 100
+    current = KeyedTable(spark, str(tmp_path), ["name"]).read()
+    expected = {0: 100_000 - 202, **dict.fromkeys(range(1, 201), 1), 201: 2}
+    assert dict(current.groupBy("total").count().collect()) == expected
+    base_side = current._jdf.queryExecution().executedPlan().toString().partition("BroadcastExchange")[0]
+    assert "FileScan" in base_side and "Exchange" not in base_side
+
+
+def test_layers_are_folded_into_the_base_when_their_bytes_warrant_it(spark, tmp_path):
+    expected, layers = {}, []
+    for batch_id, size in enumerate([30_000, 10, 2_000, 2_000, 10, 10, 1_500, 1_500, 7_000, 7_000]):
+        # A new object for each upsert, as after a restart.
+        table = KeyedTable(spark, str(tmp_path), ["name"], SCHEMA, compact_every=2)
+        changes = many_totals(spark, batch_id * 1_000, batch_id * 1_000 + size, batch_id)
+        table.upsert(changes.union(spark.sql(f"SELECT string(NULL), {batch_id}L")), batch_id)
+        expected |= dict(changes.collect()) | {None: batch_id}
+        if batch_id % 2:
+            layers.append(table.layers())
+        if batch_id in (4, 5, 9):
+            assert sorted(table.read().collect(), key=lambda row: row.name or "") == sorted(
+                expected.items(), key=lambda row: row[0] or ""
+            )
+    assert layers == [[1], [1, 3], [1, 3, 5], [1, 7], [9]]
+
+
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     first, second = scratch.scratch_folder(spark, "work"), scratch.scratch_folder(spark, "work")
