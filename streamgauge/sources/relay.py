@@ -1,53 +1,98 @@
 """Handing a stored topic to a stream piece by piece, in arrival order."""
 
+import json
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.sources.topics import MESSAGE_SCHEMA, StoredTopic
-from streamgauge.storage.tables import AppendTable
+from streamgauge.sources.topics import ARRIVAL, StoredTopic
+from streamgauge.storage.folders import Folder, OwnFolder
+
+# Beside the ranges of a cut: for each partition, the last offset and the number of messages taken so far.
+_POSITIONS = "_positions.json"
+_LEAST_MESSAGES_PER_FILE = 1000
 
 
 class Relay:
-    """Copies `source` into the stored topic `topic`, one range of offsets at a time.
+    """Feeds the stored topic `topic` from `source`, one range of offsets at a time.
 
     A stream over a folder can only be limited by files, which it takes by their modification times.
-    A job that is run after each delivery instead gets bounded batches in ascending offsets, however
+    A job that catches up after each delivery instead gets bounded batches in ascending offsets, however
     the source is laid out. A new relay on the same `path` goes on after the last delivery.
 
-    Each delivery skips the row groups outside its range, so files sorted by offset are read about once.
+    All ranges are cut in one pass over the messages, after at most two over their offsets. A delivery is
+    then just the renaming of a folder.
     """
 
     def __init__(self, spark: SparkSession, source: StoredTopic, path: str):
         self._spark, self._source = spark, source
-        self._delivered = AppendTable(spark, path, MESSAGE_SCHEMA)
-        self.topic = StoredTopic(self._delivered.folder.create().path)
+        self._cuts, self._delivered = Folder(spark, path) / "cuts", (Folder(spark, path) / "topic").create()
+        # Spark puts up with a folder that vanishes while it is listed only if a pattern named that folder.
+        self.topic = StoredTopic(f"{self._delivered.path}/*")
 
     def deliveries(self, max_messages: int, at_least: int = 1) -> Iterator[None]:
-        """Deliver what is new, pausing after each of `at_least` or more ranges of up to about `max_messages`."""
-        is_new, messages = self._is_new(), self._source.read(self._spark)
-        pending = self._source.scan(self._spark).where(is_new)
-        ranges = max(at_least, math.ceil(pending.count() / max_messages))
-        shares = [number / ranges for number in range(1, ranges)]
-        cuts = pending.agg(F.percentile_approx("msg_offset", shares, 100 * ranges)).first()[0] if shares else None
-        bounds = [None, *(cuts or [0] * len(shares)), None]
-        first = max(self._delivered.batches(), default=-1) + 1
-        for number, (low, high) in enumerate(zip(bounds, bounds[1:]), first):
-            above = is_new if low is None else is_new & (F.col("msg_offset") > low)
-            in_range = above if high is None else above & (F.col("msg_offset") <= high)
-            self._delivered.append(messages.where(in_range), number)
-            yield
-
-    def _is_new(self) -> Column:
-        """Whether a message lies beyond what its partition has delivered. Fails if a new one lies before that."""
-        if not self._delivered.batches():
-            return F.lit(True)
-        partitions = self._delivered.read().groupBy("msg_partition").agg(F.max("msg_offset"), F.count("*")).collect()
-        positions = F.create_map(*(F.lit(value).cast("bigint") for row in partitions for value in row[:2]))
-        position = F.try_element_at(positions.cast("map<bigint,bigint>"), "msg_partition")
-        is_new = position.isNull() | (F.col("msg_offset") > position)
-        if self._source.scan(self._spark).where(~is_new).count() > sum(row[2] for row in partitions):
+        """Cut what is new into `at_least` or more ranges of up to about `max_messages`, and deliver one at each step.
+
+        Taking the next step tells the relay that the last range has been consumed, and its copy is removed.
+        Ranges that an interrupted run has left come first; their copies stay.
+        """
+        cuts = [self._cuts / name for name in sorted(self._cuts.names(), key=int)]
+        positions = json.loads((cuts[-1] / _POSITIONS).read_text()) if cuts else []
+        if cut := self._cut(str(len(cuts)), positions, max_messages, at_least):
+            cuts.append(cut)
+        return self._deliver(cuts)
+
+    def _deliver(self, cuts: list[Folder]) -> Iterator[None]:
+        for number, cut in enumerate(cuts):
+            for place in sorted(int(name.partition("=")[2]) for name in cut.names()):
+                delivered = (cut / f"range={place}").move_to(self._delivered / f"{number}-{place}")
+                yield
+                if isinstance(delivered, OwnFolder):
+                    delivered.remove()
+
+    def _cut(self, name: str, positions: list[list[int]], max_messages: int, at_least: int) -> OwnFolder | None:
+        """Copy the messages beyond `positions`, if there are any, into one folder per range."""
+        messages, is_new = self._source.scan(self._spark), _is_beyond(positions)
+        totals = F.max("msg_offset"), F.count("*").alias("held"), F.count_if(is_new).alias("new")
+        partitions = messages.groupBy("msg_partition").agg(*totals).collect()
+        taken = {partition: count for partition, _, count in positions}
+        if any(row.held - row.new > taken.get(row.msg_partition, 0) for row in partitions):
             raise ValueError(f"{self._source.path} has gained messages below the offsets already delivered")
-        return is_new
+        if not (new := sum(row.new for row in partitions)):
+            return None
+
+        ranges = max(at_least, math.ceil(new / max_messages))
+        files = min(self._spark.sparkContext.defaultParallelism, math.ceil(new / ranges / _LEAST_MESSAGES_PER_FILE))
+        file = F.col("range") * files + F.pmod(F.hash(*ARRIVAL), F.lit(files))
+        greatest = max(row[1] for row in partitions)
+        dealt = _with_range(messages.where(is_new), ranges, greatest).repartitionById(ranges * files, file)
+        reached = {row[0]: row[:3] for row in [*positions, *(row for row in partitions if row.new)]}
+
+        def write(path: str) -> None:
+            dealt.write.partitionBy("range").parquet(path)
+            (Folder(self._spark, path) / _POSITIONS).write_text(json.dumps(list(reached.values())))
+
+        return self._cuts.publish(name, write)
+
+
+def _is_beyond(positions: list[list[int]]) -> Column:
+    """Whether a message lies after the last offset that was taken from its partition."""
+    offsets = json.dumps({partition: offset for partition, offset, _ in positions})
+    last = F.try_element_at(F.from_json(F.lit(offsets), "map<string,bigint>"), F.col("msg_partition").cast("string"))
+    return F.coalesce(F.col("msg_offset") > last, F.lit(True))
+
+
+def _with_range(messages: DataFrame, ranges: int, greatest: int) -> DataFrame:
+    """Add `range`, which numbers stretches of offsets that hold about equally many messages."""
+    # Percentiles are taken in doubles, which can't tell very large offsets apart but can their differences.
+    offset, shares = F.col("msg_offset") - greatest, [number / ranges for number in range(1, ranges)]
+    ends = messages.agg(F.percentile_approx(offset, shares, 100 * ranges)).first()[0] if shares else []
+    listed, found = F.from_json(F.lit(json.dumps(ends)), "array<bigint>"), messages.withColumn("range", F.lit(0))
+    # A binary search for the number of ranges that end before the message.
+    for power in reversed(range(len(ends).bit_length())):
+        further = F.col("range") + (1 << power)
+        passed = F.get(listed, further - 1) < offset
+        found = found.withColumn("range", F.when(passed, further).otherwise(F.col("range")))
+    return found

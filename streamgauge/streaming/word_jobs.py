@@ -69,11 +69,17 @@ def count_stored_words(
 ) -> None:
     """Run the word count over a stored topic in batches of about `max_messages`, with the same lines for any limit.
 
-    A later run on the same `checkpoint` takes the messages that have been added since.
+    One query serves all batches. A later run on the same `checkpoint` takes the messages that have been added since.
     """
     relay = Relay(spark, topic, f"{checkpoint}/{_RELAY}")
-    for _ in relay.deliveries(max_messages):
-        start_word_count(relay.topic.stream(spark), Run(checkpoint), console, initial_totals).wait()
+    deliveries = relay.deliveries(max_messages)
+    job = start_word_count(relay.topic.stream(spark), Run(checkpoint, "0 seconds"), console, initial_totals)
+    try:
+        job.catch_up()
+        for _ in deliveries:
+            job.catch_up()
+    finally:
+        job.stop()
 
 
 def saved_totals(spark: SparkSession, run: Run) -> DataFrame:
