@@ -4,33 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.operators import decoding, repairs
+from streamgauge.operators.decoding import REJECTS_SCHEMA
 from streamgauge.sources.topics import ARRIVAL
-from streamgauge.storage.tables import BATCH, AppendTable, SnapshotTable
-
-_MESSAGE = "msg_offset BIGINT, msg_partition BIGINT, record_ms BIGINT"
-READINGS_SCHEMA = f"{_MESSAGE}, payload_ms BIGINT, device_id BIGINT, temperature DOUBLE, humidity DOUBLE"
-QUARANTINE_SCHEMA = f"{_MESSAGE}, reason STRING, raw_value BINARY"
+from streamgauge.storage.tables import BATCH, AppendTable
 
+READINGS_SCHEMA = (
+    "msg_offset BIGINT, msg_partition BIGINT, record_ms BIGINT, "
+    "payload_ms BIGINT, device_id BIGINT, temperature DOUBLE, humidity DOUBLE"
+)
 READING_COLUMNS = tuple(field.split()[0] for field in READINGS_SCHEMA.split(","))
 
+# Hidden in the quarantine: for each redrive, the batches that it has replaced.
+_REDRIVEN = "_redriven"
+
 
 class Landing:
     """A table of readings and a quarantine, with every message in exactly one of them.
 
     The ingest numbers its batches from 0 up and the redrives theirs from -1 down, so both can go on
-    side by side.
+    side by side. Any Parquet reader can read both folders. Only while a redrive is under way, or after
+    one was interrupted, does it take `quarantine` to see each message once.
     """
 
     def __init__(self, spark: SparkSession, readings_table: str, quarantine_table: str):
         self._readings = AppendTable(spark, readings_table, READINGS_SCHEMA)
-        self._rejects = AppendTable(spark, quarantine_table, QUARANTINE_SCHEMA)
-        # What a redrive left of the rejects, numbered by the last batch of them that it saw.
-        self._left = SnapshotTable(spark, f"{self._rejects.folder.path}/_redriven/left", QUARANTINE_SCHEMA)
+        self._rejects = AppendTable(spark, quarantine_table, REJECTS_SCHEMA)
 
     def land(self, decoded: DataFrame, batch_id: int) -> None:
-        """Store one batch of decoded messages."""
+        """Store one batch of decoded messages. A repeated batch adds nothing, even if it was redriven meanwhile."""
         self._readings.append(decoding.accepted(decoded).select(*READING_COLUMNS), batch_id)
-        self._rejects.append(decoding.rejected(decoded), batch_id)
+        name = f"{BATCH}={batch_id}"
+        if not any(map(self._rejects.folder.holds, (name, f"{_REDRIVEN}/*/{name}"))):
+            self._rejects.append(decoding.rejected(decoded), batch_id)
 
     def readings(self) -> DataFrame:
         return self._readings.read().drop(BATCH)
@@ -39,13 +44,10 @@ class Landing:
         """The readings that came out of the quarantine."""
         return self._readings.read().where(F.col(BATCH) < 0).drop(BATCH)
 
-    def quarantine(self, up_to: int | None = None) -> DataFrame:
-        """The messages that are in quarantine now, or those of them that the batches `up_to` that one brought."""
-        redriven = max(self._left.batches(), default=-1)
-        since = self._rejects.read().where(F.col(BATCH) > redriven)
-        since = since if up_to is None else since.where(F.col(BATCH) <= up_to)
-        held = self._left.read().unionByName(since.drop(BATCH))
-        return held.join(self.recovered(), list(ARRIVAL), "left_anti") if self._last_redrive() else held
+    def quarantine(self) -> DataFrame:
+        """The messages that are in quarantine now."""
+        held, redrive = self._rejects.read(), self._unfinished_redrive()
+        return self._left_by(redrive, held) if redrive else held.drop(BATCH)
 
     def redrive(self) -> None:
         """Move the quarantined messages that can be repaired into the readings, and rewrite the quarantine.
@@ -53,11 +55,40 @@ class Landing:
         The first of the two writes decides: from then on those messages no longer count as quarantined.
         So a redrive may be interrupted or repeated at any point, though two must not run at once.
         """
-        if not (batches := self._rejects.batches()):
+        self._finish_redrive()
+        if self._rejects.batches():
+            self._readings.append(repairs.repaired_readings(self.quarantine()), self._last_redrive() - 1)
+            self._finish_redrive()
+
+    def _finish_redrive(self) -> None:
+        """Put one batch of the remaining rejects in the place of all batches of the quarantine."""
+        if not (redrive := self._unfinished_redrive()):
             return
-        self._readings.append(repairs.repaired_readings(self.quarantine(batches[-1])), self._last_redrive() - 1)
-        self._left.replace(self.quarantine(batches[-1]), batches[-1])
+        folder, batches, replaced = self._rejects.folder, self._rejects.batches(), self._replaced_by(redrive)
+        # The ingest may add batches meanwhile; those stay as they are.
+        held = self._rejects.read().where(F.col(BATCH) <= max(batches + replaced.batches()))
+
+        def write_and_make_room(path: str) -> None:
+            self._left_by(redrive, held).write.parquet(path)
+            for name in (f"{BATCH}={number}" for number in batches):
+                (folder / name).move_to(replaced.folder.create() / name)
+
+        folder.publish(f"{BATCH}={redrive}", write_and_make_room)
+
+    def _left_by(self, redrive: int, held: DataFrame) -> DataFrame:
+        """The `held` rejects and those that an unfinished redrive has hidden, without those that it recovered."""
+        moved = self._readings.read().where(F.col(BATCH) == redrive)
+        return held.unionByName(self._replaced_by(redrive).read()).join(moved, list(ARRIVAL), "left_anti").drop(BATCH)
+
+    def _replaced_by(self, redrive: int) -> AppendTable:
+        folder = self._rejects.folder / _REDRIVEN / str(-redrive)
+        return AppendTable(folder.spark, folder.path, REJECTS_SCHEMA)
 
     def _last_redrive(self) -> int:
         """The number of the latest redrive, or 0 if there has been none."""
         return min([0, *self._readings.batches()])
+
+    def _unfinished_redrive(self) -> int:
+        """The number of a redrive that has stored its readings but not yet rewritten the quarantine, or 0."""
+        redrive = self._last_redrive()
+        return 0 if self._rejects.folder.holds(f"{BATCH}={redrive}") else redrive

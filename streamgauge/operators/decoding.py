@@ -22,6 +22,7 @@ MALFORMED_JSON = "malformed_json"
 MISSING_FIELD = "missing_field"
 TIMESTAMP_OUT_OF_RANGE = "timestamp_out_of_range"
 REASONS = (MALFORMED_JSON, MISSING_FIELD, TIMESTAMP_OUT_OF_RANGE)
+REJECTS_SCHEMA = "msg_offset BIGINT, msg_partition BIGINT, record_ms BIGINT, reason STRING, raw_value BINARY"
 
 # Most messages are these four keys, in order, with plain numbers. Cutting them at the commas is
 # several times faster than parsing them; every other message goes to the JSON parser. A time of up

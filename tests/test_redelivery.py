@@ -3,14 +3,16 @@
 import math
 
 import pytest
+from pyspark.sql import DataFrame
 
 from streamgauge import batch, cli
 from streamgauge.landing import Landing
 from streamgauge.operators import decoding
 from streamgauge.operators.decoding import Clock
+from streamgauge.storage.folders import Folder
 from streamgauge.storage.tables import SnapshotTable
 from streamgauge.streaming import device_jobs
-from tests.building import READINGS, T0, reading, rows_of, table
+from tests.building import READINGS, T0, messages, reading, rows_of, table
 
 REPAIRABLE = {
     '{"DEVICEID":1,"deviceid":"2.9","temperature":3,"Temperature":9,"humidity":null,"TimeStamp":7}': (2, 3.0, 0.0, 7),
@@ -41,7 +43,8 @@ def test_republishing_adds_each_reading_once_and_jobs_can_read_the_topic(spark,
     assert rows_of(landed, "msg_offset", "outcome") == [(0, "stored"), (1, "missing_field"), (2, "stored")]
 
 
-def test_an_interrupted_or_repeated_redrive_moves_each_message_once(spark, bench, monkeypatch):
+@pytest.mark.parametrize("failing_move", ["_redriven/1/batch=0", "_redriven/1/batch=1", "quarantine/batch=-1"])
+def test_an_interrupted_or_repeated_redrive_moves_each_message_once(spark, bench, monkeypatch, failing_move):
     paths = bench.path("readings"), bench.path("quarantine")
     tables = Landing(spark, *paths)
 
@@ -49,24 +52,37 @@ def test_an_interrupted_or_repeated_redrive_moves_each_message_once(spark, bench
         bench.send(*((0, value) for value in values))
         device_jobs.start_ingest(bench.stream(), bench.once, *paths).wait()
 
-    def offsets() -> list[list[int]]:
-        return [
-            [offset for (offset,) in rows_of(rows, "msg_offset")] for rows in (tables.readings(), tables.quarantine())
-        ]
+    def offsets(*both: DataFrame) -> list[list[int]]:
+        both = both or (tables.readings(), tables.quarantine())
+        return [[offset for (offset,) in rows_of(rows, "msg_offset")] for rows in both]
 
-    def outage(*arguments) -> None:
-        raise OSError("made-up outage")
+    def outage(source: Folder, target: Folder, move_to=Folder.move_to) -> Folder:
+        if target.path.endswith(failing_move):
+            raise OSError("made-up outage")
+        return move_to(source, target)
 
-    ingest(*REPAIRABLE, *BEYOND_REPAIR, reading(0)[1])
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(SnapshotTable, "replace", outage)
+    ingest(*REPAIRABLE, BEYOND_REPAIR[0])
+    ingest(*BEYOND_REPAIR[1:], reading(0)[1])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr(Folder, "move_to", outage)
         tables.redrive()
     assert offsets() == [[0, 1, 2, 3, 9], [4, 5, 6, 7, 8]]
     tables.redrive()
+    assert offsets(*map(spark.read.parquet, paths)) == offsets() == [[0, 1, 2, 3, 9], [4, 5, 6, 7, 8]]
+    assert "Join" not in tables.quarantine()._jdf.queryExecution().optimizedPlan().toString()
     recovered = rows_of(tables.recovered(), "msg_offset", "device_id", "temperature", "humidity", "payload_ms")
     assert [row[1:] for row in recovered] == list(REPAIRABLE.values())
 
     ingest(next(iter(REPAIRABLE)), "{bad")
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     cli.main(["redrive", "--table", paths[0], "--quarantine", paths[1]])
-    assert offsets() == [[0, 1, 2, 3, 9, 10], [4, 5, 6, 7, 8, 11]]
+    assert offsets(*map(spark.read.parquet, paths)) == offsets() == [[0, 1, 2, 3, 9, 10], [4, 5, 6, 7, 8, 11]]
+
+
+def test_a_batch_that_is_repeated_after_its_redrive_is_not_quarantined_again(spark, bench):
+    tables = Landing(spark, bench.path("readings"), bench.path("quarantine"))
+    decoded = decoding.decode(messages(spark, [next(iter(REPAIRABLE)), "{bad"]), Clock.PAYLOAD)
+    tables.land(decoded, 0)
+    tables.redrive()
+    tables.land(decoded, 0)
+    assert [rows_of(rows, "msg_offset") for rows in (tables.readings(), tables.quarantine())] == [[(0,)], [(1,)]]
