@@ -1,6 +1,8 @@
 """Plans that rehearse stops, failures and late deliveries on a stored topic, as one would before an upgrade."""
 
+import logging
 from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,9 @@ from streamgauge.sources.dataset import Dataset
 from streamgauge.sources.topics import ARRIVAL, StoredTopic
 from streamgauge.storage.tables import BATCH
 from streamgauge.streaming import device_jobs, rollup_jobs, word_jobs
+from streamgauge.streaming.runner import wait_for_all
+
+log = logging.getLogger(__name__)
 
 
 class ConsoleOutage(RuntimeError):
@@ -72,6 +77,41 @@ def payload_time_rollup_job_restart(spark: SparkSession, sf_dir: str) -> DataFra
     return topic.read().selectExpr(*WINDOW_KEY, f"if({BATCH} <= {last_batches[0]}, 1, 2) AS run_no", *LISTS, *AVERAGES)
 
 
+def _added(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows in those files of an output that an earlier read of it didn't find."""
+    file = F.col("_metadata.file_path").alias("_file")
+    if not before.inputFiles():
+        return after
+    return after.select("*", file).join(before.select(file).distinct(), "_file", "anti").drop("_file")
+
+
+def rollup_quarantine_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stop and resume both rollups, each with a quarantine fed by the same read; returns what each run delivered."""
+    work = Workspace(spark, "quarantines")
+    topic, console = work.stand_in("topic", TEXT), work.stand_in("console", TEXT)
+    quarantines = {name: work.path(f"{name}_quarantine") for name in ("record_time", "payload_time")}
+    lines, rejects = ({name: [] for name in quarantines} for _ in range(2))
+    for stream in _two_runs(work, Dataset(spark, sf_dir).messages("sensor_messages")):
+        by_record, by_payload = quarantines.values()
+        jobs = (
+            rollup_jobs.start_record_time_rollup(stream, work.run(), work.path("files"), by_record),
+            rollup_jobs.start_payload_time_rollup(stream, work.run(), topic.append, console.append, by_payload),
+        )
+        wait_for_all(jobs)
+        for (name, path), job, delivered in zip(quarantines.items(), jobs, (jobs[0].read(), console.read())):
+            log.info("the %s rollup has rejected and quarantined %d messages in this run", name, job.rejected())
+            lines[name].append(delivered)
+            rejects[name].append(rollup_jobs.quarantine_table(spark, path).read())
+
+    parts = (
+        rows.selectExpr(f"'{name}' AS job", f"{run_no} AS run_no", *columns)
+        for reads, columns in ((lines, ["value AS line"]), (rejects, [*ARRIVAL, "reason", "raw_value"]))
+        for name, (at_stop, at_end) in reads.items()
+        for run_no, rows in ((1, at_stop), (2, _added(at_stop, at_end)))
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def payload_time_rollup_crash_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fail the payload-time rollup between its two outputs and restart it; returns the rollups in each output."""
     work = Workspace(spark, "crash-recovery")

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.times import DAY, SECOND
+from streamgauge.functions.values import computed_once
 from streamgauge.operators import decoding
+from streamgauge.operators.rollups import MEASURES
 from streamgauge.operators.windowing import Windowing
+from streamgauge.sources.topics import ARRIVAL
 from streamgauge.streaming.counts import DECODING_METRICS
 
 _DAYS_IN_400_YEARS = 146_097
@@ -52,3 +55,32 @@ def device_windows(
 ) -> DataFrame:
     """Aggregate per device and window. In append mode a window comes out once, when it closes."""
     return with_window_bounds(readings.groupBy("device_id", window(size_seconds, slide_seconds)).agg(*aggregates))
+
+
+def windows_and_rejects(messages: DataFrame, windowing: Windowing, *aggregates: Column) -> tuple[DataFrame, DataFrame]:
+    """The `device_windows` of a stream's readings, and its `decoding.rejected` messages, from one read of it.
+
+    Both come out of the same shuffle, which Spark runs once if they are delivered by one query. It is the
+    shuffle that the state needs anyway. Rejects pass it under a made-up device each, so they spread evenly,
+    and then go by the state: they come out with their batch, whatever the watermark is.
+
+    In that query the windows must come first. The second stream only refers to the first one's shuffle, and
+    Spark doesn't look for a watermark behind such a reference.
+    """
+    is_reject = F.col("reason").isNotNull()
+    # Where the watermark starts. A reject that tells no time gets this one, which moves no clock.
+    decoded = decoding.decode(messages, windowing.clock).fillna({"event_ms": -_SHIFT_MS})
+    counted = with_watermark(decoded, windowing.delay_seconds).observe(DECODING_METRICS, *decoding.reject_counts())
+    dealt = counted.select(
+        F.when(is_reject, F.xxhash64(*ARRIVAL)).otherwise(F.col("device_id")).alias("device_id"),
+        window(windowing.size_seconds),
+        *ARRIVAL,
+        *MEASURES,
+        "record_ms",
+        "reason",
+        F.when(is_reject, F.col("msg_value")).alias("msg_value"),
+    ).repartition("device_id", "window")
+    # Otherwise Spark would push each side's filter and columns below the shuffle, and so make two of it.
+    shared = dealt.select("device_id", "window", computed_once(**{name: F.col(name) for name in dealt.columns[2:]}))
+    windows = shared.where(~is_reject).groupBy("device_id", "window").agg(*aggregates)
+    return with_window_bounds(windows), decoding.rejected(shared)

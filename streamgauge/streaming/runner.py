@@ -6,9 +6,11 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamgauge.session import default_settings, shuffle_partitions
@@ -130,18 +132,33 @@ class Run:
 
     def deliver(self, name: str, rows: DataFrame, *outputs: Output, mode: str = "append") -> StreamingQuery:
         """Start a query that computes each batch of `rows` once and hands it to every output in turn."""
+        return self.deliver_together(name, [(rows, outputs)], mode)
+
+    def deliver_together(
+        self, name: str, streams: Sequence[tuple[DataFrame, Sequence[Output]]], mode: str = "append"
+    ) -> StreamingQuery:
+        """As `deliver`, for several streams that each have their own outputs and columns.
+
+        They run as one query, so streams from the same source share its read positions, and a batch is
+        finished only when all outputs have it. An output isn't called for a batch that has no rows for it.
+        """
+        numbered = (rows.withColumn("_stream", F.lit(number)) for number, (rows, _) in enumerate(streams))
+        belongs = [F.col("_stream") == number for number in range(len(streams))]
 
         def deliver_batch(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
                 # Counting also advances the query's state when an output skips a batch that it already has.
-                if count := batch.count():
-                    for output in outputs:
-                        output(batch.coalesce(math.ceil(count / _LEAST_ROWS_PER_TASK)), batch_id)
+                (counts,) = batch.agg(*map(F.count_if, belongs)).collect()
+                for (rows, outputs), is_own, count in zip(streams, belongs, counts):
+                    for output in outputs if count else ():
+                        own = batch.where(is_own).select(*rows.columns)
+                        output(own.coalesce(math.ceil(count / _LEAST_ROWS_PER_TASK)), batch_id)
             finally:
                 batch.unpersist()
 
-        return self.for_each_batch(name, rows, deliver_batch, mode)
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+        return self.for_each_batch(name, together, deliver_batch, mode)
 
     def append(self, name: str, rows: DataFrame, path: str) -> Job:
         """Start a job that appends `rows` to a Parquet table, exactly once."""
