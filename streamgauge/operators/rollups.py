@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.times import epoch_millis, window_start
-from streamgauge.functions.values import list_sum
+from streamgauge.functions.values import computed_once, list_sum
+from streamgauge.operators.table_functions import TableFunction
 from streamgauge.sources.topics import ARRIVAL
 
 DEVICE = ("device_id",)
@@ -20,9 +21,9 @@ WINDOW_KEY = ("device_id", "window_start_ms")
 LISTS = ("reading_count", "temperature_list", "humidity_list")
 AVERAGES = ("avg_temperature", "avg_humidity")
 
-WindowFunction = Callable[[Column, Column, Column], Column]
+WindowFunction = Callable[[Column, Column, Column], Column] | TableFunction
 """Takes the key, the window (`start_ms`, `end_ms`) and the array of its readings in arrival order.
-Returns an array of structs, each of which becomes a row. Logic that expressions can't state may be a Python UDF."""
+Returns an array of structs, each of which becomes a row. Logic that expressions can't state is a `TableFunction`."""
 
 
 def collected(order: Sequence[str], values: Sequence[str], latest_first: bool = True, distinct: bool = False) -> Column:
@@ -88,6 +89,8 @@ def rollup_events(
 
 def call_window_function(windows: DataFrame, function: WindowFunction, key: str = "device_id") -> DataFrame:
     """The rows that `function` returns for each window's `readings`, beside the key and window start."""
+    if isinstance(function, TableFunction):
+        return function.over_arrays(windows, key)
     window = F.expr("named_struct('start_ms', window_start_ms, 'end_ms', window_end_ms)")
     return windows.select(key, "window_start_ms", F.inline(function(F.col(key), window, F.col("readings"))))
 
@@ -103,7 +106,15 @@ def apply_window_function(
 ) -> DataFrame:
     """Call `function` once per key and window of `event_ms`, with the columns `order` and `values` of its rows.
 
-    With `distinct`, rows that are equal in those columns are passed once.
+    With `distinct`, rows that are equal in those columns are passed once. Spark sorts the rows for a
+    `TableFunction`, on disk if need be, and never gathers them into an array.
     """
+    if isinstance(function, TableFunction):
+        group, columns = [key, "window_start_ms"], [*order, *values]
+        windowed = rows.withColumn("window_start_ms", window_start("event_ms", size_ms))
+        # Were the key folded into a constant, Spark would sort once more for the groups, by the key alone.
+        dealt = windowed.select(computed_once(**{name: F.col(name) for name in group + columns})).repartition(*group)
+        in_order = (dealt.distinct() if distinct else dealt).sortWithinPartitions(*group, *columns)
+        return function.over_groups(in_order, key, columns, size_ms)
     windows = gather(rows, size_ms, [key], collected(order, values, latest_first=False, distinct=distinct))
     return call_window_function(windows, function, key)

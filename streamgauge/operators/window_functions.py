@@ -1,10 +1,18 @@
 """Ready-made whole-window functions; see `rollups.WindowFunction`."""
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from streamgauge.functions.values import let, lower_median
 from streamgauge.operators.rollups import WindowFunction
+from streamgauge.operators.table_functions import Bounds, TableFunction
+
+# How many finished rows a function that works in pieces gathers before it hands them over.
+_ROWS_HELD = 1000
 
 
 def temperature_summary(device: Column, window: Column, readings: Column) -> Column:
@@ -38,3 +46,34 @@ def temperature_spikes(tolerance: float = 5.0, min_readings: int = 3) -> WindowF
         return F.when(count >= min_readings, let(lower_median(readings["temperature"]), far_from))
 
     return spikes
+
+
+def changed_readings(temperature_step: float = 0.5, humidity_step: float = 2.0) -> TableFunction:
+    """A window's first reading, and each that is more than a step from the last one kept in either measure.
+
+    `covered_count` is the kept reading and those dropped after it. Readings with a NaN or infinite measure
+    are ignored. Each decision depends on the one before, so this is a loop; it remembers a single reading.
+    """
+
+    def thin(device: int, window: Bounds, pieces: Iterator[pa.Table]) -> Iterator[list[dict]]:
+        kept: list[dict] = []
+        for piece in pieces:
+            columns = (piece[name].to_numpy().tolist() for name in ("reading_id", "temperature", "humidity"))
+            for reading_id, temperature, humidity in zip(*columns):
+                if not (math.isfinite(temperature) and math.isfinite(humidity)):
+                    continue
+                if (
+                    not kept
+                    or abs(temperature - kept[-1]["temperature"]) > temperature_step
+                    or abs(humidity - kept[-1]["humidity"]) > humidity_step
+                ):
+                    reading = {"reading_id": reading_id, "temperature": temperature, "humidity": humidity}
+                    kept.append(reading | {"covered_count": 0})
+                kept[-1]["covered_count"] += 1
+            if len(kept) > _ROWS_HELD:
+                yield kept[:-1]
+                kept = kept[-1:]
+        yield kept
+
+    schema = "reading_id BIGINT, temperature DOUBLE, humidity DOUBLE, covered_count BIGINT"
+    return TableFunction(thin, schema, in_pieces=True)
