@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from streamgauge.functions import formats
-from streamgauge.functions.times import MINUTE
+from streamgauge.functions.times import HOUR, MINUTE
 from streamgauge.functions.values import is_finite
+from streamgauge.line_archive import LineArchive, refusal
 from streamgauge.operators import decoding, legacy, models, replay, rollups, series, words
 from streamgauge.operators.decoding import Clock
 from streamgauge.operators.ordered import Slices, running_count
-from streamgauge.operators.rollups import AVERAGES, LISTS, MEASURES, WINDOW_KEY
+from streamgauge.operators.rollups import AVERAGES, LISTS, MEASURES, WINDOW_KEY, WindowFunction
 from streamgauge.operators.windowing import PAYLOAD_TIME, Windowing
 from streamgauge.session import default_settings
 from streamgauge.sinks.outputs import Output
@@ -119,6 +120,29 @@ def condense_archive(readings: DataFrame, table: str) -> DataFrame:
     return store(series.at_resolutions(series.usable(readings)), table, partition_by=["resolution"])
 
 
+def apply_to_archive(readings: DataFrame, table: str, function: WindowFunction, size_ms: int = HOUR) -> DataFrame:
+    """Store the rows that `function` returns for each device and window of the archive's device time.
+
+    It gets `reading_id`, `event_ms` and both measures of each reading once, in the order of their ids.
+    Readings without a device time are in no window.
+    """
+    timed, values = readings.where("event_ms IS NOT NULL"), ["event_ms", *MEASURES]
+    rows = rollups.apply_window_function(timed, size_ms, function, order=["reading_id"], values=values, distinct=True)
+    return store(rows, table)
+
+
+def compact_rollup_files(lines: DataFrame, archive: LineArchive, quarantine: str) -> DataFrame:
+    """Merge many small text files into a few per hour in `archive`, losing and doubling no line.
+
+    `lines` has the `file_path`, `line_no` and `line_text` of all files of the hours to merge. A line that lies
+    in no hour's folder, or holds a line break, goes to `quarantine` with that reason. Returns the archive's lines.
+    """
+    judged = lines.select("file_path", "line_no", "line_text", refusal().alias("reason"))
+    store(judged.where("reason IS NOT NULL"), quarantine)
+    archive.replace_hours(judged.where("reason IS NULL"))
+    return archive.read()
+
+
 def count_corpus(documents: DataFrame, table: str) -> DataFrame:
     """Store the word totals of the column `text`, counted by the rules of the streaming job."""
     return store(words.word_totals(documents, F.col("text")), table)

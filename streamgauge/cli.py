@@ -8,14 +8,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgauge import batch
+from streamgauge.functions.times import HOUR, SECOND
 from streamgauge.landing import Landing
+from streamgauge.line_archive import LineArchive
 from streamgauge.operators import decoding
 from streamgauge.operators.decoding import Clock
 from streamgauge.operators.rollups import WINDOW_KEY
+from streamgauge.operators.window_functions import changed_readings
 from streamgauge.operators.windowing import PAYLOAD_TIME, RECORD_TIME, Windowing
 from streamgauge.plans import catalog
 from streamgauge.session import build_session
 from streamgauge.sinks.outputs import ConsoleOutput, KafkaOutput, Output
+from streamgauge.sources.dataset import archived_readings
+from streamgauge.sources.text_files import read_lines
 from streamgauge.sources.topics import KafkaTopic, StoredTopic, Topic
 from streamgauge.storage.tables import AppendTable, SnapshotTable
 from streamgauge.streaming import device_jobs, rollup_jobs, word_jobs
@@ -153,6 +158,18 @@ def _republish_archive(spark: SparkSession, arguments: Arguments) -> None:
     batch.republish_archive(spark.read.parquet(arguments.archive), arguments.output, arguments.quarantine)
 
 
+def _thin_readings(spark: SparkSession, arguments: Arguments) -> None:
+    """Thin an archive to the readings at which a measure really changed."""
+    readings, size_ms = archived_readings(spark, arguments.archive), arguments.window_seconds * SECOND
+    function = changed_readings(arguments.temperature_step, arguments.humidity_step)
+    batch.apply_to_archive(readings, arguments.table, function, size_ms)
+
+
+def _compact_files(spark: SparkSession, arguments: Arguments) -> None:
+    lines = read_lines(spark, arguments.files) if arguments.files else spark.read.parquet(arguments.lines)
+    batch.compact_rollup_files(lines, LineArchive(spark, arguments.output), arguments.quarantine)
+
+
 def _table_job(spark: SparkSession, arguments: Arguments) -> None:
     TABLE_JOBS[arguments.command](_messages(spark, arguments), _run(arguments), arguments.table).wait()
 
@@ -281,6 +298,18 @@ def _parser() -> Options:
     options.add_argument("--archive", required=True, help="Parquet table of archived readings")
     options.add_argument("--output", required=True, help="folder of the stored topic to write")
 
+    options = command("thin-readings", _thin_readings, _thin_readings, _to_table)
+    options.add_argument("--archive", required=True, help="Parquet table of archived readings")
+    options.add_argument("--window-seconds", type=int, default=HOUR // SECOND, help="default: %(default)s")
+    options.add_argument("--temperature-step", type=float, default=0.5, help="default: %(default)s")
+    options.add_argument("--humidity-step", type=float, default=2.0, help="default: %(default)s")
+
+    options = command("compact-files", _compact_files, batch.compact_rollup_files, _to_quarantine)
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="folder of hourly text files, of which the finished ones are read")
+    source.add_argument("--lines", help="Parquet table with the file_path, line_no and line_text of any files")
+    options.add_argument("--output", required=True, help="folder of the archive, apart from the input")
+
     groups = _input_options, _to_topic, _to_quarantine
     command("convert-legacy-topic", _convert_legacy_topic, batch.convert_legacy_topic, *groups)
 
@@ -307,6 +336,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     if arguments.command == "word-count" and _is_folder(arguments.topic_in) and arguments.max_per_batch:
         if not arguments.once:
             parser.error("--max-per-batch on a stored topic needs --once")
+    if arguments.command == "compact-files" and arguments.output.rstrip("/") == (arguments.files or "").rstrip("/"):
+        parser.error("--output must be another folder than --files")
     topics = (getattr(arguments, role, None) for role in ("topic_in", "topic_out", "text_topic"))
     if any(topic and not _is_folder(topic) for topic in topics):
         if not arguments.brokers:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from streamgauge import batch
 from streamgauge.functions import formats
-from streamgauge.functions.times import DAY, MINUTE, SECOND
+from streamgauge.functions.times import DAY, HOUR, MINUTE, SECOND
 from streamgauge.operators import baselines, rollups, series
 from streamgauge.operators.rollups import WINDOW_KEY
-from streamgauge.operators.window_functions import temperature_spikes
+from streamgauge.operators.window_functions import changed_readings, temperature_spikes
 from streamgauge.operators.windowing import PAYLOAD_TIME
 from streamgauge.plans.streams import KEYED_TEXT
 from streamgauge.plans.workspace import Workspace
@@ -55,6 +55,13 @@ def window_function_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spikes.select("reading_id", *WINDOW_KEY, "temperature", "median_temperature", "reading_count")
 
 
+def thinned_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Thin each device's hours to the readings at which a measure really changed, as a caller's Python code."""
+    table = Workspace(spark, "thinned").path()
+    kept = batch.apply_to_archive(_archive(spark, sf_dir), table, changed_readings(), size_ms=HOUR)
+    return kept.select("reading_id", *WINDOW_KEY, *rollups.MEASURES, "covered_count")
+
+
 def multi_resolution_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Condense the archive into minute, hour and day rollups for long-term storage."""
     return batch.condense_archive(_archive(spark, sf_dir), Workspace(spark, "resolutions").path())

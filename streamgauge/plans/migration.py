@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgauge import batch
+from streamgauge.line_archive import LineArchive
 from streamgauge.operators import legacy
 from streamgauge.operators.rollups import LISTS
 from streamgauge.plans.workspace import Workspace
@@ -21,6 +22,13 @@ def parse_legacy_file_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lines.select("file_path", "line_no", "bucket", "status", "device_id", *LISTS)
 
 
+def rollup_file_compaction_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the old text files, unfinished ones included, into a few per hour; returns the archive's lines."""
+    work = Workspace(spark, "compaction")
+    archive = LineArchive(spark, work.path("archive"))
+    return batch.compact_rollup_files(Dataset(spark, sf_dir).file_lines(), archive, work.path("quarantine"))
+
+
 def convert_legacy_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the old topic to valid JSON, quarantining damaged messages; returns every message with its status."""
     work = Workspace(spark, "legacy-messages")

@@ -19,6 +19,12 @@ _BATCH_BYTES_PER_CORE = 128 << 20
 _BATCH_MESSAGES_PER_CORE = 250_000
 
 
+def archived_readings(spark: SparkSession, path: str) -> DataFrame:
+    """An archive of decoded readings, with `event_ms` from the device's clock (null if it sent none)."""
+    archive = spark.read.schema(READINGS_SCHEMA).parquet(path)
+    return archive.withColumns({"event_ms": F.unix_millis("reading_time"), "record_ms": F.unix_millis("record_time")})
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The inputs of the ready-made plans, read with declared schemas."""
@@ -49,11 +55,7 @@ class Dataset:
         return _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
 
     def readings(self) -> DataFrame:
-        """The archive of decoded readings, with `event_ms` from the device's clock (null if it sent none)."""
-        archive = self.spark.read.schema(READINGS_SCHEMA).parquet(self.path("sensor_readings"))
-        return archive.withColumns(
-            {"event_ms": F.unix_millis("reading_time"), "record_ms": F.unix_millis("record_time")}
-        )
+        return archived_readings(self.spark, self.path("sensor_readings"))
 
     def file_lines(self) -> DataFrame:
         return self._spread("legacy_file_lines", FILE_LINES_SCHEMA, "hash(file_path, line_no)")
