@@ -5,6 +5,7 @@ and its likelihood is the sum over all of them, which the forward algorithm comp
 probabilities are learned by expectation-maximization over the same lattices.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,10 +25,8 @@ MAX_LANGUAGES = 500
 
 # The share of probability spread evenly over all pieces, so that no word is impossible.
 _SMOOTHING = 1e-3
-# Probabilities are multiplied by this for each byte. That changes no comparison, and keeps the
-# likelihood of a stretch of up to `_STRETCH_BYTES` within the range of a double.
-_SCALE = 1e4
-_STRETCH_BYTES = 64
+# The forward probabilities of a word are scaled up after so many bytes, long before they could underflow.
+_RESCALE_BYTES = 16
 # The most forward probabilities that a task holds at a time.
 _LATTICE_CELLS = 2_000_000
 _ROOT = 1
@@ -44,7 +43,7 @@ class Vocabulary:
         self.entries = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]])
         self.piece_at = np.full(len(nodes) + 1, -1)
         self.piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
-        self.sizes = np.array([len(piece) for piece in self.pieces])
+        self.longest = max(map(len, self.pieces))
 
     @classmethod
     def of_model(cls, path: str) -> "Vocabulary":
@@ -59,73 +58,75 @@ class Vocabulary:
         table[self.entries] = np.arange(_ROOT + 1, len(self.piece_at))
         return table
 
-    def scaled(self, probabilities: np.ndarray) -> np.ndarray:
-        return probabilities * _SCALE ** self.sizes[:, None].astype(float)
-
 
 class _Lattice:
-    """All segmentations of some words. A cell is a position in their bytes; a zero byte ends each stretch."""
+    """All segmentations of some words. A cell is a position in their bytes, each word between a space and a zero."""
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
         self.vocabulary = vocabulary
         data, offsets = batches.raw_bytes(words)
         data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
-        stretches = -(-np.diff(offsets) // _STRETCH_BYTES)
-        self.first_stretch = batches.offsets_of(stretches)[:-1]
-        self.word = np.repeat(np.arange(len(words)), stretches)
-        starts = offsets[self.word] + _STRETCH_BYTES * (np.arange(len(self.word)) - self.first_stretch[self.word])
-        self.lengths = np.minimum(offsets[self.word + 1] - starts, _STRETCH_BYTES)
-        self.data = np.insert(data, starts + self.lengths, 0)
-        self.starts = starts + np.arange(len(starts))
+        self.data, self.lengths = np.insert(data, offsets[1:], 0), np.diff(offsets)
+        self.starts = offsets[:-1] + np.arange(len(words))
         self.ends = self.starts + self.lengths
 
-    def edges(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Groups of (first cell, next cell, piece). All edges into a cell come before those out of it."""
+    def edges(self, backwards: bool = False) -> Iterator[np.ndarray]:
+        """For each depth into the words, the first cells, next cells and pieces of the edges that start there."""
         children, piece_at = self.vocabulary.children(), self.vocabulary.piece_at
-        for depth in range(self.lengths.max()):
-            cells = self.starts[self.lengths > depth] + depth
-            nodes, size = np.full(len(cells), _ROOT), 0
-            while len(cells):
-                nodes = children[nodes * 256 + self.data[cells + size]].astype(np.int64)
-                size += 1
-                alive = np.flatnonzero(nodes)
-                cells, nodes = cells[alive], nodes[alive]
-                whole = np.flatnonzero(piece_at[nodes] >= 0)
-                yield cells[whole], cells[whole] + size, piece_at[nodes[whole]]
-
-    def log_likelihoods(self, scaled: np.ndarray) -> np.ndarray:
-        """For each word and each column of `scaled` probabilities, the log of the sum over its segmentations."""
-        forward = np.zeros((len(self.data), scaled.shape[1]))
+        cells, nodes, found = np.arange(len(self.data)), _ROOT, []
+        while len(cells):
+            nodes = children[nodes * 256 + self.data[cells + len(found)].astype(np.int64)].astype(np.int64)
+            alive = np.flatnonzero(nodes)
+            cells, nodes = cells[alive], nodes[alive]
+            whole = np.flatnonzero(piece_at[nodes] >= 0)
+            found.append([cells[whole], cells[whole] + len(found) + 1, piece_at[nodes[whole]]])
+        edges = np.concatenate(found, axis=1)
+        depth_of_cell = np.arange(len(self.data)) - self.starts.repeat(self.lengths + 1)
+        depths = depth_of_cell.astype(np.min_scalar_type(self.lengths.max()))[edges[0]]
+        edges, bounds = edges.take(np.argsort(depths, kind="stable"), 1), batches.offsets_of(np.bincount(depths))
+        for one, other in itertools.pairwise(bounds[::-1] if backwards else bounds):
+            yield edges[:, min(one, other) : max(one, other)]
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """For each word and each column of `probabilities`, the log of the sum over its segmentations."""
+        forward = np.zeros((len(self.data), probabilities.shape[1]))
         forward[self.starts] = 1
+        logs, unfinished = np.zeros((len(self.starts), probabilities.shape[1])), np.arange(len(self.starts))
+        for depth, (source, target, piece) in enumerate(self.edges()):
+            if depth and depth % _RESCALE_BYTES == 0:
+                # Every path so far ends in one of the next few cells, so they can share any factor.
+                unfinished = unfinished[self.lengths[unfinished] > depth]
+                ahead = self.starts[unfinished] + depth + np.arange(self.vocabulary.longest)[:, None]
+                ahead = np.minimum(ahead, self.ends[unfinished])
+                largest = forward[ahead].max(axis=0)
+                forward[ahead] /= largest
+                logs[unfinished] += np.log(largest)
+            forward[target] = forward.take(target, 0) + forward.take(source, 0) * probabilities.take(piece, 0)
+        return logs + np.log(forward[self.ends])
+
+    def expected_counts(self, probabilities: np.ndarray, languages: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the words, which occur `weights` times in `languages`.
+
+        A word's occurrences flow back from its end, and divide among the edges into a cell by their likelihoods.
+        """
+        language, logs = languages.repeat(self.lengths + 1), np.log(probabilities)
+        forward, flow, counts = np.full(len(self.data), -np.inf), np.zeros(len(self.data)), np.zeros(logs.size)
+        forward[self.starts], flow[self.ends] = 0, weights
         for source, target, piece in self.edges():
-            forward[target] = forward.take(target, 0) + forward.take(source, 0) * scaled.take(piece, 0)
-        logs = np.log(forward[self.ends]) - self.lengths[:, None] * np.log(_SCALE)
-        return np.add.reduceat(logs, self.first_stretch)
-
-    def expected_counts(self, scaled: np.ndarray, languages: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the words, which occur `weights` times in `languages`."""
-        language = np.repeat(languages[self.word], self.lengths + 1)
-        edges = [(a, b, piece * scaled.shape[1] + language[a]) for a, b, piece in self.edges()]
-        forward, backward, counts = np.zeros(len(self.data)), np.zeros(len(self.data)), np.zeros(scaled.size)
-        forward[self.starts] = 1
-        for source, target, entry in edges:
-            forward[target] += forward[source] * scaled.take(entry)
-        backward[self.ends] = weights[self.word] / forward[self.ends]
-        for source, target, entry in reversed(edges):
-            onward = backward[target] * scaled.take(entry)
-            backward[source] += onward
-            np.add.at(counts, entry, forward[source] * onward)
-        return counts.reshape(scaled.shape)
+            forward[target] = np.logaddexp(forward[target], forward[source] + logs[piece, language[source]])
+        for source, target, piece in self.edges(backwards=True):
+            entry = piece * logs.shape[1] + language[source]
+            along = flow[target] * np.exp(forward[source] + logs.take(entry) - forward[target])
+            np.add.at(flow, source, along)
+            np.add.at(counts, entry, along)
+        return counts.reshape(logs.shape)
 
 
 def log_likelihoods(vocabulary: Vocabulary, probabilities: np.ndarray, words: pa.Array) -> np.ndarray:
-    """The log-likelihood of each of `words`, after a space, under each column of piece `probabilities`.
-
-    No piece spans the 64th, 128th, ... byte of a word that is as long as that.
-    """
-    scaled, result = vocabulary.scaled(probabilities), np.zeros((len(words), probabilities.shape[1]))
+    """The log-likelihood of each of `words`, however long, after a space, under each column of `probabilities`."""
+    result = np.zeros((len(words), probabilities.shape[1]))
     for part in _word_slices(words, probabilities.shape[1]):
-        result[part] = _Lattice(vocabulary, words[part]).log_likelihoods(scaled)
+        result[part] = _Lattice(vocabulary, words[part]).log_likelihoods(np.ascontiguousarray(probabilities))
     return result
 
 
@@ -172,12 +173,13 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the columns `text` and `lang`; rows in which either is null are ignored.
 
-    A language with more than `documents_per_language` rows is sampled down to about that many by a
-    hash of the text, and equal texts count once. The texts stay on the executors: each iteration is
-    a pass over their word counts that returns one number per piece and language.
+    Equal texts count once, also in a language's prior. A language with more than `documents_per_language`
+    distinct texts is sampled down to about that many by their hashes. The texts stay on the executors: each
+    iteration is a pass over their word counts that returns one number per piece and language.
     """
     labelled = labelled.select("text", F.col("lang").cast("string")).dropna()
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+    distinct = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = dict(distinct.orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} values of lang")
     shape = (len(vocabulary.pieces), len(sizes))
@@ -211,16 +213,14 @@ def _word_counts(labelled: DataFrame, sizes: dict[str, int], bound: int) -> Data
 
 
 def _expected_counts(words: DataFrame, vocabulary: Vocabulary, probabilities: np.ndarray) -> np.ndarray:
-    scaled = vocabulary.scaled(probabilities)
-
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
         languages, weights = batch["language"].to_numpy(), batch["n"].to_numpy()
         return sum(
-            _Lattice(vocabulary, batch["word"][part]).expected_counts(scaled, languages[part], weights[part])
+            _Lattice(vocabulary, batch["word"][part]).expected_counts(probabilities, languages[part], weights[part])
             for part in _word_slices(batch["word"], width=8)
         )
 
-    return batches.sum_over_partitions(words, of_batch, scaled.shape)
+    return batches.sum_over_partitions(words, of_batch, probabilities.shape)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
