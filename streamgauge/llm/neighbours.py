@@ -1,42 +1,57 @@
-"""Approximate nearest neighbours by cosine, over learned partitions.
+"""Approximate nearest neighbours by cosine, over a tree of learned partitions.
 
-A router, learned from a bounded sample, files every vector under its most probable partition and
-sends each query to several. There the query is compared exactly with the original vectors.
+Every node of the tree has a router (see `routing`), which a task learns from a bounded sample of the node's
+vectors. A node with too many vectors hands its parts on as nodes of their own; any other is a cell, whose
+parts are searched. So the tree grows with the table while a part keeps its size.
+
+A query first searches its most probable cell. The distance of the k-th vector found there is its radius, and
+it then visits every other cell and part that the routers think within that radius. A query in a dense cluster
+thus probes a part or two, and a lonely one many. Candidates are compared exactly with the original vectors.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgauge.llm import batches
 from streamgauge.llm.routing import Router, learn_router, unit_vectors
+from streamgauge.operators.lookup import look_up
 from streamgauge.storage.scratch import materialize
 
-RESULT_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+_NODES = "node STRING, size BIGINT, is_cell BOOLEAN, router BINARY"
+_SHORTLISTS = "query_id BIGINT, vec_id BIGINT, score DOUBLE, cell STRING, radius DOUBLE, compared BIGINT"
 
 # The most cosines that a task holds at a time.
 _COSINES = 4_000_000
 # A matrix product may be off by this much, so candidates this near the k-th are scored again.
 _ROUNDING = 1e-9
+# A node this deep is a cell whatever it holds: its vectors are too alike for any router.
+_MAX_DEPTH = 8
+# A query without a radius looks at most this many times as far as neighbours in its cell typically are apart.
+_FIRST_REACH = 1.5
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """`vec_id` and `embedding` in doubles, for the rows that can take part in a search.
+    """`vec_id`, `embedding` in doubles and its root `node`, for the rows that can take part in a search.
 
     Null ids can't, nor vectors that are null or zero or hold a null or non-finite value. Of several
-    vectors with one id, the smallest in array order stands for it.
+    vectors with one id, the smallest in array order stands for it. Each length has a root of its own.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    once = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return once.withColumn("node", F.size("embedding").cast("string"))
 
 
-def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
-    return batches.matrix_from(rows["embedding"].combine_chunks(), dimensions)
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return batches.matrix_from(rows["embedding"].combine_chunks(), len(rows["embedding"][0]))
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -46,112 +61,229 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * right).sum(axis=1) / (np.sqrt((left * left).sum(axis=1)) * np.sqrt((right * right).sum(axis=1)))
 
 
-def _first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
-    """Which of the sorted `groups` are among the first `count` of their value."""
-    return np.arange(len(groups)) - np.searchsorted(groups, groups) < count
-
-
-def _rerank(queries: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """The `k` nearest vectors of `block` for each of `queries`, other than its own."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(queries) and len(block):
-        query_ids, ids = queries["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        asked, vectors = _matrix(queries, dimensions), _matrix(block, dimensions)
-        # Of many equal vectors only the smallest ids can win, one more for a query that is among them.
-        kinds = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)[1]
-        order = np.lexsort((ids, kinds))
-        order = order[_first_of_each(kinds[order], k + 1)]
-        ids, vectors = ids[order], vectors[order]
-        units = unit_vectors(vectors)
-        for part in batches.slices(np.full(len(asked), len(ids)), _COSINES):
-            rough = unit_vectors(asked[part]) @ units.T
-            rough[query_ids[part, None] == ids] = -2
-            kth = np.partition(rough, -min(k, len(ids)), axis=1)[:, [-min(k, len(ids))]]
+@dataclass(frozen=True)
+class _Node:
+    """What a task knows of a node, with a `block` of its vectors if it is to be searched."""
+
+    name: str
+    is_cell: bool
+    router: Router
+    block: pa.Table
+
+    def with_destinations(self, rows: pa.Table, parts: np.ndarray) -> pa.Table:
+        """`rows` at the nodes that their `parts` are. In a cell they stay where they are."""
+        names = pa.array([self.name if self.is_cell else f"{self.name}/{part}" for part in range(self.router.parts)])
+        return rows.set_column(rows.column_names.index("node"), "node", names.take(parts))
+
+
+class _Shortlists:
+    """For each of some queries, the `k` nearest of the vectors that it has been compared with, other than its own."""
+
+    def __init__(self, queries: pa.Table, k: int):
+        self.query_ids, self.vectors = queries["vec_id"].to_numpy(), _matrix(queries)
+        self.units, self.compared = unit_vectors(self.vectors), np.zeros(len(queries), np.int64)
+        self.ids, self.scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+
+    def compare(self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare the `queries`, given by their rows, with all of `vectors`."""
+        k, units = self.ids.shape[1], unit_vectors(vectors)
+        self.compared[queries] += len(ids)
+        for some in (queries[part] for part in batches.slices(np.full(len(queries), len(ids)), _COSINES)):
+            rough = self.units[some] @ units.T
+            rough[self.query_ids[some, None] == ids] = -2
+            kth = np.partition(np.column_stack([rough, self.scores[some]]), -k, axis=1)[:, [-k]]
             rows, columns = np.nonzero(rough >= np.maximum(kth, -1) - _ROUNDING)
-            pieces = batches.slices(np.full(len(rows), dimensions), _COSINES)
-            exact = (_cosines(asked[part][rows[some]], vectors[columns[some]]) for some in pieces)
-            scores = np.concatenate([[], *exact])
-            best = np.lexsort((ids[columns], -scores, rows))[_first_of_each(rows, k)]
-            found.append((query_ids[part][rows[best]], ids[columns[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+            pieces = batches.slices(np.full(len(rows), vectors.shape[1]), _COSINES)
+            exact = (_cosines(self.vectors[some[rows[piece]]], vectors[columns[piece]]) for piece in pieces)
+            scores = np.concatenate([self.scores[some].ravel(), *exact])
+            found, rows = np.append(self.ids[some], ids[columns]), np.append(np.arange(len(some)).repeat(k), rows)
+            order = np.lexsort((found, -scores, rows))
+            best = order[batches.first_of_each(rows[order], k)].reshape(-1, k)
+            self.ids[some], self.scores[some] = found[best], scores[best]
+
+    def radii(self) -> np.ndarray:
+        """The distance, as unit vectors, from each query to its k-th; infinite if it has fewer."""
+        return np.sqrt(np.maximum(2 - 2 * self.scores[:, -1], 0))
+
+
+def _file(vectors: pa.Table, node: _Node) -> pa.Table:
+    parts = node.router.gaps(unit_vectors(_matrix(vectors))).argmin(axis=1)
+    part_in_cell = pa.array(parts, pa.int32()) if node.is_cell else pa.nulls(len(parts), pa.int32())
+    return node.with_destinations(vectors, parts).append_column("part", part_in_cell)
+
+
+def _route(queries: pa.Table, node: _Node) -> pa.Table:
+    if node.is_cell:
+        return queries
+    gaps = node.router.gaps(unit_vectors(_matrix(queries)))
+    rows, parts = np.nonzero(node.router.within(gaps, queries["radius"].to_numpy()))
+    return node.with_destinations(queries.take(rows), parts)
+
+
+def _search_cell(queries: pa.Table, cell: _Node, k: int) -> pa.Table:
+    ids, parts, vectors = cell.block["vec_id"].to_numpy(), cell.block["part"].to_numpy(), _matrix(cell.block)
+    # Of many equal vectors only the smallest ids can win, one more for a query that is among them.
+    kinds = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)[1]
+    order = np.lexsort((ids, kinds))
+    contenders = order[batches.first_of_each(kinds[order], k + 1)]
+    lists = _Shortlists(queries, k)
+
+    def probe(wanted: np.ndarray) -> None:
+        for part in np.intersect1d(parts[contenders], np.flatnonzero(wanted.any(axis=0))):
+            members = contenders[parts[contenders] == part]
+            lists.compare(np.flatnonzero(wanted[:, part]), ids[members], vectors[members])
+
+    # The most probable parts, as many as hold k other vectors, give a radius; then come those within it.
+    gaps = cell.router.gaps(lists.units)
+    ranking = np.argsort(gaps, axis=1, kind="stable")
+    sizes = np.bincount(parts[contenders], minlength=cell.router.parts)[ranking]
+    first = np.take_along_axis(np.cumsum(sizes, axis=1) - sizes <= k, np.argsort(ranking, axis=1), axis=1)
+    probe(first)
+    radii = np.minimum(lists.radii(), queries["radius"].fill_null(_FIRST_REACH * cell.router.spacing).to_numpy())
+    probe(cell.router.within(gaps, radii) & ~first)
+
+    rows, places = np.nonzero(np.isfinite(lists.scores))
+    found = {"query_id": lists.query_ids[rows], "vec_id": lists.ids[rows, places], "score": lists.scores[rows, places]}
+    searched = {"cell": pa.repeat(cell.name, len(rows)), "radius": radii[rows]}
+    return pa.table(found | searched | {"compared": lists.compared[rows] * (places == 0)})
+
+
+def _visit(
+    visitors: DataFrame,
+    nodes: DataFrame,
+    work: Callable[[pa.Table, _Node], pa.Table],
+    schema: str,
+    block_rows: int,
+    vectors: DataFrame | None = None,
+) -> DataFrame:
+    """Call `work` with each block of the `visitors` of a node, and with each block of its `vectors` if given."""
+
+    def every(block: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(f"{block}s") - 1)).alias(block)
+
+    def dealt(rows: DataFrame, weight: str, own: str, other: str) -> DataFrame:
+        sized = look_up(rows, grid.select("node", weight, f"{own}s", f"{other}s"), "node", weight, ["vec_id"])
+        return sized.select(*rows.columns, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).alias(own), every(other))
+
+    blocks = {
+        "visitor_blocks": F.ceil(F.col("count") / block_rows),
+        "vector_blocks": F.lit(1).cast("bigint") if vectors is None else F.ceil(F.col("size") / block_rows),
+    }
+    grid = materialize(visitors.groupBy("node").count().join(nodes, "node").withColumns(blocks))
+    hosts = grid.select("*", every("visitor_block"))
+    hosts = hosts.select("node", "is_cell", "router", "visitor_block", every("vector_block"))
+    if vectors is not None:
+        hosts = hosts.unionByName(dealt(vectors, "size", "vector_block", "visitor_block"), allowMissingColumns=True)
+    columns, meeting = visitors.columns, ("node", "visitor_block", "vector_block")
+
+    def meet(guests: pa.Table, held: pa.Table) -> pa.Table:
+        (host,), block = held.filter(held["router"].is_valid()).to_pylist(), held.filter(held["router"].is_null())
+        return work(guests.select(columns), _Node(host["node"], host["is_cell"], Router.loads(host["router"]), block))
+
+    guests = dealt(visitors, "count", "visitor_block", "vector_block")
+    return guests.groupBy(*meeting).cogroup(hosts.groupBy(*meeting)).applyInArrow(meet, schema)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The best `k` of each query's shortlists. A vector may be on several, always with the same score."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """Every usable vector with its `part`, the `sizes` of the parts, and the `probes` that a query needs."""
+    """Every usable vector with its cell's `node` and its `part`, all `nodes`, and the `depth` of the lowest cell."""
 
     vectors: DataFrame
-    dimensions: int
-    router: Router
-    sizes: np.ndarray
-    probes: int
+    nodes: DataFrame
+    depth: int
 
     def search(self, queries: DataFrame, k: int, block_rows: int = 20_000) -> DataFrame:
         """The `k` nearest vectors found for each of `queries`: `query_id`, `rank` from 1, `vec_id` and `score`.
 
         The score is the cosine of the original vectors in double precision, and ties go to the smaller
-        id. A query never finds its own id. It probes more parts than usual if they would hold fewer
-        than `k` others. Queries are read as in `build_index`; those that aren't usable get no rows.
+        id. A query never finds its own id, and is compared with the vectors of its own length; it gets fewer
+        than `k` only if there are no more. Queries are read as in `build_index`; unusable ones get no rows.
 
-        A task compares about `block_rows` vectors with as many queries at most: fuller parts are dealt
+        A task compares about `block_rows` vectors with as many queries at most: fuller cells are dealt
         into blocks, on both sides, and nothing is left out.
         """
-        router, sizes, probes, dimensions = self.router, self.sizes, self.probes, self.dimensions
+        return _ranked(self.shortlists(queries, k, block_rows), k)
+
+    def shortlists(self, queries: DataFrame, k: int, block_rows: int = 20_000) -> DataFrame:
+        """Each query's best `k` from every `cell` that it visits. Its rows' `compared` add up to its candidates.
+
+        A query may find nothing near at home only because a border cuts it off from its cluster. So its first
+        look at other cells is a short one, and only if that fails too does it look as far as its k-th vector.
+        """
+
+        def search_cells(arrived: DataFrame) -> DataFrame:
+            return _visit(arrived, self.nodes, partial(_search_cell, k=k), _SHORTLISTS, block_rows, self.vectors)
+
+        def descend(rows: DataFrame) -> DataFrame:
+            for _ in range(self.depth):
+                rows = materialize(_visit(rows, self.nodes, _route, rows.schema.simpleString(), block_rows))
+            return rows
+
+        asked = materialize(usable_vectors(queries))
+        if not self.depth:
+            return search_cells(asked.withColumn("radius", F.lit(math.inf)))
+        homes = descend(asked.withColumn("radius", F.lit(0.0))).withColumn("radius", F.lit(None).cast("double"))
+        found, query = materialize(search_cells(homes)), F.col("query_id").alias("vec_id")
+        looked = found.groupBy(query).agg(F.first("cell").alias("home"), F.min("radius").alias("radius"))
+        found = found.union(materialize(search_cells(descend(asked.join(looked, "vec_id")).where("node != home"))))
+
+        distance = F.sqrt(F.greatest(2 - 2 * F.col("score"), F.lit(0.0)))
+        needed = _ranked(found, k).where(F.col("rank") == k).select(query, distance.alias("radius"))
+        both = needed.join(looked.selectExpr("vec_id", "radius AS looked"), "vec_id")
+        lonely = asked.join(both, "vec_id", "left").fillna({"radius": math.inf, "looked": 0.0}).where("radius > looked")
+        return found.union(search_cells(descend(materialize(lonely))))
+
+
+@dataclass(frozen=True)
+class TreeShape:
+    """Nodes have up to `parts` parts, a cell's of about `part_rows` distinct vectors. Routers see `sample_rows`."""
 
-        def route(embeddings: pa.Array) -> pa.Array:
-            ranking = router.ranking(unit_vectors(batches.matrix_from(embeddings, dimensions)))
-            held_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
-            probed = ((np.arange(len(sizes)) < probes) | (held_before <= k)) & (sizes[ranking] > 0)
-            return batches.lists_from(ranking[probed].astype(np.int32), batches.offsets_of(probed.sum(axis=1)))
+    parts: int = 64
+    part_rows: int = 128
+    sample_rows: int = 8_192
 
-        asked = usable_vectors(queries).where(F.size("embedding") == dimensions)
-        routed = materialize(asked.withColumn("parts", batches.batch_function(route, "ARRAY<INT>", "embedding")))
-        routed = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
-        visits = _part_sizes(routed, len(sizes))
+    def __post_init__(self):
+        if self.parts < 2 or min(self.part_rows, self.sample_rows) < 1:
+            raise ValueError("a node needs two parts or more, and parts and samples need rows")
 
-        def dealt(rows: DataFrame, own: str, own_sizes: np.ndarray, other: str, other_sizes: np.ndarray) -> DataFrame:
-            mine, theirs = (F.lit((-(-n // block_rows)).tolist())[F.col("part")] for n in (own_sizes, other_sizes))
-            rows = rows.where(theirs > 0).withColumn(own, F.pmod(F.xxhash64("vec_id"), mine).cast("int"))
-            return rows.withColumn(other, F.explode(F.sequence(F.lit(0), theirs.cast("int") - 1)))
 
-        cell = ("part", "query_block", "vector_block")
-        left = dealt(routed, "query_block", visits, "vector_block", sizes).groupBy(*cell)
-        right = dealt(self.vectors, "vector_block", sizes, "query_block", visits).groupBy(*cell)
-        found = left.cogroup(right).applyInArrow(
-            lambda asking, block: _rerank(asking, block, dimensions, k), RESULT_SCHEMA
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+def _learn_nodes(vectors: DataFrame, shape: TreeShape, recall: float, seed: int, is_last_level: bool) -> DataFrame:
+    """One row for each node of `vectors`, with a router learned from a sample of its distinct vectors."""
 
+    def learn(sample: pa.Table) -> pa.Table:
+        (node,) = sample.select(["node", "size", "kinds"])[:1].to_pylist()
+        needed = node.pop("kinds") / shape.part_rows
+        is_cell = is_last_level or needed <= 2 * shape.parts
+        parts = min(math.ceil(needed if is_cell else needed / shape.parts), shape.parts)
+        # The losses of all levels add up, so the levels above a cell may lose only a part as much.
+        router = learn_router(_matrix(sample.sort_by("draw")), parts, recall if is_cell else (1 + recall) / 2, seed)
+        return pa.Table.from_pylist([node | {"is_cell": is_cell or router.parts == 1, "router": router.dumps()}])
 
-def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
-    counts = dict(rows.groupBy("part").count().collect())
-    return np.array([counts.get(part, 0) for part in range(parts)])
+    drawn = vectors.withColumn("draw", F.xxhash64(F.lit(seed), "node", "embedding"))
+    sizes = materialize(drawn.groupBy("node").agg(F.count("*").alias("size"), F.count_distinct("draw").alias("kinds")))
+    sample = look_up(drawn, sizes, "node", "size", ["vec_id"]).where(F.pmod("draw", "kinds") < shape.sample_rows)
+    return materialize(sample.drop("vec_id").distinct().groupBy("node").applyInArrow(learn, _NODES))
 
 
 def build_index(
-    vectors: DataFrame, k: int, recall: float = 0.97, parts: int = 64, sample_rows: int = 8_192, seed: int = 0
+    vectors: DataFrame, recall: float = 0.95, shape: TreeShape = TreeShape(), seed: int = 0, block_rows: int = 20_000
 ) -> PartitionIndex:
-    """Index all of `vectors` (`vec_id`, `embedding`) so that searches find about `recall` of the `k` nearest.
+    """Index all `usable_vectors` of `vectors` (`vec_id`, `embedding`), so that searches reach about `recall` or more.
 
-    The router is learned in this process from at most `sample_rows` distinct vectors, those with the
-    smallest hashes. Only `usable_vectors` of the commonest length take part, so an empty table gives
-    an index that finds nothing. Other columns play no part.
+    Each level of the tree takes one shuffle of the vectors, in blocks of about `block_rows`. Neither vectors
+    nor routers are collected. An empty table gives an index that finds nothing. Other columns play no part.
     """
-    usable = materialize(usable_vectors(vectors))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimensions = (lengths.orderBy(F.desc("count"), "length").first() or [1])[0]
-    usable = usable.where(F.size("embedding") == dimensions)
-
-    # Only hashes are ranked, so that no vectors but the sample's are collected.
-    hashed = usable.select(F.xxhash64(F.lit(seed), "embedding").alias("draw"), "embedding")
-    last_draw = hashed.select("draw").distinct().orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0]
-    sample = hashed.where(F.col("draw") <= F.lit(last_draw)).distinct().toArrow().sort_by("draw")
-    router, probes = learn_router(_matrix(sample, dimensions), parts, k, recall, seed)
-
-    def likeliest_part(embeddings: pa.Array) -> pa.Array:
-        logits = router.logits(unit_vectors(batches.matrix_from(embeddings, dimensions)))
-        return pa.array(logits.argmax(axis=1), pa.int32())
-
-    filed = materialize(usable.withColumn("part", batches.batch_function(likeliest_part, "INT", "embedding")))
-    return PartitionIndex(filed, dimensions, router, _part_sizes(filed, router.parts), probes)
+    pending, levels, filed = materialize(usable_vectors(vectors)), [], []
+    schema = "vec_id BIGINT, embedding ARRAY<DOUBLE>, node STRING, part INT"
+    while not levels or not levels[-1].where("NOT is_cell").isEmpty():
+        levels.append(_learn_nodes(pending, shape, recall, seed, is_last_level=len(levels) == _MAX_DEPTH))
+        routed = materialize(_visit(pending, levels[-1], _file, schema, block_rows))
+        filed.append(routed.where("part IS NOT NULL"))
+        pending = routed.where("part IS NULL").drop("part")
+    return PartitionIndex(reduce(DataFrame.union, filed), reduce(DataFrame.union, levels), len(levels) - 1)

@@ -15,7 +15,7 @@ from streamgauge.llm.repeats import remove_repeats
 from streamgauge.llm.rows import with_fields
 from streamgauge.llm.simhash import near_duplicate_groups
 from streamgauge.llm.tokenization import PieceModel, encode_documents
-from streamgauge.llm.toxicity import score_toxicity, train_toxicity_model
+from streamgauge.llm.toxicity import score_toxicity, toxic_share, train_toxicity_model
 from streamgauge.llm.url_filter import judge_urls
 from streamgauge.llm.whitening import fit_whitening, identity_error, is_finite_vector, whiten
 
@@ -124,8 +124,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     corpus, held_out = Corpus(spark, sf_dir), in_fold(0, folds=5)
     docs, labels = corpus.documents(), corpus.labels().where(~held_out)
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    model = train_toxicity_model(docs, labels.where("toxic = 1"), prior)
+    model = train_toxicity_model(docs, labels.where("toxic = 1"), toxic_share(docs, labels))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -148,13 +147,13 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest embeddings, among all, of each one whose id is divisible by 50."""
     embeddings = Corpus(spark, sf_dir).embeddings()
-    return build_index(embeddings, k=5).search(embeddings.where("vec_id % 50 = 0"), k=5)
+    return build_index(embeddings).search(embeddings.where("vec_id % 50 = 0"), k=5)
 
 
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus, and where they stood."""
     docs = Corpus(spark, sf_dir).documents().select("doc_id", "text")
-    return remove_repeats(docs, settings.REPEAT_UNIT, settings.MIN_REPEATED_WORDS)
+    return remove_repeats(docs, settings.REPEAT_UNIT, settings.MIN_REPEATED_WORDS, boilerplate=settings.BOILERPLATE)
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

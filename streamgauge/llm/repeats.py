@@ -2,14 +2,15 @@
 
 Each unit is normalized and hashed, the digests are grouped over the whole corpus, and the earliest
 occurrence of each stays. Sequences of adjacent units are grouped likewise, since a passage may repeat
-whose units were first seen apart. Only digests and offsets take part in that; the texts move once, to be cut.
+whose units were first seen apart, and so are short lines, since only their number tells boilerplate from
+chance. Only digests and offsets take part in that; the texts move once, to be cut.
 """
 
 import itertools
 import re
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamgauge.functions.values import computed_once
 from streamgauge.llm import batches
 from streamgauge.llm.rows import KEY, id_of, keyed, unpacked
 from streamgauge.operators.lookup import salted_join
@@ -32,16 +34,39 @@ UNIT_ENDS = {
 }
 
 _UNITS = "ARRAY<STRUCT<start: INT, length: INT, words: INT, digest: BIGINT>>"
-_SPAN = "STRUCT<start: INT, end: INT, kept_in: BIGINT>"
+_SPANS = "ARRAY<STRUCT<start: INT, end: INT, kept_in: BIGINT>>"
+# The kinds of things that can repeat.
+_UNIT, _SEQUENCE, _LINE = range(3)
 
+# Scripts that are written without spaces, and about how many of their characters make a word: Han and kana;
+# Thai, Lao, Tibetan, Myanmar and Khmer.
+_UNSPACED = {"\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff": 2, "\u0e00-\u109f\u1780-\u17ff": 5}
+_ANY_UNSPACED = re.compile(f"[{''.join(_UNSPACED)}]")
 
-def _units_of(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int, int, int]]:
-    """The start, length, number of words and digest of each unit that has a word."""
-    start = 0
-    for end in (*(match.end() for match in unit_end.finditer(text)), len(text)):
-        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            yield start, end - start, len(words), xxhash.xxh3_64_intdigest(" ".join(words).encode())
-        start = end
+
+@dataclass(frozen=True)
+class Boilerplate:
+    """Whole lines of `min_words` words or more that the corpus holds `min_repeats` times or more."""
+
+    min_repeats: int = 10
+    min_words: int = 3
+
+
+def _unspaced_words(text: str) -> int:
+    return sum(len(re.findall(f"[{letters}]", text)) // per_word for letters, per_word in _UNSPACED.items())
+
+
+def _units_of(text: str, unit_end: re.Pattern, max_words: int | None) -> Iterator[tuple[int, int, int, int]]:
+    """The start, length, number of words and digest of each unit that has a word, but not plainly over `max_words`."""
+    has_unspaced = not text.isascii() and _ANY_UNSPACED.search(text)
+    for start, end in itertools.pairwise([0, *(match.end() for match in unit_end.finditer(text)), len(text)]):
+        unit = text[start:end]
+        if max_words is not None and len(unit.split(maxsplit=max_words)) > max_words:
+            continue
+        if words := unicodedata.normalize("NFKC", unit).casefold().split():
+            normal = " ".join(words)
+            count = max(len(words), _unspaced_words(normal)) if has_unspaced else len(words)
+            yield start, end - start, count, xxhash.xxh3_64_intdigest(normal.encode())
 
 
 def _unit_lists(table: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -52,15 +77,17 @@ def _unit_lists(table: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return batches.lists_from(values, batches.offsets_of(sizes))
 
 
-def units(text: Column | str, unit: str = "line") -> Column:
+def units(text: Column | str, unit: str = "line", max_words: int | None = None) -> Column:
     """The units of the whole text as an array of (start, length, words, digest), in code points from 0.
 
-    Units that differ only in case, white space or Unicode compatibility forms have the same digest.
+    Units that differ only in case, white space or Unicode compatibility forms have the same digest. Where a
+    script has no spaces, words are reckoned from its characters. Units with more than `max_words` words between
+    spaces are left out.
     """
     unit_end = re.compile(UNIT_ENDS[unit])
 
     def compute(texts: pa.Array) -> pa.Array:
-        found = [list(_units_of(text, unit_end)) for text in texts.to_pylist()]
+        found = [list(_units_of(text, unit_end, max_words)) for text in texts.to_pylist()]
         table = np.fromiter(itertools.chain.from_iterable(itertools.chain.from_iterable(found)), np.uint64)
         return _unit_lists(table.view(np.int64).reshape(-1, 4), np.array([len(of_text) for of_text in found]))
 
@@ -95,8 +122,8 @@ def _sequences(shared: Column | str, min_words: int) -> Column:
     return batches.batch_function(compute, _UNITS, shared)
 
 
-def _shared(table: DataFrame, order: list[str], column: str) -> DataFrame:
-    """The entries of the lists in `column` that occur more than once.
+def _shared(table: DataFrame, order: list[str], column: Column | str, least: int = 2) -> DataFrame:
+    """The entries of the lists in `column` that occur `least` times or more.
 
     `kept_in` is the id key of the earliest of their kind by `order`, and `later` marks all the others.
     """
@@ -105,103 +132,133 @@ def _shared(table: DataFrame, order: list[str], column: str) -> DataFrame:
     # The minimum is combined before its shuffle, and its count tells the join which units to deal out.
     place = F.struct(*order, "start")
     earliest = occurrences.groupBy("digest", "words").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = materialize(earliest.where("n > 1"))
+    repeated = materialize(earliest.where(F.col("n") >= least))
     elsewhere = F.struct(*KEY, "start") != F.struct(*(F.col("first")[name].alias(name) for name in (*KEY, "start")))
     joined = salted_join(occurrences, repeated, ["digest", "words"], "n", spread_by=(*KEY, "start"))
     return joined.select(*occurrences.columns, F.col("first.id_key").alias("kept_in"), elsewhere.alias("later"))
 
 
-def _later_occurrences(docs: DataFrame, unit: str, rank: Column | None, min_words: int = 1) -> DataFrame:
+def _later_occurrences(
+    docs: DataFrame, unit: str, rank: Column | None, min_words: int = 1, boilerplate: Boilerplate | None = None
+) -> DataFrame:
     """Every unit of the `keyed` documents that isn't the earliest of its kind, with the id key of the one that is.
 
-    So too their `_sequences`, marked as `sequence`. Documents that share fewer than `min_words` words are left out.
+    So too their `_sequences` and their lines of `boilerplate`, told apart by `kind`. The units of documents that
+    share fewer than `min_words` words are left out, and so are lines of that many, which go as passages anyway.
     """
     ranking = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
     ranked = docs.select("*", *ranking)
-    order = ranked.columns[len(docs.columns) :] + list(KEY)
-    shared = _shared(materialize(ranked.select(*order, units("row.text", unit).alias("units"))), order, "units")
-    fields = ("start", "length", "words", "kept_in")
-    if min_words <= 1:
-        return shared.where("later").select(*KEY, *fields, F.lit(False).alias("sequence"))
-
-    # A sequence can only repeat if all its units do, but some of them may be the earliest of their kind.
-    listed = F.sort_array(F.collect_set(F.struct(*fields, "digest", "later")))
-    by_document = shared.groupBy(*order).agg(listed.alias("units"), F.sum("words").alias("words"))
-    later_units = F.transform(F.filter("units", lambda one: one.later), lambda one: one.dropFields("digest", "later"))
-    lists = later_units.alias("units"), _sequences("units", min_words).alias("sequences")
-    table = materialize(by_document.where(F.col("words") >= min_words).select(*order, *lists))
-    sequences = _shared(table, order, "sequences").where("later").select(*KEY, *fields, F.lit(True).alias("sequence"))
-    return table.select(*KEY, F.inline("units"), F.lit(False).alias("sequence")).unionByName(sequences)
-
-
-def _passages(repeats: list[dict]) -> Iterator[list[dict]]:
-    """Group units, sorted by start, into runs in which each begins where the last ended."""
-    run: list[dict] = []
-    for repeat in repeats:
-        if run and repeat["start"] != run[-1]["start"] + run[-1]["length"]:
-            yield run
-            run = []
-        run.append(repeat)
-    yield run
-
-
-def _cut(text: str, repeats: list[dict], min_words: int) -> dict:
-    spans, kept, position = [], [], 0
-    sequences = {repeat["start"]: repeat["kept_in"] for repeat in repeats if repeat["sequence"]}
-    for passage in _passages([repeat for repeat in repeats if not repeat["sequence"]]):
-        sources = Counter()
-        for repeat in passage:
-            sources[repeat["kept_in"]] += repeat["words"]
-        source, words = sources.most_common(1)[0]
-        if words < min_words:
-            earlier = [sequences[repeat["start"]] for repeat in passage if repeat["start"] in sequences]
-            if not earlier:
-                continue
-            source = earlier[0]
-        start, end = passage[0]["start"], passage[-1]["start"] + passage[-1]["length"]
+    order, fields = ranked.columns[len(docs.columns) :] + list(KEY), ("start", "length", "words", "kept_in")
+    short_lines = [units("row.text", "line", min_words - 1).alias("lines")] if boilerplate else []
+    hashed = materialize(ranked.select(*order, units("row.text", unit).alias("units"), *short_lines))
+
+    def later_ones(entries: DataFrame, kind: int) -> DataFrame:
+        return entries.where("later").select(*KEY, *fields, F.lit(kind).alias("kind"))
+
+    shared = _shared(hashed, order, "units")
+    found = later_ones(shared, _UNIT)
+    if min_words > 1:
+        # A sequence can only repeat if all its units do, but some of them may be the earliest of their kind.
+        listed = F.sort_array(F.collect_set(F.struct(*fields, "digest", "later")))
+        by_document = shared.groupBy(*order).agg(listed.alias("units"), F.sum("words").alias("words"))
+        later_units = F.transform(F.filter("units", lambda one: one.later), lambda one: one.dropFields("digest"))
+        lists = later_units.alias("units"), _sequences("units", min_words).alias("sequences")
+        table = materialize(by_document.where(F.col("words") >= min_words).select(*order, *lists))
+        found = later_ones(table.select(*KEY, F.inline("units")), _UNIT)
+        found = found.union(later_ones(_shared(table, order, "sequences"), _SEQUENCE))
+    if boilerplate:
+        lines = F.filter("lines", lambda line: line["words"] >= boilerplate.min_words)
+        found = found.union(later_ones(_shared(hashed, order, lines, boilerplate.min_repeats), _LINE))
+    return found
+
+
+def _passages(repeats: pa.Array, min_words: int) -> pa.Array:
+    """From each document's later occurrences, sorted by start, the spans that go. Those of lines may overlap others."""
+    rows, flat = pc.list_parent_indices(repeats).to_numpy(), repeats.flatten()
+    start, length, words, source, kind = (field.to_numpy() for field in flat.flatten())
+    unit, sequence, line = (np.flatnonzero(kind == wanted) for wanted in (_UNIT, _SEQUENCE, _LINE))
+    place = rows << 32 | start
+    opens = place[unit] != np.append(-1, place[unit] + length[unit])[:-1]
+    passage = np.cumsum(opens)
+
+    # Each unit speaks for cutting its passage: with the words that its source has there if those are enough,
+    # or else, more weakly, if a repeated sequence starts with it.
+    pairs = np.unique(passage << 32 | np.unique(source[unit], return_inverse=True)[1], return_inverse=True)[1]
+    held = np.bincount(pairs, words[unit])[pairs]
+    by_sequence = (held < min_words) & np.isin(place[unit], place[sequence])
+    strength, witness = np.where(held < min_words, by_sequence, held), unit.copy()
+    witness[by_sequence] = sequence[np.searchsorted(place[sequence], place[unit[by_sequence]])]
+    strongest = np.lexsort((-strength, passage))[opens]
+    goes = strength[strongest] > 0
+
+    ends = unit[opens], unit[np.roll(opens, -1)], witness[strongest]
+    first, last, named = (np.append(entries[goes], line) for entries in ends)
+    fields = [start[first], start[last] + length[last], source[named]]
+    spans = pa.StructArray.from_arrays(fields, ["start", "end", "kept_in"])
+    spans = spans.take(np.argsort(place[first], kind="stable"))
+    return batches.lists_from(spans, batches.offsets_of(np.bincount(rows[first], minlength=len(repeats))))
+
+
+def _cut(text: str, passages: list[dict]) -> dict:
+    """`text` without its `passages`, which are sorted by start, and the spans that went. Those that meet are one."""
+    spans = passages[:1]
+    for passage in passages[1:]:
+        if passage["start"] <= spans[-1]["end"]:
+            spans[-1]["end"] = max(spans[-1]["end"], passage["end"])
+        else:
+            spans.append(passage)
+    kept, position = [], 0
+    for span in spans:
+        start, end = span["start"], span["end"]
         content_end = start + len(text[start:end].rstrip())
         if start and text[start - 1] != "\n" and "\n" in text[content_end:end]:
             # The line's beginning stays, so its line break does too.
-            end = text.index("\n", content_end)
-        spans.append({"start": start, "end": end, "kept_in": source})
+            span["end"] = text.index("\n", content_end)
         kept.append(text[position:start])
-        position = end
+        position = span["end"]
     return {"text": "".join([*kept, text[position:]]), "spans": spans}
 
 
-def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, rank: str | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 1,
+    rank: str | None = None,
+    boilerplate: Boilerplate | None = None,
+) -> DataFrame:
     """`docs` with every `text` rid of the units that occur earlier, in it or in another document.
 
     Documents are ranked by the column `rank`, if given, and then by `doc_id`; nulls come last. Adjacent
     repeated units form a passage, which goes if one document holds the earliest occurrence of at least
     `min_words` of its words, or if adjacent units of it with that many words stood in the same sequence
     before, wherever each was first seen. With more than 1, stock phrases stay unless they are part of such
-    a passage.
+    a passage. A shorter line that is `boilerplate` goes too, except where it first stands as a line.
 
     Two columns are added, replacing any of the same name. `removed_spans` lists the passages as (start,
     end, kept_in): code points of the original text, from 0 and without the end, and the id of that
-    document, or else of the one in which the sequence first stood. `removed_chars` is their total length.
+    document, or else of the one in which the sequence or line first stood. `removed_chars` is their total length.
 
-    Every row stays, even if nothing is left of its text. Null and empty texts are unchanged. Rows equal
-    in id and text are one document and get the same result. An empty table stays empty.
+    Every row stays, even if nothing is left of its text. Null and empty texts are unchanged. Rows equal in id
+    and text get the same result, and are one document except in counting a line's repeats. An empty table
+    stays empty.
     """
     documents = keyed(docs)
-    later = _later_occurrences(documents, unit, None if rank is None else F.col("row")[rank], min_words)
-    repeat = F.struct("start", "length", "words", id_of(F.col("kept_in")).alias("kept_in"), "sequence")
-    listed = F.sort_array(F.collect_set(repeat))
-    by_document = later.groupBy(*KEY).agg(listed.alias("repeats"), F.sum("words").alias("words"))
-    affected = materialize(by_document.where(F.col("words") >= min_words).drop("words"))
-
-    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), repeats.to_pylist(), strict=True)
-        span = pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_in": pa.int64()})
-        results = [_cut(text, of_text, min_words) if of_text else None for text, of_text in rows]
-        return pa.array(results, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
-
-    text_if_affected = F.when(F.col("repeats").isNotNull(), batches.plain_text("row.text"))
-    result = batches.batch_function(cut, f"text STRING, spans ARRAY<{_SPAN}>", text_if_affected, "repeats")
-    joined = documents.join(affected, list(KEY), "left").select("row", F.explode(F.array(result)).alias("cut"))
-    spans = F.coalesce("cut.spans", F.array().cast(f"ARRAY<{_SPAN}>"))
+    later = _later_occurrences(documents, unit, None if rank is None else F.col("row")[rank], min_words, boilerplate)
+    listed = F.sort_array(F.collect_set(F.struct("start", "length", "words", "kept_in", "kind")))
+    doomed = batches.batch_function(lambda repeats: _passages(repeats, min_words), _SPANS, "repeats")
+    by_document = later.groupBy(*KEY).agg(listed.alias("repeats"))
+    affected = materialize(by_document.select(*KEY, computed_once(passages=doomed)).where("size(passages) > 0"))
+
+    def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), passages.to_pylist(), strict=True)
+        results = [_cut(text, of_text) if of_text else None for text, of_text in rows]
+        return pa.array(results, pa.struct({"text": pa.string(), "spans": passages.type}))
+
+    text_if_affected = F.when(F.col("passages").isNotNull(), batches.plain_text("row.text"))
+    with_ids = F.transform("passages", lambda one: one.withField("kept_in", id_of(one["kept_in"])))
+    result = batches.batch_function(cut, f"text STRING, spans {_SPANS}", text_if_affected, with_ids)
+    joined = documents.join(affected, list(KEY), "left").select("row", computed_once(cut=result))
+    spans = F.coalesce("cut.spans", F.array().cast(_SPANS))
     text = F.when(F.size(spans) > 0, F.col("cut.text")).otherwise(F.col("row.text"))
     return unpacked(
         joined.withColumn("row", F.col("row").withField("text", text)),

@@ -1,9 +1,12 @@
 """Learning a partition of a vector space from a sample (Dong et al., Learning Space Partitions, 2020).
 
 The sample's neighbour graph is cut into parts of equal size with few edges between them, and a small
-network learns to tell from a vector which parts its neighbours lie in.
+network learns to tell from a vector which parts its neighbours lie in. Held-out vectors then show how
+much less probable than the best part the part of a neighbour can be, for each distance of that neighbour.
 """
 
+import io
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +15,10 @@ _GRAPH_NEIGHBOURS = 10
 _MIN_PART_SIZE = 24
 _IMBALANCE = 1.05
 _DIFFUSION_STEPS, _REFINEMENTS = 60, 8
-_HIDDEN_UNITS, _STEPS, _BATCH_ROWS, _STEP_SIZE, _WEIGHT_DECAY = 128, 800, 256, 0.01, 1e-3
+_HIDDEN_UNITS, _STEPS, _BATCH_ROWS, _STEP_SIZE, _WEIGHT_DECAY = 128, 800, 256, 0.04, 1e-5
+# Unit vectors that are spread less than this are one direction.
+_MIN_SPREAD = 1e-6
+_RANKS_MEASURED, _PAIRS_PER_MARGIN = 32, 256
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -20,28 +26,40 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def nearest_others(units: np.ndarray, count: int) -> np.ndarray:
-    """For each unit vector, the rows of its `count` nearest other ones."""
-    nearest = np.empty((len(units), count), np.int64)
-    for start in range(0, len(units), 512):
-        cosines = units[start : start + 512] @ units.T
-        np.fill_diagonal(cosines[:, start:], -np.inf)
-        nearest[start : start + 512] = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
-    return nearest
+def _others_by_nearness(points: np.ndarray, count: int, ranks: np.ndarray) -> np.ndarray:
+    """For each of the first `count` points, the rows of the other points that have these `ranks`, from 0."""
+    single = points.astype(np.float32)
+    found, half_squares = np.empty((count, len(ranks)), np.int64), (single**2).sum(axis=1) / 2
+    for start in range(0, count, 256):
+        remoteness = half_squares - single[start : min(start + 256, count)] @ single.T
+        np.fill_diagonal(remoteness[:, start:], np.inf)
+        nearest = np.argpartition(remoteness, ranks[-1], axis=1)[:, : ranks[-1] + 1]
+        order = np.argsort(np.take_along_axis(remoteness, nearest, axis=1), axis=1)
+        found[start : start + 256] = np.take_along_axis(nearest, order[:, ranks], axis=1)
+    return found
 
 
-def balanced_partition(neighbours: np.ndarray, parts: int, random: np.random.Generator) -> np.ndarray:
+def nearest_others(points: np.ndarray, count: int) -> np.ndarray:
+    """For each point, the rows of its `count` nearest other ones."""
+    return _others_by_nearness(points, len(points), np.arange(count))
+
+
+def balanced_partition(
+    neighbours: np.ndarray, parts: int, random: np.random.Generator, points: np.ndarray | None = None
+) -> np.ndarray:
     """A part for each node of a neighbour graph, no part being over 5% above its share.
 
     Parts are halved along their slowest-mixing direction, and nodes then move to the part that
-    most of their edges lead to, as long as it has room.
+    most of their edges lead to, as long as it has room. The graph says nothing of where its separate
+    components belong; given the nodes' `points`, nearby ones stay together, which a router can learn.
     """
     size = len(neighbours)
     tails = np.repeat(np.arange(size), neighbours.shape[1])
     tails, heads = np.concatenate([tails, neighbours.ravel()]), np.concatenate([neighbours.ravel(), tails])
     part, wanted = np.zeros(size, np.int64), {0: parts}
     while max(wanted.values()) > 1:
-        signal = _slowest_signal(tails, heads, part, random)
+        start = random.normal(size=size) if points is None else points @ random.normal(size=points.shape[1])
+        signal = _slowest_signal(tails, heads, part, start)
         for first, count in [(first, count) for first, count in wanted.items() if count > 1]:
             members = np.flatnonzero(part == first)
             part[members[np.argsort(signal[members])[len(members) * (count // 2) // count :]]] = first + count // 2
@@ -61,12 +79,11 @@ def balanced_partition(neighbours: np.ndarray, parts: int, random: np.random.Gen
     return part
 
 
-def _slowest_signal(tails: np.ndarray, heads: np.ndarray, part: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Noise diffused along the edges within each part, which approaches each part's Fiedler vector."""
+def _slowest_signal(tails: np.ndarray, heads: np.ndarray, part: np.ndarray, signal: np.ndarray) -> np.ndarray:
+    """`signal` diffused along the edges within each part, which approaches each part's Fiedler vector."""
     inner = part[tails] == part[heads]
     tails, heads = tails[inner], heads[inner]
     degrees, sizes = np.bincount(tails, minlength=len(part)) + 1, np.maximum(np.bincount(part), 1)
-    signal = random.normal(size=len(part))
     for _ in range(_DIFFUSION_STEPS):
         signal = (signal + np.bincount(tails, signal[heads], len(part))) / degrees
         signal -= (np.bincount(part, signal) / sizes)[part]
@@ -74,67 +91,106 @@ def _slowest_signal(tails: np.ndarray, heads: np.ndarray, part: np.ndarray, rand
     return signal
 
 
+def _activations(layers: Sequence[np.ndarray], points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hidden layer and the logits of the network whose weights and biases are `layers`."""
+    hidden = np.tanh(points @ layers[0] + layers[1])
+    return hidden, hidden @ layers[2] + layers[3]
+
+
 @dataclass(frozen=True)
 class Router:
-    """A network with one hidden layer: `layers` holds the weights and biases of both."""
+    """A network with one hidden layer, and the `margins` of logits within which it finds vectors at `distances`.
+
+    `spacing` is how far apart the neighbours in its sample typically are.
+    """
 
-    layers: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+    layers: Sequence[np.ndarray]
+    distances: np.ndarray
+    margins: np.ndarray
+    spacing: float
 
     @property
     def parts(self) -> int:
         return len(self.layers[3])
 
-    def hidden(self, units: np.ndarray) -> np.ndarray:
-        return np.tanh(units @ self.layers[0] + self.layers[1])
+    def gaps(self, units: np.ndarray) -> np.ndarray:
+        """For each unit vector and part, by how many logits it is less probable than the most probable one."""
+        logits = _activations(self.layers, units)[1]
+        return logits.max(axis=1, keepdims=True) - logits
 
-    def logits(self, units: np.ndarray) -> np.ndarray:
-        return self.hidden(units) @ self.layers[2] + self.layers[3]
+    def within(self, gaps: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Which parts each query should probe for vectors up to its radius away: at least its most probable one.
 
-    def ranking(self, units: np.ndarray) -> np.ndarray:
-        """For each unit vector all parts, the most probable first."""
-        return np.argsort(-self.logits(units), axis=1, kind="stable")
+        The margin is scaled down from the next larger measured distance. Beyond the largest, all parts count.
+        """
+        slopes = np.append(self.margins / self.distances, np.inf)[np.searchsorted(self.distances, radii)]
+        wanted = gaps < (np.where(radii > 0, slopes, 0) * radii)[:, None]
+        wanted[np.arange(len(gaps)), gaps.argmin(axis=1)] = True
+        return wanted
 
+    def dumps(self) -> bytes:
+        np.savez(stored := io.BytesIO(), *self.layers, self.distances, self.margins, self.spacing)
+        return stored.getvalue()
 
-def _train_router(units: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> Router:
-    """Minimize the cross-entropy to `targets`, a distribution over the parts for each vector, with Adam."""
+    @classmethod
+    def loads(cls, stored: bytes) -> "Router":
+        *layers, distances, margins, spacing = np.load(io.BytesIO(stored)).values()
+        return cls(layers, distances, margins, float(spacing))
+
+
+def _train(points: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> list[np.ndarray]:
+    """Minimize the cross-entropy to `targets`, a distribution over the parts for each point, with Adam."""
     parts = targets.shape[1]
-    first, second = random.normal(size=(units.shape[1], _HIDDEN_UNITS)) / 2, np.zeros((_HIDDEN_UNITS, parts))
-    router = Router((first, np.zeros(_HIDDEN_UNITS), second, np.zeros(parts)))
-    moments = [np.zeros((2, *layer.shape)) for layer in router.layers]
+    first, second = random.normal(size=(points.shape[1], _HIDDEN_UNITS)) / 2, np.zeros((_HIDDEN_UNITS, parts))
+    layers = [first, np.zeros(_HIDDEN_UNITS), second, np.zeros(parts)]
+    moments = [np.zeros((2, *layer.shape)) for layer in layers]
     for step in range(1, _STEPS + 1):
-        rows = random.integers(len(units), size=_BATCH_ROWS)
-        hidden, logits = router.hidden(units[rows]), router.logits(units[rows])
+        rows = random.integers(len(points), size=_BATCH_ROWS)
+        hidden, logits = _activations(layers, points[rows])
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         error = (odds / odds.sum(axis=1, keepdims=True) - targets[rows]) / _BATCH_ROWS
         back = error @ second.T * (1 - hidden**2)
         decayed = hidden.T @ error + _WEIGHT_DECAY * second
-        gradients = units[rows].T @ back, back.sum(axis=0), decayed, error.sum(axis=0)
-        for layer, gradient, (mean, square) in zip(router.layers, gradients, moments, strict=True):
+        gradients = points[rows].T @ back, back.sum(axis=0), decayed, error.sum(axis=0)
+        for layer, gradient, (mean, square) in zip(layers, gradients, moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
             layer -= _STEP_SIZE * (1 - step / (_STEPS + 1)) * direction
-    return router
+    return layers
+
 
+def _with_margins(router: Router, units: np.ndarray, points: np.ndarray, held_out: int, recall: float) -> Router:
+    """Pair the first `held_out` vectors with near and far ones, and find the gap that covers `recall` by distance."""
+    ranks = np.unique(np.geomspace(1, len(units) - 1, _RANKS_MEASURED).astype(int)) - 1
+    queries, others = np.arange(held_out).repeat(len(ranks)), _others_by_nearness(points, held_out, ranks).ravel()
+    cosines = [(units[:held_out] * units[column]).sum(axis=1) for column in others.reshape(held_out, -1).T]
+    distances, gaps = np.sqrt(np.maximum(2 - 2 * np.column_stack(cosines).ravel(), 1e-30)), router.gaps(units)
+    needed = gaps[queries, gaps.argmin(axis=1)[others]]
+    groups = np.array_split(np.argsort(distances), max(len(distances) // _PAIRS_PER_MARGIN, 1))
+    margins = np.maximum.accumulate([np.quantile(needed[group], recall) for group in groups])
+    return Router(router.layers, np.array([distances[group[0]] for group in groups]), margins, router.spacing)
 
-def learn_router(sample: np.ndarray, parts: int, k: int, recall: float, seed: int) -> tuple[Router, int]:
-    """A router over at most `parts` parts, and how many of them a query must probe to find `recall` of its `k` nearest.
 
-    That number is measured on the fifth of the sample that the router didn't learn from.
+def learn_router(sample: np.ndarray, parts: int, recall: float, seed: int) -> Router:
+    """A router over at most `parts` parts that leads a query to about `recall` of the vectors at its radius.
+
+    That is measured on the fifth of the sample that the network didn't learn from. A sample that is too small
+    or all of one direction gives a single part.
     """
-    units, random = unit_vectors(sample), np.random.default_rng(seed)
-    learned, held_out = units[len(units) // 5 :], units[: len(units) // 5]
-    parts = min(parts, len(learned) // _MIN_PART_SIZE)
-    if parts < 2:
-        return Router((np.zeros((sample.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1))), 1
-
-    neighbours = nearest_others(learned.astype(np.float32), _GRAPH_NEIGHBOURS)
-    part = balanced_partition(neighbours, parts, random)
-    around = part[np.column_stack([np.arange(len(learned)), neighbours])]
+    units, random, held_out = unit_vectors(sample), np.random.default_rng(seed), len(sample) // 5
+    centre, spread = units.mean(axis=0), np.sqrt(units.var(axis=0).sum())
+    parts, unmeasured = min(parts, (len(units) - held_out) // _MIN_PART_SIZE), (np.zeros(0), np.zeros(0))
+    if parts < 2 or spread < _MIN_SPREAD:
+        return Router([np.zeros((sample.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)], *unmeasured, np.inf)
+
+    # Deep in the tree a node may be a tiny patch of the sphere, so the network sees it centred and enlarged.
+    points = (units - centre) / spread
+    neighbours = nearest_others(points[held_out:], _GRAPH_NEIGHBOURS)
+    part = balanced_partition(neighbours, parts, random, points[held_out:])
+    around = part[np.column_stack([np.arange(len(part)), neighbours])]
     targets = np.stack([np.bincount(row, minlength=parts) for row in around]) / around.shape[1]
-    router = _train_router(learned, targets, random)
-
-    truth = nearest_others(units.astype(np.float32), min(k, len(units) - 1))[: len(held_out)]
-    place_of_part = np.argsort(router.ranking(held_out), axis=1)
-    places = np.take_along_axis(place_of_part, router.ranking(units)[:, 0][truth], axis=1)
-    return router, int(np.quantile(places, recall, method="higher")) + 1
+    weights, bias, *output = _train(points[held_out:], targets, random)
+    lengths = [np.linalg.norm(units[held_out:] - units[held_out + ends], axis=1) for ends in neighbours.T]
+    router = Router([weights / spread, bias - centre @ weights / spread, *output], *unmeasured, np.median(lengths))
+    return _with_margins(router, units, points, held_out, recall)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from streamgauge.llm.lexical_search import Bm25
 from streamgauge.llm.licenses import Notice
 from streamgauge.llm.mixing import Recipe
+from streamgauge.llm.repeats import Boilerplate
 from streamgauge.llm.url_filter import ALLOW, BLOCK, Rule
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -15,6 +16,8 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 # Shared passages are often pasted into the middle of a line, so lines are hashed clause by clause.
 # The first and last clause may then be glued to other text, so half of a 50-word passage is enough.
 REPEAT_UNIT, MIN_REPEATED_WORDS = "clause", 25
+# Shorter repeats go only as whole lines that are this common. Lines of a word or two are that by chance.
+BOILERPLATE = Boilerplate(min_repeats=10, min_words=3)
 
 # The curated sources of each domain. All others are web text.
 DOMAIN_SOURCES = {"wiki": ("src1", "src2"), "books": ("src3", "src4", "src5"), "news": ("src6", "src7", "src8")}

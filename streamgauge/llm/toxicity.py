@@ -3,8 +3,12 @@
 The risk on harmless text, of which there are no examples, is the risk on the unlabelled text minus
 the share of it that the toxic class explains. That estimate is kept from going negative, which is
 how it would overfit (Kiryo et al., Positive-Unlabeled Learning with Non-Negative Risk Estimator, 2017).
+
+The unlabelled text is every distinct text of the corpus, and Spark sums its risk and gradient for each step.
+Copies count once there, among the confirmed texts and in the prior, so no number of them changes the model.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,10 +29,14 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 # A feature must be so many times commoner in toxic texts than in harmless ones, with a log-likelihood ratio
 # statistic that chance reaches about once in a thousand.
 _MIN_LIFT, _MIN_ASSOCIATION = 3.0, 10.0
-_STEPS, _STEP_SIZE, _BATCH_ROWS = 600, 0.2, 1_024
+_STEPS, _STEP_SIZE, _MOMENTUM, _VARIANCE_MEMORY = 30, 0.6, 0.7, 0.99
 _SPARSITY = 1e-4
 _TYPICAL_WORDS = 300
-_ROLES = ("positive", "unlabelled")
+# Summing the risk is quick, so a task takes so many rows.
+_ROWS_PER_TASK = 200_000
+
+# The features that the confirmed texts suggest go to every task, at eight bytes each. More are refused.
+MAX_CANDIDATES = 10_000_000
 
 
 class Sample(NamedTuple):
@@ -38,12 +46,6 @@ class Sample(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "Sample":
-        sizes = self.offsets[rows + 1] - self.offsets[rows]
-        offsets = batches.offsets_of(sizes)
-        entries = np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], sizes)
-        return Sample(offsets, self.columns[entries], self.values[entries])
-
     def logits(self, weights: np.ndarray) -> np.ndarray:
         # Every text has the constant among its inputs, so no sum is empty.
         return np.add.reduceat(self.values * weights[self.columns], self.offsets[:-1])
@@ -110,104 +112,111 @@ class ToxicityModel:
         return batches.text_function(scores, "DOUBLE", text)
 
 
-def fit_non_negative_pu(
-    positive: Sample, unlabelled: Sample, prior: float, scales: np.ndarray, seed: int = 0
-) -> np.ndarray:
-    """The weights that minimize the non-negative risk under the sigmoid loss, found with Adam.
+class Risk(NamedTuple):
+    """The non-negative risk at some weights, and the `gradient` to descend from there."""
+
+    value: float
+    gradient: np.ndarray
+    overfitted: bool
+
+
+def non_negative_risk(examples: DataFrame, weights: np.ndarray, prior: float) -> Risk:
+    """The risk of `weights` under the sigmoid loss, summed over the partitions of `examples`.
+
+    A row has the `columns` and `values` of some inputs, and the shares of the `positive` and of the `unlabelled`
+    texts that have just those. Where the estimate for harmless text is negative, the model is `overfitted`;
+    that estimate then counts as zero, and the gradient is the one that raises it again.
+    """
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        sizes = pc.list_value_length(batch["columns"]).to_numpy()
+        sample = Sample(batches.offsets_of(sizes), *(batch[name].flatten().to_numpy() for name in Sample._fields[1:]))
+        scores, sums = _sigmoid(sample.logits(weights)), []
+        for shares in (batch["positive"].to_numpy(), batch["unlabelled"].to_numpy()):
+            slopes = np.repeat(shares * scores * (1 - scores), sizes) * sample.values
+            sums.append(np.append(np.bincount(sample.columns, slopes, len(weights)), shares @ scores))
+        return np.array(sums)
+
+    # For both kinds of text: the gradient of the loss if they were harmless, and last that loss.
+    toxic, mixed = batches.sum_over_partitions(examples, of_batch, (2, len(weights) + 1))
+    harmless = mixed - prior * toxic
+    overfitted = bool(harmless[-1] < 0)
+    gradient = -harmless if overfitted else harmless - prior * toxic
+    return Risk(prior * (1 - toxic[-1]) + max(harmless[-1], 0), gradient[:-1], overfitted)
+
+
+def fit_non_negative_pu(examples: DataFrame, prior: float, scales: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The weights that minimize the `non_negative_risk`, found with Adam on its exact gradient.
 
     A feature's weight is the cheaper the larger its entry in `scales`. No feature gets a negative
     weight, so harmless words can't be chosen to cancel the evidence in a toxic text.
     """
-    random, scales = np.random.default_rng(seed), np.append(scales, [1, 1])
+    scales = np.append(scales, [1, 1])
     weights = np.zeros(len(scales))
     weights[-1] = np.log(prior / (1 - prior))
     momentum, variance = np.zeros_like(weights), np.zeros_like(weights)
-    # As for standardized inputs. One penalty for all would outweigh whatever a rare word can gain.
-    shares = np.bincount(positive.columns, minlength=len(scales))[:-2] / (len(positive.offsets) - 1)
-    penalties = _SPARSITY * np.sqrt(shares)
-
-    def harmless_risk(sample: Sample) -> tuple[float, np.ndarray]:
-        """The mean loss of a batch if it were all harmless, and its gradient. If it were toxic: one minus that."""
-        size = len(sample.offsets) - 1
-        batch = sample.take(random.choice(size, min(_BATCH_ROWS, size), replace=False))
-        scores = _sigmoid(batch.logits(weights * scales))
-        slopes = np.repeat(scores * (1 - scores), np.diff(batch.offsets)) * batch.values
-        return scores.mean(), np.bincount(batch.columns, slopes, len(scales)) * scales / len(scores)
-
+    # By the `shares` of the toxic texts, as for standardized inputs. One penalty for all would erase rare words.
+    penalties = np.append(_SPARSITY * np.sqrt(shares), [0, 0])
     for step in range(1, _STEPS + 1):
-        (of_toxic, toxic_gradient), (of_mixed, mixed_gradient) = harmless_risk(positive), harmless_risk(unlabelled)
-        corrected_gradient = mixed_gradient - prior * toxic_gradient
-        # A negative estimate of a risk is overfitting, so that step goes back up.
-        overfitted = of_mixed - prior * of_toxic < 0
-        gradient = -corrected_gradient if overfitted else corrected_gradient - prior * toxic_gradient
-        gradient[:-2] += penalties
-        momentum += 0.1 * (gradient - momentum)
-        variance += 0.001 * (gradient**2 - variance)
-        pace = _STEP_SIZE * (1 - step / (_STEPS + 1))
-        weights -= pace * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
+        gradient = non_negative_risk(examples, weights * scales, prior).gradient * scales + penalties
+        momentum += (1 - _MOMENTUM) * (gradient - momentum)
+        variance += (1 - _VARIANCE_MEMORY) * (gradient**2 - variance)
+        direction = momentum / (1 - _MOMENTUM**step) / (np.sqrt(variance / (1 - _VARIANCE_MEMORY**step)) + 1e-8)
+        weights -= _STEP_SIZE * (1 - step / (_STEPS + 1)) * direction
         weights[:-2] = np.maximum(weights[:-2], 0)
     return weights * scales
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", batches.plain_text("text").alias("text")).withColumn("digest", F.xxhash64("text"))
+
+
+def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The prior that random `labels` (`doc_id`, `toxic`) suggest: the toxic share of their distinct texts.
+
+    A text is toxic if any label of it says so. Null labels and unknown ids are ignored; without any other, it is 0.
+    """
+    labelled = _texts(docs).drop("text").join(labels.select("doc_id", "toxic"), "doc_id")
+    return labelled.groupBy("digest").agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def train_toxicity_model(
-    docs: DataFrame,
-    confirmed: DataFrame,
-    prior: float,
-    max_confirmed: int = 10_000,
-    max_unlabelled: int = 30_000,
+    docs: DataFrame, confirmed: DataFrame, prior: float, max_confirmed: int = 10_000
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`), of which those whose `doc_id` is in `confirmed` are known to be toxic.
 
-    `prior` is the share of toxic documents in `docs`. The model is fitted on at most `max_confirmed`
-    toxic and `max_unlabelled` arbitrary texts, those with the smallest hashes; equal texts count
-    once. Spark finds all words and stems that are tied to the toxic texts, and the fit gets eight
-    bytes for each of them that a sampled text holds.
+    `prior` is the toxic share of the distinct texts of `docs`; see `toxic_share`. Of the confirmed texts, the
+    `max_confirmed` with the smallest hashes are the positive examples. All distinct texts are the unlabelled
+    ones. Only counts, gradients and weights leave the executors, and the texts are shuffled once, to drop copies.
 
     Null and unknown ids in `confirmed` are ignored. Without any confirmed text, every score is the prior.
     """
-    prior = min(max(prior, 1e-6), 1 - 1e-6)
-    sample = materialize(_sample(docs, confirmed, max_confirmed, max_unlabelled))
-    sizes = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
-    if not all(sizes):
+    prior, texts = min(max(prior, 1e-6), 1 - 1e-6), _texts(docs)
+    toxic = texts.drop("text").join(confirmed.select("doc_id").distinct(), "doc_id")
+    chosen = materialize(toxic.select("digest").distinct().orderBy("digest").limit(max_confirmed))
+    if not (positives := chosen.count()):
         return ToxicityModel(np.zeros(0, np.int64), np.array([0, np.log(prior / (1 - prior))]))
-    features, lifts = _telling_features(sample, *sizes, prior)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        offsets, *entries = _inputs(texts, features)
-        lists = [batches.lists_from(part, offsets) for part in entries]
-        return pa.StructArray.from_arrays(lists, ["columns", "values"])
-
-    encoded = with_fields(sample, batches.text_function(encode, "columns ARRAY<INT>, values ARRAY<FLOAT>", "text"))
-    table = encoded.drop("text").toArrow().sort_by("digest")
 
-    def of_role(role: str) -> Sample:
-        rows = table.filter(table[role])
-        offsets = batches.offsets_of(pc.list_value_length(rows["columns"]).to_numpy())
-        return Sample(offsets, *(pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values")))
+    toxic_texts = texts.join(F.broadcast(chosen), "digest", "left_semi").select("text").distinct()
+    features, toxic_shares = _candidates(toxic_texts, positives, prior)
+    lifts = _lifts(texts.select("text").distinct(), features, toxic_shares, prior)
+    # All texts include the toxic ones, so no lift over them passes 1 / prior. This is `_MIN_LIFT` over the rest.
+    least_lift = _MIN_LIFT / (prior * _MIN_LIFT + 1 - prior)
+    telling = (lifts >= least_lift) & (_association(toxic_shares, lifts, positives) >= _MIN_ASSOCIATION)
 
-    weights = fit_non_negative_pu(*map(of_role, _ROLES), prior, np.log(lifts))
+    examples = _examples(texts, chosen, features[telling])
+    weights = fit_non_negative_pu(examples, prior, np.log(lifts[telling]), toxic_shares[telling])
     used = weights[:-2] > 0
-    return ToxicityModel(features[used], weights[np.append(used, [True, True])])
+    return ToxicityModel(features[telling][used], weights[np.append(used, [True, True])])
 
 
-def _sample(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int) -> DataFrame:
-    """The sampled texts, each once, with its roles. Labels meet hashes, so only sampled texts are shuffled."""
-    texts = docs.select("doc_id", batches.plain_text("text").alias("text")).withColumn("digest", F.xxhash64("text"))
-    digests = materialize(texts.drop("text"))
+def _association(toxic: np.ndarray, lifts: np.ndarray | float, positives: int) -> np.ndarray:
+    """The log-likelihood ratio statistic for features that these shares of the `positives` hold."""
+    return 2 * positives * (toxic * np.log(lifts) + (1 - toxic) * np.log((1 - toxic) / (1 - toxic / lifts)))
 
-    def smallest(rows: DataFrame, bound: int, positive: bool) -> DataFrame:
-        return rows.select("digest").distinct().orderBy("digest").limit(bound).withColumn("role", F.lit(positive))
 
-    toxic = digests.join(confirmed.select("doc_id"), "doc_id", "left_semi")
-    drawn = smallest(toxic, max_confirmed, True).union(smallest(digests, max_unlabelled, False))
-    roles = drawn.groupBy("digest").agg(F.max("role").alias("positive"), (~F.min("role")).alias("unlabelled"))
-    return texts.drop("doc_id").join(F.broadcast(roles), "digest").distinct()
-
-
-def _telling_features(
-    sample: DataFrame, positives: int, unlabelled: int, prior: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """All features clearly tied to the toxic texts, sorted, and how many times commoner they are there."""
+def _candidates(toxic_texts: DataFrame, positives: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features, sorted, that would be telling if no harmless text held them, and their share of the toxic texts."""
 
     def count_texts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -215,22 +224,46 @@ def _telling_features(
                 words = _distinct_words(batch["text"][part])
                 ids, places = np.unique(_word_features(words.distinct), return_inverse=True)
                 pairs = _sorted_distinct((words.rows[:, None] << 32 | places[words.codes]).ravel())
-                columns = {"feature": ids}
-                for role in _ROLES:
-                    has_role = batch[role][part].to_numpy(zero_copy_only=False)[pairs >> 32]
-                    columns[role] = np.bincount(pairs[has_role] & 0xFFFFFFFF, minlength=len(ids))
-                yield pa.record_batch(columns)
-
-    partial = sample.mapInArrow(count_texts, "feature BIGINT, positive BIGINT, unlabelled BIGINT")
-    counts = partial.where("feature != 0").groupBy("feature").agg(*(F.sum(role).alias(role) for role in _ROLES))
-    toxic, usual = F.col("positive") / (positives + 1), (F.col("unlabelled") + 1) / (unlabelled + 2)
-    association = 2 * positives * (toxic * F.log(toxic / usual) + (1 - toxic) * F.log((1 - toxic) / (1 - usual)))
-    ranked = counts.select("feature", (toxic / usual).alias("lift"), association.alias("association"))
-    # All texts include the toxic ones, so no lift over them passes 1 / prior. This is `_MIN_LIFT` over the rest.
-    least_lift = _MIN_LIFT / (prior * _MIN_LIFT + 1 - prior)
-    telling = ranked.where((F.col("lift") >= least_lift) & (F.col("association") >= _MIN_ASSOCIATION))
-    table = telling.toArrow().sort_by("feature")
-    return table["feature"].to_numpy(), table["lift"].to_numpy()
+                yield pa.record_batch({"feature": ids, "n": np.bincount(pairs & 0xFFFFFFFF, minlength=len(ids))})
+
+    at_best = _association(np.arange(1, positives + 1) / (positives + 1), 1 / prior, positives)
+    too_few = int((at_best < _MIN_ASSOCIATION).sum())
+    partial = toxic_texts.mapInArrow(count_texts, "feature BIGINT, n BIGINT")
+    counts = partial.groupBy("feature").agg(F.sum("n").alias("n"))
+    table = counts.where(f"feature != 0 AND n > {too_few}").limit(MAX_CANDIDATES + 1).toArrow().sort_by("feature")
+    if len(table) > MAX_CANDIDATES:
+        raise ValueError(f"the confirmed texts share over {MAX_CANDIDATES} features; lower max_confirmed")
+    return table["feature"].to_numpy(), table["n"].to_numpy() / (positives + 1)
+
+
+def _lifts(distinct_texts: DataFrame, features: np.ndarray, toxic_shares: np.ndarray, prior: float) -> np.ndarray:
+    """How many times commoner each feature is in the toxic texts than in all."""
+
+    def count_texts(batch: pa.RecordBatch) -> np.ndarray:
+        inputs = (_inputs(batch["text"][part], features) for part in batches.text_slices(batch["text"]))
+        return sum(np.bincount(sample.columns, minlength=len(features) + 2) for sample in inputs)
+
+    # The last input is the constant, which every text has.
+    counts = batches.sum_over_partitions(distinct_texts, count_texts, (len(features) + 2,))
+    return np.minimum(toxic_shares * (counts[-1] + 2) / (counts[:-2] + 1), 1 / prior)
+
+
+def _examples(texts: DataFrame, positive: DataFrame, features: np.ndarray) -> DataFrame:
+    """The rows for `non_negative_risk`. Texts with equal inputs share one, as most harmless texts of one length do."""
+
+    def encode(some: pa.Array) -> pa.Array:
+        offsets, *entries = _inputs(some, features)
+        lists = [batches.lists_from(part, offsets) for part in entries]
+        return pa.StructArray.from_arrays(lists, ["columns", "values"])
+
+    encoded = with_fields(texts, batches.text_function(encode, "columns ARRAY<INT>, values ARRAY<FLOAT>", "text"))
+    distinct = encoded.select("digest", "columns", "values").distinct()
+    marked = distinct.join(F.broadcast(positive.withColumn("positive", F.lit(1))), "digest", "left")
+    counts = F.count("positive").alias("positive"), F.count("*").alias("unlabelled")
+    counted = materialize(marked.groupBy("columns", "values").agg(*counts))
+    rows, positives, everything = counted.agg(F.count("*"), F.sum("positive"), F.sum("unlabelled")).first()
+    shares = {"positive": F.col("positive") / positives, "unlabelled": F.col("unlabelled") / everything}
+    return counted.withColumns(shares).coalesce(math.ceil(rows / _ROWS_PER_TASK))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamgauge.llm import quality, queries
-from streamgauge.llm.toxicity import score_toxicity, train_toxicity_model
+from streamgauge.llm.corpus import in_fold
+from streamgauge.llm.toxicity import ToxicityModel, non_negative_risk, score_toxicity, train_toxicity_model
 from tests.llm.building import by_id, prose, texts, with_clashing_columns
 
 # Made-up insults.
@@ -34,7 +35,7 @@ def toxicity_model(spark):
     """A fifth of the texts is toxic, but only half of those are confirmed."""
     docs = texts(spark, [*((n, prose(n, 60) if n % 5 else insulting(n)) for n in range(400)), (400, None), (None, "x")])
     confirmed = spark.createDataFrame([(n,) for n in (*range(0, 400, 10), 0, None, 9_999)], "doc_id BIGINT")
-    return train_toxicity_model(with_clashing_columns(docs), confirmed, prior=0.2, max_unlabelled=300)
+    return train_toxicity_model(with_clashing_columns(docs), confirmed, prior=0.2)
 
 
 def test_toxicity_is_learned_without_harmless_examples(spark, toxicity_model):
@@ -87,12 +88,56 @@ def test_toxicity_without_any_telling_word(spark):
     assert all(0 <= row.score <= 1 for row in score_toxicity(docs, model).collect())
 
 
-def test_held_out_toxicity_on_the_sample(spark, sample_data):
+@pytest.fixture(scope="module")
+def sample_toxicity(spark, sample_data):
+    return queries.toxicity_scores(spark, sample_data)
+
+
+def test_held_out_toxicity_on_the_sample(spark, sample_data, sample_toxicity):
     labels = spark.read.parquet(f"{sample_data}/labels.parquet")
-    false_alarms, caught = held_out_rates(queries.toxicity_scores(spark, sample_data), labels, "toxic")
+    false_alarms, caught = held_out_rates(sample_toxicity, labels, "toxic")
     assert false_alarms < 0.03 and caught >= 0.5
 
 
+@pytest.mark.parametrize(("weights", "overfitted"), [([0.3, 0.1, -1.0], False), ([9.0, 9.0, -14.0], True)])
+def test_the_risk_and_its_gradient_match_a_plain_calculation(spark, weights, overfitted):
+    random, prior = np.random.default_rng(0), 0.4
+    inputs = np.column_stack([random.integers(0, 3, (200, 2)) / 2, np.ones(200)])
+    positive = inputs[:, :2].min(axis=1) == 1
+
+    def toxic_and_harmless_risk(at: np.ndarray) -> np.ndarray:
+        scores = 1 / (1 + np.exp(-inputs @ at))
+        return np.array([prior * (1 - scores[positive]).mean(), scores.mean() - prior * scores[positive].mean()])
+
+    rows = [
+        (np.flatnonzero(row).tolist(), row[row != 0].tolist(), float(confirmed / positive.sum()), 1 / 200)
+        for row, confirmed in zip(inputs, positive, strict=True)
+    ]
+    schema = "columns ARRAY<INT>, values ARRAY<FLOAT>, positive DOUBLE, unlabelled DOUBLE"
+    risk = non_negative_risk(spark.createDataFrame(rows, schema).repartition(5), np.array(weights), prior)
+    toxic, harmless = toxic_and_harmless_risk(np.array(weights))
+    changes = [toxic_and_harmless_risk(weights + h) - toxic_and_harmless_risk(weights - h) for h in np.eye(3) * 1e-5]
+    assert risk.overfitted == overfitted == (harmless < 0) and risk.value == pytest.approx(toxic + max(harmless, 0))
+    assert risk.gradient == pytest.approx(np.array(changes) @ ([0, -1] if overfitted else [1, 1]) / 2e-5, abs=1e-8)
+
+
+def test_a_toxicity_exactly_at_the_threshold_is_flagged(spark):
+    undecided = ToxicityModel(np.zeros(0, np.int64), np.zeros(2))
+    assert score_toxicity(texts(spark, [(1, "ther")]), undecided).collect() == [(1, "ther", 0.5, 1)]
+
+
+@pytest.mark.parametrize(("toxic", "copies"), [(1, 5_000), (0, 20_000)])
+def test_labelled_copies_of_one_text_change_no_toxicity(spark, sample_data, sample_toxicity, tmp_path, toxic, copies):
+    docs, labels = (spark.read.parquet(f"{sample_data}/{name}.parquet") for name in ("documents", "labels"))
+    learned = labels.where(~in_fold(0, folds=5) & (F.col("toxic") == toxic))
+    original = docs.join(learned, "doc_id").orderBy("n_chars", "doc_id").limit(1)
+    flood = original.withColumn("doc_id", F.expr(f"explode(sequence(1000001L, {1_000_000 + copies}L))"))
+    for name, rows in (("documents", docs), ("labels", labels)):
+        rows.union(flood.select(rows.columns)).write.parquet(f"{tmp_path}/{name}.parquet")
+    flooded = by_id(queries.toxicity_scores(spark, str(tmp_path)).where("doc_id < 1000000"))
+    assert all(flooded[row.doc_id].score == pytest.approx(row.score, abs=1e-6) for row in sample_toxicity.collect())
+
+
 def test_document_statistics_by_hand(spark):
     (row,) = texts(spark, [(1, "Ab ab ab 12.\n#\n#")]).select(quality.document_statistics("text")).collect()
     shares = [1 / 11, 2 / 11, 1 / 11, 2 / 11, 3 / 6, 2 / 6, 6 / 6, 2 / 6, 4 / 6, 2 / 6, 1 / 3, 1 / 3]

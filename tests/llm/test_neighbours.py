@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from streamgauge.llm import queries, routing
-from streamgauge.llm.neighbours import build_index
+from streamgauge.llm.neighbours import TreeShape, build_index
 from tests.llm.building import with_clashing_columns
 
 
@@ -17,16 +19,27 @@ def clusters(count: int, size: int) -> np.ndarray:
     return np.repeat(random.normal(size=(count, 16)), size, axis=0) + 0.3 * random.normal(size=(count * size, 16))
 
 
-def recall(found: list, vectors: np.ndarray, step: int) -> float:
-    """The share of the true five nearest that were found. Scores must be the exact cosines."""
+def numbered(spark, vectors: np.ndarray):
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+
+
+def recall(found: list, vectors: np.ndarray, step: int, first: int = 0) -> float:
+    """The share of the true five nearest that were found, from query `first` on. Scores must be the exact cosines."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines = units @ units.T - 3 * np.eye(len(units))
-    assert all(math.isclose(row.score, cosines[row.query_id, row.vec_id], abs_tol=1e-12) for row in found)
-    truth = {(query, n) for query in range(0, len(units), step) for n in np.argsort(-cosines[query])[:5]}
+    found = [row for row in found if row.query_id >= first]
+    assert all(math.isclose(row.score, units[row.query_id] @ units[row.vec_id], abs_tol=1e-12) for row in found)
+    truth = set()
+    for asked in np.array_split(np.arange(first, len(units), step), 10):
+        nearest = np.argpartition(-units[asked] @ units.T, 6, axis=1)[:, :6]
+        truth |= {(query, n) for query, row in zip(asked, nearest, strict=True) for n in row if n != query}
     assert len(found) == len(truth)
     return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
 
 
+def candidates_per_query(index, asked) -> float:
+    return index.shortlists(asked, 5).agg(F.sum("compared") / F.count_distinct("query_id")).first()[0]
+
+
 def test_the_graph_is_cut_into_even_parts_with_few_edges_between_them():
     neighbours = routing.nearest_others(routing.unit_vectors(clusters(12, 100)), 10)
     part = routing.balanced_partition(neighbours, 6, np.random.default_rng(0))
@@ -36,11 +49,39 @@ def test_the_graph_is_cut_into_even_parts_with_few_edges_between_them():
 def test_few_probes_find_the_neighbours_in_clustered_data_whatever_the_blocks(spark):
     vectors = clusters(30, 100)
     rows = table(spark, enumerate(vectors.tolist()))
-    index = build_index(rows, k=5, parts=16, sample_rows=1_500)
-    assert index.sizes.sum() == len(vectors) and index.probes <= 4
-    found = sorted(index.search(rows.where("vec_id % 10 = 0"), 5).collect())
-    assert recall(found, vectors, step=10) >= 0.95
-    assert sorted(index.search(rows.where("vec_id % 10 = 0"), 5, block_rows=20).collect()) == found
+    index, asked = build_index(rows, shape=TreeShape(16, 188, 1_500)), rows.where("vec_id % 10 = 0")
+    assert index.vectors.count() == len(vectors) and candidates_per_query(index, asked) <= len(vectors) / 4
+    in_one, in_blocks = (sorted(index.search(asked, 5, block_rows).collect()) for block_rows in (20_000, 100))
+    assert recall(in_blocks, vectors, step=10) >= recall(in_one, vectors, step=10) >= 0.95
+    # A block has fewer near vectors than its cell, so it probes at least as far.
+    assert all(blocked.score >= whole.score for blocked, whole in zip(in_blocks, in_one, strict=True))
+
+
+def test_ten_times_the_rows_take_at_most_twice_the_candidates(spark):
+    work = {}
+    for groups in (60, 600):
+        vectors = clusters(groups, 100)
+        rows = numbered(spark, vectors)
+        index, asked = build_index(rows), rows.where("vec_id % 50 = 0")
+        assert index.vectors.count() == len(vectors)
+        assert recall(index.search(asked, 5).collect(), vectors, step=50) >= 0.9
+        work[index.depth] = candidates_per_query(index, asked)
+    assert work[1] <= 2 * work[0]
+
+
+def test_scattered_queries_among_tight_groups_find_their_neighbours(spark):
+    vectors = np.concatenate([clusters(50, 400), np.random.default_rng(1).normal(size=(400, 16))])
+    rows = numbered(spark, vectors)
+    found = build_index(rows).search(rows.where("vec_id % 10 = 0"), 5).collect()
+    assert recall(found, vectors, step=10, first=20_000) >= 0.9 and recall(found, vectors, step=10) >= 0.9
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rare = [(-1, [1.0, 0.0]), (-2, [1.0, 1.0])]
+    rows = table(spark, [*enumerate(clusters(6, 100).tolist()), *rare])
+    index = build_index(rows, shape=TreeShape(parts=2, part_rows=100))
+    assert index.depth == 1 and index.vectors.count() == 602
+    assert sorted(row[:3] for row in index.search(rows.where("vec_id < 0"), 5).collect()) == [(-2, 1, -1), (-1, 1, -2)]
 
 
 def test_recall_on_the_sample(spark, sample_data):
@@ -53,7 +94,7 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     vectors = clusters(4, 100)
     vectors[::3] = vectors[0]
     rows = table(spark, enumerate(vectors.tolist()))
-    found = sorted(build_index(rows, k=3).search(rows.where("vec_id IN (3, 300)"), 3, block_rows=50).collect())
+    found = sorted(build_index(rows).search(rows.where("vec_id IN (3, 300)"), 3, block_rows=50).collect())
     assert [tuple(row[:3]) for row in found] == [(3, 1, 0), (3, 2, 6), (3, 3, 9), (300, 1, 0), (300, 2, 3), (300, 3, 6)]
 
 
@@ -61,11 +102,11 @@ def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [3e200, 4e200]), (3, [-1e-200, 0.0])]
     rows = with_clashing_columns(table(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 1.0])]))
-    found = sorted(build_index(rows, k=5).search(rows, 5).collect())
+    found = sorted(build_index(rows).search(rows, 5).collect())
     assert [tuple(row[:3]) for row in found] == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)]
     assert [row.score for row in found] == pytest.approx([0.6, -1, 0.6, -0.6, -0.6, -1])
 
 
 def test_an_empty_table_and_a_single_vector(spark):
     for rows in (table(spark, []), table(spark, [(0, [1.0])])):
-        assert build_index(rows, k=5).search(rows, 5).collect() == []
+        assert build_index(rows).search(rows, 5).collect() == []

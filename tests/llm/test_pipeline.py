@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from streamgauge.storage.scratch import materialize
@@ -54,3 +55,16 @@ def test_later_stages_take_odd_rows_too(spark, name, rows):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_delivered_pieces_follow_the_recipe(spark, sample_data):
+    # Thirty ids for each text, so that a leaf's last document is a small part of its budget.
+    many = F.expr("explode(sequence(doc_id * 30, doc_id * 30 + 29))")
+    docs = spark.read.parquet(f"{sample_data}/documents.parquet").where("n_chars < 2000").withColumn("doc_id", many)
+    sources = {"src0": 0.45, "src1": 0.2, "src3": 0.2, "src6": 0.15}
+    docs = materialize(docs.withColumn("source", F.lit(list(sources))[F.col("doc_id") % 4]).repartition(4))
+    encoded = materialize(STAGES["tokenization"](spark, STAGES["mixing"](spark, docs, "unused"), "unused"))
+
+    for level, wanted in (("source", sources), ("lang", {"en": 3 / 6, "de": 1 / 6, "es": 1 / 6, "fr": 1 / 6})):
+        delivered = dict(encoded.groupBy(level).sum("n_tokens").collect())
+        assert {name: n / sum(delivered.values()) for name, n in delivered.items()} == pytest.approx(wanted, rel=0.07)
