@@ -1,6 +1,8 @@
 """Working space in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 from functools import cache
 
 from py4j.protocol import Py4JJavaError
@@ -9,12 +11,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgauge.session import default_settings, runs_locally
-from streamgauge.storage.folders import Folder
+from streamgauge.storage.folders import Folder, OwnFolder
 
 _MAX_PROBES = 64
 # Otherwise shuffle files stay on the executors' disks until the JVM happens to collect their plan.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The folders that `materialize` has made for the current stage of `in_stages`, in order.
+_stage_tables: ContextVar[list[OwnFolder]] = ContextVar("stage_tables")
+
 
 @cache
 def require_shared(context: SparkContext, path: str) -> None:
@@ -39,7 +44,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder that all executors can reach and that lasts as long as the application."""
     return Folder(spark, _shared_folder(spark)).create_for_this_run(f"streamgauge-{label}")
 
@@ -50,7 +55,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are kept as Parquet, so that each later pass reads only the columns that it needs. The
     shuffles that led to them are needed no more, and Spark frees them at once.
     """
-    table = scratch_folder(rows.sparkSession, "rows") / "table"
+    folder = scratch_folder(rows.sparkSession, "rows")
+    _stage_tables.get([]).append(folder)
+    table = folder / "table"
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply `stages` one after the other, and `materialize` the result of each.
+
+    Once a result is stored, the one before it is removed, and so is all that the stage stored on the way.
+    """
+    consumed: list[OwnFolder] = []
+    for stage in stages:
+        token = _stage_tables.set(consumed)
+        try:
+            rows = materialize(stage(rows))
+        finally:
+            _stage_tables.reset(token)
+        while len(consumed) > 1:
+            consumed.pop(0).remove()
+    return rows

@@ -153,3 +153,18 @@ def test_stored_rows_leave_no_shuffle_files_behind(spark):
         time.sleep(0.1)
     assert not shuffle_files() - earlier
     assert rows_of(stored) == [(digit, 100) for digit in range(10)]
+
+
+def test_stages_free_what_they_have_consumed_and_nothing_else(spark):
+    source, stored = scratch.materialize(totals(spark, a=1)), []
+
+    def still_there() -> list[bool]:
+        return [Path(rows.inputFiles()[0].removeprefix("file://")).exists() for rows in stored]
+
+    def doubled(rows):
+        stored.extend([rows, scratch.materialize(rows.selectExpr("name", "2 * total AS total"))])
+        assert still_there()[-2:] == [True, True]
+        return stored[-1]
+
+    assert rows_of(scratch.in_stages(source, [doubled] * 3)) == [("a", 8)]
+    assert still_there() == [True] + [False] * 5
