@@ -9,6 +9,7 @@ table into an empty one. A null `lang`, `source` or `n_chars` is no reason to dr
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from streamgauge.llm.repeats import remove_repeats
 from streamgauge.llm.simhash import drop_near_duplicates
 from streamgauge.llm.tokenization import PieceModel, encode_documents
 from streamgauge.session import build_session
-from streamgauge.storage.scratch import materialize
+from streamgauge.storage.scratch import in_stages
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -54,12 +55,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur earlier in the corpus, and count `n_chars` anew.
+    """Cut passages and lines of boilerplate that occur earlier in the corpus, and count `n_chars` anew.
 
     A document of which the cuts leave only white space goes; one that was null or empty before stays.
     The smallest id keeps a passage, null last, and rows equal in id and text are cut alike.
     """
-    cut = remove_repeats(_documents(spark, docs), settings.REPEAT_UNIT, settings.MIN_REPEATED_WORDS)
+    docs = _documents(spark, docs)
+    cut = remove_repeats(docs, settings.REPEAT_UNIT, settings.MIN_REPEATED_WORDS, boilerplate=settings.BOILERPLATE)
     left = cut.where((F.col("removed_chars") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
@@ -67,10 +69,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_recipe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the mixture. A document appears once for each epoch that uses it, and never if it has no word.
 
-    A null source is web text, and rows equal in id and text are drawn together.
+    Texts aren't encoded yet, so they are measured in UTF-8 bytes. Across languages those follow the number of
+    pieces more closely than words do. A null source is web text, and rows equal in id and text are drawn together.
     """
-    with_domains = _documents(spark, docs).withColumn("domain", settings.domain_of(F.col("source")))
-    return mix(with_domains, settings.RECIPE).select(*COLUMNS)
+    size = F.when(F.col("text").rlike(r"\S"), F.octet_length("text"))
+    measured = _documents(spark, docs).withColumns({"domain": settings.domain_of(F.col("source")), "size": size})
+    return mix(measured, settings.RECIPE, tokens="size").select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,11 +97,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in the folder `sf_dir`. An empty table gives an empty result."""
-    docs = Corpus(spark, sf_dir).documents()
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents in the folder `sf_dir`. An empty table gives an empty result.
+
+    Whatever a stage stores is removed as soon as the next result no longer needs it.
+    """
+    return in_stages(Corpus(spark, sf_dir).documents(), (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES))
 
 
 def main() -> None:
