@@ -177,6 +177,30 @@ def test_partition_sums_give_the_ridge_fit_of_all_rows(spark):
     assert (np.diff(model.probabilities) >= 0).all()
 
 
+def test_the_calibration_matches_refits_that_each_leave_one_row_out(spark):
+    random = np.random.default_rng(1)
+    statistics = random.normal(size=(60, len(quality.STATISTICS)))
+    labels = (statistics[:, 0] + random.normal(size=60) > 0).astype(float)
+    rows = spark.createDataFrame(zip(statistics.tolist(), labels.tolist()), "statistics ARRAY<DOUBLE>, label DOUBLE")
+    model = quality.train_quality_model(rows, n_features=16, ridge=0.1)
+    design = model.features(statistics)
+
+    def refitted_score(row: int) -> float:
+        others, known = np.delete(design, row, axis=0), np.delete(labels, row)
+        return design[row] @ np.linalg.solve(others.T @ others + 0.1 * np.eye(16), others.T @ known)
+
+    left_out = np.clip(list(map(refitted_score, range(60))), 0, 1)
+    knot = np.unique(np.rint(left_out * (quality._CALIBRATION_BINS - 1)), return_inverse=True)[1]
+    knots = np.bincount(knot, left_out) / np.bincount(knot)
+    # An isotonic fit is the greatest, over all starts, of the least mean over all ends.
+    curve = [
+        max(min(labels[(a <= knot) & (knot <= b)].mean() for b in range(at, len(knots))) for a in range(at + 1))
+        for at in range(len(knots))
+    ]
+    scores = [score for (score,) in rows.select(model.score("statistics")).collect()]
+    assert scores == pytest.approx(np.interp(design @ model.weights, knots, curve), abs=1e-7)
+
+
 def test_quality_of_unseen_and_odd_texts(spark):
     corpus = [(n, prose(n, 30 + n) if n % 4 else junk(n)) for n in range(240)]
     odd = [(300, None), (301, ""), (302, prose(302, 200_000)), (None, prose(303)), (304, junk(304)), (304, junk(304))]

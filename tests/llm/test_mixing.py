@@ -30,6 +30,32 @@ def test_budgets_are_whole_and_add_up(spark):
     assert budgets(spark, tokens, Recipe(share=9.0, max_epochs=3, levels=TWO_LEVELS)) == dict.fromkeys(tokens, 300)
 
 
+def plain_budgets(capacities: dict[tuple, int], weights: dict, budget: float, node: tuple = ()) -> dict[tuple, float]:
+    """Hand `budget` down from `node`: children that can't give their share give all, and the others share the rest."""
+    if node in capacities:
+        return {node: budget}
+    room, given = defaultdict(int), {}
+    for leaf, capacity in capacities.items():
+        if leaf[: len(node)] == node:
+            room[leaf[: len(node) + 1]] += capacity
+    while room:
+        rate = (budget - sum(given.values())) / sum(map(weights.get, room))
+        short = [child for child in room if room[child] <= rate * weights[child]]
+        given |= {child: min(room.pop(child), rate * weights[child]) for child in short or list(room)}
+    below = (plain_budgets(capacities, weights, share, child) for child, share in given.items())
+    return {leaf: share for shares in below for leaf, share in shares.items()}
+
+
+@pytest.mark.parametrize("share", [0.4, 1.6])
+def test_budgets_of_random_trees_match_a_recursive_division(spark, share):
+    choose = random.Random(share)
+    tokens = {tuple(choose.choices("abc", k=3)): int(10 ** choose.uniform(2, 6)) for _ in range(25)}
+    weights = {leaf[:depth]: choose.uniform(0.1, 5) for leaf in tokens for depth in (1, 2, 3)}
+    expected = plain_budgets({leaf: 2 * n for leaf, n in tokens.items()}, weights, round(share * sum(tokens.values())))
+    # Each of the three levels rounds to whole tokens.
+    assert budgets(spark, tokens, Recipe(weights, share=share, max_epochs=2)) == pytest.approx(expected, abs=3)
+
+
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_covers_its_budget(spark):
     choose = random.Random(0)
     rows = [(n, "word " * choose.randint(1, 30), "en", "hot" if n % 10 else "rare") for n in range(9_000)]
