@@ -27,8 +27,8 @@ MAX_LANGUAGES = 500
 _SMOOTHING = 1e-3
 # The forward probabilities of a word are scaled up after so many bytes, long before they could underflow.
 _RESCALE_BYTES = 16
-# The most forward probabilities that a task holds at a time.
-_LATTICE_CELLS = 2_000_000
+# The most numbers that a task holds for a lattice, and about how many of them the edges take for each byte.
+_LATTICE_NUMBERS, _EDGE_NUMBERS = 2_000_000, 20
 _ROOT = 1
 
 
@@ -131,7 +131,8 @@ def log_likelihoods(vocabulary: Vocabulary, probabilities: np.ndarray, words: pa
 
 
 def _word_slices(words: pa.Array, width: int) -> Iterator[slice]:
-    return batches.slices(pc.binary_length(words).to_numpy().astype(np.int64) + 2, _LATTICE_CELLS // width)
+    cells = pc.binary_length(words).to_numpy().astype(np.int64) + 2
+    return batches.slices(cells, _LATTICE_NUMBERS // (width + _EDGE_NUMBERS))
 
 
 @dataclass(frozen=True)
