@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.llm import batches
 from streamgauge.llm.components import connected_components, unite
-from streamgauge.llm.rows import KEY, id_of, keyed, one_row_per_key, unpacked
+from streamgauge.llm.rows import KEY, keyed, one_row_per_key, unpacked
 from streamgauge.operators.lookup import look_up, salted_join
 from streamgauge.storage.scratch import materialize
 
@@ -33,6 +33,8 @@ PIVOTS = np.random.default_rng(SEED).integers(0, 1 << BITS, 32, dtype=np.uint64)
 _USUAL_CELL, _MAX_TABLES = 64, 256
 _ROWS_AT_A_TIME = 100_000
 _SHINGLES_AT_A_TIME = 1 << 16
+# The key alone doesn't tell a null id from the largest one.
+_RANK = ("unnamed", *KEY)
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
@@ -142,9 +144,10 @@ def fingerprint_components(fingerprints: DataFrame, max_distance: int, tile_rows
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """The documents' keys and fingerprints; and per fingerprint its `root`, `copies` and their `first` key."""
-    prints = materialize(keyed(docs).select(*KEY, fingerprint("row.text", shingle_words).alias("fingerprint")))
-    distinct = prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
+    """The documents' `_RANK` and fingerprints; and per fingerprint its `root`, `copies` and their `first` rank."""
+    unnamed, bits = F.col("row.doc_id").isNull().alias("unnamed"), fingerprint("row.text", shingle_words)
+    prints = materialize(keyed(docs).select(unnamed, *KEY, bits.alias("fingerprint")))
+    distinct = prints.groupBy("fingerprint").agg(F.min(F.struct(*_RANK)).alias("first"), F.count("*").alias("copies"))
     return prints, fingerprint_components(materialize(distinct), max_distance)
 
 
@@ -161,12 +164,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     prints, classes = _classes(docs, shingle_words, max_distance)
     classes = materialize(classes)
-    smallest_id = id_of(F.min("first.id_key")).alias("component_id")
+    smallest_id = F.min(F.when(~F.col("first.unnamed"), F.col("first.id_key"))).alias("component_id")
     names = materialize(classes.groupBy("root").agg(smallest_id, F.count("*").alias("members")))
     named = salted_join(classes, names, ["root"], "members", spread_by=["fingerprint"])
     named = materialize(named.select("fingerprint", "copies", "component_id"))
     return look_up(prints, named, "fingerprint", weight="copies", spread_by=KEY).select(
-        id_of(F.col("id_key")).alias("doc_id"),
+        F.when(~F.col("unnamed"), F.col("id_key")).alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )

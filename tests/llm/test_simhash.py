@@ -107,3 +107,9 @@ def test_null_ids_and_an_empty_table(spark):
     found = simhash.near_duplicate_groups(texts(spark, [(None, "a"), (4, "a"), (None, "b")])).collect()
     assert {(row.doc_id, row.component_id) for row in found} == {(None, 4), (4, 4), (None, None)}
     assert simhash.near_duplicate_groups(texts(spark, [])).collect() == []
+
+
+def test_the_largest_id_is_not_taken_for_null(spark):
+    least, largest = -(2**63), 2**63 - 1
+    found = simhash.near_duplicate_groups(texts(spark, [(largest, "a"), (None, "a"), (least, "b")])).collect()
+    assert {row.doc_id: row.component_id for row in found} == {largest: largest, None: largest, least: least}
