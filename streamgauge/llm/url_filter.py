@@ -8,6 +8,7 @@ stays set. So a URL costs its length times the number of words, and no rule ever
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ _ANY_BYTE, _SLASH = frozenset(range(256)), frozenset(b"/")
 _CONTINUATIONS = frozenset(range(0x80, 0xC0))
 # The most words of state that a task holds at a time.
 _STATE_WORDS = 1 << 18
+# A step for all URLs at once pays off only while more than so many have bytes left.
+_FEW_URLS = 16
 
 
 @dataclass(frozen=True)
@@ -87,11 +90,14 @@ class Automaton:
         order = np.argsort(-np.diff(offsets))
         starts, lengths = offsets[order], np.diff(offsets)[order]
         states = np.tile(self.start, (len(order), 1))
-        for position, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+        together = lengths[_FEW_URLS] if len(order) > _FEW_URLS else 0
+        for position, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(together))):
             state, byte = states[:unfinished], data[starts[:unfinished] + position]
             shifted = state << 1
             shifted[:, 1:] |= state[:, :-1] >> 63
             state[:] = (shifted & self.enter[byte]) | (state & self.stay[byte])
+        for row in np.flatnonzero(lengths > together):
+            states[row] = self._read_on(states[row], data[starts[row] + together : starts[row] + lengths[row]])
 
         accepted = (states & self.accept)[np.argsort(order)]
         word = (accepted != 0).argmax(axis=1)
@@ -99,6 +105,21 @@ class Automaton:
         bit = word * 64 + np.bitwise_count(~lowest & (lowest - 1))
         return np.where(lowest != 0, np.searchsorted(self.last_bits, bit), len(self.rules))
 
+    def _read_on(self, state: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """The `state` of a single URL after the `rest` of its bytes, with each row of words as one long integer."""
+        bits, (enter, stay) = _as_integer(state), self._integer_masks
+        for byte in rest.tobytes():
+            bits = (bits << 1 & enter[byte]) | (bits & stay[byte])
+        return np.frombuffer(bits.to_bytes(8 * self.words, "little"), "<u8")
+
+    @cached_property
+    def _integer_masks(self) -> tuple[list[int], list[int]]:
+        return list(map(_as_integer, self.enter)), list(map(_as_integer, self.stay))
+
+
+def _as_integer(words: np.ndarray) -> int:
+    return int.from_bytes(words.astype("<u8").tobytes(), "little")
+
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; and what follows that up to `?` or `#`.

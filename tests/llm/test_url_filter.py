@@ -2,6 +2,7 @@ import random
 import re
 
 import duckdb
+import pyarrow as pa
 
 from streamgauge.llm import queries, settings
 from streamgauge.llm.url_filter import ALLOW, BLOCK, Automaton, Rule, judge_urls
@@ -38,8 +39,18 @@ def test_many_globs_match_as_regular_expressions_do(spark):
     assert len({row.rule for row in result}) > 40
 
 
+def test_a_few_long_urls_are_judged_as_they_are_among_many():
+    choose = random.Random(1)
+    automaton = Automaton([Rule(BLOCK, f"net/*{''.join(choose.choices('abc?', k=size))}") for size in range(3, 40)])
+    urls = [f".net//{''.join(choose.choices('abc', k=size))}" for size in range(0, 2_000, 40)]
+    alone = [automaton.first_fit(pa.array([url]))[0] for url in urls]
+    assert automaton.words > 10 and len(set(alone)) > 5
+    assert list(automaton.first_fit(pa.array(urls))) == alone
+    assert list(automaton.first_fit(pa.array(urls * 20))) == alone * 20
+
+
 def test_odd_urls(spark):
-    long_host = "a." * 10_000 + "net"
+    long_host = "a." * 100_000 + "net"
     expected = {
         None: ("", "", None, ALLOW),
         "": ("", "", None, ALLOW),
