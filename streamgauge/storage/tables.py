@@ -217,51 +217,70 @@ class KeyedTable(_NumberedWrites):
 class PartitionedKeyedTable(KeyedTable):
     """A keyed table in which each key belongs to one value of the integer column `partition`, such as its hour.
 
-    A snapshot holds only the partitions that have changed since the one before, so compaction costs
-    what recent upserts touched, however long the history is.
+    Partitions that leave the same remainder by the prime `slots` share a folder. So however many values there
+    are, as with broken clocks, a snapshot has no more folders than that, and no more numbers are collected.
+    A snapshot holds only the slots that have changed since the one before, so compaction costs what recent
+    upserts touched. By default an hour shares its slot with one other for every 170 days of history.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: str, partition: str, compact_every: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        partition: str,
+        compact_every: int = 50,
+        slots: int = 4093,
     ):
         super().__init__(spark, path, key, schema, compact_every)
-        self.partition = partition
-        # The newest snapshot of each partition. A table has one writer, so that one lists them only once.
+        self.partition, self.slots = partition, slots
+        # The folders name their number, since rows would be looked for in the wrong ones under any other.
+        self._slot_column = f"slot_of_{slots}"
+        # The newest snapshot of each slot. A table has one writer, so that one lists them only once.
         self._homes: dict[int, int] | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows, batch_id)
         homes = self._homes = self._current_homes()
+        self._write(rows, batch_id)
         snapshot = max(homes.values(), default=-1)
         changes = [number for number in self.batches(batch_id + 1) if number > snapshot]
         if len(changes) < self.compact_every:
             return
-        touched = [value for (value,) in self._read(changes).select(self.partition).distinct().collect()]
+        slot = F.pmod(self.partition, F.lit(self.slots))
+        touched = [value for (value,) in self._read(changes).select(slot).distinct().collect()]
         if not touched:
             return
-        self._snapshots._write(self.read(partitions=touched), batch_id, [self.partition])
+        merged = self._current_rows(touched).withColumn(self._slot_column, slot)
+        self._snapshots._write(merged, batch_id, [self._slot_column])
         self._homes = homes | dict.fromkeys(touched, batch_id)
         self._withdraw_superseded(homes.values(), batch_id)
 
     def read(self, keys: DataFrame | None = None, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows; only those for `keys` and in `partitions`, if given."""
+        if partitions is None:
+            return self._current_rows(range(self.slots), keys)
+        is_wanted = f"{self.partition} IN ({', '.join(map(str, partitions)) or 'NULL'})"
+        return self._current_rows({value % self.slots for value in partitions}, keys, is_wanted)
+
+    def _current_rows(self, slots: Collection[int], keys: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The newest of the rows in the snapshots of `slots` and in all upserts since the last compaction."""
         homes = self._current_homes()
         snapshot = max(homes.values(), default=-1)
         changes = [number for number in self.batches() if number > snapshot]
         rows = self._read(changes)
-        if partitions is not None:
-            homes = {value: homes[value] for value in partitions if value in homes}
-            rows = rows.where(F.expr(f"{self.partition} IN ({', '.join(map(str, partitions)) or 'NULL'})"))
-        if homes:
-            folders = [f"{BATCH}={number}/{self.partition}={value}" for value, number in homes.items()]
-            rows = rows.unionByName(self._snapshots._read_folders(folders))
-        return self._newest(rows, keys, may_repeat=len(changes) + bool(homes) > 1)
+        if folders := [f"{BATCH}={homes[slot]}/{self._slot_column}={slot}" for slot in slots if slot in homes]:
+            rows = rows.unionByName(self._snapshots._read_folders(folders).drop(self._slot_column))
+        return self._newest(rows.where(where), keys, may_repeat=len(changes) + bool(folders) > 1)
 
     def _current_homes(self) -> dict[int, int]:
         if self._homes is not None:
             return self._homes
-        return {
-            int(name.partition("=")[2]): number
-            for number in self._snapshots.batches()
-            for name in (self._snapshots.folder / f"{BATCH}={number}").names()
-        }
+        homes = {}
+        for number in self._snapshots.batches():
+            for name in (self._snapshots.folder / f"{BATCH}={number}").names():
+                column, _, slot = name.partition("=")
+                if column != self._slot_column:
+                    raise ValueError(f"{self.folder.path} is laid out by {column}, not by {self._slot_column}")
+                homes[int(slot)] = number
+        return homes

@@ -264,10 +264,9 @@ def test_compaction_rewrites_only_the_hours_that_changed(spark, bench):
         )
         stored.merge(decoding.readings(arrived, Clock.PAYLOAD), delivery)
 
-    snapshots = bench.folder.glob("table/snapshots/batch=*/hour_ms=*")
-    written = sorted(
-        (folder.parent.name, int(folder.name.partition("=")[2]) // HOUR - T0 // HOUR) for folder in snapshots
-    )
+    snapshots = bench.folder.glob("table/snapshots/batch=*/slot_*=*")
+    hour_in = {(T0 // HOUR + hour) * HOUR % stored.table.slots: hour for hour in hours}
+    written = sorted((folder.parent.name, hour_in[int(folder.name.partition("=")[2])]) for folder in snapshots)
     assert written == [("batch=1", 0), ("batch=1", 1), ("batch=3", 1), ("batch=3", 2)]
     expected = [(T0, [0.0]), (T0 + HOUR, [2.0, 1.0]), (T0 + 2 * HOUR, [4.0, 3.0])]
     for reader in (stored, RevisableRollups(spark, bench.path(), 10_000)):

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from streamgauge.storage import scratch
 from streamgauge.storage.folders import Folder
-from streamgauge.storage.tables import AppendTable, KeyedTable, SnapshotTable
+from streamgauge.storage.tables import AppendTable, KeyedTable, PartitionedKeyedTable, SnapshotTable
 from tests.building import rows_of
 
 SCHEMA = "name STRING, total BIGINT"
@@ -168,3 +168,21 @@ def test_stages_free_what_they_have_consumed_and_nothing_else(spark):
 
     assert rows_of(scratch.in_stages(source, [doubled] * 3)) == [("a", 8)]
     assert still_there() == [True] + [False] * 5
+
+
+def test_any_number_of_partitions_fits_in_the_slots(spark, tmp_path):
+    def opened(slots: int = 5) -> PartitionedKeyedTable:
+        return PartitionedKeyedTable(spark, str(tmp_path), ["id"], "id BIGINT, version INT", "id", 2, slots)
+
+    table, expected = opened(), {}
+    for version, ids in enumerate([(-500, 500, 1), (0, 900, 3), (-1_003, 1_000, 5), (7, 8, 1), (-2, 2, 1)]):
+        table.upsert(spark.range(*ids).selectExpr("id", f"{version} AS version"), version)
+        expected |= dict.fromkeys(range(*ids), version)
+
+    assert [len(list(tmp_path.glob(f"snapshots/batch={number}/slot_*"))) for number in (1, 3)] == [5, 1]
+    assert rows_of(table.read()) == rows_of(opened().read()) == sorted(expected.items())
+    some = [-498, -4, 1, 7, 897]
+    assert rows_of(opened().read(partitions=[*some, 10**15])) == [(value, expected[value]) for value in some]
+    assert rows_of(table.read(partitions=[])) == []
+    with pytest.raises(ValueError, match="laid out by slot_of_5"):
+        opened(slots=7).read()
