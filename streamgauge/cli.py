@@ -20,7 +20,7 @@ from streamgauge.plans import catalog
 from streamgauge.session import build_session
 from streamgauge.sinks.outputs import ConsoleOutput, KafkaOutput, Output
 from streamgauge.sources.dataset import archived_readings
-from streamgauge.sources.text_files import read_lines
+from streamgauge.sources.text_files import read_all_lines
 from streamgauge.sources.topics import KafkaTopic, StoredTopic, Topic
 from streamgauge.storage.tables import AppendTable, SnapshotTable
 from streamgauge.streaming import device_jobs, rollup_jobs, word_jobs
@@ -166,7 +166,7 @@ def _thin_readings(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _compact_files(spark: SparkSession, arguments: Arguments) -> None:
-    lines = read_lines(spark, arguments.files) if arguments.files else spark.read.parquet(arguments.lines)
+    lines = read_all_lines(spark, arguments.files) if arguments.files else spark.read.parquet(arguments.lines)
     batch.compact_rollup_files(lines, LineArchive(spark, arguments.output), arguments.quarantine)
 
 
@@ -306,7 +306,7 @@ def _parser() -> Options:
 
     options = command("compact-files", _compact_files, batch.compact_rollup_files, _to_quarantine)
     source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", help="folder of hourly text files, of which the finished ones are read")
+    source.add_argument("--files", help="folder of hourly text files, finished or not")
     source.add_argument("--lines", help="Parquet table with the file_path, line_no and line_text of any files")
     options.add_argument("--output", required=True, help="folder of the archive, apart from the input")
 

@@ -1,18 +1,26 @@
 """Reading folders of text files line by line, without losing the order of the lines."""
 
+import io
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamgauge.storage.folders import Folder
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Hadoop's schemes that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the finished files in the subfolders of `path`: `file_path`, `line_no` from 1 and `line_text`.
 
     `file_path` is the subfolder, a slash and the file's name. Only a line feed ends a line. Names that
-    start with a dot or an underscore are hidden from Spark, and so from this reader.
+    start with a dot or an underscore are hidden from Spark, and so from this reader; see `read_unfinished_lines`.
     """
     root = Folder(spark, path)
     if not (folders := [f"{root.path}/{name}" for name in root.names()]):
@@ -31,3 +39,39 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lost_mark = (line_no == 1) & (F.sum(F.octet_length("value") + 1).over(whole_file) < F.col("file_size"))
     text = F.when(lost_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "value")).otherwise(F.col("value"))
     return lines.select("file_path", line_no.alias("line_no"), text.alias("line_text"))
+
+
+def read_unfinished_lines(spark: SparkSession, path: str, block_bytes: int = 8 << 20) -> DataFrame:
+    """As `read_lines`, for the files that a writer has left unfinished: those whose names start with a dot.
+
+    Spark's readers skip such names, so tasks open them with Arrow's file systems and read about `block_bytes`
+    at a time. Bytes stay as they are, even where the last line breaks off within a character. Checksum files
+    and hidden subfolders are left out.
+    """
+    files = [file for file in Folder(spark, path).files("[!_.]*/.*") if not file.endswith(".crc")]
+
+    def blocks_of(file: str) -> Iterator[pa.RecordBatch]:
+        scheme, _, rest = file.partition(":")
+        system, location = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+        name, first = "/".join(file.split("/")[-2:]), 1
+        with io.BufferedReader(system.open_input_stream(location, compression=None), block_bytes) as stream:
+            while lines := [line.removesuffix(b"\n") for line in stream.readlines(block_bytes)]:
+                numbers = range(first, first + len(lines))
+                yield pa.record_batch({"file_path": [name] * len(lines), "line_no": numbers, "line_text": lines})
+                first = numbers.stop
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield from blocks_of(files[number])
+
+    lines = spark.range(len(files)).mapInArrow(read, "file_path STRING, line_no BIGINT, line_text BINARY")
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def read_all_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of both finished and unfinished files.
+
+    The unfinished ones are listed first. If a writer finishes one meanwhile, the read fails instead of losing it.
+    """
+    return read_unfinished_lines(spark, path).unionByName(read_lines(spark, path))

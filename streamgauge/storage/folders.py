@@ -39,6 +39,11 @@ class Folder:
         """Whether a name in this folder fits the glob `pattern`. Unlike `names`, it fetches none of them."""
         return bool(self._files.globStatus((self / pattern)._location))
 
+    def files(self, pattern: str) -> list[str]:
+        """The full paths, with their scheme, of the files here that fit the glob `pattern`, hidden or not."""
+        found = self._files.globStatus((self / pattern)._location) or []
+        return [status.getPath().toString() for status in found if status.isFile()]
+
     def size(self) -> int:
         """The bytes of all files below this path."""
         return self._files.getContentSummary(self._location).getLength()

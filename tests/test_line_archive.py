@@ -9,7 +9,7 @@ import pytest
 from streamgauge import batch, cli
 from streamgauge.line_archive import LINE_BREAK, NO_HOUR_FOLDER, LineArchive
 from streamgauge.session import default_settings
-from streamgauge.sources.text_files import read_lines
+from streamgauge.sources.text_files import read_all_lines, read_lines, read_unfinished_lines
 from streamgauge.storage.folders import Folder
 from streamgauge.storage.tables import SnapshotTable
 from streamgauge.streaming import rollup_jobs
@@ -82,6 +82,30 @@ def test_lines_are_numbered_within_files_of_any_name(spark, tmp_path):
     ]
 
 
+def test_unfinished_files_are_read_like_finished_ones(spark, tmp_path):
+    assert rows_of(read_all_lines(spark, f"{tmp_path}/absent")) == []
+    contents = {"a b+%41é": "\ufeffone\r\n\nno end", "empty": "", "long": "".join(f"{'x' * n}\n" for n in range(300))}
+    for folder in ("hour", "_staged", ".hidden"):
+        (tmp_path / folder).mkdir()
+        for name, content in contents.items():
+            for prefix in ("", "."):
+                (tmp_path / folder / f"{prefix}{name}").write_bytes(content.encode())
+    finished = rows_of(read_lines(spark, str(tmp_path)))
+    unfinished = rows_of(read_unfinished_lines(spark, str(tmp_path), block_bytes=100))
+    assert len(finished) == 303 and unfinished == [(path.replace("/", "/."), *line) for path, *line in finished]
+
+
+def test_a_stopped_writers_files_are_merged_byte_for_byte(spark, tmp_path, monkeypatch):
+    (hour := tmp_path / "files" / EARLY).mkdir(parents=True)
+    (hour / "part-0").write_bytes(b"finished\n")
+    (hour / ".part-1.inprogress").write_bytes(b"whole\ncut in \xc3")
+    (hour / ".gone.crc").write_bytes(b"crc")
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    folders = {"--files": "files", "--quarantine": "aside", "--output": "archive"}
+    cli.main(["compact-files", *(f"{option}={tmp_path / name}" for option, name in folders.items())])
+    assert on_disk(tmp_path / "archive") == {EARLY: [b"whole\ncut in \xc3\nfinished\n"]}
+
+
 def test_the_files_of_the_live_rollup_are_merged_from_the_command_line(spark, bench, monkeypatch):
     job = rollup_jobs.start_record_time_rollup(bench.stream(), bench.live, bench.path("files"))
     for minute in range(3):
