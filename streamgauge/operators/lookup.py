@@ -1,6 +1,7 @@
 """Joining many rows with one row per key, when a single key may hold most of them."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 # A key with more than one such share of the rows is split, so there are fewer hot keys than this.
 SHARES = 16_384
 
+_Kind = Literal["inner", "left"]
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, spread_by: Sequence[str]) -> DataFrame:
     """The inner join of `rows` with `table`, which has at most one row per `key` and should be cheap to read again.
@@ -22,12 +25,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, spread_by:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, spread_by: Sequence[str]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, spread_by: Sequence[str], how: _Kind = "inner"
 ) -> DataFrame:
     """As `look_up`, for a table that grows with the data: only the list of hot keys is broadcast.
 
     The rows of each hot key are dealt out by the columns `spread_by` among copies of its table row.
-    The table's column `weight` tells about how many rows a key has; it affects balance alone.
+    The table's column `weight` tells about how many rows a key has; it affects balance alone. A left join
+    keeps the rows whose key isn't in the table, and doesn't deal them out.
     """
     total = table.agg(F.sum(weight)).first()[0] or 1
     parts = F.greatest(F.least(F.ceil(F.col(weight) / total * SHARES), F.ceil(weight)), F.lit(1))
@@ -36,4 +40,4 @@ def salted_join(
         "_part", F.pmod(F.xxhash64(*spread_by), F.coalesce("_parts", F.lit(1)))
     )
     copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copies, [*keys, "_part"]).drop("_parts", "_part")
+    return dealt.join(copies, [*keys, "_part"], how).drop("_parts", "_part")

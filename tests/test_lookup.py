@@ -42,3 +42,11 @@ def test_a_hot_key_is_spread_over_all_tasks_when_the_table_is_too_large_to_broad
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(per_task) == 8 and max(per_task) < 2 * min(per_task)
+
+
+def test_a_salted_left_join_keeps_the_rows_without_a_match(spark):
+    rows = spark.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    table = spark.createDataFrame([(-1, 300), (1, 1), (5_000, 40)], "key BIGINT, n BIGINT")
+    for known in (table, table.limit(0)):
+        joined = lookup.salted_join(rows, known, ["key"], "n", spread_by=["id"], how="left")
+        assert joined.orderBy("id").collect() == rows.join(known, "key", "left").orderBy("id").collect()
