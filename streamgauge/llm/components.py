@@ -26,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate (Kiveris et al., 2014) until only stars are left, which
     takes a number of steps polylogarithmic in a component's size. Each step is a minimum, combined
-    before its shuffle, and a join, so no task gathers a node's neighbours. Each result is written
-    to the shared folder.
+    before its shuffle, and a salted join, so no task gathers a node's neighbours. Each result is
+    written to the shared folder.
     """
     ordered = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = materialize(ordered.distinct())
@@ -44,11 +44,18 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return salted_join(edges, hubs, ["root"], "larger", spread_by=["node"]).selectExpr("node", "smallest AS root")
 
 
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """Each link with the `smallest` neighbour of its node. A node's many links are dealt out among tasks."""
+    around = edges.groupBy("node").agg(F.min("root").alias("smallest"), F.count("*").alias("smaller"))
+    forks = materialize(around.where("smaller > 1"))
+    joined = salted_join(edges, forks, ["node"], "smaller", spread_by=["root"], how="left")
+    return joined.withColumn("smallest", F.coalesce("smallest", "root"))
+
+
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("smallest")), "node")
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    return _with_smallest(edges).select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -85,7 +85,7 @@ def _cells(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFr
     members = fingerprints.select("fingerprint", F.explode(F.array(*names)).alias("cell"))
     parts = F.ceil(F.count("*") / tile_rows)
     crowded = materialize(members.groupBy("cell").agg(parts.alias("parts")).where("parts > 1"))
-    members = members.join(crowded, "cell", "left").fillna({"parts": 1})
+    members = salted_join(members, crowded, ["cell"], "parts", ["fingerprint"], how="left").fillna({"parts": 1})
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
     tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))

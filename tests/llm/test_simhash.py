@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from streamgauge.llm import queries, simhash
-from streamgauge.llm.components import _large_star, connected_components
+from streamgauge.llm.components import _large_star, _with_smallest, connected_components
 from tests.llm.building import CLASHING, prose, rows_per_task, texts, unassisted_joins, with_clashing_columns
 
 
@@ -113,3 +113,17 @@ def test_the_largest_id_is_not_taken_for_null(spark):
     least, largest = -(2**63), 2**63 - 1
     found = simhash.near_duplicate_groups(texts(spark, [(largest, "a"), (None, "a"), (least, "b")])).collect()
     assert {row.doc_id: row.component_id for row in found} == {largest: largest, None: largest, least: least}
+
+
+def test_a_crowded_cell_is_dealt_out_among_all_tasks(spark):
+    only_even_bits = spark.createDataFrame([(int(f"{n:b}", 4),) for n in range(2_000)], "fingerprint BIGINT")
+    with unassisted_joins(spark):
+        per_task = rows_per_task(simhash._cells(only_even_bits, max_distance=1, tile_rows=10))
+    assert sum(per_task) == 2_000 * (200 + 1) and len(per_task) == 8 and max(per_task) < sum(per_task) / 4
+
+
+def test_a_node_with_many_smaller_neighbours_is_dealt_out_among_all_tasks(spark):
+    edges = spark.range(2_000).selectExpr("5000L AS node", "id AS root")
+    with unassisted_joins(spark):
+        per_task = rows_per_task(_with_smallest(edges).where("smallest = 0"))
+    assert sum(per_task) == 2_000 and len(per_task) == 8 and max(per_task) < 2 * min(per_task)
