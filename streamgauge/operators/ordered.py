@@ -182,7 +182,10 @@ class Slices:
             *(scan.across(name, slice_by_slice).alias(f"_carried_{name}") for name, scan in scans.items()),
         )
 
-        same_slice = [F.expr("_slice = _of__slice"), *(F.expr(f"{key} <=> _of_{key}") for key in self.keys)]
+        # Only the slice's number is a join key; the condition picks among its two summaries. With any key but one
+        # integer, the driver would fill a memory page of up to 64 MB for these few rows, in every batch of a stream.
+        same_key = " AND ".join(f"{key} <=> _of_{key}" for key in self.keys) or "true"
+        same_slice = F.expr(f"_slice = _of__slice AND CASE WHEN _is_cut THEN {same_key} END")
         results = (scan.combine(f"_own_{name}", f"_carried_{name}").alias(name) for name, scan in scans.items())
         return own.join(F.broadcast(carried), same_slice, "left").select(*rows.columns, *results)
 

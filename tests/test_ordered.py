@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.operators import ordered
 from streamgauge.operators.ordered import Slices
+from streamgauge.session import forced_settings
 
 SCHEMA = "key STRING, major BIGINT, minor BIGINT, value BIGINT"
 
@@ -87,3 +88,14 @@ def test_a_dominant_key_is_spread_over_many_slices(spark):
     )
     sizes = Slices(frame, ["key"], ["major", "id"]).label(frame).groupBy("_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 400_000 / 25
+
+
+def test_the_summaries_of_a_scan_take_little_room_on_the_driver(spark):
+    frame = spark.createDataFrame(skewed_rows(1500), SCHEMA)
+    scanned = Slices(frame, ["key"], ["major", "minor"], 1).scan(frame, number=ordered.running_count())
+    with forced_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(scanned.collect()) == 1500
+    node = scanned._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "BroadcastExchange":
+        node = node.children().last()
+    assert 0 < node.metrics().apply("dataSize").value() < 2 << 20
