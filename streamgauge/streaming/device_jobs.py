@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from streamgauge.functions import sketches
 from streamgauge.functions.times import MINUTE, SECOND
 from streamgauge.landing import READING_COLUMNS, Landing
-from streamgauge.operators import decoding, rollups
+from streamgauge.operators import decoding
 from streamgauge.operators.decoding import Clock
 from streamgauge.operators.ordered import Slices
 from streamgauge.operators.revisions import RevisableRollups
 from streamgauge.operators.rollups import AVERAGES, MEASURES
+from streamgauge.operators.sessions import SUMS, session_pieces
 from streamgauge.operators.windowing import PAYLOAD_TIME, RECORD_TIME, Windowing
 from streamgauge.sources.topics import ARRIVAL
 from streamgauge.storage.tables import KeyedTable, SnapshotTable
@@ -72,12 +73,28 @@ def start_revised_rollups(messages: DataFrame, run: Run, table: str, size_ms: in
 
 
 def start_sessions(messages: DataFrame, run: Run, table: str, gap_seconds: int = 30, delay_seconds: int = 0) -> Job:
-    """Append one rollup per stretch in which a device's readings are at most `gap_seconds` apart."""
+    """Append one rollup per stretch in which a device's readings are at most `gap_seconds` apart.
+
+    Spark's session window holds and sorts all rows of a task, so it is given pieces of sessions, not readings.
+    """
+    windowing = Windowing(Clock.PAYLOAD, gap_seconds, delay_seconds)
+    pieces = session_pieces(decoding.accepted(_counted(messages)), windowing.size_ms)
+    # A piece enters at its start, with a window over all of it, and again, empty, at its end, which moves the clock.
+    edges = pieces.withColumn("is_start", F.explode(F.lit([True, False]))).withColumn(
+        "event_ms", F.expr("if(is_start, first_ms, last_ms)")
+    )
+    length = F.make_interval(secs=F.expr(f"(last_ms - event_ms + {windowing.size_ms}) * 0.001BD"))
+    count, *sums = (F.sum(F.when(F.col("is_start"), F.col(name))) for name in ("reading_count", *SUMS))
     sessions = (
-        event_time.reading_stream(messages, Windowing(Clock.PAYLOAD, gap_seconds, delay_seconds))
-        .groupBy("device_id", F.session_window("event_time", f"{gap_seconds} seconds"))
-        .agg(F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"), *rollups.means())
-        .select("device_id", "first_ms", "last_ms", "reading_count", *AVERAGES)
+        event_time.with_watermark(edges, windowing.delay_seconds)
+        .groupBy("device_id", F.session_window("event_time", length))
+        .agg(
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+            count.alias("reading_count"),
+            *((total / count).alias(name) for name, total in zip(AVERAGES, sums)),
+        )
+        .drop("session_window")
     )
     return run.append("sessions", sessions, table)
 

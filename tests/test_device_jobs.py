@@ -1,4 +1,8 @@
+import pytest
+
+from streamgauge.operators.sessions import session_pieces
 from streamgauge.plans import expected_sql, streams
+from streamgauge.session import forced_settings
 from streamgauge.streaming import device_jobs
 from tests.building import T0, reading, rows_of
 from tests.comparing import database
@@ -42,6 +46,34 @@ def test_a_session_goes_on_across_runs_until_the_silence_is_longer_than_the_gap(
     ]
 
 
+def test_the_session_window_sorts_pieces_of_sessions_and_not_every_reading(bench):
+    bench.send(*(reading(second * 1000, temperature=second % 2) for second in range(5000)), reading(5_029_000, 2))
+    job = device_jobs.start_sessions(bench.stream(), bench.once, bench.path()).wait()
+    assert rows_of(job.read()) == [(1, T0, T0 + 4_999_000, 5000, 0.5, 50.0)]
+    assert job.counts["messages"] == 5001
+
+    # These move no clock, so their batch is the last one, and its plan can be looked at.
+    bench.send(*(reading(5_000_000 + step, 3) for step in range(5000)))
+    (query,) = device_jobs.start_sessions(bench.stream(), bench.once, bench.path()).wait().queries
+    node, rows = query._jsq.streamingQuery().lastExecution().executedPlan(), []
+    while not node.children().isEmpty():
+        if node.nodeName() == "HashAggregate":
+            rows.append(node.metrics().apply("numOutputRows").value())
+        node = node.children().head()
+    assert rows[-1] == 2
+
+
+@pytest.mark.parametrize("rows_at_a_time", [2, 100])
+def test_pieces_of_sessions_end_at_a_longer_gap_and_with_the_rows_at_hand(spark, rows_at_a_time):
+    times = [(1, 10), (1, -20), (2, 10), (1, 41), (1, 40), (1, 72)]
+    schema = "device_id BIGINT, event_ms BIGINT, temperature DOUBLE, humidity DOUBLE"
+    readings = spark.createDataFrame([(*row, 1.0, 2.0) for row in times], schema).coalesce(1)
+    with forced_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        pieces = rows_of(session_pieces(readings, 30, rows_at_a_time))
+    first = [(1, -20, 41, 4)] if rows_at_a_time == 100 else [(1, -20, 10, 2), (1, 40, 40, 1), (1, 41, 41, 1)]
+    assert pieces == [(*piece, piece[3], 2 * piece[3]) for piece in [*first, (1, 72, 72, 1), (2, 10, 10, 1)]]
+
+
 def test_an_alert_builds_up_and_is_extended_across_runs(bench):
     def after(*windows: tuple[int, float]):
         bench.send(*(reading(window * 10_000, temperature=temperature) for window, temperature in windows))
