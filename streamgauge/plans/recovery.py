@@ -79,10 +79,9 @@ def payload_time_rollup_job_restart(spark: SparkSession, sf_dir: str) -> DataFra
 
 def _added(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows in those files of an output that an earlier read of it didn't find."""
-    file = F.col("_metadata.file_path").alias("_file")
-    if not before.inputFiles():
-        return after
-    return after.select("*", file).join(before.select(file).distinct(), "_file", "anti").drop("_file")
+    # Every write names its files uniquely, and Spark doesn't open those that this filter rules out.
+    known = [path.rpartition("/")[2] for path in before.inputFiles()]
+    return after.where(~F.col("_metadata.file_name").isin(known)) if known else after
 
 
 def rollup_quarantine_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from streamgauge.functions import json_fields
 from streamgauge.functions.times import EARLIEST_MS, LATEST_MS
 from streamgauge.operators import decoding
 from streamgauge.operators.decoding import Clock
@@ -163,3 +164,26 @@ def test_the_seal_of_another_message_forges_neither_a_number_nor_an_end(spark):
     forged = [COMPLETE.replace("20.5", f'"{seal}5.5e0"'), f'{genuine},"{seal}"', f'{genuine},"{seal}"]']
     expected = [(1, 5.5, 50.0, 1000), (1, 0.0, 50.0, 1000), MALFORMED, MALFORMED]
     assert outcomes(spark, [genuine, *forged], Clock.PAYLOAD) == expected
+
+
+def test_flat_objects_need_no_parser_and_decode_as_with_it(spark, monkeypatch):
+    def decoded(texts: list[str]) -> list[str]:
+        rows = decoding.decode(messages(spark, texts), Clock.PAYLOAD).drop("msg_value").orderBy("msg_offset")
+        return list(map(repr, rows.collect()))
+
+    def entry() -> str:
+        return chance.choice(spaces).join(["", f'"{chance.choice(keys)}"', ":", chance.choice(values), ""])
+
+    chance, spaces, keys = random.Random(3), ["", "", " ", "\r\n\t"], [*decoding.FIELDS * 3, "", "Humidity", "a:b,}"]
+    values = ["0", "7", "-0.0", "-1.50", "9223372036854775808", "true", "false", "null", '""', '" 2.5e1 "', '"x, y}"']
+    values += ['"humidity"', '":"']
+    flat = ["{" + ",".join(entry() for _ in range(chance.randrange(1, 12))) + "}" for _ in range(2000)]
+    parsed = decoded([text[:-1] + ',"nested":[]}' for text in flat])
+    monkeypatch.setattr(json_fields, "parse", lambda text: F.try_parse_json(F.lit("")))
+    assert decoded(flat) == parsed
+
+
+def test_java_can_compile_every_method_of_the_decoder(spark, capsys):
+    values = spark.range(1).selectExpr("current_timestamp() AS record_time", "binary(string(id)) AS msg_value")
+    decoding.decode(values, Clock.PAYLOAD).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
