@@ -34,6 +34,8 @@ _SPARSITY = 1e-4
 _TYPICAL_WORDS = 300
 # Summing the risk is quick, so a task takes so many rows.
 _ROWS_PER_TASK = 200_000
+# A task sends up to one count per candidate feature, so it takes enough texts to send only so many for each.
+_COUNTS_PER_TEXT = 16
 
 # The features that the confirmed texts suggest go to every task, at eight bytes each. More are refused.
 MAX_CANDIDATES = 10_000_000
@@ -199,7 +201,7 @@ def train_toxicity_model(
 
     toxic_texts = texts.join(F.broadcast(chosen), "digest", "left_semi").select("text").distinct()
     features, toxic_shares = _candidates(toxic_texts, positives, prior)
-    lifts = _lifts(texts.select("text").distinct(), features, toxic_shares, prior)
+    lifts = _lifts(texts, features, toxic_shares, prior)
     # All texts include the toxic ones, so no lift over them passes 1 / prior. This is `_MIN_LIFT` over the rest.
     least_lift = _MIN_LIFT / (prior * _MIN_LIFT + 1 - prior)
     telling = (lifts >= least_lift) & (_association(toxic_shares, lifts, positives) >= _MIN_ASSOCIATION)
@@ -236,15 +238,20 @@ def _candidates(toxic_texts: DataFrame, positives: int, prior: float) -> tuple[n
     return table["feature"].to_numpy(), table["n"].to_numpy() / (positives + 1)
 
 
-def _lifts(distinct_texts: DataFrame, features: np.ndarray, toxic_shares: np.ndarray, prior: float) -> np.ndarray:
-    """How many times commoner each feature is in the toxic texts than in all."""
+def _lifts(texts: DataFrame, features: np.ndarray, toxic_shares: np.ndarray, prior: float) -> np.ndarray:
+    """How many times commoner each feature is in the toxic texts than in all distinct `texts`.
+
+    A larger corpus has more candidates too. In tasks of a fixed size, the counts to add up would grow with both.
+    """
 
     def count_texts(batch: pa.RecordBatch) -> np.ndarray:
         inputs = (_inputs(batch["text"][part], features) for part in batches.text_slices(batch["text"]))
         return sum(np.bincount(sample.columns, minlength=len(features) + 2) for sample in inputs)
 
     # The last input is the constant, which every text has.
-    counts = batches.sum_over_partitions(distinct_texts, count_texts, (len(features) + 2,))
+    cells, cores = len(features) + 2, texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(texts.count() * _COUNTS_PER_TEXT // cells, np.iinfo(np.int32).max))
+    counts = batches.sum_over_partitions(texts.select("text").distinct().coalesce(tasks), count_texts, (cells,))
     return np.minimum(toxic_shares * (counts[-1] + 2) / (counts[:-2] + 1), 1 / prior)
 
 

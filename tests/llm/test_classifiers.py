@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamgauge.llm import quality, queries
+from streamgauge.llm import batches, quality, queries, toxicity
 from streamgauge.llm.corpus import in_fold
 from streamgauge.llm.toxicity import ToxicityModel, non_negative_risk, score_toxicity, train_toxicity_model
+from streamgauge.session import forced_settings
 from tests.llm.building import by_id, prose, texts, with_clashing_columns
 
 # Made-up insults.
@@ -121,6 +122,22 @@ def test_the_risk_and_its_gradient_match_a_plain_calculation(spark, weights, ove
     assert risk.gradient == pytest.approx(np.array(changes) @ ([0, -1] if overfitted else [1, 1]) / 2e-5, abs=1e-8)
 
 
+def test_many_candidate_features_are_counted_exactly_by_few_tasks(spark, monkeypatch):
+    def spy(rows, *arguments, add_up=batches.sum_over_partitions):
+        tasks.append(rows.rdd.getNumPartitions())
+        return add_up(rows, *arguments)
+
+    tasks, cores = [], spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(batches, "sum_over_partitions", spy)
+    docs = texts(spark, [(n, f"{n} {'' if n % 4 else INSULTS[0]}") for n in range(400)] * 2)
+    features = np.append(np.arange(1, 10_000), int.from_bytes(INSULTS[0][:4].encode(), "little"))
+    many = {"spark.sql.shuffle.partitions": str(4 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with forced_settings(spark, many):
+        lifts = toxicity._lifts(docs, features, np.full(len(features), 0.5), prior=1e-3)
+    assert tasks == [cores]
+    assert lifts.tolist() == [0.5 * 402] * 9_999 + [0.5 * 402 / 101]
+
+
 def test_a_toxicity_exactly_at_the_threshold_is_flagged(spark):
     undecided = ToxicityModel(np.zeros(0, np.int64), np.zeros(2))
     assert score_toxicity(texts(spark, [(1, "ther")]), undecided).collect() == [(1, "ther", 0.5, 1)]
